@@ -1,0 +1,37 @@
+"""Small numeric expressions shared by the operators and the analysis."""
+
+from __future__ import annotations
+
+import math
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MASK_BITS = 63
+
+
+def is_finite(value: Column | str) -> Column:
+    """True for an ordinary number; false for null, NaN and infinity. Never null itself."""
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    return F.coalesce(F.abs(value) < math.inf, F.lit(False))
+
+
+def pairs_among(count: Column) -> Column:
+    """The number of unordered pairs among ``count`` things, in integer arithmetic."""
+    return F.shiftright(count, 1) * (count - 1 + count % 2)
+
+
+def bit_mask(conditions: Sequence[Column]) -> Column:
+    """Pack conditions into a long whose bit ``i`` is set where ``conditions[i]`` is true."""
+    if not 0 < len(conditions) <= MASK_BITS:
+        raise ValueError(f"a mask holds 1 to {MASK_BITS} conditions, not {len(conditions)}")
+    bits = (F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))
+    return reduce(operator.add, bits, F.lit(0).cast("long"))
+
+
+def has_bit(mask: Column | str, bit: Column | int) -> Column:
+    """Whether bit number ``bit`` of ``mask`` is set."""
+    return F.getbit(mask, F.lit(bit)) == 1
