@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable
@@ -42,6 +44,18 @@ def assert_rows(actual: Iterable[tuple], expected: Iterable[tuple], noise: float
         assert _same(got, wanted, noise), f"{got} != {wanted}"
 
 
+def assert_count_near(count: int, expected: float) -> None:
+    """A count of independent events is within five standard deviations of its expectation."""
+    assert abs(count - expected) <= 5 * math.sqrt(expected), f"{count}, expected about {expected}"
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan of ``frame`` as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB ``sql`` over the tables in ``folder``."""
     with duckdb.connect() as connection:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigauge.functions.numeric import is_finite
+from trigauge.functions.general import is_finite
 from trigauge.plans.skew import lookup
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trigauge.functions.numeric import is_finite
+from trigauge.functions.general import is_finite
 
 # Only these characters separate or pad fields. Other Unicode spaces are part of a field.
 BLANKS = " \t\r"
@@ -18,15 +18,6 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as the output of a generator, for ``withColumn``.
-
-    Spark copies an ordinary column's expression into every filter that reads it. A generator's
-    output is not copied, so a line is split once however many of its fields are tested.
-    """
-    return F.explode(F.array(value))
-
-
 def strip(text: Column) -> Column:
     """``text`` without leading and trailing blanks."""
     return F.btrim(text, F.lit(BLANKS))

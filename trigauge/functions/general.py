@@ -1,9 +1,8 @@
-"""Small numeric expressions shared by the operators and the analysis."""
+"""Small expressions shared by the readers, the operators and the analysis."""
 
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,6 +12,15 @@ from pyspark.sql import functions as F
 MASK_BITS = 63
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` as the output of a generator, for ``select`` or ``withColumn``.
+
+    Spark copies an ordinary column's expression into every filter that reads it. A generator's
+    output is not copied, so a costly value is computed once however often it is tested.
+    """
+    return F.explode(F.array(value))
+
+
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number; false for null, NaN and infinity. Never null itself."""
     # Spark orders NaN above infinity, so one comparison rules out both.
@@ -29,7 +37,7 @@ def bit_mask(conditions: Sequence[Column]) -> Column:
     if not 0 < len(conditions) <= MASK_BITS:
         raise ValueError(f"a mask holds 1 to {MASK_BITS} conditions, not {len(conditions)}")
     bits = (F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))
-    return reduce(operator.add, bits, F.lit(0).cast("long"))
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.lit(0).cast("long"))
 
 
 def has_bit(mask: Column | str, bit: Column | int) -> Column:

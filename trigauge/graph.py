@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trigauge.plans.concurrency import side_by_side
 from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import HotKeys, fits_broadcast, lookup
 
@@ -34,6 +36,11 @@ class Graph:
     hubs: HotKeys
     merged: bool = False
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the graph's tables belong to."""
+        return self.edges.sparkSession
+
     def distinct_edges(self) -> DataFrame:
         """One row per directed edge, with its number of ``copies``."""
         if self.merged:
@@ -51,12 +58,13 @@ class Graph:
             self,
             ids=self.ids.join(ids, "graph_id", "left_semi"),
             vertices=lookup(self.vertices, ids, ["graph_id"], "left_semi"),
-            edges=lookup(self.edges, ids, ["graph_id"], "left_semi"),
+            edges=lookup(self.edges_to_join(ids), ids, ["graph_id"], "left_semi"),
         )
 
     def materialize(self) -> Graph:
         """Store the vertices and the distinct edges, for work that reads them many times."""
-        vertices, edges = materialize(self.vertices), materialize(self.distinct_edges())
+        writes = (partial(materialize, rows) for rows in (self.vertices, self.distinct_edges()))
+        vertices, edges = side_by_side(self.spark, writes)
         return replace(self, vertices=vertices, edges=edges, merged=True)
 
     def edges_to_join(self, table: DataFrame) -> DataFrame:

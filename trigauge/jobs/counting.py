@@ -94,23 +94,31 @@ def count_sweep(
     ratios: Sequence[float] = COUNT_GRID.ratios,
     seed: int = DEFAULT_SEED,
     graphs_per_batch: int = GRAPHS_PER_BATCH,
+    time_each: bool = False,
 ) -> DataFrame:
     """Run the trial of every cell of a grid that has not been run yet, and return them all.
 
     Trials are stored in the table ``<output>/trials``, one record per cell and seed, and appended
-    to the trial log ``<output>/log``.
+    to the trial log ``<output>/log``. The whole grid runs in one pass and shares its times. With
+    ``time_each``, settings run one by one: far slower, but their times can then be compared.
     """
-    grid = Grid(methods, ratios)
-    records = sweep_trials(spark, output)
+    whole = Grid(methods, ratios)
+    passes = [Grid([method], [ratio]) for method, ratio in whole.settings] if time_each else [whole]
+    folder, records = Corpus(spark, corpus), sweep_trials(spark, output)
+    graph_ids = folder.graph_ids(graph_ids)
     seeded = {"seed": F.lit(seed).cast("long")}
-    trials = record_pending_work(
-        Corpus(spark, corpus),
-        graph_ids,
-        records,
-        units=lambda graphs: grid.cells(graphs).withColumns(seeded),
-        work=lambda graph, _: run_trials(graph, grid, seed).withColumns(seeded),
-        graphs_per_batch=graphs_per_batch,
-    )
+
+    def run(grid: Grid) -> DataFrame:
+        return record_pending_work(
+            folder,
+            graph_ids,
+            records,
+            units=lambda graphs: grid.cells(graphs).withColumns(seeded),
+            work=lambda graph, _: run_trials(graph, grid, seed).withColumns(seeded),
+            graphs_per_batch=graphs_per_batch,
+        )
+
+    trials = reduce(DataFrame.unionByName, map(run, passes))
     catch_up_log(records, f"{output}/log", append_trial_log)
     return trials
 

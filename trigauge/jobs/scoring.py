@@ -8,6 +8,7 @@ from trigauge.analysis.calibration import calibrate, theoretical_retention
 from trigauge.analysis.scoring import LOSSES, best_config, score_trials, scored_set
 from trigauge.analysis.trials import full_times, measure_trials, select_trials
 from trigauge.grid import CELL, COUNT_GRID, Grid
+from trigauge.plans.concurrency import side_by_side
 from trigauge.plans.scratch import materialize
 from trigauge.sources import logs
 
@@ -53,11 +54,15 @@ def best_settings_from_files(
 def _calibrate_and_score(
     spark: SparkSession, trial_log: str, counts: str, runtimes: str, grid: Grid
 ) -> tuple[DataFrame, DataFrame]:
-    measured = measure_trials(
-        select_trials(logs.read_trial_log(spark, trial_log), methods=grid.methods),
-        logs.read_exact_counts(spark, counts),
-        full_times(logs.read_runtime_log(spark, runtimes), order="line_no", seconds="seconds"),
+    trials, exact_counts, runs = side_by_side(
+        spark,
+        [
+            lambda: logs.read_trial_log(spark, trial_log),
+            lambda: logs.read_exact_counts(spark, counts),
+            lambda: logs.read_runtime_log(spark, runtimes),
+        ],
     )
-    measured = materialize(measured)
+    times = full_times(runs, order="line_no", seconds="seconds")
+    measured = materialize(measure_trials(select_trials(trials, grid.methods), exact_counts, times))
     calibration = calibrate(measured.where(grid.holds()))
     return calibration, score_trials(measured, calibration)

@@ -61,7 +61,7 @@ def sampling_study(
 
 
 def _count_missing_cells(corpus: Graph, path: str, grid: Grid, seed: int) -> DataFrame:
-    spark = corpus.edges.sparkSession
+    spark = corpus.spark
     table = Table(spark, path, _TRIAL_SCHEMA)
     settings = list(dict.fromkeys([*grid.settings, _WHOLE_GRAPH]))
 

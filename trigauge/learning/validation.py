@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.functions.draws import keyed_hash
+from trigauge.plans.concurrency import side_by_side
 from trigauge.plans.scratch import materialize
 
 FOLDS = 4
@@ -30,19 +29,13 @@ def cross_fit(
 ) -> tuple[Transformer, DataFrame]:
     """Return a model of all ``examples``, and each example with its held-out ``prediction``.
 
-    Examples are split by ``graph_id``. Those with a null label are only predicted. The models are
-    fitted side by side, since each fit is a series of small jobs.
+    Examples are split by ``graph_id``. Those with a null label are only predicted.
     """
     fold = F.pmod(keyed_hash(seed, "fold", "graph_id"), F.lit(folds))
     examples = materialize(examples.withColumn("fold", fold))
-
-    @inheritable_thread_target(examples.sparkSession)
-    def fit_where(training: Column) -> Transformer:
-        return fit(estimator, examples.where(training), default)
-
     trainings = [F.lit(True), *(F.col("fold") != number for number in range(folds))]
-    with ThreadPoolExecutor(len(trainings)) as pool:
-        final, *without_fold = pool.map(fit_where, trainings)
+    fits = (partial(fit, estimator, examples.where(training), default) for training in trainings)
+    final, *without_fold = side_by_side(examples.sparkSession, fits)
     predictions = (
         model.transform(examples.where(F.col("fold") == number)).select(
             *examples.columns, "prediction"

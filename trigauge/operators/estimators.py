@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.functions.draws import uniform
-from trigauge.functions.numeric import bit_mask, pairs_among
+from trigauge.functions.general import bit_mask, pairs_among
 from trigauge.graph import VERTEX, Graph
 from trigauge.grid import DEFAULT_RATIO, DEFAULT_SEED, RATIOS, each_ratio
 from trigauge.operators.samplers import pair_draw, sample_random_vertex

@@ -23,7 +23,7 @@ from trigauge.plans.skew import lookup, sized
 DAMPING = 0.85
 TOLERANCE = 0.01
 
-_ITERATIONS_PER_CHECKPOINT = 10
+_ITERATIONS_PER_CHECKPOINT = 8
 _MAX_ITERATIONS = 1000
 
 
@@ -61,7 +61,10 @@ def pagerank_beside_subgraph(
 def _solve(
     graph: Graph, edges: DataFrame, weights: Mapping[str, Column], damping: float, tolerance: float
 ) -> DataFrame:
-    """Unscaled ranks in one column for each way of weighting the edges."""
+    """Unscaled ranks in one column for each way of weighting the edges.
+
+    Most graphs settle long before the slowest, and leave the iteration when they have.
+    """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
     updates, unsettled = [], []
@@ -73,13 +76,18 @@ def _solve(
         unsettled.append(still_to_come > tolerance * F.col(name))
 
     ranks = graph.vertices.select(*VERTEX, *(F.lit(1.0).alias(name) for name in weights))
+    settled = []
     with sending_along(graph, _shares(graph, edges, weights)) as send:
         for _ in range(0, _MAX_ITERATIONS, _ITERATIONS_PER_CHECKPOINT):
             for _ in range(_ITERATIONS_PER_CHECKPOINT):
                 ranks = send(ranks.select(*VERTEX, *weights)).groupBy(*VERTEX).agg(*updates)
             ranks = materialize(ranks)
-            if ranks.where(reduce(operator.or_, unsettled)).isEmpty():
-                return ranks
+            going_on = ranks.where(reduce(operator.or_, unsettled)).select("graph_id")
+            if going_on.isEmpty():
+                return reduce(DataFrame.unionByName, settled, ranks)
+            going_on = sized(going_on.distinct())
+            settled.append(lookup(ranks, going_on, ["graph_id"], "left_anti"))
+            ranks = lookup(ranks, going_on, ["graph_id"], "left_semi")
     raise RuntimeError(f"PageRank did not settle in {_MAX_ITERATIONS} iterations")
 
 

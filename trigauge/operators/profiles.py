@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trigauge.functions.numeric import pairs_among
+from trigauge.functions.general import pairs_among
 from trigauge.graph import VERTEX, Graph
 from trigauge.operators.structure import adjacent_pairs, degrees
 from trigauge.operators.triangles import TriangleIndex

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigauge.functions.numeric import MASK_BITS, has_bit
+from trigauge.functions.general import MASK_BITS, has_bit
 from trigauge.graph import VERTEX, Graph
 from trigauge.grid import DEFAULT_SEED, check_ratio
 from trigauge.operators.steps import (
@@ -31,6 +31,7 @@ from trigauge.operators.steps import (
 )
 from trigauge.operators.structure import degrees
 from trigauge.operators.subgraphs import known_vertices
+from trigauge.plans.concurrency import side_by_side
 from trigauge.plans.scratch import materialize
 
 # The standard shape of each walk. Calibrations apply only to samples drawn with the same values.
@@ -130,8 +131,10 @@ def walk_with_jumps(
     """
     check_ratio(ratio)
     _check_steps(steps)
-    moves = _move_table(graph, seed, steps)
-    landings = _landing_table(graph, ratio, seed, steps)
+    moves, landings = side_by_side(
+        graph.spark,
+        [lambda: _move_table(graph, seed, steps), lambda: _landing_table(graph, ratio, seed, steps)],
+    )
     starts = landings.where(F.col("step") == 0).drop("step")
     # Until the walk ends, ``first`` stands in for the entry ratio: the lowest walker that came by.
     visits = starts.select("*", _step_bit(0), F.col("walker").alias("first"))

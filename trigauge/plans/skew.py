@@ -121,11 +121,12 @@ def lookup(
 
     Spark broadcasts a table that is small enough. A larger one is joined by shuffle, with the hot
     keys salted. They are found in ``rows`` unless the caller knows them already. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep their order.
     """
+    columns, keys = rows.columns, list(on)
     if not fits_broadcast(table):
         hot = HotKeys(rows.select(*on)) if hot is None else hot
         if hot:
-            salted = hot.scatter(rows, on).join(hot.replicate(table, on), [*on, SHARD], how)
-            return salted.drop(SHARD)
-    return rows.join(table, list(on), how)
+            rows, table, keys = hot.scatter(rows, on), hot.replicate(table, on), [*on, SHARD]
+    joined = rows.join(table, keys, how).drop(SHARD)
+    return joined.select(*columns, *(name for name in joined.columns if name not in columns))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from trigauge.functions.fields import (
     BLANKS,
-    evaluated_once,
     split_on_blanks,
     split_on_commas,
     strip,
@@ -28,6 +27,7 @@ from trigauge.functions.fields import (
     to_number,
     to_text,
 )
+from trigauge.functions.general import evaluated_once
 from trigauge.plans.ordered import last_by
 from trigauge.plans.scratch import materialize
 from trigauge.sources.lines import number_lines, scan_lines
