@@ -1,4 +1,4 @@
-"""Every ready-made query that has reference SQL returns what the SQL does."""
+"""Every ready-made query that has an SQL equivalent returns what the SQL does."""
 
 from __future__ import annotations
 

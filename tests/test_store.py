@@ -56,13 +56,24 @@ def test_upserts_merge_by_key_and_survive_compaction(spark, tmp_path, rows):
     table.upsert(rows((1, 1, "old"), (2, 2, "only")), "first")
     table.upsert(rows((1, 10, None)))
     assert rows_of(table.read()) == [(2, 2, "only"), (1, 11, None)]
-    table.compact(above=1)
+    table.compact(fan_in=2)
     assert len(table.current()) == 1
     assert table.find("first") is not None
     table.upsert(rows((1, 100, "new")))
     assert rows_of(table.read()) == [(1, 111, "new"), (2, 2, "only")]
 
 
+def test_compaction_leaves_large_commits_alone(spark, tmp_path, rows):
+    table = Table(spark, tmp_path, SCHEMA)
+    spans = []
+    for number in range(4):
+        table.append(rows((number, 1, None)))
+        table.compact(fan_in=2)
+        spans.append([commit.span for commit in table.current()])
+    assert spans == [[1], [3], [3, 1], [7]]
+    assert rows_of(table.read(), "graph_id") == [(0,), (1,), (2,), (3,)]
+
+
 def test_graphs_are_replaced_whole_even_by_nothing(spark, tmp_path, rows):
     table = GraphTable(spark, tmp_path, SCHEMA)
     table.put(spark.range(1, 4).toDF("graph_id"), rows((1, 1, "a"), (2, 2, "a"), (3, 3, "a")))

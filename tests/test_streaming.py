@@ -94,6 +94,6 @@ def test_a_ledger_remembers_keys_across_compaction_and_empty_batches(spark, tmp_
     ledger = Ledger(spark, tmp_path, "key long", ["key"])
     for label, keys in {"a": [1, 2, 2], "b": [], "c": [2, 3, 1]}.items():
         ledger.admit(local_table(spark, [(key,) for key in keys], "key long"), label)
-        ledger.compact(above=1)
+        ledger.compact(fan_in=2)
     assert rows_of(ledger.admitted("c")) == [(3,)]
     assert rows_of(ledger.read()) == [(1,), (2,), (3,)]

@@ -24,6 +24,8 @@ PROPERTY_RATIOS = {
     "sink_share": ("sinks", "num_vertices"),
 }
 
+_EXACT_STEP = 2.0**-20
+
 
 def calibrate(measured: DataFrame) -> DataFrame:
     """Per setting: its ``runs``, the ``usable_trials`` among them, ``rho`` and ``rho_sd``.
@@ -69,12 +71,15 @@ def held_out_estimates(measured: DataFrame) -> DataFrame:
             F.count("result_ratio").alias("own_count"),
         )
     )
+    # Whole multiples of a power of two add and subtract exactly. Without this split, a graph that
+    # dominates its setting would leave only rounding noise of what the others kept.
+    coarse = F.rint(F.col("own_sum") / _EXACT_STEP) * _EXACT_STEP
+    fine = F.col("own_sum") - coarse
     totals = own.groupBy(*SETTING).agg(
-        F.sum("own_sum").alias("all_sum"), F.sum("own_count").alias("all_count")
-    )
-    others = F.try_divide(
-        F.col("all_sum") - F.col("own_sum"), F.col("all_count") - F.col("own_count")
+        F.sum(coarse).alias("coarse"), F.sum(fine).alias("fine"), F.sum("own_count").alias("count")
     )
+    kept_by_others = (F.col("coarse") - coarse) + (F.col("fine") - fine)
+    others = F.try_divide(kept_by_others, F.col("count") - F.col("own_count"))
     cells = lookup(own, sized(totals), SETTING).select(*CELL, others.alias("rho_others"))
     return estimate_triangles(lookup(measured, cells, CELL), "rho_others")
 

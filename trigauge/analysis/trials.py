@@ -9,7 +9,7 @@ Throughout the analysis, a missing operand or a zero divisor gives null, and the
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +51,16 @@ def combine_trials(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def gather_trials(
+    tables: Sequence[DataFrame],
+    methods: Collection[str] | None = None,
+    ratios: Collection[float] | None = None,
+    graph_ids: Collection[int] | None = None,
+) -> DataFrame:
+    """The complete trials of one or more tables that match every list given, as one table."""
+    return select_trials(clean_trials(combine_trials(*tables)), methods, ratios, graph_ids)
+
+
 def full_times(runs: DataFrame, order: str = "run_no", seconds: str = "full_seconds") -> DataFrame:
     """Per graph, ``full_seconds``: the last usable time logged for counting all of it."""
     usable = runs.where(is_finite(seconds))

@@ -56,7 +56,7 @@ class Graph:
         ids = ids.select("graph_id")
         return replace(
             self,
-            ids=self.ids.join(ids, "graph_id", "left_semi"),
+            ids=self.ids.join(ids, "graph_id"),
             vertices=lookup(self.vertices, ids, ["graph_id"], "left_semi"),
             edges=lookup(self.edges_to_join(ids), ids, ["graph_id"], "left_semi"),
         )
@@ -77,6 +77,14 @@ class Graph:
         """Join the vertex in column ``end`` of ``rows`` to a vertex ``table``, salting hubs."""
         return lookup(rows, table.withColumnRenamed("id", end), ["graph_id", end], how, self.hubs)
 
+    def join_both_ends(self, edges: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``src`` and ``dst`` to a vertex ``table``, whose ``x`` gives ``src_x`` and ``dst_x``."""
+        attributes = [name for name in table.columns if name not in VERTEX]
+        for end in ("src", "dst"):
+            names = {name: f"{end}_{name}" for name in attributes}
+            edges = self.join_end(edges, end, table.withColumnsRenamed(names), how)
+        return edges
+
     def for_every_graph(self, totals: DataFrame) -> DataFrame:
         """Complete a table of per-graph ``totals`` with zeros for the graphs that it lacks."""
         return self.ids.join(totals, "graph_id", "left").fillna(0)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigauge.graph import Graph
-from trigauge.grid import CELL, COUNT_GRID, DEFAULT_SEED, Grid
-from trigauge.jobs.resume import GRAPHS_PER_BATCH, catch_up_log, record_pending_work
+from trigauge.grid import CELL, COUNT_GRID, DEFAULT_SEED, Grid, Setting
+from trigauge.jobs.resume import GRAPHS_PER_BATCH, catch_up_log, record_pending_work, settings_of
 from trigauge.jobs.timing import Stopwatch
 from trigauge.operators.sweeps import sample_sets
 from trigauge.plans.scratch import materialize
@@ -28,7 +28,7 @@ _RECORD_SCHEMA = (
 )
 
 
-def run_trials(graph: Graph, grid: Grid, seed: int = DEFAULT_SEED) -> DataFrame:
+def run_trials(graph: Graph, settings: Sequence[Setting], seed: int = DEFAULT_SEED) -> DataFrame:
     """A timed trial per cell: the sample's size, its triangles as ``result``, and both times.
 
     The samples are stored before the clock for counting starts, so no lazy work is billed to the
@@ -36,7 +36,7 @@ def run_trials(graph: Graph, grid: Grid, seed: int = DEFAULT_SEED) -> DataFrame:
     itself, use :func:`run_trial` on one graph.
     """
     clock = Stopwatch()
-    drawn = sample_sets(graph, grid.settings, seed)
+    drawn = sample_sets(graph, settings, seed)
     for samples in drawn:
         samples.draw_edges()
     sample_seconds = clock.lap()
@@ -47,7 +47,7 @@ def run_trials(graph: Graph, grid: Grid, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def run_trial(graph: Graph, method: str, ratio: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """:func:`run_trials` for one setting."""
-    return run_trials(graph, Grid([method], [ratio]), seed)
+    return run_trials(graph, [Setting(method, ratio)], seed)
 
 
 def sample_and_count(
@@ -74,7 +74,7 @@ def sample_and_count(
     try:
         files = folder.read(graph_ids)
         files.log_failures()
-        results = run_trials(files.graph(canonical), grid, seed)
+        results = run_trials(files.graph(canonical), grid.settings, seed)
     except Exception:
         logger.exception("the run failed, and its trials are logged as failures")
         append_failures(spark, len(graph_ids) * len(grid.settings), log_path)
@@ -108,13 +108,16 @@ def count_sweep(
     graph_ids = folder.graph_ids(graph_ids)
     seeded = {"seed": F.lit(seed).cast("long")}
 
+    def count(graph: Graph, pending: DataFrame) -> DataFrame:
+        return run_trials(graph, settings_of(pending), seed).withColumns(seeded)
+
     def run(grid: Grid) -> DataFrame:
         return record_pending_work(
             folder,
             graph_ids,
             records,
             units=lambda graphs: grid.cells(graphs).withColumns(seeded),
-            work=lambda graph, _: run_trials(graph, grid, seed).withColumns(seeded),
+            work=count,
             graphs_per_batch=graphs_per_batch,
         )
 

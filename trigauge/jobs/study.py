@@ -20,6 +20,7 @@ from trigauge.grid import (
     Setting,
     settings_array,
 )
+from trigauge.jobs.resume import settings_of
 from trigauge.operators.sweeps import sweep_triangle_counts
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.sources.store import Table, write_table
@@ -43,7 +44,7 @@ def sampling_study(
     """Count exactly, sample over a grid, calibrate, score, and mark each graph's ``best`` cell.
 
     Writes the tables ``trials``, ``calibration``, ``scored`` and ``best`` under ``output``, which
-    belongs to one corpus. A restart counts only graphs that lack a trial. Cost is the share of
+    belongs to one corpus. A restart counts only what is missing. Cost is the share of
     edges sampled and not a time, so the same seed always gives the same verdict.
     """
     grid = Grid(methods, ratios)
@@ -74,6 +75,6 @@ def _count_missing_cells(corpus: Graph, path: str, grid: Grid, seed: int) -> Dat
         if not missing.isEmpty():
             if table.current():
                 corpus = corpus.only(missing.select("graph_id").distinct())
-            counts = sweep_triangle_counts(corpus, settings, seed).join(missing, CELL, "left_semi")
-            table.append(counts.withColumn("seed", F.lit(seed)))
+            counts = sweep_triangle_counts(corpus, settings_of(missing), seed)
+            table.append(counts.join(missing, CELL, "left_semi").withColumn("seed", F.lit(seed)))
     return stored()

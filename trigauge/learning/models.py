@@ -88,7 +88,7 @@ class Training(NamedTuple, Generic[M]):
         report = self.quality.first()
         logger.info("%s, held out: %s", type(self.model).__name__, report.asDict())
         words = [(list(self.model.encoder.family_words),)]
-        with Output(spark, path).commit(replace=True) as commit:
+        with Output(spark, path).replacement() as commit:
             self.model.predictor.save(f"{commit.path}/{type(self.model).__name__}")
             encoder = local_table(spark, words, "family_words array<string>")
             encoder.write.parquet(f"{commit.path}/encoder")

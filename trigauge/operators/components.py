@@ -65,9 +65,7 @@ def _lowest_around(graph: Graph, number: int) -> DataFrame:
 
 
 def _contract(graph: Graph, renaming: DataFrame) -> DataFrame:
-    edges = graph.edges_to_join(renaming)
-    for end in ("src", "dst"):
-        edges = graph.join_end(edges, end, renaming.withColumnRenamed("label", f"{end}_label"))
+    edges = graph.join_both_ends(graph.edges_to_join(renaming), renaming)
     return adjacent_pairs(edges.withColumns({"src": F.col("src_label"), "dst": F.col("dst_label")}))
 
 

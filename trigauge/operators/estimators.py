@@ -185,8 +185,9 @@ def _pilot(graph: Graph, seed: int) -> DataFrame:
         .agg(F.count("*").alias("found"), F.count_if(F.col("side") == 0).alias("found_here"))
     )
     # Two triangles found from the same edge needed one lucky draw; any other two needed two.
-    together = pairs_among(F.col("found_here"))
-    apart = pairs_among(F.col("found")) - together
+    found, here = F.col("found"), F.col("found_here")
+    together = here / 2 * (here - 1)
+    apart = found / 2 * (found - 1) - together
     return (
         support.groupBy("graph_id")
         .agg(

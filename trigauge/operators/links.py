@@ -1,50 +1,120 @@
-"""Passing values along edges many times, with the edges shuffled only once."""
+"""Passing values along edges many times, with the edges shuffled only once.
+
+Edges are cached in the partition of their sender, and a graph is spread over no more partitions
+than its size calls for. Most messages to a vertex then start in the same task and are combined
+there, so a step shuffles about one row per vertex instead of one per edge.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import math
+from collections.abc import Callable, Mapping
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.graph import VERTEX, Graph
-from trigauge.plans.skew import SHARD, shuffle_partitions
+from trigauge.plans.loops import STEPS_PER_CHECKPOINT
+from trigauge.plans.scratch import materialize
+from trigauge.plans.skew import SHARD, lookup, shuffle_partitions
 
-Send = Callable[[DataFrame], DataFrame]
+_PLACED_VERTEX = ["_partition", *VERTEX]
+_LEAST_EDGES_PER_PARTITION = 50_000
+# Several slices to a partition even out the partitions' loads.
+_SLICES_PER_PARTITION = 8
 
 
-@contextmanager
-def sending_along(graph: Graph, links: DataFrame) -> Iterator[Send]:
-    """Cache ``links`` by sender, and give a function that sends vertex values over them.
+class Links:
+    """Links between a graph's vertices, cached for the length of a ``with`` block.
 
-    ``links`` has ``graph_id, id, receiver`` and any weights. The function takes a table with one
-    row per vertex. It returns a message per link of those vertices, holding the link's weights
-    and the sender's values, with the receiver as its ``id``.
+    Every vertex also has a link to itself, marked ``own`` and without weights. A vertex keeps its
+    state over that link, so the values are read once per step and the plan stays a chain. A hub's
+    links are dealt over several partitions, each of which gets a copy of its values. Cached
+    partitions that are lost with an executor are rebuilt from their lineage.
+    """
 
-    Every vertex also sends to itself, over a link that has null weights and is marked ``own``. A
-    vertex thus keeps its state without a second read of the values, and a loop's plan stays a
-    chain. A hub's links are split into shards, each of which gets a copy of the hub's values.
+    def __init__(self, graph: Graph, links: DataFrame):
+        """``links`` has one row per ``graph_id, id, receiver``, with any weights."""
+        self._hubs = graph.hubs
+        sizes = materialize(graph.edges.groupBy("graph_id").count())
+        edges = sizes.agg(F.sum("count")).first()[0] or 1
+        self._partitions = min(
+            shuffle_partitions(graph.spark), math.ceil(edges / _LEAST_EDGES_PER_PARTITION)
+        )
+        slices = F.ceil(F.col("count") / edges * self._partitions * _SLICES_PER_PARTITION)
+        self._slices = sizes.select("graph_id", slices.alias("_slices"))
 
-    Store the result before leaving the block, which releases the cache. Cached partitions that are
-    lost with an executor are rebuilt from their lineage.
-    """
-    own = graph.vertices.select(*VERTEX, F.col("id").alias("receiver"), F.lit(True).alias("own"))
-    links = links.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True)
-    keys = VERTEX
-    if graph.hubs:
-        links, keys = graph.hubs.scatter(links, VERTEX), [*VERTEX, SHARD]
-    partitions = shuffle_partitions(links.sparkSession)
-    cached = links.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
-
-    def send(values: DataFrame) -> DataFrame:
-        senders = graph.hubs.replicate(values, VERTEX) if graph.hubs else values
-        messages = cached.join(senders.hint("merge"), keys)
-        return messages.drop("id", SHARD).withColumnRenamed("receiver", "id")
-
-    try:
+        own = graph.vertices.select(*VERTEX, F.col("id").alias("receiver"), F.lit(True).alias("own"))
+        links = links.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True)
+        links = self._with_homes(links, _partition="id", _destination="receiver")
+        placed = self._to_shards(self._hubs.scatter(links, VERTEX))
+        self._cached = placed.sortWithinPartitions(*_PLACED_VERTEX)
+
+    def __enter__(self) -> Self:
         # Spark relies on a cached table's partitioning only once the cache is filled.
-        cached.count()
-        yield send
-    finally:
-        cached.unpersist()
+        self._cached.persist().count()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._cached.unpersist()
+
+    def propagate(
+        self,
+        values: DataFrame,
+        steps: int,
+        messages: Mapping[str, Column],
+        combine: Callable[[str], Column],
+        update: Mapping[str, Column],
+    ) -> DataFrame:
+        """Advance a table of one row per vertex by ``steps``, and store the result.
+
+        In a step, each vertex sends ``messages`` over its links, in terms of its values and the
+        link's weights. A message of nulls only is not sent. Each receiver applies the aggregate
+        ``combine``, such as ``F.sum``, to what it got, and ``update`` turns that into its values.
+        A vertex that gets nothing drops out.
+        """
+        for done in range(0, steps, STEPS_PER_CHECKPOINT):
+            values = self._with_homes(values, _partition="id")
+            values = values.repartitionById(self._partitions, "_partition")
+            for _ in range(min(STEPS_PER_CHECKPOINT, steps - done)):
+                received = self._send(values, messages, combine)
+                values = received.select(*_PLACED_VERTEX, *_named(update))
+            values = materialize(values.drop("_partition"))
+        return values
+
+    def _send(
+        self, values: DataFrame, messages: Mapping[str, Column], combine: Callable[[str], Column]
+    ) -> DataFrame:
+        if self._hubs:
+            values = self._to_shards(self._hubs.replicate(values, VERTEX))
+        combined = [combine(name).alias(name) for name in messages]
+        address = [F.col("_destination").alias("_partition"), "graph_id", F.col("receiver").alias("id")]
+        return (
+            self._cached.join(values.hint("merge"), _PLACED_VERTEX)
+            .select(F.col("_partition").alias("_origin"), *address, *_named(messages))
+            .dropna(how="all", subset=list(messages))
+            .groupBy("_origin", *_PLACED_VERTEX)
+            .agg(*combined)
+            .repartitionById(self._partitions, "_partition")
+            .groupBy(*_PLACED_VERTEX)
+            .agg(*combined)
+        )
+
+    def _with_homes(self, rows: DataFrame, **vertex_columns: str) -> DataFrame:
+        """Add, under each keyword, the partition where the vertex in that column lives."""
+        first, slices = F.hash("graph_id").cast("long"), F.coalesce("_slices", F.lit(1))
+        homes = {
+            name: F.pmod(first + F.pmod(F.xxhash64(vertex), slices), self._partitions).cast("int")
+            for name, vertex in vertex_columns.items()
+        }
+        return lookup(rows, self._slices, ["graph_id"], "left").withColumns(homes).drop("_slices")
+
+    def _to_shards(self, rows: DataFrame) -> DataFrame:
+        """Move each row to the partition that lies its shard number beyond its vertex's home."""
+        shifted = rows.withColumn("_partition", (F.col("_partition") + F.col(SHARD)) % self._partitions)
+        return shifted.drop(SHARD).repartitionById(self._partitions, "_partition")
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

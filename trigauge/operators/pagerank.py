@@ -9,33 +9,32 @@ scaled to sum to 1 once, at the end.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.graph import EDGE, VERTEX, Graph
-from trigauge.operators.links import sending_along
+from trigauge.operators.links import Links
 from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import lookup, sized
 
 DAMPING = 0.85
-TOLERANCE = 0.01
+TOLERANCE = 0.005
 
-_ITERATIONS_PER_CHECKPOINT = 8
+_ITERATIONS_PER_CHECK = 9
 _MAX_ITERATIONS = 1000
 
 
 def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """The ``page_rank`` of every vertex. Repeated edges and loops count as often as they occur.
 
-    Iteration stops when, for every single vertex, the changes still to come would add up to less
+    A graph is done when, for every single vertex, the changes still to come would add up to less
     than ``tolerance`` times its rank even if they shrank by no more than ``damping`` each time.
     """
-    weights = {"page_rank": F.col("copies")}
-    ranks = _solve(graph, graph.distinct_edges(), weights, damping, tolerance)
-    return _scaled_to_one(ranks, list(weights))
+    edges = graph.distinct_edges().withColumnRenamed("copies", "page_rank_weight")
+    return _scaled_to_one(_solve(graph, edges, ["page_rank"], damping, tolerance), ["page_rank"])
 
 
 def pagerank_beside_subgraph(
@@ -47,42 +46,43 @@ def pagerank_beside_subgraph(
     a graph's kept vertices, and both come from the same iterations.
     """
     kept = materialize(kept.select(*VERTEX))
-    edges = graph.distinct_edges()
-    for end in ("src", "dst"):
-        edges = graph.join_end(edges, end, kept.withColumn(f"{end}_kept", F.lit(True)), "left")
-    weights = {
-        "sample_rank": F.when(F.col("src_kept") & F.col("dst_kept"), F.col("copies")),
-        "full_rank": F.col("copies"),
-    }
-    ranks = _solve(graph, edges, weights, damping, tolerance)
-    return _scaled_to_one(ranks.join(kept, VERTEX, "left_semi"), list(weights))
+    marked = kept.withColumn("kept", F.lit(True))
+    weighted = graph.join_both_ends(graph.distinct_edges(), marked, "left").select(
+        *EDGE,
+        F.when(F.col("src_kept") & F.col("dst_kept"), F.col("copies")).alias("sample_rank_weight"),
+        F.col("copies").alias("full_rank_weight"),
+    )
+    names = ["sample_rank", "full_rank"]
+    ranks = _solve(graph, materialize(weighted), names, damping, tolerance)
+    return _scaled_to_one(ranks.join(kept, VERTEX, "left_semi"), names)
 
 
 def _solve(
-    graph: Graph, edges: DataFrame, weights: Mapping[str, Column], damping: float, tolerance: float
+    graph: Graph, edges: DataFrame, names: Sequence[str], damping: float, tolerance: float
 ) -> DataFrame:
-    """Unscaled ranks in one column for each way of weighting the edges.
+    """Unscaled ranks, in a column ``name`` for each ``<name>_weight`` of the distinct ``edges``.
 
     Most graphs settle long before the slowest, and leave the iteration when they have.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    updates, unsettled = [], []
-    for name in weights:
-        incoming = F.coalesce(F.sum(F.col(name) * F.col(f"{name}_share")), F.lit(0.0))
-        updates.append((1 - damping + damping * incoming).alias(name))
-        updates.append(F.max(F.when(F.col("own"), F.col(name))).alias(f"{name}_before"))
-        still_to_come = F.abs(F.col(name) - F.col(f"{name}_before")) * damping / (1 - damping)
-        unsettled.append(still_to_come > tolerance * F.col(name))
-
-    ranks = graph.vertices.select(*VERTEX, *(F.lit(1.0).alias(name) for name in weights))
+    edges = edges.withColumnsRenamed({"src": "id", "dst": "receiver"})
+    ranks = (
+        edges.unionByName(graph.vertices.select(*VERTEX), allowMissingColumns=True)
+        .groupBy(*VERTEX)
+        .agg(*(F.sum(f"{name}_weight").alias(f"{name}_out") for name in names))
+        .withColumns({f"{name}{age}": F.lit(1.0) for name in names for age in ("", "_last")})
+    )
+    messages = {part: value for name in names for part, value in _messages(name).items()}
+    update = {part: F.col(part) for part in messages}
+    update |= {name: 1 - damping + damping * F.coalesce(name, F.lit(0.0)) for name in names}
+    unsettled = reduce(operator.or_, (_is_unsettled(name, damping, tolerance) for name in names))
+
     settled = []
-    with sending_along(graph, _shares(graph, edges, weights)) as send:
-        for _ in range(0, _MAX_ITERATIONS, _ITERATIONS_PER_CHECKPOINT):
-            for _ in range(_ITERATIONS_PER_CHECKPOINT):
-                ranks = send(ranks.select(*VERTEX, *weights)).groupBy(*VERTEX).agg(*updates)
-            ranks = materialize(ranks)
-            going_on = ranks.where(reduce(operator.or_, unsettled)).select("graph_id")
+    with Links(graph, edges) as links:
+        for _ in range(0, _MAX_ITERATIONS, _ITERATIONS_PER_CHECK):
+            ranks = links.propagate(ranks, _ITERATIONS_PER_CHECK, messages, F.sum, update)
+            going_on = ranks.where(unsettled).select("graph_id")
             if going_on.isEmpty():
                 return reduce(DataFrame.unionByName, settled, ranks)
             going_on = sized(going_on.distinct())
@@ -91,20 +91,24 @@ def _solve(
     raise RuntimeError(f"PageRank did not settle in {_MAX_ITERATIONS} iterations")
 
 
-def _shares(graph: Graph, edges: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
-    """Links that carry, for each weighting, the edge's share of its source's outgoing weight."""
-    edges = materialize(edges.select(*EDGE, *(w.alias(name) for name, w in weights.items())))
-    totals = edges.groupBy("graph_id", F.col("src").alias("id"))
-    totals = totals.agg(*(F.sum(name).alias(f"{name}_total") for name in weights))
-    return graph.join_end(edges, "src", totals).select(
-        "graph_id",
-        F.col("src").alias("id"),
-        F.col("dst").alias("receiver"),
-        *(F.try_divide(name, f"{name}_total").alias(f"{name}_share") for name in weights),
-    )
+def _messages(name: str) -> dict[str, Column]:
+    """A share of the rank for each edge, and what a vertex must remember over its own link."""
+    own, rank, out_weight = F.col("own"), F.col(name), F.col(f"{name}_out")
+    return {
+        name: rank * F.col(f"{name}_weight") / out_weight,
+        f"{name}_out": F.when(own, out_weight),
+        f"{name}_last": F.when(own, rank),
+        f"{name}_before_last": F.when(own, F.col(f"{name}_last")),
+    }
+
+
+def _is_unsettled(name: str, damping: float, tolerance: float) -> Column:
+    """Changes are taken over two iterations, because ranks swing to and fro in bipartite parts."""
+    change = F.abs(F.col(name) - F.col(f"{name}_before_last"))
+    return change * damping**2 / (1 - damping**2) > tolerance * F.col(name)
 
 
-def _scaled_to_one(ranks: DataFrame, names: list[str]) -> DataFrame:
+def _scaled_to_one(ranks: DataFrame, names: Sequence[str]) -> DataFrame:
     totals = ranks.groupBy("graph_id").agg(*(F.sum(n).alias(f"{n}_total") for n in names))
     scaled = ((F.col(name) / F.col(f"{name}_total")).alias(name) for name in names)
     return lookup(ranks, sized(totals), ["graph_id"]).select(*VERTEX, *scaled)

@@ -179,13 +179,11 @@ def mh_transitions(graph: Graph) -> DataFrame:
     # Probabilities are symmetric, so they are worked out once per unordered pair.
     ends = (F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     pairs = graph.edges.groupBy("graph_id", *ends).agg(F.sum("copies").alias("copies"))
-    for end in ("src", "dst"):
-        pairs = graph.join_end(pairs, end, degree.withColumnRenamed("degree", f"{end}_degree"))
     is_loop = F.col("src") == F.col("dst")
     pair_slots = F.when(is_loop, 2).otherwise(1) * F.col("copies")
     there = F.struct(F.col("src").alias("id"), F.col("dst").alias("nbr"))
     back = F.struct(F.col("dst").alias("id"), F.col("src").alias("nbr"))
-    moves = pairs.select(
+    moves = graph.join_both_ends(pairs, degree).select(
         "graph_id",
         F.inline(F.when(is_loop, F.array(there)).otherwise(F.array(there, back))),
         (pair_slots / F.greatest("src_degree", "dst_degree")).alias("prob"),

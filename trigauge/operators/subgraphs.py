@@ -16,7 +16,7 @@ VertexCondition = Callable[[Column], Column]
 
 def known_vertices(graph: Graph, listed: DataFrame) -> DataFrame:
     """The vertices of ``graph`` that ``listed`` names. Null, unknown and repeated ids drop out."""
-    return graph.vertices.join(listed.select(*VERTEX).distinct(), VERTEX, "left_semi")
+    return graph.join_end(graph.vertices, "id", listed.select(*VERTEX).distinct(), "left_semi")
 
 
 def induced_subgraph(graph: Graph, keep: DataFrame | VertexCondition) -> Graph:
@@ -26,7 +26,7 @@ def induced_subgraph(graph: Graph, keep: DataFrame | VertexCondition) -> Graph:
     may also read ``graph_id``. A condition must be deterministic, and costs no join.
     """
     if isinstance(keep, DataFrame):
-        return subgraph_on(graph, known_vertices(graph, keep))
+        return subgraph_on(graph, materialize(known_vertices(graph, keep)))
     return replace(
         graph,
         vertices=graph.vertices.where(keep(F.col("id"))),
@@ -35,12 +35,12 @@ def induced_subgraph(graph: Graph, keep: DataFrame | VertexCondition) -> Graph:
 
 
 def subgraph_on(graph: Graph, vertices: DataFrame) -> Graph:
-    """The subgraph induced on distinct, known ``vertices``, which keep their other columns."""
-    vertices = materialize(vertices)
+    """The subgraph induced on distinct, known ``vertices``, which keep their other columns.
+
+    The table is read once for each end of an edge, so it should be a stored one.
+    """
     members = vertices.select(*VERTEX)
-    edges = graph.edges_to_join(members)
-    for end in ("src", "dst"):
-        edges = graph.join_end(edges, end, members, "left_semi")
+    edges = graph.join_both_ends(graph.edges_to_join(members), members, "left_semi")
     return replace(graph, vertices=vertices, edges=edges)
 
 
@@ -56,4 +56,4 @@ def drop_isolated(graph: Graph) -> Graph:
 
 def reinduce(graph: Graph, sample: Graph) -> Graph:
     """Restore every edge of ``graph`` between the vertices of one of its samples."""
-    return subgraph_on(graph, sample.vertices)
+    return subgraph_on(graph, materialize(sample.vertices))

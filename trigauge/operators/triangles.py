@@ -17,6 +17,10 @@ from trigauge.operators.structure import adjacent_pairs, degrees
 from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import sized
 
+# Vertices of at most this degree have short lists in any order, so they all rank as equal. Only
+# the few others need their degree looked up, and their table can usually be broadcast.
+_QUIET_DEGREE = 32
+
 
 class TriangleIndex:
     """The stored forward lists of a graph, from which its triangles are counted or listed."""
@@ -28,7 +32,7 @@ class TriangleIndex:
         self._lists = materialize(_forward_lists(graph, label))
 
     def pairs(self) -> DataFrame:
-        """Every adjacent pair once: ``graph_id, a, b``, with ``a`` the end of lower degree."""
+        """Every adjacent pair once: ``graph_id, a, b``, with ``b`` in the list of ``a``."""
         return self._lists.select("graph_id", F.col("id").alias("a"), F.explode("nbrs").alias("b"))
 
     def counts(self) -> DataFrame:
@@ -38,7 +42,7 @@ class TriangleIndex:
         return self._graph.for_every_graph(totals)
 
     def triangles(self, probe_if: Column | None = None) -> DataFrame:
-        """Every triangle once: ``graph_id, a, b, c``, with corners in rising order of degree.
+        """Every triangle once: ``graph_id, a, b, c``, with corners from lowest to highest.
 
         With a label, ``ab``, ``ac`` and ``bc`` hold the labels of the three sides. ``probe_if``,
         a condition on ``graph_id, a, b``, limits the search to some lowest sides.
@@ -106,9 +110,8 @@ def _forward_lists(graph: Graph, label: Column | None) -> DataFrame:
     """``graph_id, id, nbrs`` and perhaps ``labels``, with lists sorted by degree and id."""
     labels = [] if label is None else [label.alias("label")]
     pairs = adjacent_pairs(graph.edges, *labels)
-    degree = sized(degrees(graph).select(*VERTEX, "degree"))
-    for end in ("src", "dst"):
-        pairs = graph.join_end(pairs, end, degree.withColumnRenamed("degree", f"{end}_degree"))
+    busy = sized(degrees(graph).select(*VERTEX, "degree").where(F.col("degree") > _QUIET_DEGREE))
+    pairs = graph.join_both_ends(pairs, busy, "left").fillna(0, ["src_degree", "dst_degree"])
 
     def entry(end: str) -> Column:
         rank = [F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id")]

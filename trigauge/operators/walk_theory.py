@@ -6,28 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.graph import VERTEX, Graph
-from trigauge.operators.links import sending_along
+from trigauge.operators.links import Links
 from trigauge.operators.steps import expand_frontier
 from trigauge.operators.structure import degrees
 from trigauge.operators.walks import METROPOLIS_HASTINGS_STEPS, WALK_STEPS
 from trigauge.plans.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 10
-
 
 def reachable_vertices(graph: Graph, starts: DataFrame, steps: int = WALK_STEPS) -> DataFrame:
     """The vertices within ``steps`` out-edges of distinct ``starts``, with their ``first_step``."""
-    links = graph.distinct_edges().toDF(*VERTEX, "receiver", "copies").drop("copies")
-    reached = starts.select(*VERTEX, F.lit(0).alias("first_step"))
-    own, first_step = F.col("own"), F.col("first_step")
-    with sending_along(graph, links) as send:
-        for step in range(1, steps + 1):
-            news = send(reached).where(own | (first_step == step - 1))
-            earliest = F.min(F.when(own, first_step).otherwise(step))
-            reached = news.groupBy(*VERTEX).agg(earliest.alias("first_step"))
-            if step == steps or step % _STEPS_PER_CHECKPOINT == 0:
-                reached = materialize(reached)
-    return reached
+    edges = graph.distinct_edges().toDF(*VERTEX, "receiver", "copies").drop("copies")
+    reached = starts.select(*VERTEX, F.lit(0).alias("first_step"), F.lit(True).alias("is_new"))
+    messages = {
+        "known": F.when(F.col("own"), F.col("first_step")),
+        "offered": F.when(F.col("is_new"), F.col("first_step") + 1),
+    }
+    update = {"first_step": F.coalesce("known", "offered"), "is_new": F.col("known").isNull()}
+    with Links(graph, edges) as links:
+        return links.propagate(reached, steps, messages, F.min, update).drop("is_new")
 
 
 def walk_survival(graph: Graph, steps: int = WALK_STEPS) -> DataFrame:
@@ -36,23 +32,22 @@ def walk_survival(graph: Graph, steps: int = WALK_STEPS) -> DataFrame:
     Returns that as ``survival``, with the walk's ``expected_steps``. Both for ``k`` steps are
     means of the out-neighbours' values for ``k - 1``, so values travel against the edges.
     """
-    links = graph.distinct_edges().toDF("graph_id", "receiver", "id", "copies")
+    edges = graph.distinct_edges().toDF("graph_id", "receiver", "id", "copies")
     chances = graph.vertices.select(
         *VERTEX, F.lit(1.0).alias("survival"), F.lit(0.0).alias("expected_steps")
     )
-    copies, out_degree = F.col("copies"), F.sum("copies")
-    survival = F.sum(copies * F.col("survival")) / out_degree
-    expected_steps = 1 + F.sum(copies * F.col("expected_steps")) / out_degree
-    means = (
-        F.coalesce(survival, F.lit(0.0)).alias("survival"),
-        F.coalesce(expected_steps, F.lit(0.0)).alias("expected_steps"),
-    )
-    with sending_along(graph, links) as send:
-        for step in range(1, steps + 1):
-            chances = send(chances).groupBy(*VERTEX).agg(*means)
-            if step == steps or step % _STEPS_PER_CHECKPOINT == 0:
-                chances = materialize(chances)
-    return chances
+    copies = F.col("copies")
+    messages = {
+        "out_degree": F.coalesce(copies, F.lit(0)),
+        "survival": copies * F.col("survival"),
+        "expected_steps": copies * (1 + F.col("expected_steps")),
+    }
+    means = {
+        name: F.coalesce(F.try_divide(name, "out_degree"), F.lit(0.0))
+        for name in ("survival", "expected_steps")
+    }
+    with Links(graph, edges) as links:
+        return links.propagate(chances, steps, messages, F.sum, means)
 
 
 def mh_expected_visits(

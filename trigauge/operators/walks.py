@@ -1,7 +1,7 @@
 """The four walks that samplers are built on.
 
-Each returns the visited vertices: ``graph_id, id, steps, entry_ratio``. ``steps`` lists the
-frontiers that held the vertex, with the seeds as frontier 0.
+Each stores and returns the visited vertices: ``graph_id, id, steps, entry_ratio``. ``steps`` lists
+the frontiers that held the vertex, with the seeds as frontier 0.
 
 A walk at ``ratio`` seeds each vertex with probability ``ratio / 10``. Later draws depend on the
 vertex and the step but not on the ratio, so a walk visits all that it would at any lower ratio.
@@ -12,6 +12,7 @@ therefore gives the walks at all the others.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,9 @@ from trigauge.operators.steps import (
 from trigauge.operators.structure import degrees
 from trigauge.operators.subgraphs import known_vertices
 from trigauge.plans.concurrency import side_by_side
+from trigauge.plans.loops import checkpoint_if_due, ready_to_merge
 from trigauge.plans.scratch import materialize
+from trigauge.plans.skew import fits_broadcast
 
 # The standard shape of each walk. Calibrations apply only to samples drawn with the same values.
 RATIO_PER_SEED_RATE = 10
@@ -41,8 +44,6 @@ SNOWBALL_WAVES = 2
 SNOWBALL_FAN_OUT = 3
 METROPOLIS_HASTINGS_STEPS = 2
 
-_STEPS_PER_CHECKPOINT = 10
-
 
 def random_seeds(graph: Graph, ratio: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Frontier 0 of a walk at ``ratio``."""
@@ -63,7 +64,8 @@ def visited_vertices(frontiers: Sequence[DataFrame]) -> DataFrame:
         frontier.select(*VERTEX, "entry_ratio", _step_bit(step))
         for step, frontier in enumerate(frontiers)
     )
-    return _list_steps(_merge_visits(reduce(DataFrame.unionByName, marked)), len(frontiers) - 1)
+    visits = materialize(_merge_visits(reduce(DataFrame.unionByName, marked)))
+    return _list_steps(visits, len(frontiers) - 1)
 
 
 def snowball(
@@ -101,17 +103,12 @@ def random_walk(
     tables that have one row per vertex, so hubs cannot skew it.
     """
     _check_steps(steps)
-    moves = _move_table(graph, seed, steps)
     # ``walker`` is the entry ratio of the walker now on the vertex, and null if there is none.
     visits = seeds.select("*", _step_bit(0), F.col("entry_ratio").alias("walker"))
-    for step in range(1, steps + 1):
-        walker = F.col("walker")
-        target = F.when(walker.isNotNull(), F.get("moves", step - 1))
-        past = F.struct("id", "step_mask", "entry_ratio", F.lit(None).alias("walker"))
-        arrival = F.struct(target.alias("id"), _step_bit(step), walker.alias("entry_ratio"), walker)
-        rows = visits.join(moves, VERTEX, "left")
-        rows = rows.select("graph_id", F.inline(F.array(past, arrival))).dropna(subset="id")
-        visits = _cut_if_due(_merge_visits(rows, F.min("walker").alias("walker")), step)
+    with _for_every_step(_move_table(graph, seed, steps)) as moves:
+        for step in range(1, steps + 1):
+            here = visits.join(moves, VERTEX, "left").withColumn("target", F.col(f"move_{step}"))
+            visits = checkpoint_if_due(_follow(here, step), step, steps)
     return _list_steps(visits, steps)
 
 
@@ -131,29 +128,43 @@ def walk_with_jumps(
     """
     check_ratio(ratio)
     _check_steps(steps)
-    moves, landings = side_by_side(
+    move_table, landings = side_by_side(
         graph.spark,
         [lambda: _move_table(graph, seed, steps), lambda: _landing_table(graph, ratio, seed, steps)],
     )
     starts = landings.where(F.col("step") == 0).drop("step")
     # Until the walk ends, ``first`` stands in for the entry ratio: the lowest walker that came by.
     visits = starts.select("*", _step_bit(0), F.col("walker").alias("first"))
-    for step in range(1, steps + 1):
-        target = F.when(follows_edge(follow_probability, seed, step), F.get("moves", step - 1))
-        here = visits.join(moves, VERTEX, "left").withColumn("target", target)
-        jumps = landings.where(F.col("step") == step)
-        visits = _cut_if_due(_follow_or_jump(here, jumps, step), step)
+    with _for_every_step(move_table) as moves:
+        for step in range(1, steps + 1):
+            target = F.when(follows_edge(follow_probability, seed, step), F.col(f"move_{step}"))
+            here = visits.join(moves, VERTEX, "left").withColumn("target", target)
+            jumps = landings.where(F.col("step") == step)
+            visits = checkpoint_if_due(_follow_or_jump(here, jumps, step), step, steps)
     entries = starts.select(
         "graph_id", F.col("walker").alias("first"), _seed_entry_ratio(seed).alias("entry_ratio")
     )
-    return _list_steps(visits.join(entries, ["graph_id", "first"]), steps)
+    return _list_steps(materialize(visits.join(entries, ["graph_id", "first"])), steps)
+
+
+def _follow(visits: DataFrame, step: int) -> DataFrame:
+    """Move every walker to its vertex's ``target``, and keep the past visits.
+
+    Both come from one read of ``visits``, so the plan of a walk grows with its steps instead of
+    doubling at each.
+    """
+    walker = F.col("walker")
+    target = F.when(walker.isNotNull(), F.col("target"))
+    past = F.struct("id", "step_mask", "entry_ratio", F.lit(None).alias("walker"))
+    arrival = F.struct(target.alias("id"), _step_bit(step), walker.alias("entry_ratio"), walker)
+    rows = visits.select("graph_id", F.inline(F.array(past, arrival))).dropna(subset="id")
+    return _merge_visits(rows, F.min("walker").alias("walker"))
 
 
 def _follow_or_jump(visits: DataFrame, landings: DataFrame, step: int) -> DataFrame:
     """Move every walker to the ``target`` of the vertex it leads, or else to its landing.
 
-    Past visits ride along as rows without a walker. ``visits`` is thereby read only once, and the
-    plan of a walk grows with its steps instead of doubling at each.
+    Past visits ride along as rows without a walker, so that ``visits`` is again read only once.
     """
     nothing = F.lit(None)
     past = F.struct(nothing.alias("walker"), "id", nothing.alias("target"), "step_mask", "first")
@@ -187,10 +198,14 @@ def _landing_table(graph: Graph, ratio: float, seed: int, steps: int) -> DataFra
 
 
 def _move_table(graph: Graph, seed: int, steps: int) -> DataFrame:
-    """For every vertex with out-edges, the neighbour it ``moves`` to in each step."""
+    """For every vertex with out-edges, the neighbour it goes to in each step: ``move_1`` and so on."""
     choices = graph.distinct_edges().toDF(*VERTEX, "nbr", "slots")
-    moves = F.array(*(race_winner(seed, step) for step in range(1, steps + 1)))
-    return materialize(choices.groupBy(*VERTEX).agg(moves.alias("moves")))
+    moves = (race_winner(seed, step).alias(f"move_{step}") for step in range(1, steps + 1))
+    return materialize(choices.groupBy(*VERTEX).agg(*moves))
+
+
+def _for_every_step(moves: DataFrame) -> AbstractContextManager[DataFrame]:
+    return nullcontext(moves) if fits_broadcast(moves) else ready_to_merge(moves, VERTEX)
 
 
 def _step_by_step(
@@ -217,10 +232,6 @@ def _list_steps(visits: DataFrame, last_step: int) -> DataFrame:
     return visits.select(*VERTEX, steps.alias("steps"), "entry_ratio")
 
 
-def _cut_if_due(visits: DataFrame, step: int) -> DataFrame:
-    return materialize(visits) if step % _STEPS_PER_CHECKPOINT == 0 else visits
-
-
 def _seed_entry_ratio(seed: int) -> Column:
     return landing_draw(seed, 0) * RATIO_PER_SEED_RATE
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import HotKeys
+from trigauge.plans.skew import HotKeys, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -124,8 +124,9 @@ def _running_in_ranges(
         .where(F.col("_pieces") > 1)
         .select(*piece, F.col("before").alias("_carry"), F.col("total").alias("_whole"))
     )
+    task_per_range = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
     return (
-        _running_in_one_task(ranges, piece, order, value, fold)
+        _running_in_one_task(task_per_range, piece, order, value, fold)
         .join(F.broadcast(carried), piece, "left")
         .select(
             *rows.columns,

@@ -30,11 +30,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of the size of ``table``, by which it plans joins."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
+    """Whether ``table`` is estimated to be within the session's broadcast threshold."""
+    return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -119,14 +122,28 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has one row per key.
 
-    Spark broadcasts a table that is small enough. A larger one is joined by shuffle, with the hot
-    keys salted. They are found in ``rows`` unless the caller knows them already. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep their order.
+    A table within the session's broadcast threshold is broadcast. A larger one is joined by
+    shuffle, with the hot keys salted; they are found in ``rows`` unless the caller knows them
+    already. If a partition's share of the table is within the threshold, it is hashed, which
+    spares sorting both sides.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep
+    their order.
     """
-    columns, keys = rows.columns, list(on)
-    if not fits_broadcast(table):
+    spark, columns, keys = rows.sparkSession, rows.columns, list(on)
+    size, threshold = estimated_bytes(table), _broadcast_threshold(spark)
+    if size <= threshold:
+        # Without the hint, adaptive execution may turn this into an unsalted shuffle join.
+        table = F.broadcast(table)
+    else:
         hot = HotKeys(rows.select(*on)) if hot is None else hot
         if hot:
             rows, table, keys = hot.scatter(rows, on), hot.replicate(table, on), [*on, SHARD]
+        if size <= threshold * shuffle_partitions(spark):
+            table = table.hint("shuffle_hash")
     joined = rows.join(table, keys, how).drop(SHARD)
     return joined.select(*columns, *(name for name in joined.columns if name not in columns))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -22,8 +22,8 @@ def measured_archive(spark: SparkSession, sf_dir: str, timed: bool = False) -> D
 
 def select_trials(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The complete trials of the counting grid's four methods and nine ratios."""
-    complete = trials.clean_trials(read_table(spark, sf_dir, "trials")).drop("logged_at")
-    return trials.select_trials(complete, COUNT_GRID.methods, COUNT_GRID.ratios)
+    archive = read_table(spark, sf_dir, "trials")
+    return trials.gather_trials([archive], COUNT_GRID.methods, COUNT_GRID.ratios).drop("logged_at")
 
 
 SELECT_TRIALS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Common table expressions that several queries' reference SQL starts from."""
+"""Common table expressions that the SQL equivalents of several queries start from."""
 
 VERTICES = """
 vertices AS (

@@ -242,7 +242,7 @@ def write_scored_set(scored: DataFrame, path: str) -> None:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Make ``rows`` the output at ``path``, as CSV part files that each have the header."""
-    with Output(rows.sparkSession, path).commit(replace=True) as commit:
+    with Output(rows.sparkSession, path).replacement() as commit:
         rows.write.csv(commit.path, header=True)
 
 

@@ -9,7 +9,7 @@ output takes one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,17 +22,22 @@ from trigauge.sources.filesystem import Location
 
 _MARKERS = "_commits"
 _COMMIT_PREFIX = "commit="
-_COMPACT_ABOVE_COMMITS = 32
+_COMMITS_PER_COMPACTION = 16
 
 
 class Commit(NamedTuple):
-    """One write. If it ``replaces``, all earlier commits are out of date."""
+    """One write. It takes the place of the earlier commits numbered ``since`` or higher."""
 
     number: int
-    replaces: bool
+    since: int
     label: str
     path: str
 
+    @property
+    def span(self) -> int:
+        """How many commits this one stands for, itself included."""
+        return self.number - self.since + 1
+
 
 class Output:
     """A folder of commits in any file format."""
@@ -45,13 +50,16 @@ class Output:
     def history(self) -> list[Commit]:
         """All finished commits, oldest first."""
         markers = (name.split(".", 2) for name in (self._root / _MARKERS).names())
-        return sorted(self._commit(int(n), kind == "replace", label) for n, kind, label in markers)
+        return sorted(self._commit(int(n), int(since), label) for n, since, label in markers)
 
     def current(self) -> list[Commit]:
         """The commits that make up the output now, oldest first."""
-        history = self.history()
-        start = max((i for i, commit in enumerate(history) if commit.replaces), default=0)
-        return history[start:]
+        current: list[Commit] = []
+        for commit in self.history():
+            while current and current[-1].number >= commit.since:
+                current.pop()
+            current.append(commit)
+        return current
 
     def find(self, label: str) -> Commit | None:
         """The finished commit with this label, by which a retry knows its work is done."""
@@ -60,25 +68,35 @@ class Output:
     def superseded(self) -> list[str]:
         """The replaced and half-written folders, which a retention policy may remove."""
         needed = {commit.path for commit in self.current()}
-        paths = (self._commit(number).path for number in self._started())
+        paths = (self._commit_path(number) for number in self._started())
         return [path for path in paths if path not in needed]
 
     @contextmanager
-    def commit(self, replace: bool = False, label: str = "write") -> Iterator[Commit]:
-        """Give a commit to write at, and mark it finished if the block does not raise."""
+    def commit(self, label: str = "write", since: int | None = None) -> Iterator[Commit]:
+        """Give a commit to write at, and mark it finished if the block does not raise.
+
+        It adds to the output, unless ``since`` says from which commit on it replaces them.
+        """
         used = [*self._started(), *(commit.number for commit in self.history())]
-        commit = self._commit(max(used, default=0) + 1, replace, label)
+        number = max(used, default=0) + 1
+        commit = self._commit(number, since or number, label)
         yield commit
-        marker = f"{commit.number}.{'replace' if replace else 'append'}.{label}"
-        (self._root / _MARKERS / marker).create_marker()
+        (self._root / _MARKERS / f"{commit.number}.{commit.since}.{label}").create_marker()
+
+    def replacement(self) -> AbstractContextManager[Commit]:
+        """As :meth:`commit`, for a write that becomes the whole output."""
+        return self.commit(since=1)
 
     def _started(self) -> list[int]:
         names = (name for name in self._root.names() if name.startswith(_COMMIT_PREFIX))
         return [int(name.removeprefix(_COMMIT_PREFIX)) for name in names]
 
-    def _commit(self, number: int, replaces: bool = False, label: str = "") -> Commit:
+    def _commit(self, number: int, since: int, label: str) -> Commit:
+        return Commit(number, since, label, self._commit_path(number))
+
+    def _commit_path(self, number: int) -> str:
         # Numbers are padded so that files sort in the order they were written.
-        return Commit(number, replaces, label, f"{self.path}/{_COMMIT_PREFIX}{number:08d}")
+        return f"{self.path}/{_COMMIT_PREFIX}{number:08d}"
 
 
 def readable_paths(spark: SparkSession, path: str) -> list[str]:
@@ -106,15 +124,15 @@ class Table(Output):
 
     def append(self, rows: DataFrame, label: str = "write") -> Commit:
         """Add ``rows``, all or nothing."""
-        return self._write(rows, replace=False, label=label)
+        return self._write(rows, self.commit(label))
 
-    def replace(self, rows: DataFrame, label: str = "write") -> Commit:
+    def replace(self, rows: DataFrame) -> Commit:
         """Make ``rows`` the whole table, all or nothing."""
-        return self._write(rows, replace=True, label=label)
+        return self._write(rows, self.replacement())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self.read_commits(self.current()).drop("commit")
+        return self._combined(self.current())
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits as they were written, each with its ``commit`` number."""
@@ -124,14 +142,23 @@ class Table(Output):
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(commit.path for commit in commits)).select(*schema.names)
 
-    def compact(self, above: int = _COMPACT_ABOVE_COMMITS) -> None:
-        """Rewrite the table as one commit if it has more than ``above``, to keep reads fast."""
-        if len(self.current()) > above:
-            self.replace(self.read(), label="compaction")
+    def compact(self, fan_in: int = _COMMITS_PER_COMPACTION) -> None:
+        """Rewrite the last ``fan_in`` commits as one if they are of like span, to keep reads fast.
 
-    def _write(self, rows: DataFrame, replace: bool, label: str) -> Commit:
+        Small commits are thus gathered often and large ones rarely, and a row is rewritten only a
+        logarithmic number of times.
+        """
+        recent = self.current()[-fan_in:]
+        while len(recent) == fan_in > 1 and recent[0].span <= 2 * recent[-1].span:
+            self._write(self._combined(recent), self.commit("compaction", recent[0].since))
+            recent = self.current()[-fan_in:]
+
+    def _combined(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.read_commits(commits).drop("commit")
+
+    def _write(self, rows: DataFrame, target: AbstractContextManager[Commit]) -> Commit:
         rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
-        with self.commit(replace, label) as commit:
+        with target as commit:
             writer = grouped_for_writing(rows, self._partition_by).write
             writer.parquet(commit.path, partitionBy=self._partition_by or None)
         return commit
@@ -162,8 +189,7 @@ class KeyedTable(Table):
         self.compact()
         return commit
 
-    def read(self) -> DataFrame:
-        commits = self.current()
+    def _combined(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self.read_commits(commits)
         if len(commits) > 1:
             values = (name for name in self.schema.names if name not in self.keys)

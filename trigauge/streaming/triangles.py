@@ -89,12 +89,11 @@ class TriangleGrowth(StreamJob):
         They hold every triangle that has a reported side, so the rest of the store is not searched.
         """
         stored = self._pairs.read_commits(self._pairs.current())
-        graph = graph_from_edges(stored)
-        ends = sized(graph_from_edges(reported).vertices)
-        for end in ("src", "dst"):
-            stored = graph.join_end(stored, end, ends.withColumn(f"at_{end}", F.lit(True)), "left")
+        ends = sized(graph_from_edges(reported).vertices).withColumn("reported", F.lit(True))
         return (
-            stored.where(F.col("at_src") | F.col("at_dst"))
+            graph_from_edges(stored)
+            .join_both_ends(stored, ends, "left")
+            .where(F.col("src_reported") | F.col("dst_reported"))
             .select(*EDGE, "day", F.col("day").alias("old_day"))
             .unionByName(reported.withColumn("old_day", F.lit(_NEVER)))
             .groupBy(*EDGE)
