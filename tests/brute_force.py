@@ -131,7 +131,8 @@ def _race(vertex: Vertex, slots: dict, winners: int, seed: int, step: int) -> li
     for target, copies in slots[vertex].items():
         time = 0.0
         for done in range(copies):
-            time -= math.log1p(-uniform(seed, "pick", *vertex, target, step, done)) / (copies - done)
+            draw = uniform(seed, "pick", *vertex, target, step, done)
+            time -= math.log1p(-draw) / (copies - done)
             finishes.append((time, target))
     return [(vertex[0], target) for _, target in sorted(finishes)[:winners]]
 

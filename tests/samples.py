@@ -207,8 +207,24 @@ def _odd_result_lines() -> list[tuple]:
             "3 random 0.5 5 1.0",
             " \t",
         ],
-        "counts": ["count,db_index", "0,90", " 0 , 100\r", "0,", "1,200", "1,n/a", "2,0", "4,", "5"],
-        "runtimes": ["Data: 0 Runtime: 3", "x 0 y 10", "Data: 1 Runtime: 20", "a 2 b 4", "a 2 b NaN"],
+        "counts": [
+            "count,db_index",
+            "0,90",
+            " 0 , 100\r",
+            "0,",
+            "1,200",
+            "1,n/a",
+            "2,0",
+            "4,",
+            "5",
+        ],
+        "runtimes": [
+            "Data: 0 Runtime: 3",
+            "x 0 y 10",
+            "Data: 1 Runtime: 20",
+            "a 2 b 4",
+            "a 2 b NaN",
+        ],
         "exports": [
             "Data: 0 random 0.1 Runtime: 7",
             "Data: 0 random 0.10 Runtime: 8",

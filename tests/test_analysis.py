@@ -28,7 +28,12 @@ Error occurred
 0 random 0.25 2 1.0 0.01
 """,
     "counts": "db_index,count\n0,100\n1,200\n2,0\n",
-    "runtimes": "Data: 0 Runtime: 99\nData: 0 Runtime: 10\nData: 1 Runtime: 20\nData: 2 Runtime: 4\n",
+    "runtimes": """\
+Data: 0 Runtime: 99
+Data: 0 Runtime: 10
+Data: 1 Runtime: 20
+Data: 2 Runtime: 4
+""",
 }
 
 
@@ -73,7 +78,11 @@ def test_least_loss_wins_and_ties_go_to_the_earlier_method(spark, study):
     best = best_settings_from_files(spark, *study, loss="lam_01")
     assert_rows(
         rows_of(best),
-        [(0, "randomEdge", 0.5, 2, 5.08), (1, "randomEdge", 0.5, 5, 10.05), (2, "random", 0.5, 7, 0.025)],
+        [
+            (0, "randomEdge", 0.5, 2, 5.08),
+            (1, "randomEdge", 0.5, 5, 10.05),
+            (2, "random", 0.5, 7, 0.025),
+        ],
     )
 
 

@@ -80,7 +80,10 @@ def test_bit_mask_treats_null_as_false_and_rejects_too_many_bits(spark):
 
 
 def test_hours_and_days_are_utc_also_before_1970(spark):
-    instants = [datetime(2025, 3, 3, 23, 59, 59, 999_999, UTC), datetime(1969, 12, 31, 0, 1, 0, 0, UTC)]
+    instants = [
+        datetime(2025, 3, 3, 23, 59, 59, 999_999, tzinfo=UTC),
+        datetime(1969, 12, 31, 0, 1, tzinfo=UTC),
+    ]
     hours = [instant.replace(minute=0, second=0, microsecond=0) for instant in instants]
     assert evaluate(spark, "timestamp", instants, utc_hour) == hours
     assert evaluate(spark, "timestamp", instants, utc_day_number) == [20150, -1]

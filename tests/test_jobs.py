@@ -1,9 +1,10 @@
-"""Batch jobs from files to stored results, with restarts. The bad lines are made up for the tests."""
+"""Batch jobs and their restarts. The bad lines are made up for the tests."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
+from statistics import mean
 from urllib.parse import urlparse
 
 import pytest
@@ -215,15 +216,18 @@ def test_merging_the_same_log_again_changes_no_result(spark, output):
     assert rows_of(current.read(), "graph_id", "result") == [(0, 5), (1, 8), (2, 9)]
 
 
-def test_a_study_picks_the_least_loss_and_a_restart_counts_nothing(spark, mixed, output, monkeypatch):
+def test_a_study_picks_the_least_loss_and_reuses_its_counts(spark, mixed, output, monkeypatch):
     grid = Grid(["random", "randomEdge"], [0.4, 0.8])
     whole = {row[0]: row[4:] for row in brute_force.sample_sizes(MIXED, [("random", 1.0)], SEED)}
     cells = brute_force.sample_sizes(MIXED, grid.settings, SEED)
-    loss = {}
+    retentions, loss = defaultdict(list), {}
+    for graph_id, method, ratio, _, _, found in cells:
+        if exact := whole[graph_id][1]:
+            retentions[method, ratio].append(found / exact)
     for graph_id, method, ratio, _, edges, found in cells:
-        kept = [c[5] / whole[c[0]][1] for c in cells if c[1:3] == (method, ratio) and whole[c[0]][1]]
-        error = abs(found / (sum(kept) / len(kept)) - whole[graph_id][1])
-        loss[graph_id, method, ratio] = error + edges / whole[graph_id][0]
+        all_edges, exact = whole[graph_id]
+        error = abs(found / mean(retentions[method, ratio]) - exact)
+        loss[graph_id, method, ratio] = error + edges / all_edges
     best = {min((c for c in loss if c[0] == g), key=lambda c: (loss[c], c)) for g in whole}
     expected = [(*cell, value, cell in best) for cell, value in loss.items()]
 

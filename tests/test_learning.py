@@ -66,6 +66,9 @@ def test_retention_beats_one_mean_per_setting(spark, tmp_path):
     training = RetentionModel.train(properties, measured_archive(spark, folder))
     quality = training.quality.first()
     assert quality.model_error < 0.7 * quality.baseline_error
+    rows = rows_of(training.held_out, "retention", "predicted_rho", "baseline_rho")
+    by_model, by_mean = (sum(abs(row[0] / row[rho] - 1) for row in rows) for rho in (1, 2))
+    assert by_model < by_mean
     training.save(tmp_path)
     unseen = [(1, *[None] * 6), (2, 10**15, 1, -5, 0, 10**18, "never seen")]
     cells = COUNT_GRID.cells(table_of(spark, "graph_properties", unseen))
@@ -96,7 +99,8 @@ def test_a_tiny_odd_archive_still_gives_usable_predictions(spark, odd_tables):
 
 
 def test_each_graph_is_estimated_with_its_recommended_setting(mixed, labelled, calibration):
-    estimates = estimating.recommend_and_estimate(mixed, BestSettingModel.fit(labelled), calibration)
+    model = BestSettingModel.fit(labelled)
+    estimates = estimating.recommend_and_estimate(mixed, model, calibration)
     rows = rows_of(estimates, "graph_id", "method", "ratio", "sampled_edges", "result", "estimate")
     assert [row[0] for row in rows] == sorted({edge[0] for edge in MIXED})
     assert {row[1:3] for row in rows} == {SMALL, LARGE}

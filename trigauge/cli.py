@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigauge.analysis.scoring import LOSSES
-from trigauge.grid import COUNT_GRID, DEFAULT_SEED, EXPORT_GRID, METHODS, Grid, check_ratio
+from trigauge.grid import CELL, COUNT_GRID, DEFAULT_SEED, EXPORT_GRID, METHODS, Grid, check_ratio
 from trigauge.jobs import baselines, counting, exporting, loading, scoring, study
 from trigauge.jobs.resume import GRAPHS_PER_BATCH
 from trigauge.operators.components import connected_components
@@ -89,7 +89,8 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the whole study, and show each graph's best setting."""
     graph = read_graph_corpus(spark, options.corpus, options.graph_ids)
     given = _given(options, "methods", "ratios", "seed")
-    return study.sampling_study(graph, options.output, **given).where("best")
+    best = study.sampling_study(graph, options.output, **given).where("best")
+    return best.select(*CELL, "exact_count", "estimate", "cost_ratio", "lam_1")
 
 
 def _estimate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

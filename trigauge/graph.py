@@ -78,7 +78,7 @@ class Graph:
         return lookup(rows, table.withColumnRenamed("id", end), ["graph_id", end], how, self.hubs)
 
     def join_both_ends(self, edges: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``src`` and ``dst`` to a vertex ``table``, whose ``x`` gives ``src_x`` and ``dst_x``."""
+        """Join both ends to a vertex ``table``, whose ``x`` gives ``src_x`` and ``dst_x``."""
         attributes = [name for name in table.columns if name not in VERTEX]
         for end in ("src", "dst"):
             names = {name: f"{end}_{name}" for name in attributes}

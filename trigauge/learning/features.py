@@ -33,7 +33,7 @@ class GraphEncoder:
         return cls(tuple(row.word for row in commonest))
 
     def encode(self, properties: DataFrame, output: str) -> DataFrame:
-        """Add the vector ``output``: each shape, its square, whether it is known, and the family."""
+        """Add the vector ``output``: each shape, its square and its absence, and the family."""
         numbers = {"_constant": F.lit(1.0)}
         for name, shape in _shapes().items():
             numbers[f"_{name}"] = F.coalesce(shape, F.lit(0.0))
@@ -49,7 +49,7 @@ class GraphEncoder:
 def cross_with_setting(rows: DataFrame, graph_vector: str, output: str) -> DataFrame:
     """Add the vector ``output``, in which each method has its own curve over the ratio.
 
-    Every graph feature is multiplied by 1 and by the logarithm of the ratio, under the row's method.
+    Under the row's method, every graph feature is multiplied by 1 and by the ratio's logarithm.
     """
     terms, bends = {}, {}
     ratio = F.col("ratio")

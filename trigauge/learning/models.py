@@ -145,11 +145,13 @@ class BestSettingModel(GraphModel):
 class RetentionModel(GraphModel):
     """Predicts ``predicted_rho`` for a graph's properties with a ``method`` and ``ratio``.
 
-    It is a ridge regression on the cube root of retention: the rate of independent sampling that
-    would keep as many triangles, which is close to linear in the ratio.
+    It is a ridge regression on the log-odds that a triangle is kept. An estimate divides by the
+    prediction, and log-odds keep its relative error small where retention is tiny.
     """
 
-    _LOWEST_RATE = 0.01
+    _LOG_ODDS_RANGE = (-20.0, 4.6)
+    # A trial that could expect fewer triangles than this is mostly noise, and weighs less.
+    _TRIANGLES_FOR_FULL_WEIGHT = 30
 
     @classmethod
     def train(
@@ -157,10 +159,15 @@ class RetentionModel(GraphModel):
     ) -> Training[Self]:
         """Learn from measured trials. The baseline, ``baseline_rho``, is each setting's mean."""
         usable = measured.where(COUNT_GRID.holds() & (F.col("exact_count") > 0))
-        # A retention outside 0 to 1 betrays a wrong count, and should not pull on the fit.
-        label = F.cbrt(_clamp(F.col("result_ratio"), 0.0, 1.0))
-        examples = lookup(usable, properties, ["graph_id"]).withColumn("label", label)
-        model, held_out = cls._cross_fit(properties, examples, _ridge(), 0.5, seed)
+        exact = F.col("exact_count")
+        # A result above the exact count betrays a wrong count. Half a triangle keeps odds finite.
+        kept = exact * _clamp(F.col("result_ratio"), 0.0, 1.0)
+        log_odds = _clamp(F.log((kept + 0.5) / (exact - kept + 0.5)), *cls._LOG_ODDS_RANGE)
+        weight = _clamp(exact * F.col("ratio") ** 3 / cls._TRIANGLES_FOR_FULL_WEIGHT, 0.0, 1.0)
+        examples = lookup(usable, properties, ["graph_id"])
+        examples = examples.withColumns({"label": log_odds, "weight": weight})
+        estimator = _ridge().setWeightCol("weight")
+        model, held_out = cls._cross_fit(properties, examples, estimator, 0.0, seed)
         held_out = estimate_triangles(attach_rho(held_out), "predicted_rho").withColumnsRenamed(
             {"result_ratio": "retention", "rho": "baseline_rho"}
         )
@@ -173,8 +180,8 @@ class RetentionModel(GraphModel):
 
     @staticmethod
     def _outputs() -> dict[str, Column]:
-        rate = _clamp(F.col("prediction"), RetentionModel._LOWEST_RATE, 1.0)
-        return {"predicted_rho": rate**3}
+        log_odds = _clamp(F.col("prediction"), *RetentionModel._LOG_ODDS_RANGE)
+        return {"predicted_rho": 1 / (1 + F.exp(-log_odds))}
 
 
 class CountTimeModel(GraphModel):

@@ -1,4 +1,4 @@
-"""Cross-fitting by graph, so that no prediction comes from a model that was trained on its graph."""
+"""Cross-fitting by graph, so that no prediction comes from a model trained on its graph."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ FOLDS = 4
 
 def fit(estimator: Estimator, examples: DataFrame, default: float) -> Transformer:
     """A model of the ``features`` and non-null ``label``; without any, it predicts ``default``."""
-    labelled = examples.dropna(subset="label").select("features", "label")
+    labelled = examples.dropna(subset="label")
     if labelled.isEmpty():
         return SQLTransformer(statement=f"SELECT *, {default!r}D AS prediction FROM __THIS__")
     return estimator.copy().fit(labelled)
@@ -42,4 +42,5 @@ def cross_fit(
         )
         for number, model in enumerate(without_fold)
     )
-    return final, reduce(DataFrame.unionByName, predictions).drop("features", "label", "fold")
+    held_out = reduce(DataFrame.unionByName, predictions)
+    return final, held_out.drop("features", "label", "weight", "fold")

@@ -59,7 +59,7 @@ def component_labels(graph: Graph, remnant_edges: int = REMNANT_EDGES) -> DataFr
 
 def _lowest_around(graph: Graph, number: int) -> DataFrame:
     """Per vertex with edges, as ``label``, the lowest-drawn of itself and its neighbours."""
-    own, other = (keyed_hash(DEFAULT_SEED, "contract", number, name) for name in ("id", "nbr"))
+    own, other = (keyed_hash(DEFAULT_SEED, "rename", number, name) for name in ("id", "nbr"))
     label = F.when(F.min(other) < own, F.min_by("nbr", other)).otherwise(F.col("id"))
     return slots(graph.edges).groupBy(*VERTEX).agg(label.alias("label"))
 

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from trigauge.graph import VERTEX, Graph
 from trigauge.plans.loops import STEPS_PER_CHECKPOINT
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import SHARD, lookup, shuffle_partitions
+from trigauge.plans.skew import SHARD, lookup, rows_per_shard, shuffle_partitions
 
 _PLACED_VERTEX = ["_partition", *VERTEX]
-_LEAST_EDGES_PER_PARTITION = 50_000
 # Several slices to a partition even out the partitions' loads.
 _SLICES_PER_PARTITION = 8
 
@@ -40,12 +39,12 @@ class Links:
         sizes = materialize(graph.edges.groupBy("graph_id").count())
         edges = sizes.agg(F.sum("count")).first()[0] or 1
         self._partitions = min(
-            shuffle_partitions(graph.spark), math.ceil(edges / _LEAST_EDGES_PER_PARTITION)
+            shuffle_partitions(graph.spark), math.ceil(edges / rows_per_shard(graph.spark))
         )
         slices = F.ceil(F.col("count") / edges * self._partitions * _SLICES_PER_PARTITION)
         self._slices = sizes.select("graph_id", slices.alias("_slices"))
 
-        own = graph.vertices.select(*VERTEX, F.col("id").alias("receiver"), F.lit(True).alias("own"))
+        own = graph.vertices.selectExpr(*VERTEX, "id AS receiver", "true AS own")
         links = links.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True)
         links = self._with_homes(links, _partition="id", _destination="receiver")
         placed = self._to_shards(self._hubs.scatter(links, VERTEX))
@@ -87,12 +86,18 @@ class Links:
         self, values: DataFrame, messages: Mapping[str, Column], combine: Callable[[str], Column]
     ) -> DataFrame:
         if self._hubs:
-            values = self._to_shards(self._hubs.replicate(values, VERTEX))
+            # Shards beyond the last partition wrap around, and share the copy that is there.
+            copies = self._hubs.replicate(values, VERTEX)
+            values = self._to_shards(copies.where(F.col(SHARD) < self._partitions))
         combined = [combine(name).alias(name) for name in messages]
-        address = [F.col("_destination").alias("_partition"), "graph_id", F.col("receiver").alias("id")]
+        route = {
+            "_origin": F.col("_partition"),
+            "_partition": F.col("_destination"),
+            "id": F.col("receiver"),
+        }
         return (
             self._cached.join(values.hint("merge"), _PLACED_VERTEX)
-            .select(F.col("_partition").alias("_origin"), *address, *_named(messages))
+            .select("graph_id", *_named(route), *_named(messages))
             .dropna(how="all", subset=list(messages))
             .groupBy("_origin", *_PLACED_VERTEX)
             .agg(*combined)
@@ -112,8 +117,9 @@ class Links:
 
     def _to_shards(self, rows: DataFrame) -> DataFrame:
         """Move each row to the partition that lies its shard number beyond its vertex's home."""
-        shifted = rows.withColumn("_partition", (F.col("_partition") + F.col(SHARD)) % self._partitions)
-        return shifted.drop(SHARD).repartitionById(self._partitions, "_partition")
+        partition = (F.col("_partition") + F.col(SHARD)) % self._partitions
+        shifted = rows.withColumn("_partition", partition).drop(SHARD)
+        return shifted.repartitionById(self._partitions, "_partition")
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:

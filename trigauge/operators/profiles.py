@@ -83,15 +83,14 @@ def local_clustering(graph: Graph) -> DataFrame:
     index = TriangleIndex(graph)
     ends = index.pairs().select("graph_id", F.explode(F.array("a", "b")).alias("id"))
     mentions = (
-        ends.withColumn("is_corner", F.lit(False))
-        .unionByName(index.corners().withColumn("is_corner", F.lit(True)))
+        ends.withColumn("is_end", F.lit(True))
+        .unionByName(index.corners(), allowMissingColumns=True)
         .unionByName(graph.vertices.select(*VERTEX), allowMissingColumns=True)
     )
-    neighbors = F.count_if(~F.col("is_corner"))
     counted = mentions.groupBy(*VERTEX).agg(
-        neighbors.alias("neighbors"),
-        pairs_among(neighbors).alias("wedges"),
-        F.count_if("is_corner").alias("triangles"),
+        F.count("is_end").alias("neighbors"),
+        pairs_among(F.count("is_end")).alias("wedges"),
+        F.coalesce(F.sum("triangles"), F.lit(0)).alias("triangles"),
     )
     clustering = F.coalesce(F.try_divide("triangles", "wedges"), F.lit(0.0))
     return counted.withColumn("clustering", clustering)

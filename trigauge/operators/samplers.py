@@ -34,7 +34,8 @@ def copy_draw(seed: int) -> Column:
 
 def pair_draw(seed: int, repeat: int = 0) -> Column:
     """One draw for all edges between two vertices, which samples the simple graph."""
-    return uniform(seed, "pair", "graph_id", F.least("src", "dst"), F.greatest("src", "dst"), repeat)
+    ends = (F.least("src", "dst"), F.greatest("src", "dst"))
+    return uniform(seed, "pair", "graph_id", *ends, repeat)
 
 
 def sample_random_vertex(graph: Graph, ratio: float, seed: int = DEFAULT_SEED) -> Graph:

@@ -14,7 +14,7 @@ from trigauge.plans.skew import shuffle_partitions
 
 Direction = Literal["out", "either"]
 
-# One task spells out at most this many copies of one edge.
+# An edge with more copies than this is spelled out by several tasks.
 COPIES_PER_RUN = 10_000
 
 
@@ -36,18 +36,20 @@ def slots(edges: DataFrame, direction: Direction = "either") -> DataFrame:
 def single_edges(edges: DataFrame) -> DataFrame:
     """Spell out every row as ``copies`` rows of one copy, numbered from 0 in ``copy_no``.
 
-    An edge with very many copies is first cut into runs, which are spread over the cluster.
+    An edge with very many copies is first cut into runs, which are spread over the cluster. Neither
+    the number of runs nor their length grows faster than the square root of the copies.
     """
     copies = F.col("copies")
-    last_run = F.floor((copies - 1) / COPIES_PER_RUN)
+    run_length = F.greatest(F.lit(COPIES_PER_RUN), F.ceil(F.sqrt(copies)))
+    last_run = F.floor((copies - 1) / run_length)
     common = edges.where(copies <= COPIES_PER_RUN).withColumn("_run", F.lit(0).cast("long"))
     heavy = (
         edges.where(copies > COPIES_PER_RUN)
         .withColumn("_run", F.explode(F.sequence(F.lit(0), last_run)))
         .repartition(shuffle_partitions(edges.sparkSession), *EDGE, "_run")
     )
-    first = F.col("_run") * COPIES_PER_RUN
-    numbers = F.sequence(first, F.least(first + COPIES_PER_RUN, copies) - 1)
+    first = F.col("_run") * run_length
+    numbers = F.sequence(first, F.least(first + run_length, copies) - 1)
     return (
         common.unionByName(heavy)
         .withColumn("copy_no", F.explode(numbers))

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trigauge.functions.general import evaluated_once
 from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.operators.structure import adjacent_pairs, degrees
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import sized
+from trigauge.plans.skew import shuffle_partitions, sized
 
 # Vertices of at most this degree have short lists in any order, so they all rank as equal. Only
 # the few others need their degree looked up, and their table can usually be broadcast.
@@ -56,13 +57,20 @@ class TriangleIndex:
         return found.select("graph_id", "a", "b", "c", "ab", ac.alias("ac"), bc.alias("bc"))
 
     def corners(self) -> DataFrame:
-        """A ``graph_id, id`` row for each corner of each triangle."""
-        return self.triangles().select("graph_id", F.explode(F.array("a", "b", "c")).alias("id"))
+        """``graph_id, id, triangles`` rows that add up to each vertex's number of triangles."""
+        closing = evaluated_once(F.array_intersect("later", "nbrs"))
+        closed = self._probe().withColumn("thirds", closing).where(F.array_size("thirds") > 0)
+        # A pair is credited once with all its triangles, and each third corner with one.
+        corner = F.posexplode(F.concat(F.array("a", "b"), "thirds")).alias("place", "id")
+        credit = F.when(F.col("place") < 2, F.array_size("thirds")).otherwise(1)
+        return closed.select("*", corner).select(*VERTEX, credit.alias("triangles"))
 
     def _probe(self, probe_if: Column | None = None) -> DataFrame:
         """Set what follows ``b`` in the list of ``a`` beside the list of ``b``, for each pair."""
         place, length = F.col("place"), F.array_size("nbrs")
-        pairs = self._lists.withColumnRenamed("id", "a")
+        # Work grows with the square of a list's length, so a scan cut by bytes has too few tasks.
+        spread = self._lists.repartition(shuffle_partitions(self._graph.spark), *VERTEX)
+        pairs = spread.withColumnRenamed("id", "a")
         pairs = pairs.select("*", F.posexplode("nbrs").alias("place", "b"))
         pairs = pairs.where(place + 1 < length)
         if probe_if is not None:
@@ -81,7 +89,7 @@ def triangle_count(graph: Graph) -> DataFrame:
 
 def triangles_per_vertex(graph: Graph) -> DataFrame:
     """The number of ``triangles`` through every vertex; 0 where there are none."""
-    corners = TriangleIndex(graph).corners().withColumn("triangles", F.lit(1))
+    corners = TriangleIndex(graph).corners()
     everyone = graph.vertices.select(*VERTEX, F.lit(0).alias("triangles"))
     both = corners.unionByName(everyone)
     return both.groupBy(*VERTEX).agg(F.sum("triangles").alias("triangles"))

@@ -130,7 +130,10 @@ def walk_with_jumps(
     _check_steps(steps)
     move_table, landings = side_by_side(
         graph.spark,
-        [lambda: _move_table(graph, seed, steps), lambda: _landing_table(graph, ratio, seed, steps)],
+        [
+            lambda: _move_table(graph, seed, steps),
+            lambda: _landing_table(graph, ratio, seed, steps),
+        ],
     )
     starts = landings.where(F.col("step") == 0).drop("step")
     # Until the walk ends, ``first`` stands in for the entry ratio: the lowest walker that came by.
@@ -198,7 +201,7 @@ def _landing_table(graph: Graph, ratio: float, seed: int, steps: int) -> DataFra
 
 
 def _move_table(graph: Graph, seed: int, steps: int) -> DataFrame:
-    """For every vertex with out-edges, the neighbour it goes to in each step: ``move_1`` and so on."""
+    """Per vertex with out-edges, where it goes in each step: ``move_1``, ``move_2`` and so on."""
     choices = graph.distinct_edges().toDF(*VERTEX, "nbr", "slots")
     moves = (race_winner(seed, step).alias(f"move_{step}") for step in range(1, steps + 1))
     return materialize(choices.groupBy(*VERTEX).agg(*moves))

@@ -1 +1 @@
-"""Plan shapes that keep jobs balanced and recoverable: lineage cuts, salted joins, split windows."""
+"""What keeps jobs balanced and recoverable: lineage cuts, salted joins and split windows."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_shard(spark: SparkSession) -> int:
+    """The number of rows below which splitting work over more tasks is not worth it."""
+    return int(spark.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's own estimate of the size of ``table``, by which it plans joins."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -60,6 +66,7 @@ class HotKeys:
     def __init__(self, occurrences: DataFrame):
         """``occurrences`` holds the key columns alone, with a row for each use of a key."""
         self._occurrences = occurrences
+        self._lock = Lock()
 
     def __bool__(self) -> bool:
         return self._shard_counts is not None
@@ -91,11 +98,17 @@ class HotKeys:
         counts = F.broadcast(self._shard_counts.toDF(*on, "_shards"))
         return rows.join(counts, list(on), "left").fillna(1, subset="_shards")
 
-    @cached_property
+    @property
     def _shard_counts(self) -> DataFrame | None:
+        # Both sides of a join must see the same list, so threads may not each draw their own.
+        with self._lock:
+            return self._sampled_shard_counts
+
+    @cached_property
+    def _sampled_shard_counts(self) -> DataFrame | None:
         spark = self._occurrences.sparkSession
         keys = self._occurrences.columns
-        shard_rows = int(spark.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
+        shard_rows = rows_per_shard(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / shard_rows)
         most = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
         hottest = (

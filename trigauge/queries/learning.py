@@ -46,8 +46,8 @@ def learn_count_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recommend_and_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each graph in ``graph_edges``, a recommended setting and the estimate that it gives."""
+    labelled = label_graph_properties(spark, sf_dir)
     # New graphs come without a family, so the model must not learn to lean on one.
-    labelled = label_graph_properties(spark, sf_dir).withColumn("family", F.lit(None).cast("string"))
+    model = BestSettingModel.fit(labelled.withColumn("family", F.lit(None).cast("string")))
     calibration = calibrate(measured_archive(spark, sf_dir))
-    model = BestSettingModel.fit(labelled)
     return estimating.recommend_and_estimate(read_graphs(spark, sf_dir), model, calibration)

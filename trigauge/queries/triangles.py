@@ -67,7 +67,7 @@ FROM per_vertex GROUP BY ALL
 
 
 def sampling_variance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exact standard error of vertex and edge estimates, for choosing a ratio without trials."""
+    """The exact standard error of vertex and edge estimates, to choose a ratio without trials."""
     return estimators.sampling_variance(read_graphs(spark, sf_dir))
 
 

@@ -72,7 +72,7 @@ def mh_step(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def visited_vertices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The vertices that nine-step random walks from the start vertices visit, and at which steps."""
+    """What nine-step random walks from the start vertices visit, and at which steps."""
     graph, listed = _graph_and_listed(spark, sf_dir)
     visits = walks.random_walk(graph, walks.listed_seeds(graph, listed))
     return visits.select(*VERTEX, F.array_min("steps").alias("first_step"), "steps")
