@@ -68,8 +68,16 @@ class Graph:
         return replace(self, vertices=vertices, edges=edges, merged=True)
 
     def edges_to_join(self, table: DataFrame) -> DataFrame:
-        """The edge rows to join with ``table``: merged first if the join will shuffle them."""
-        return self.edges if fits_broadcast(table) else self.distinct_edges()
+        """The edges, in a form that salting can spread if a join with ``table`` shuffles them.
+
+        Equal rows cannot be dealt apart, so a heavily repeated edge must be merged first. Both its
+        ends are then hubs, and no other rows need that extra shuffle.
+        """
+        edges = self.edges.select(*EDGE, "copies")
+        if self.merged or fits_broadcast(table) or not self.hubs:
+            return edges
+        between_hubs, others = self.hubs.split(edges, ["graph_id", "src"], ["graph_id", "dst"])
+        return others.unionByName(self.with_edges(between_hubs).distinct_edges())
 
     def join_end(
         self, rows: DataFrame, end: str, table: DataFrame, how: str = "inner"

@@ -23,9 +23,9 @@ from trigauge.plans.skew import lookup, sized
 FOLLOW_PROBABILITY = 0.5
 
 
-def landing_draw(seed: int, step: Key) -> Column:
+def landing_draw(seed: int, step: Key, vertex: Key = "id") -> Column:
     """The draw that puts a graph's vertices in random order for one step. Step 0 picks seeds."""
-    return uniform(seed, "land", *VERTEX, step)
+    return uniform(seed, "land", "graph_id", vertex, step)
 
 
 def follows_edge(probability: float, seed: int, step: int) -> Column:

@@ -14,10 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trigauge.functions.draws import Key
 from trigauge.functions.general import MASK_BITS, has_bit
 from trigauge.graph import VERTEX, Graph
 from trigauge.grid import DEFAULT_SEED, check_ratio
@@ -31,7 +33,7 @@ from trigauge.operators.steps import (
     random_orders,
 )
 from trigauge.operators.structure import degrees
-from trigauge.operators.subgraphs import known_vertices
+from trigauge.operators.subgraphs import VertexCondition, edge_subgraph, known_vertices
 from trigauge.plans.concurrency import side_by_side
 from trigauge.plans.loops import checkpoint_if_due, ready_to_merge
 from trigauge.plans.scratch import materialize
@@ -45,16 +47,28 @@ SNOWBALL_FAN_OUT = 3
 METROPOLIS_HASTINGS_STEPS = 2
 
 
-def random_seeds(graph: Graph, ratio: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Frontier 0 of a walk at ``ratio``."""
+class Seeds(NamedTuple):
+    """Frontier 0 of a walk, and a test without a join that all of its ``vertices`` pass."""
+
+    vertices: DataFrame
+    may_hold: VertexCondition
+
+
+def random_seeds(graph: Graph, ratio: float, seed: int = DEFAULT_SEED) -> Seeds:
+    """The seeds of a walk at ``ratio``."""
     check_ratio(ratio)
-    seeds = graph.vertices.select(*VERTEX, _seed_entry_ratio(seed).alias("entry_ratio"))
-    return seeds.where(F.col("entry_ratio") < ratio)
 
+    def is_seed(vertex: Column) -> Column:
+        return _seed_entry_ratio(seed, vertex) < ratio
+
+    drawn = graph.vertices.where(is_seed(F.col("id")))
+    return Seeds(drawn.select(*VERTEX, _seed_entry_ratio(seed).alias("entry_ratio")), is_seed)
 
-def listed_seeds(graph: Graph, listed: DataFrame) -> DataFrame:
-    """Frontier 0 of a walk from the caller's own list of ``graph_id, id``."""
-    return known_vertices(graph, listed).select(*VERTEX, F.lit(0.0).alias("entry_ratio"))
+
+def listed_seeds(graph: Graph, listed: DataFrame) -> Seeds:
+    """Seeds from the caller's own list of ``graph_id, id``."""
+    known = known_vertices(graph, listed).select(*VERTEX, F.lit(0.0).alias("entry_ratio"))
+    return Seeds(known, lambda _: F.lit(True))
 
 
 def visited_vertices(frontiers: Sequence[DataFrame]) -> DataFrame:
@@ -70,32 +84,34 @@ def visited_vertices(frontiers: Sequence[DataFrame]) -> DataFrame:
 
 def snowball(
     graph: Graph,
-    seeds: DataFrame,
+    seeds: Seeds,
     seed: int = DEFAULT_SEED,
     fan_out: int = SNOWBALL_FAN_OUT,
     waves: int = SNOWBALL_WAVES,
 ) -> DataFrame:
     """In each wave, every frontier vertex draws ``fan_out`` of its out-edges afresh."""
 
-    def wave(frontier: DataFrame, step: int) -> DataFrame:
-        picks = pick_k_neighbors(graph, frontier, fan_out, seed, step)
+    def wave(nearby: Graph, frontier: DataFrame, step: int) -> DataFrame:
+        picks = pick_k_neighbors(nearby, frontier, fan_out, seed, step)
         return picks.withColumnRenamed("nbr", "next_id")
 
-    return _step_by_step(seeds, wave, waves)
+    return _step_by_step(graph, seeds, wave, waves)
 
 
 def metropolis_hastings_walk(
-    graph: Graph, seeds: DataFrame, seed: int = DEFAULT_SEED, steps: int = METROPOLIS_HASTINGS_STEPS
+    graph: Graph, seeds: Seeds, seed: int = DEFAULT_SEED, steps: int = METROPOLIS_HASTINGS_STEPS
 ) -> DataFrame:
     """Walk both ways along edges, refusing moves so that hubs are not favoured."""
     degree = materialize(degrees(graph).select(*VERTEX, "degree"))
-    return _step_by_step(
-        seeds, lambda frontier, step: mh_step(graph, frontier, seed, step, degree), steps
-    )
+
+    def move(nearby: Graph, frontier: DataFrame, step: int) -> DataFrame:
+        return mh_step(nearby, frontier, seed, step, degree)
+
+    return _step_by_step(graph, seeds, move, steps)
 
 
 def random_walk(
-    graph: Graph, seeds: DataFrame, seed: int = DEFAULT_SEED, steps: int = WALK_STEPS
+    graph: Graph, seeds: Seeds, seed: int = DEFAULT_SEED, steps: int = WALK_STEPS
 ) -> DataFrame:
     """Follow uniform out-edges. Walkers that meet merge, and a sink ends a walk.
 
@@ -104,7 +120,7 @@ def random_walk(
     """
     _check_steps(steps)
     # ``walker`` is the entry ratio of the walker now on the vertex, and null if there is none.
-    visits = seeds.select("*", _step_bit(0), F.col("entry_ratio").alias("walker"))
+    visits = seeds.vertices.select("*", _step_bit(0), F.col("entry_ratio").alias("walker"))
     with _for_every_step(_move_table(graph, seed, steps)) as moves:
         for step in range(1, steps + 1):
             here = visits.join(moves, VERTEX, "left").withColumn("target", F.col(f"move_{step}"))
@@ -212,14 +228,16 @@ def _for_every_step(moves: DataFrame) -> AbstractContextManager[DataFrame]:
 
 
 def _step_by_step(
-    seeds: DataFrame, advance: Callable[[DataFrame, int], DataFrame], steps: int
+    graph: Graph, seeds: Seeds, advance: Callable[[Graph, DataFrame, int], DataFrame], steps: int
 ) -> DataFrame:
     """Run a short walk whose steps touch only the frontier's own edges."""
     _check_steps(steps)
-    frontiers, frontier = [], seeds
+    near_seeds = edge_subgraph(graph, seeds.may_hold(F.col("src")) | seeds.may_hold(F.col("dst")))
+    frontiers, frontier = [], seeds.vertices
     for step in range(1, steps + 1):
         frontiers.append(materialize(frontier))
-        arrivals = advance(frontiers[-1], step).groupBy("graph_id", F.col("next_id").alias("id"))
+        moved = advance(near_seeds if step == 1 else graph, frontiers[-1], step)
+        arrivals = moved.groupBy("graph_id", F.col("next_id").alias("id"))
         frontier = arrivals.agg(F.min("entry_ratio").alias("entry_ratio"))
     return visited_vertices([*frontiers, frontier])
 
@@ -235,8 +253,8 @@ def _list_steps(visits: DataFrame, last_step: int) -> DataFrame:
     return visits.select(*VERTEX, steps.alias("steps"), "entry_ratio")
 
 
-def _seed_entry_ratio(seed: int) -> Column:
-    return landing_draw(seed, 0) * RATIO_PER_SEED_RATE
+def _seed_entry_ratio(seed: int, vertex: Key = "id") -> Column:
+    return landing_draw(seed, 0, vertex) * RATIO_PER_SEED_RATE
 
 
 def _step_bit(step: int) -> Column:

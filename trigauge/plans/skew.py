@@ -86,11 +86,13 @@ class HotKeys:
         shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
         return self._with_shard_count(table, on).withColumn(SHARD, shard).drop("_shards")
 
-    def split(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows of hot keys, and all other rows."""
-        counted = self._with_shard_count(rows, on)
-        is_hot = F.col("_shards") > 1
-        return counted.where(is_hot).drop("_shards"), counted.where(~is_hot).drop("_shards")
+    def split(self, rows: DataFrame, *keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows in which all of the given ``keys`` are hot, and the other rows."""
+        marked = rows.withColumn("_hot", F.lit(True))
+        for on in keys:
+            still_hot = (F.col("_hot") & (F.col("_shards") > 1)).alias("_hot")
+            marked = self._with_shard_count(marked, on).select(*rows.columns, still_hot)
+        return marked.where("_hot").drop("_hot"), marked.where("NOT _hot").drop("_hot")
 
     def _with_shard_count(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         if self._shard_counts is None:
