@@ -49,6 +49,12 @@ def expected_sizes(settings, edges=EDGES):
     ]
 
 
+def test_a_single_trial_is_timed_in_both_phases(messy):
+    trial = counting.run_trial(messy, "random", 1.0)
+    assert rows_of(trial, *SIZES) == [(0, "random", 1.0, 5, 8, 1)]
+    assert min(rows_of(trial, "count_seconds", "sample_seconds")[0]) > 0
+
+
 def test_trials_are_logged_and_failures_name_their_cause(spark, corpus, output, caplog):
     methods = ["random", "snowball"]
     trials = counting.sample_and_count(

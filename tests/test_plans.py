@@ -87,11 +87,13 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
         return Path(urlparse(table.inputFiles()[0]).path)
 
     outer = file_of(materialize(spark.range(3)))
-    with scratch_scope(spark):
+    with scratch_scope(spark) as keep:
         (table,) = side_by_side(spark, [lambda: materialize(spark.range(3))])
         inner = file_of(table)
         assert inner.is_relative_to(urlparse(checkpoint_folder(spark)).path)
         assert inner.exists()
+        result = keep(table.where("id > 0"))
+    assert rows_of(result) == [(1,), (2,)]
     assert not inner.exists()
     assert outer.exists()
 

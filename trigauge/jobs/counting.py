@@ -14,7 +14,7 @@ from trigauge.grid import CELL, COUNT_GRID, DEFAULT_SEED, Grid, Setting
 from trigauge.jobs.resume import GRAPHS_PER_BATCH, catch_up_log, record_pending_work, settings_of
 from trigauge.jobs.timing import Stopwatch
 from trigauge.operators.sweeps import sample_sets
-from trigauge.plans.scratch import materialize
+from trigauge.plans.scratch import scratch_scope
 from trigauge.sources.edge_lists import Corpus
 from trigauge.sources.logs import append_failures, append_trial_log
 from trigauge.sources.store import KeyedTable
@@ -35,13 +35,14 @@ def run_trials(graph: Graph, settings: Sequence[Setting], seed: int = DEFAULT_SE
     wrong phase. All trials of one call run together and share its times. To time a setting by
     itself, use :func:`run_trial` on one graph.
     """
-    clock = Stopwatch()
-    drawn = sample_sets(graph, settings, seed)
-    for samples in drawn:
-        samples.draw_edges()
-    sample_seconds = clock.lap()
-    counts = materialize(reduce(DataFrame.unionByName, (samples.counts() for samples in drawn)))
-    times = {"count_seconds": F.lit(clock.lap()), "sample_seconds": F.lit(sample_seconds)}
+    with scratch_scope(graph.spark) as keep:
+        clock = Stopwatch()
+        drawn = sample_sets(graph, settings, seed)
+        for samples in drawn:
+            samples.draw_edges()
+        sample_seconds = clock.lap()
+        counts = keep(reduce(DataFrame.unionByName, (samples.counts() for samples in drawn)))
+        times = {"count_seconds": F.lit(clock.lap()), "sample_seconds": F.lit(sample_seconds)}
     return counts.withColumns(times)
 
 

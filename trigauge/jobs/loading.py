@@ -12,6 +12,7 @@ from trigauge.graph import Graph, graph_from_edges
 from trigauge.grid import CELL
 from trigauge.operators.structure import degrees
 from trigauge.plans.ordered import last_by
+from trigauge.plans.scratch import materialize
 from trigauge.sources.edge_lists import FAILED, OK, Corpus
 from trigauge.sources.store import GraphTable, KeyedTable
 
@@ -66,7 +67,7 @@ class StoredCorpus:
 
     def put(self, graph: Graph) -> None:
         """Store graphs whole, in place of any earlier versions. Other graphs are not touched."""
-        self._edges.put(graph.ids, graph.edges)
+        self._edges.put(graph.ids, materialize(graph.distinct_edges()))
 
     def refresh(self, delivery: str) -> DataFrame:
         """Store the files of a ``delivery`` that load, and quarantine the bad lines of the rest.

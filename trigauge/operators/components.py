@@ -7,8 +7,6 @@ passes grow with the logarithm of its size and not with its diameter.
 
 from __future__ import annotations
 
-from itertools import count
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from trigauge.functions.draws import keyed_hash
 from trigauge.graph import VERTEX, Graph, graph_from_edges
 from trigauge.grid import DEFAULT_SEED
 from trigauge.operators.structure import adjacent_pairs, slots
-from trigauge.plans.scratch import materialize
+from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import lookup
 
 # Contraction goes on until no graph has more edges left than this. A task finishes such a remnant
@@ -30,7 +28,7 @@ def connected_components(graph: Graph, remnant_edges: int = REMNANT_EDGES) -> Da
 
     Direction is ignored. The result is exact; the draws only decide how fast it is reached.
     """
-    labels = materialize(component_labels(graph, remnant_edges))
+    labels = component_labels(graph, remnant_edges)
     components = labels.groupBy("graph_id", "label").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )
@@ -39,22 +37,27 @@ def connected_components(graph: Graph, remnant_edges: int = REMNANT_EDGES) -> Da
 
 def component_labels(graph: Graph, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
     """Per vertex, a ``label`` that it shares with exactly the vertices of its component."""
-    renamings, contracted = [], graph
-    for number in count():
-        renamings.append(materialize(_lowest_around(contracted, number)))
-        pairs = materialize(_contract(contracted, renamings[-1]))
+    with scratch_scope(graph.spark) as keep:
+        renamings, remnants = _contract_to_remnants(graph, remnant_edges)
+        # Going back from the smallest table to the largest reads each of them once.
+        labels = _label_remnants(remnants)
+        for renaming in reversed(renamings):
+            later = materialize(labels).toDF("graph_id", "label", "later_label")
+            labels = lookup(renaming, later, ["graph_id", "label"], "left")
+            labels = labels.select(*VERTEX, F.coalesce("later_label", "label").alias("label"))
+        labelled = graph.vertices.join(labels, VERTEX, "left")
+        return keep(labelled.select(*VERTEX, F.coalesce("label", "id").alias("label")))
+
+
+def _contract_to_remnants(graph: Graph, remnant_edges: int) -> tuple[list[DataFrame], DataFrame]:
+    """The renaming of each pass, and the pairs that are left when every graph has few enough."""
+    renamings: list[DataFrame] = []
+    while True:
+        renamings.append(materialize(_lowest_around(graph, len(renamings))))
+        pairs = materialize(_contract(graph, renamings[-1]))
         if pairs.groupBy("graph_id").count().where(F.col("count") > remnant_edges).isEmpty():
-            break
-        contracted = graph_from_edges(pairs)
-
-    # Going back from the smallest table to the largest reads each of them once.
-    labels = _label_remnants(pairs)
-    for renaming in reversed(renamings):
-        later = materialize(labels).toDF("graph_id", "label", "later_label")
-        labels = lookup(renaming, later, ["graph_id", "label"], "left")
-        labels = labels.select(*VERTEX, F.coalesce("later_label", "label").alias("label"))
-    labelled = graph.vertices.join(labels, VERTEX, "left")
-    return labelled.select(*VERTEX, F.coalesce("label", "id").alias("label"))
+            return renamings, pairs
+        graph = graph_from_edges(pairs)
 
 
 def _lowest_around(graph: Graph, number: int) -> DataFrame:

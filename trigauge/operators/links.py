@@ -75,7 +75,8 @@ class Links:
         """
         for done in range(0, steps, STEPS_PER_CHECKPOINT):
             values = self._with_homes(values, _partition="id")
-            values = values.repartitionById(self._partitions, "_partition")
+            if not self._hubs:
+                values = values.repartitionById(self._partitions, "_partition")
             for _ in range(min(STEPS_PER_CHECKPOINT, steps - done)):
                 received = self._send(values, messages, combine)
                 values = received.select(*_PLACED_VERTEX, *_named(update))
@@ -85,25 +86,27 @@ class Links:
     def _send(
         self, values: DataFrame, messages: Mapping[str, Column], combine: Callable[[str], Column]
     ) -> DataFrame:
+        combined = [combine(name).alias(name) for name in messages]
         if self._hubs:
             # Shards beyond the last partition wrap around, and share the copy that is there.
-            copies = self._hubs.replicate(values, VERTEX)
-            values = self._to_shards(copies.where(F.col(SHARD) < self._partitions))
-        combined = [combine(name).alias(name) for name in messages]
+            copies = self._hubs.replicate(values, VERTEX).where(F.col(SHARD) < self._partitions)
+            sent = self._messages(self._to_shards(copies), messages)
+            return sent.groupBy(*_PLACED_VERTEX).agg(*combined)
+        # With no copies to hand out, one shuffle can both deliver and set up the next step.
+        sent = self._messages(values, messages).groupBy("_origin", *_PLACED_VERTEX).agg(*combined)
+        delivered = sent.repartitionById(self._partitions, "_partition")
+        return delivered.groupBy(*_PLACED_VERTEX).agg(*combined)
+
+    def _messages(self, senders: DataFrame, messages: Mapping[str, Column]) -> DataFrame:
         route = {
             "_origin": F.col("_partition"),
             "_partition": F.col("_destination"),
             "id": F.col("receiver"),
         }
         return (
-            self._cached.join(values.hint("merge"), _PLACED_VERTEX)
+            self._cached.join(senders.hint("merge"), _PLACED_VERTEX)
             .select("graph_id", *_named(route), *_named(messages))
             .dropna(how="all", subset=list(messages))
-            .groupBy("_origin", *_PLACED_VERTEX)
-            .agg(*combined)
-            .repartitionById(self._partitions, "_partition")
-            .groupBy(*_PLACED_VERTEX)
-            .agg(*combined)
         )
 
     def _with_homes(self, rows: DataFrame, **vertex_columns: str) -> DataFrame:

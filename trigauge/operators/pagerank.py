@@ -23,7 +23,7 @@ from trigauge.plans.skew import lookup, sized
 DAMPING = 0.85
 TOLERANCE = 0.005
 
-_ITERATIONS_PER_CHECK = 9
+_ITERATIONS_PER_CHECK = 6
 _MAX_ITERATIONS = 1000
 
 

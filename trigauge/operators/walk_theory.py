@@ -60,21 +60,19 @@ def mh_expected_visits(
     degree = materialize(degrees(graph).select(*VERTEX, "degree"))
     setting_out = materialize(starts.select(*VERTEX, F.lit(1.0).alias("visits")))
     visits = setting_out
-    for step in range(1, steps + 1):
+    for _ in range(steps):
         # The visits of k steps are the starts, plus the visits of k - 1 steps moved by one more.
-        rows = setting_out.unionByName(visits).unionByName(_net_flows(graph, visits, degree))
+        rows = setting_out.unionByName(_moved_one_step(graph, visits, degree))
         visits = rows.groupBy(*VERTEX).agg(F.sum("visits").alias("visits"))
-        if step < steps:
-            visits = materialize(visits)
     return visits
 
 
-def _net_flows(graph: Graph, visits: DataFrame, degree: DataFrame) -> DataFrame:
-    """What one step adds to and takes from the ``visits`` of vertices, two rows per move."""
-    moves = expand_frontier(graph, visits, "either")
-    for end in ("id", "nbr"):
-        moves = graph.join_end(moves, end, degree.withColumnRenamed("degree", f"{end}_degree"))
-    flow = F.col("visits") * F.col("slots") / F.greatest("id_degree", "nbr_degree")
+def _moved_one_step(graph: Graph, visits: DataFrame, degree: DataFrame) -> DataFrame:
+    """Rows that add up to the ``visits`` after a step: those before it, and two for each move."""
+    senders = materialize(visits.join(degree.withColumnRenamed("degree", "own_degree"), VERTEX))
+    moves = graph.join_end(expand_frontier(graph, senders, "either"), "nbr", degree)
+    flow = F.col("visits") * F.col("slots") / F.greatest("own_degree", "degree")
     arriving = F.struct(F.col("nbr").alias("id"), flow.alias("visits"))
     leaving = F.struct("id", (-flow).alias("visits"))
-    return moves.select("graph_id", F.inline(F.array(arriving, leaving)))
+    flows = moves.select("graph_id", F.inline(F.array(arriving, leaving)))
+    return senders.select(*flows.columns).unionByName(flows)

@@ -36,7 +36,7 @@ from trigauge.operators.structure import degrees
 from trigauge.operators.subgraphs import VertexCondition, edge_subgraph, known_vertices
 from trigauge.plans.concurrency import side_by_side
 from trigauge.plans.loops import checkpoint_if_due, ready_to_merge
-from trigauge.plans.scratch import materialize
+from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import fits_broadcast
 
 # The standard shape of each walk. Calibrations apply only to samples drawn with the same values.
@@ -78,8 +78,7 @@ def visited_vertices(frontiers: Sequence[DataFrame]) -> DataFrame:
         frontier.select(*VERTEX, "entry_ratio", _step_bit(step))
         for step, frontier in enumerate(frontiers)
     )
-    visits = materialize(_merge_visits(reduce(DataFrame.unionByName, marked)))
-    return _list_steps(visits, len(frontiers) - 1)
+    return _list_steps(_merge_visits(reduce(DataFrame.unionByName, marked)), len(frontiers) - 1)
 
 
 def snowball(
@@ -95,19 +94,21 @@ def snowball(
         picks = pick_k_neighbors(nearby, frontier, fan_out, seed, step)
         return picks.withColumnRenamed("nbr", "next_id")
 
-    return _step_by_step(graph, seeds, wave, waves)
+    with scratch_scope(graph.spark) as keep:
+        return keep(_step_by_step(graph, seeds, wave, waves))
 
 
 def metropolis_hastings_walk(
     graph: Graph, seeds: Seeds, seed: int = DEFAULT_SEED, steps: int = METROPOLIS_HASTINGS_STEPS
 ) -> DataFrame:
     """Walk both ways along edges, refusing moves so that hubs are not favoured."""
-    degree = materialize(degrees(graph).select(*VERTEX, "degree"))
+    with scratch_scope(graph.spark) as keep:
+        degree = materialize(degrees(graph).select(*VERTEX, "degree"))
 
-    def move(nearby: Graph, frontier: DataFrame, step: int) -> DataFrame:
-        return mh_step(nearby, frontier, seed, step, degree)
+        def move(nearby: Graph, frontier: DataFrame, step: int) -> DataFrame:
+            return mh_step(nearby, frontier, seed, step, degree)
 
-    return _step_by_step(graph, seeds, move, steps)
+        return keep(_step_by_step(graph, seeds, move, steps))
 
 
 def random_walk(
@@ -121,11 +122,14 @@ def random_walk(
     _check_steps(steps)
     # ``walker`` is the entry ratio of the walker now on the vertex, and null if there is none.
     visits = seeds.vertices.select("*", _step_bit(0), F.col("entry_ratio").alias("walker"))
-    with _for_every_step(_move_table(graph, seed, steps)) as moves:
+    with (
+        scratch_scope(graph.spark) as keep,
+        _for_every_step(_move_table(graph, seed, steps)) as moves,
+    ):
         for step in range(1, steps + 1):
             here = visits.join(moves, VERTEX, "left").withColumn("target", F.col(f"move_{step}"))
-            visits = checkpoint_if_due(_follow(here, step), step, steps)
-    return _list_steps(visits, steps)
+            visits = checkpoint_if_due(_follow(here, step), step)
+        return keep(_list_steps(visits, steps))
 
 
 def walk_with_jumps(
@@ -144,26 +148,23 @@ def walk_with_jumps(
     """
     check_ratio(ratio)
     _check_steps(steps)
-    move_table, landings = side_by_side(
-        graph.spark,
-        [
-            lambda: _move_table(graph, seed, steps),
-            lambda: _landing_table(graph, ratio, seed, steps),
-        ],
-    )
-    starts = landings.where(F.col("step") == 0).drop("step")
-    # Until the walk ends, ``first`` stands in for the entry ratio: the lowest walker that came by.
-    visits = starts.select("*", _step_bit(0), F.col("walker").alias("first"))
-    with _for_every_step(move_table) as moves:
-        for step in range(1, steps + 1):
-            target = F.when(follows_edge(follow_probability, seed, step), F.col(f"move_{step}"))
-            here = visits.join(moves, VERTEX, "left").withColumn("target", target)
-            jumps = landings.where(F.col("step") == step)
-            visits = checkpoint_if_due(_follow_or_jump(here, jumps, step), step, steps)
-    entries = starts.select(
-        "graph_id", F.col("walker").alias("first"), _seed_entry_ratio(seed).alias("entry_ratio")
-    )
-    return _list_steps(materialize(visits.join(entries, ["graph_id", "first"])), steps)
+    tables = [
+        lambda: _move_table(graph, seed, steps),
+        lambda: _landing_table(graph, ratio, seed, steps),
+    ]
+    with scratch_scope(graph.spark) as keep:
+        move_table, landings = side_by_side(graph.spark, tables)
+        # ``first`` is the lowest walker that came by. Its entry ratio is looked up at the end.
+        starts = landings.where(F.col("step") == 0).withColumn("first", F.col("walker"))
+        visits = starts.select(*VERTEX, "walker", "first", _step_bit(0))
+        entries = starts.select("graph_id", "first", _seed_entry_ratio(seed).alias("entry_ratio"))
+        with _for_every_step(move_table) as moves:
+            for step in range(1, steps + 1):
+                target = F.when(follows_edge(follow_probability, seed, step), F.col(f"move_{step}"))
+                here = visits.join(moves, VERTEX, "left").withColumn("target", target)
+                jumps = landings.where(F.col("step") == step)
+                visits = checkpoint_if_due(_follow_or_jump(here, jumps, step), step)
+            return keep(_list_steps(visits.join(entries, ["graph_id", "first"]), steps))
 
 
 def _follow(visits: DataFrame, step: int) -> DataFrame:

@@ -30,6 +30,6 @@ def ready_to_merge(table: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]
         cached.unpersist()
 
 
-def checkpoint_if_due(state: DataFrame, step: int, steps: int) -> DataFrame:
-    """Store a loop's ``state`` after its last ``step``, and often enough to keep its plan short."""
-    return materialize(state) if step == steps or step % STEPS_PER_CHECKPOINT == 0 else state
+def checkpoint_if_due(state: DataFrame, step: int) -> DataFrame:
+    """Store a loop's ``state`` after some ``step`` numbers, to keep its plan short."""
+    return materialize(state) if step % STEPS_PER_CHECKPOINT == 0 else state

@@ -8,9 +8,10 @@ it is forgotten, and Spark knows its true size when it chooses how to join it.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -26,10 +27,7 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, and return a DataFrame that reads the stored result."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _current_folder(rows.sparkSession))
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -42,21 +40,21 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage, removed when its scope or the application ends."""
-    folder = _scope_folder.get() or _application_folder(spark)
-    return f"{folder}/{label}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the intermediate tables made inside the block when it ends.
 
-    Long-running applications wrap each unit of work in a scope, and store its results elsewhere
-    before leaving it.
+    Gives a function ``keep``, which is :func:`materialize` for a result that outlives the block.
+    Long-running applications should wrap each unit of work in a scope.
     """
+    keep = partial(_store, folder=_current_folder(spark))
     folder = TemporaryFolder(spark, checkpoint_folder(spark))
     token = _scope_folder.set(str(folder))
     try:
-        yield
+        yield keep
     finally:
         _scope_folder.reset(token)
         folder.remove()
@@ -74,6 +72,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/table-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = checkpoint_folder(spark)
     key = (spark.sparkContext.applicationId, parent)

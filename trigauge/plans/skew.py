@@ -63,9 +63,13 @@ class HotKeys:
     only steers where rows go: any list gives the same join result.
     """
 
-    def __init__(self, occurrences: DataFrame):
-        """``occurrences`` holds the key columns alone, with a row for each use of a key."""
+    def __init__(self, occurrences: DataFrame, coarseness: int = 1):
+        """``occurrences`` holds the key columns alone, with a row for each use of a key.
+
+        Shards are ``coarseness`` times as large as the session's setting says.
+        """
         self._occurrences = occurrences
+        self._coarseness = coarseness
         self._lock = Lock()
 
     def __bool__(self) -> bool:
@@ -110,7 +114,7 @@ class HotKeys:
     def _sampled_shard_counts(self) -> DataFrame | None:
         spark = self._occurrences.sparkSession
         keys = self._occurrences.columns
-        shard_rows = rows_per_shard(spark)
+        shard_rows = rows_per_shard(spark) * self._coarseness
         fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / shard_rows)
         most = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
         hottest = (

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from trigauge.plans.scratch import local_table
-from trigauge.plans.skew import lookup
+from trigauge.plans.skew import SHARD, HotKeys, lookup
 from trigauge.sources.filesystem import Location
 
 _MARKERS = "_commits"
 _COMMIT_PREFIX = "commit="
 _COMMITS_PER_COMPACTION = 16
+_SHARDS_PER_FILE = 10
 
 
 class Commit(NamedTuple):
@@ -240,8 +241,11 @@ def read_written_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def grouped_for_writing(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Gather each output folder's rows into few files. Spark splits a folder that is too large."""
-    return rows.hint("rebalance", *folders) if folders else rows
+    """Gather each output folder's rows into few files, and let several tasks write a large one."""
+    if not folders:
+        return rows
+    large = HotKeys(rows.select(*folders), coarseness=_SHARDS_PER_FILE)
+    return large.scatter(rows, folders).hint("rebalance", *folders, SHARD).drop(SHARD)
 
 
 def _latest(name: str) -> Column:
