@@ -88,21 +88,35 @@ def pagerank(edges: list[Edge], members: set[Vertex]) -> dict[Vertex, float]:
 
 def frontiers(edges: list[Edge], method: str, ratio: float, seed: int) -> list[set[Vertex]]:
     """The frontiers of a walk sampler."""
-    found = [{v for v in vertices(edges) if uniform(seed, "land", *v, 0) * 10 < ratio}]
+    seeds = {v for v in vertices(edges) if uniform(seed, "land", *v, 0) * 10 < ratio}
     if method == "randomWalkWithJump":
-        return _jump_frontiers(edges, found[0], seed)
-    slots, degree = neighbors(edges, both_ways=method == "MHRW"), degrees(edges)
+        return _jump_frontiers(edges, seeds, seed)
+    return walk(edges, method, seeds, seed)
+
+
+def walk(edges: list[Edge], method: str, seeds: set[Vertex], seed: int) -> list[set[Vertex]]:
+    found = [seeds]
     for step in range(1, 10 if method == "randomWalk" else 3):
-        arrivals = set()
-        for vertex in found[-1]:
-            for target in _race(vertex, slots, 3 if method == "snowball" else 1, seed, step):
-                draw = uniform(seed, "accept", *vertex, step)
-                refused = method == "MHRW" and draw * degree[target] >= degree[vertex]
-                arrivals.add(vertex if refused else target)
-        found.append(arrivals)
+        found.append({(g, to) for g, _, to in moves(edges, method, found[-1], seed, step)})
     return found
 
 
+def moves(edges: list[Edge], method: str, frontier: set, seed: int, step: int) -> list[Edge]:
+    """Where the vertices of a frontier go in one step."""
+    slots, degree, made = neighbors(edges, both_ways=method == "MHRW"), degrees(edges), []
+    for vertex in frontier:
+        for target in _race(vertex, slots, 3 if method == "snowball" else 1, seed, step):
+            draw = uniform(seed, "accept", *vertex, step)
+            refused = method == "MHRW" and draw * degree[target] >= degree[vertex]
+            made.append((*vertex, vertex[1] if refused else target[1]))
+    return made
+
+
+def random_order(edges: list[Edge], graph_id: int, seed: int, step: int) -> list[Vertex]:
+    own = [vertex for vertex in vertices(edges) if vertex[0] == graph_id]
+    return sorted(own, key=lambda vertex: uniform(seed, "land", *vertex, step))
+
+
 def sample(edges: list[Edge], method: str, ratio: float, seed: int) -> tuple[set, list[Edge]]:
     """The vertices and edge rows of a sample."""
     if method == "randomEdge":
@@ -140,11 +154,9 @@ def _race(vertex: Vertex, slots: dict, winners: int, seed: int, step: int) -> li
 def _jump_frontiers(edges: list[Edge], seeds: set[Vertex], seed: int) -> list[set[Vertex]]:
     out, found = neighbors(edges), [set() for _ in range(10)]
     for graph_id, budget in Counter(graph_id for graph_id, _ in seeds).items():
-        own = [vertex for vertex in vertices(edges) if vertex[0] == graph_id]
         walkers: list[Vertex] = []
         for step in range(10):
-            drawn = sorted((uniform(seed, "land", *vertex, step), vertex) for vertex in own)
-            moved = [vertex for _, vertex in drawn[:budget]]
+            moved = random_order(edges, graph_id, seed, step)[:budget]
             for number, vertex in enumerate(walkers):
                 leads = walkers.index(vertex) == number
                 if leads and out[vertex] and uniform(seed, "follow", *vertex, step) < 0.5:

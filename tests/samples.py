@@ -67,6 +67,12 @@ MIXED = [
     *in_graph(-6, scattered(200, 260, seed=2)),
 ]
 
+# Lists of its vertices, with null, unknown and repeated entries, a hub, a loop and a sink.
+_VERTICES = sorted({(graph_id, end) for graph_id, *ends in MIXED for end in ends})
+_ODD_ENTRIES = [(0, None), (0, 99), (99, 1), (5, HIGHEST), (5, HIGHEST), (2, 0), (4, 7), (0, 5)]
+START_LIST = random.Random(6).sample(_VERTICES, 25) + _ODD_ENTRIES
+KEEP_LIST = [v for v in random.Random(7).sample(_VERTICES, 300) if v[0] != 3] + _ODD_ENTRIES
+
 
 def table_of(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return local_table(spark, list(rows), SCHEMAS[name])
@@ -102,13 +108,10 @@ def write_parquet(file: Path, name: str, rows: Iterable[tuple]) -> None:
 
 def write_odd_tables(folder: Path) -> str:
     """All ten tables, full of nulls, repeats, ties, extreme ids and damaged lines."""
-    rng = random.Random(7)
-    vertices = sorted({(g, end) for g, *ends in MIXED for end in ends})
-    strays = [(0, None), (0, 99), (99, 1), (5, HIGHEST), (5, HIGHEST), (4, 7), (0, 5)]
     tables = {
         "graph_edges": MIXED,
-        "start_vertices": rng.sample(vertices, 25) + strays,
-        "keep_vertices": [v for v in rng.sample(vertices, 300) if v[0] != 3] + strays,
+        "start_vertices": START_LIST,
+        "keep_vertices": KEEP_LIST,
         "edge_lines": _odd_edge_lines(),
         "edge_feed": odd_feed(),
         "trials": odd_trials(),

@@ -19,10 +19,17 @@ def test_the_outputs_of_one_command_are_the_inputs_of_the_next(spark, tmp_path):
     exact, sweep, best = tmp_path / "exact", tmp_path / "sweep", tmp_path / "best"
     assert run("baseline", corpus, exact) == 0
     assert run("count-sweep", corpus, sweep, "--methods", "random", "--ratios", 0, 0.9) == 0
-    assert run("best", sweep / "log", exact / "counts", exact / "runtimes", best) == 0
+    study = (sweep / "log", exact / "counts", exact / "runtimes")
+    assert run("best", *study, best) == 0
     verdicts = rows_of(read_written_table(spark, best), "graph_id", "method", "ratio")
     assert verdicts == [(0, "random", 0.9), (1, "random", 0.9)]
 
+    properties, model, estimates = tmp_path / "properties", tmp_path / "model", tmp_path / "new"
+    assert run("properties", corpus, properties) == 0
+    assert run("learn", *study, model, "--properties", properties) == 0
+    assert run("recommend", corpus, estimates, "--model", model) == 0
+    assert rows_of(read_written_table(spark, estimates), "graph_id", "method", "ratio") == verdicts
+
 
 @pytest.mark.usefixtures("spark")
 def test_a_file_that_does_not_load_gives_exit_code_one(tmp_path, caplog):
@@ -30,7 +37,8 @@ def test_a_file_that_does_not_load_gives_exit_code_one(tmp_path, caplog):
     export = ["export", corpus, tmp_path / "out", "--method", "random", "--ratio", 1]
     assert run(*export, "--graphs", 0) == 0
     assert run(*export) == 1
-    assert run("properties", corpus, tmp_path / "properties") == 1
+    for command in ("properties", "validate", "refresh"):
+        assert run(command, corpus, tmp_path / command) == 1
     assert "line 1 is not an edge: oops" in caplog.text
 
 

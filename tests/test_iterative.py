@@ -9,14 +9,13 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.samples import MIXED, graph_of, in_graph, vertices_of
+from tests.samples import KEEP_LIST, MIXED, graph_of, in_graph
 from trigauge.operators.components import connected_components
-from trigauge.operators.fidelity import fragmentation
-from trigauge.operators.pagerank import pagerank, pagerank_beside_subgraph
-from trigauge.operators.subgraphs import induced_subgraph
+from trigauge.operators.pagerank import pagerank
+from trigauge.queries import fidelity as queries
 
 EVERYONE = brute_force.vertices(MIXED)
-KEPT = {vertex for vertex in random.Random(4).sample(sorted(EVERYONE), 280) if vertex[0] != 0}
+KEPT = EVERYONE.intersection(KEEP_LIST)
 
 
 def component_rows(edges):
@@ -26,13 +25,13 @@ def component_rows(edges):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_every_rank_is_within_one_percent(mixed):
-    ranks = {(graph_id, vertex): rank for graph_id, vertex, rank in rows_of(pagerank(mixed))}
+def test_every_rank_is_within_one_percent(spark, odd_tables):
+    ranks = {row[:2]: row[2] for row in rows_of(queries.pagerank(spark, odd_tables))}
     assert ranks == pytest.approx(brute_force.pagerank(MIXED, EVERYONE), rel=0.01)
 
 
-def test_sample_ranks_stand_beside_rescaled_full_ranks(spark, mixed):
-    rows = rows_of(pagerank_beside_subgraph(mixed, vertices_of(spark, KEPT)))
+def test_sample_ranks_stand_beside_rescaled_full_ranks(spark, odd_tables):
+    rows = rows_of(queries.subgraph_pagerank(spark, odd_tables))
     in_sample = brute_force.pagerank(brute_force.induced(MIXED, KEPT), KEPT)
     in_full, kept_share = brute_force.pagerank(MIXED, EVERYONE), Counter()
     for vertex in KEPT:
@@ -47,8 +46,8 @@ def test_pagerank_rejects_a_damping_that_cannot_settle(messy):
         pagerank(messy, damping=1.0)
 
 
-def test_components_of_mixed_graphs(mixed):
-    assert_rows(rows_of(connected_components(mixed)), component_rows(MIXED))
+def test_components_of_mixed_graphs(spark, odd_tables):
+    assert_rows(rows_of(queries.connected_components(spark, odd_tables)), component_rows(MIXED))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -59,11 +58,10 @@ def test_contraction_alone_finishes_a_graph_of_large_diameter(spark):
     assert_rows(rows_of(found), component_rows(edges))
 
 
-def test_fragmentation_counts_the_pieces_of_a_sample(spark, mixed):
+def test_fragmentation_counts_the_pieces_of_a_sample(spark, odd_tables):
     component = brute_force.components(brute_force.induced(MIXED, KEPT), KEPT)
     expected = []
     for graph_id in {edge[0] for edge in MIXED}:
         sizes = list(Counter(c for v, c in component.items() if v[0] == graph_id).values())
         expected.append((graph_id, sum(sizes), len(sizes), max(sizes, default=0), sizes.count(1)))
-    sample = induced_subgraph(mixed, vertices_of(spark, KEPT))
-    assert_rows(rows_of(fragmentation(sample)), expected)
+    assert_rows(rows_of(queries.subgraph_components(spark, odd_tables)), expected)

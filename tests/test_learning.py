@@ -99,8 +99,7 @@ def test_a_tiny_odd_archive_still_gives_usable_predictions(spark, odd_tables):
 
 
 def test_each_graph_is_estimated_with_its_recommended_setting(mixed, labelled, calibration):
-    model = BestSettingModel.fit(labelled)
-    estimates = estimating.recommend_and_estimate(mixed, model, calibration)
+    estimates = estimating.Recommender(BestSettingModel.fit(labelled), calibration).estimate(mixed)
     rows = rows_of(estimates, "graph_id", "method", "ratio", "sampled_edges", "result", "estimate")
     assert [row[0] for row in rows] == sorted({edge[0] for edge in MIXED})
     assert {row[1:3] for row in rows} == {SMALL, LARGE}

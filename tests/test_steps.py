@@ -56,8 +56,11 @@ def test_every_subset_of_the_wanted_size_is_equally_likely(spark):
 def test_sizes_may_differ_by_graph_and_exceed_it(spark, mixed):
     sizes = {0: 99, 1: 0, 2: 77, -6: 1, 42: 3}
     table = local_table(spark, list(sizes.items()), "graph_id long, sample_size long")
-    order = sorted(brute_force.vertices(MIXED), key=lambda v: brute_force.uniform(9, "land", *v, 0))
-    expected = [(*v, n) for g, n in sizes.items() for v in [v for v in order if v[0] == g][:n]]
+    expected = [
+        (*vertex, size)
+        for graph_id, size in sizes.items()
+        for vertex in brute_force.random_order(MIXED, graph_id, seed=9, step=0)[:size]
+    ]
     assert_rows(rows_of(steps.take_vertices(mixed, table, seed=9)), expected)
 
 

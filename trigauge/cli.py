@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 from trigauge.analysis.scoring import LOSSES
 from trigauge.grid import CELL, COUNT_GRID, DEFAULT_SEED, EXPORT_GRID, METHODS, Grid, check_ratio
 from trigauge.jobs import baselines, counting, exporting, loading, scoring, study
+from trigauge.jobs.estimating import Recommender
 from trigauge.jobs.resume import GRAPHS_PER_BATCH
 from trigauge.operators.components import connected_components
 from trigauge.operators.estimators import estimate_to_target_error
 from trigauge.operators.pagerank import pagerank
 from trigauge.session import build_session
-from trigauge.sources.edge_lists import FAILED, EdgeListError, read_graph_corpus
+from trigauge.sources.edge_lists import FAILED, Corpus, EdgeListError, read_graph_corpus
+from trigauge.sources.logs import read_graph_properties
 from trigauge.sources.store import write_table
 
 logger = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_FAILURE_MARKS = (("status", FAILED), ("action", loading.REJECTED))
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and show its first rows. Returns 1 if an input did not load, else 0."""
@@ -35,8 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.error("%s", error)
         return 1
     result.show(options.show, truncate=60)
-    failed = "status" in result.columns and not result.where(F.col("status") == FAILED).isEmpty()
-    return int(failed)
+    failures = (F.col(name) == mark for name, mark in _FAILURE_MARKS if name in result.columns)
+    return int(any(not result.where(failure).isEmpty() for failure in failures))
 
 
 def _count(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -73,6 +77,16 @@ def _baseline(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return baselines.exact_baseline(spark, options.corpus, options.output, **given)
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Tell which edge-list files will load, and where the others first break."""
+    return write_table(Corpus(spark, options.corpus).read(options.graph_ids).status, options.output)
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring edge-list files into a stored corpus, replacing old versions whole."""
+    return loading.StoredCorpus(spark, options.output).refresh(options.corpus, options.graph_ids)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load edge-list files into a table, setting bad lines aside."""
     given = _given(options, "graph_ids", "strict")
@@ -124,6 +138,23 @@ def _best(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_table(scoring.best_settings_from_files(spark, **given), options.output)
 
 
+def _learn(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Learn from a study's files which setting to recommend for new graphs."""
+    paths = _given(options, "trial_log", "counts", "runtimes")
+    measured = scoring.measure_trial_files(spark, **paths, methods=COUNT_GRID.methods)
+    properties = read_graph_properties(spark, options.properties)
+    recommender = Recommender.learn(properties, measured, order="line_no")
+    recommender.save(options.output)
+    return recommender.calibration
+
+
+def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Estimate each graph's triangles with the setting that a learned model recommends."""
+    recommender = Recommender.load(spark, options.model)
+    graph = read_graph_corpus(spark, options.corpus, options.graph_ids)
+    return write_table(recommender.estimate(graph, options.seed), options.output)
+
+
 def _given(options: argparse.Namespace, *names: str) -> dict:
     return {name: getattr(options, name) for name in names}
 
@@ -184,6 +215,12 @@ def _parser() -> argparse.ArgumentParser:
     add("study", _study, corpus, _grid_options(COUNT_GRID), seeded)
     estimate = add("estimate", _estimate, corpus, seeded)
     estimate.add_argument("--target-error", type=float, default=0.1, metavar="SHARE")
+    learn = add("learn", _learn, logs)
+    learn.add_argument("--properties", required=True, help="the CSV of graph properties")
+    recommend = add("recommend", _recommend, corpus, seeded)
+    recommend.add_argument("--model", required=True, help="the output of the learn command")
+    add("validate", _validate, corpus)
+    add("refresh", _refresh, corpus)
     ingest = add("ingest", _ingest, corpus)
     ingest.add_argument("--strict", action="store_true", help="fail on a bad line")
     add("properties", _properties, corpus)

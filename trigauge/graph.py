@@ -24,8 +24,8 @@ class Graph:
         ids: ``graph_id``, once per graph. A sample keeps the ids of its source, so a graph of
             which nothing was drawn still reports zeros.
         vertices: ``graph_id, id``, once per vertex, and any attributes. A vertex may have no edge.
-        edges: ``graph_id, src, dst, copies`` and any attributes. A row stands for ``copies``
-            equal edges, and an edge may have several rows.
+        edges: ``graph_id, src, dst, copies``. A row stands for ``copies`` equal edges, and an
+            edge may have several rows.
         hubs: the vertices with too many edges for one task.
         merged: whether every directed edge is known to have a single row.
     """

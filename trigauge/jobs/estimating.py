@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigauge.analysis.calibration import attach_rho, estimate_triangles
+from trigauge.analysis.calibration import attach_rho, calibrate, estimate_triangles
+from trigauge.analysis.scoring import label_with_best_setting
 from trigauge.graph import Graph
 from trigauge.grid import CELL, DEFAULT_RATIO, DEFAULT_SEED, RANDOM_WALK, SNOWBALL, Grid
 from trigauge.learning.models import BestSettingModel
@@ -16,7 +19,7 @@ from trigauge.operators.structure import num_edges
 from trigauge.operators.sweeps import sample_each_its_own_way, sweep_triangle_counts
 from trigauge.operators.triangles import triangle_count
 from trigauge.plans.scratch import materialize
-from trigauge.sources.logs import PROPERTY_COUNTS
+from trigauge.sources.store import Output, readable_paths
 
 
 def calibrated_estimates(
@@ -35,21 +38,48 @@ def calibrated_estimates(
     return estimate_triangles(attach_rho(counts.select(*CELL, "result"), calibration))
 
 
-def recommend_and_estimate(
-    graph: Graph, model: BestSettingModel, calibration: DataFrame, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Let ``model`` choose each graph's setting, sample it that way, and calibrate the count.
+@dataclass(frozen=True)
+class Recommender:
+    """What a study teaches about new graphs: which setting to use, and how to scale its count."""
 
-    Returns the graph's properties, the chosen ``method`` and ``ratio``, and ``sampled_edges,
-    result, rho, estimate``. No graph is counted in full.
-    """
-    properties = graph_properties(graph).withColumn("family", F.lit(None).cast("string"))
-    names = {"predicted_method": "method", "predicted_ratio": "ratio"}
-    chosen = materialize(model.predict(properties).withColumnsRenamed(names))
-    sample = sample_each_its_own_way(graph, chosen, seed)
-    counted = chosen.join(num_edges(sample).toDF("graph_id", "sampled_edges"), "graph_id").join(
-        triangle_count(sample).toDF("graph_id", "result"), "graph_id"
-    )
-    return estimate_triangles(attach_rho(counted, calibration)).select(
-        "graph_id", *PROPERTY_COUNTS, *names.values(), "sampled_edges", "result", "rho", "estimate"
-    )
+    model: BestSettingModel
+    calibration: DataFrame
+
+    @classmethod
+    def learn(cls, properties: DataFrame, measured: DataFrame, order: str = "trial_no") -> Self:
+        """Learn from studied graphs' ``properties`` and their ``measured`` trials with times."""
+        # New graphs come without a family, so the model must not learn to lean on one.
+        labelled = label_with_best_setting(_without_family(properties), measured, order)
+        return cls(BestSettingModel.fit(materialize(labelled)), calibrate(measured))
+
+    def save(self, path: str) -> None:
+        """Store the model and the calibration at ``path``, both or neither."""
+        with Output(self.calibration.sparkSession, path).replacement() as commit:
+            self.model.write(self.calibration.sparkSession, f"{commit.path}/model")
+            self.calibration.write.parquet(f"{commit.path}/calibration")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The recommender that was last saved at ``path``."""
+        (folder,) = readable_paths(spark, path)
+        model = BestSettingModel.load(spark, f"{folder}/model")
+        return cls(model, spark.read.parquet(f"{folder}/calibration"))
+
+    def estimate(self, graph: Graph, seed: int = DEFAULT_SEED) -> DataFrame:
+        """Choose each graph's setting, sample it that way, and calibrate the count.
+
+        Returns the graph's properties, the chosen ``method`` and ``ratio``, and ``sampled_edges,
+        result, rho, estimate``. No graph is counted in full.
+        """
+        predicted = self.model.predict(_without_family(graph_properties(graph))).drop("family")
+        names = {"predicted_method": "method", "predicted_ratio": "ratio"}
+        chosen = materialize(predicted.withColumnsRenamed(names))
+        sample = sample_each_its_own_way(graph, chosen, seed)
+        edges = num_edges(sample).withColumnRenamed("num_edges", "sampled_edges")
+        triangles = triangle_count(sample).withColumnRenamed("triangles", "result")
+        counted = chosen.join(edges, "graph_id").join(triangles, "graph_id")
+        return estimate_triangles(attach_rho(counted, self.calibration))
+
+
+def _without_family(properties: DataFrame) -> DataFrame:
+    return properties.withColumn("family", F.lit(None).cast("string"))

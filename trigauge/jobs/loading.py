@@ -16,6 +16,8 @@ from trigauge.plans.scratch import materialize
 from trigauge.sources.edge_lists import FAILED, OK, Corpus
 from trigauge.sources.store import GraphTable, KeyedTable
 
+REJECTED = "rejected"
+
 _RESULT_VALUES = ["result", "count_seconds", "sample_seconds"]
 
 
@@ -69,21 +71,21 @@ class StoredCorpus:
         """Store graphs whole, in place of any earlier versions. Other graphs are not touched."""
         self._edges.put(graph.ids, materialize(graph.distinct_edges()))
 
-    def refresh(self, delivery: str) -> DataFrame:
+    def refresh(self, delivery: str, graph_ids: Iterable[int] | None = None) -> DataFrame:
         """Store the files of a ``delivery`` that load, and quarantine the bad lines of the rest.
 
         Returns every graph's ``action`` (added, replaced, rejected or kept), with its
         ``num_edges`` and ``num_vertices`` as they are stored afterwards.
         """
         known = self._edges.ids().withColumn("known", F.lit(True))
-        files = Corpus(self._spark, delivery).read()
+        files = Corpus(self._spark, delivery).read(graph_ids)
         files.log_failures()
         self.quarantine.put(files.found, files.bad_lines())
         self.put(files.graph())
 
         status = F.col("status")
         action = (
-            F.when(status == FAILED, "rejected")
+            F.when(status == FAILED, REJECTED)
             .when((status == OK) & F.col("known"), "replaced")
             .when(status == OK, "added")
             .otherwise("kept")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trigauge.analysis.calibration import calibrate, theoretical_retention
@@ -28,8 +30,9 @@ def score_trial_files(
     retention, and ``<output>/scored``. Returns the scored set with each trial's ``line_no``. A
     trial at a ratio off the grid stays, without an error or losses.
     """
-    calibration, scored = _calibrate_and_score(spark, trial_log, counts, runtimes, grid)
-    scored = materialize(scored_set(scored, keep=["line_no"]))
+    measured = measure_trial_files(spark, trial_log, counts, runtimes, grid.methods)
+    calibration = calibrate(measured.where(grid.holds()))
+    scored = materialize(scored_set(score_trials(measured, calibration), keep=["line_no"]))
     logs.write_csv(theoretical_retention(calibration), f"{output}/calibration")
     logs.write_scored_set(scored, f"{output}/scored")
     return scored
@@ -47,13 +50,18 @@ def best_settings_from_files(
     """Per graph, the method, ratio, ``line_no`` and ``loss`` of its logged trial of least loss."""
     if loss not in LOSSES:
         raise ValueError(f"unknown loss {loss!r}; choose from {', '.join(LOSSES)}")
-    _, scored = _calibrate_and_score(spark, trial_log, counts, runtimes, grid)
+    measured = measure_trial_files(spark, trial_log, counts, runtimes, grid.methods)
+    scored = score_trials(measured, calibrate(measured.where(grid.holds())))
     return best_config(scored.select(*CELL, "line_no", loss), loss, order="line_no")
 
 
-def _calibrate_and_score(
-    spark: SparkSession, trial_log: str, counts: str, runtimes: str, grid: Grid
-) -> tuple[DataFrame, DataFrame]:
+def measure_trial_files(
+    spark: SparkSession, trial_log: str, counts: str, runtimes: str, methods: Sequence[str]
+) -> DataFrame:
+    """The logged trials of some ``methods``, with their graphs' last baselines and retention.
+
+    Failure lines and malformed lines drop out.
+    """
     trials, exact_counts, runs = side_by_side(
         spark,
         [
@@ -63,6 +71,4 @@ def _calibrate_and_score(
         ],
     )
     times = full_times(runs, order="line_no", seconds="seconds")
-    measured = materialize(measure_trials(select_trials(trials, grid.methods), exact_counts, times))
-    calibration = calibrate(measured.where(grid.holds()))
-    return calibration, score_trials(measured, calibration)
+    return materialize(measure_trials(select_trials(trials, methods), exact_counts, times))

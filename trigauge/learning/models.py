@@ -44,9 +44,15 @@ class GraphModel(ABC):
         predicted = self.predictor.transform(self._features(self.encoder, rows))
         return predicted.select(*rows.columns, *(c.alias(n) for n, c in self._outputs().items()))
 
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new ``folder``."""
+        self.predictor.save(f"{folder}/{type(self).__name__}")
+        words = [(list(self.encoder.family_words),)]
+        local_table(spark, words, "family_words array<string>").write.parquet(f"{folder}/encoder")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """The model that :meth:`Training.save` last stored at ``path``."""
+        """The model that :meth:`write` or :meth:`Training.save` last stored at ``path``."""
         (folder,) = readable_paths(spark, path)
         words = spark.read.parquet(f"{folder}/encoder").first().family_words
         predictor = DefaultParamsReader.loadParamsInstance(f"{folder}/{cls.__name__}", spark)
@@ -87,11 +93,8 @@ class Training(NamedTuple, Generic[M]):
         spark = self.quality.sparkSession
         report = self.quality.first()
         logger.info("%s, held out: %s", type(self.model).__name__, report.asDict())
-        words = [(list(self.model.encoder.family_words),)]
         with Output(spark, path).replacement() as commit:
-            self.model.predictor.save(f"{commit.path}/{type(self.model).__name__}")
-            encoder = local_table(spark, words, "family_words array<string>")
-            encoder.write.parquet(f"{commit.path}/encoder")
+            self.model.write(spark, commit.path)
             local_table(spark, [report], self.quality.schema).write.json(f"{commit.path}/quality")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ from trigauge.operators.triangles import (
     triangles_per_vertex,
 )
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import lookup
 
 # The pilot of estimate_to_target_error searches this share of the edges for triangles, and is
 # believed only if it finds this many.
@@ -56,7 +56,7 @@ def estimate_by_edge_samples(
     scale = _scale(ratio)
     if repeats < 2:
         raise ValueError("a standard error needs at least two samples")
-    mask = bit_mask([pair_draw(seed, repeat) < ratio for repeat in range(1, repeats + 1)])
+    mask = bit_mask([pair_draw(seed, repeat=n) < ratio for n in range(1, repeats + 1)])
     sampled = graph.with_edges(graph.edges.withColumn("mask", mask).where(F.col("mask") != 0))
     mean = F.aggregate("results", F.lit(0.0), lambda total, x: total + x) / repeats
     squares = F.aggregate("results", F.lit(0.0), lambda total, x: total + (x - F.col("mean")) ** 2)
@@ -99,14 +99,14 @@ def estimate_to_target_error(
         raise ValueError(f"the target error must be positive, not {target_error}")
     allowed = F.col("triangles") * (target_error / standard_errors)
     enough = [F.when(_edge_sample_sd(F.lit(p)) <= allowed, p) for p in sorted(ratios) if p > 0]
+    index = TriangleIndex(graph)
     chosen = materialize(
-        graph.ids.join(_pilot(graph, seed), "graph_id", "left").select(
+        graph.ids.join(_pilot(index, seed), "graph_id", "left").select(
             "graph_id", F.coalesce(*enough, F.lit(1.0)).alias("ratio")
         )
     )
-    kept = lookup(graph.edges_to_join(chosen), chosen, ["graph_id"])
-    kept = kept.where(pair_draw(seed) < F.col("ratio")).drop("ratio")
-    counted = triangle_count(graph.with_edges(kept)).withColumnRenamed("triangles", "result")
+    sample = index.thinned(chosen, partial(pair_draw, seed))
+    counted = sample.counts().withColumnRenamed("triangles", "result")
     estimate = F.col("result") / F.col("ratio") ** 3
     return chosen.join(counted, "graph_id").withColumn("estimate", estimate)
 
@@ -172,7 +172,7 @@ def expected_edge_retention(graph: Graph, ratios: Sequence[float] = RATIOS) -> D
     )
 
 
-def _pilot(graph: Graph, seed: int) -> DataFrame:
+def _pilot(index: TriangleIndex, seed: int) -> DataFrame:
     """Unbiased estimates of ``triangles`` and ``edge_pairs``, for graphs with enough triangles.
 
     The pilot thins out the search and not the graph. A thinned graph would usually lose an edge
@@ -180,7 +180,7 @@ def _pilot(graph: Graph, seed: int) -> DataFrame:
     """
     searched = uniform(seed, "pilot", "graph_id", "a", "b") < _PILOT_SHARE
     support = (
-        triangle_sides(TriangleIndex(graph).triangles(probe_if=searched))
+        triangle_sides(index.triangles(probe_if=searched))
         .groupBy("graph_id", "a", "b")
         .agg(F.count("*").alias("found"), F.count_if(F.col("side") == 0).alias("found_here"))
     )

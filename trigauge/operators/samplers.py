@@ -32,9 +32,11 @@ def copy_draw(seed: int) -> Column:
     return uniform(seed, "edge", *EDGE, "copy_no")
 
 
-def pair_draw(seed: int, repeat: int = 0) -> Column:
+def pair_draw(
+    seed: int, one: Column | str = "src", other: Column | str = "dst", repeat: int = 0
+) -> Column:
     """One draw for all edges between two vertices, which samples the simple graph."""
-    ends = (F.least("src", "dst"), F.greatest("src", "dst"))
+    ends = (F.least(one, other), F.greatest(one, other))
     return uniform(seed, "pair", "graph_id", *ends, repeat)
 
 

@@ -9,6 +9,9 @@ and Wagner, 2005). That takes one row per edge; pairs of neighbours are never sp
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from copy import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from trigauge.functions.general import evaluated_once
 from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.operators.structure import adjacent_pairs, degrees
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import shuffle_partitions, sized
+from trigauge.plans.skew import lookup, shuffle_partitions, sized
 
 # Vertices of at most this degree have short lists in any order, so they all rank as equal. Only
 # the few others need their degree looked up, and their table can usually be broadcast.
@@ -36,6 +39,17 @@ class TriangleIndex:
         """Every adjacent pair once: ``graph_id, a, b``, with ``b`` in the list of ``a``."""
         return self._lists.select("graph_id", F.col("id").alias("a"), F.explode("nbrs").alias("b"))
 
+    def thinned(self, ratios: DataFrame, draw: Callable[[Column, Column], Column]) -> TriangleIndex:
+        """The unlabelled index of the pairs whose ``draw`` is below their graph's ``ratio``.
+
+        Lists stay in a valid order when entries drop out, so nothing is shuffled again.
+        """
+        kept = F.filter("nbrs", lambda nbr: draw(F.col("id"), nbr) < F.col("ratio"))
+        lists = lookup(self._lists, ratios, ["graph_id"]).select(*VERTEX, kept.alias("nbrs"))
+        index = copy(self)
+        index._lists, index._labelled = materialize(lists), False
+        return index
+
     def counts(self) -> DataFrame:
         """The number of ``triangles`` of every graph."""
         closing = F.array_size(F.array_intersect("later", "nbrs"))

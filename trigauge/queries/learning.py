@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trigauge.analysis.calibration import calibrate
 from trigauge.grid import CELL
-from trigauge.jobs import estimating
+from trigauge.jobs.estimating import Recommender
 from trigauge.learning.models import BestSettingModel, CountTimeModel, RetentionModel
 from trigauge.plans.scratch import scratch_path
 from trigauge.queries.calibration import measured_archive
@@ -46,8 +44,7 @@ def learn_count_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recommend_and_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each graph in ``graph_edges``, a recommended setting and the estimate that it gives."""
-    labelled = label_graph_properties(spark, sf_dir)
-    # New graphs come without a family, so the model must not learn to lean on one.
-    model = BestSettingModel.fit(labelled.withColumn("family", F.lit(None).cast("string")))
-    calibration = calibrate(measured_archive(spark, sf_dir))
-    return estimating.recommend_and_estimate(read_graphs(spark, sf_dir), model, calibration)
+    recommender = Recommender.learn(
+        read_table(spark, sf_dir, "graph_properties"), measured_archive(spark, sf_dir, timed=True)
+    )
+    return recommender.estimate(read_graphs(spark, sf_dir))
