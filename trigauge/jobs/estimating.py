@@ -47,9 +47,13 @@ class Recommender:
 
     @classmethod
     def learn(cls, properties: DataFrame, measured: DataFrame, order: str = "trial_no") -> Self:
-        """Learn from studied graphs' ``properties`` and their ``measured`` trials with times."""
-        # New graphs come without a family, so the model must not learn to lean on one.
-        labelled = label_with_best_setting(_without_family(properties), measured, order)
+        """Learn from studied graphs' ``properties`` and their ``measured`` trials with times.
+
+        Families are left out, because new graphs come without one. So are the labels of graphs
+        without triangles: every setting is exact on those, so they would teach the crudest.
+        """
+        telling = measured.where(F.col("exact_count") > 0)
+        labelled = label_with_best_setting(_without_family(properties), telling, order)
         return cls(BestSettingModel.fit(materialize(labelled)), calibrate(measured))
 
     def save(self, path: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from trigauge.plans.scratch import materialize
 from trigauge.sources.edge_lists import FAILED, OK, Corpus
 from trigauge.sources.store import GraphTable, KeyedTable
 
+logger = logging.getLogger(__name__)
+
 REJECTED = "rejected"
 
 _RESULT_VALUES = ["result", "count_seconds", "sample_seconds"]
@@ -47,6 +50,8 @@ def ingest_edge_lists(
     files = Corpus(spark, corpus).read(graph_ids)
     if strict:
         files.require_loadable()
+    if files.missing:
+        logger.warning("%s has no file for the graphs %s", corpus, files.missing)
     edges = edge_table(spark, output)
     quarantine_table(spark, output).put(files.found, files.bad_lines())
     edges.put(files.found, files.edges())

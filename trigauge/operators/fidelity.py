@@ -14,6 +14,7 @@ from trigauge.operators.structure import degrees
 from trigauge.operators.sweeps import SampleSet
 from trigauge.operators.triangles import TriangleIndex
 from trigauge.plans.scratch import materialize
+from trigauge.plans.skew import sized
 
 
 def retention(graph: Graph, sample: Graph) -> DataFrame:
@@ -23,7 +24,7 @@ def retention(graph: Graph, sample: Graph) -> DataFrame:
     """
     kept = F.col("kept")
     vertices = _side_by_side(graph.vertices.select(*VERTEX), sample.vertices)
-    edges = _side_by_side(graph.edges, sample.edges)
+    edges = _side_by_side(graph.edges, sized(sample.edges))
     triangles = TriangleIndex(graph.with_edges(edges), label=F.max(kept)).triangles()
     vertex_counts = vertices.groupBy("graph_id").agg(
         F.count_if(~kept).alias("num_vertices"), F.count_if(kept).alias("kept_vertices")
@@ -92,7 +93,8 @@ def degree_distance(graph: Graph, sample: Graph) -> DataFrame:
 
 def fragmentation(sample: Graph) -> DataFrame:
     """Per graph: ``kept_vertices, components, largest_component, singletons`` of its sample."""
-    sizes = component_labels(sample).groupBy("graph_id", "label").count()
+    labels = component_labels(sample.with_edges(sized(sample.edges)))
+    sizes = labels.groupBy("graph_id", "label").count()
     return sample.for_every_graph(
         sizes.groupBy("graph_id").agg(
             F.sum("count").alias("kept_vertices"),

@@ -10,8 +10,7 @@ from trigauge.graph import VERTEX, Graph
 from trigauge.operators.structure import adjacent_pairs, degrees
 from trigauge.operators.triangles import TriangleIndex
 
-# 2 ** 14 registers give distinct counts a standard error of about 0.8%.
-_SKETCH_LOG_REGISTERS = 14
+_DISTINCT_COUNT_ERROR = 0.015
 _QUANTILE_ACCURACY = 2000
 
 
@@ -40,10 +39,10 @@ def approx_graph_properties(graph: Graph) -> DataFrame:
     ``p99_degree`` from a quantile sketch. ``approx_vertices`` is a by-product of the degrees.
     """
     pair = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
-    sketch = F.hll_sketch_agg(F.when(F.col("src") != F.col("dst"), pair), _SKETCH_LOG_REGISTERS)
+    unless_loop = F.when(F.col("src") != F.col("dst"), pair)
     by_edge = graph.edges.groupBy("graph_id").agg(
         F.sum("copies").alias("num_edges"),
-        F.hll_sketch_estimate(sketch).alias("approx_simple_edges"),
+        F.approx_count_distinct(unless_loop, _DISTINCT_COUNT_ERROR).alias("approx_simple_edges"),
     )
     by_vertex = (
         degrees(graph)

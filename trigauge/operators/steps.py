@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigauge.functions.draws import Key, exponential, uniform
-from trigauge.graph import VERTEX, Graph
+from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.grid import DEFAULT_SEED, check_ratio
 from trigauge.operators.structure import Direction, degrees, slots
 from trigauge.plans.ordered import earlier_rows, running
@@ -181,15 +181,15 @@ def mh_transitions(graph: Graph) -> DataFrame:
     pairs = graph.edges.groupBy("graph_id", *ends).agg(F.sum("copies").alias("copies"))
     is_loop = F.col("src") == F.col("dst")
     pair_slots = F.when(is_loop, 2).otherwise(1) * F.col("copies")
+    prob = (pair_slots / F.greatest("src_degree", "dst_degree")).alias("prob")
+    pairs = graph.join_both_ends(pairs, degree).select(*EDGE, prob)
+    if graph.hubs:
+        # The rows of hubs and of other vertices are summed in separate passes.
+        pairs = materialize(pairs)
     there = F.struct(F.col("src").alias("id"), F.col("dst").alias("nbr"))
     back = F.struct(F.col("dst").alias("id"), F.col("src").alias("nbr"))
-    moves = graph.join_both_ends(pairs, degree).select(
-        "graph_id",
-        F.inline(F.when(is_loop, F.array(there)).otherwise(F.array(there, back))),
-        (pair_slots / F.greatest("src_degree", "dst_degree")).alias("prob"),
-    )
-    if graph.hubs:
-        moves = materialize(moves)
+    ways = F.when(is_loop, F.array(there)).otherwise(F.array(there, back))
+    moves = pairs.select("graph_id", F.inline(ways), "prob")
     summed = running(moves, VERTEX, ["nbr"], F.col("prob"), hot=graph.hubs)
     cum_prob = F.coalesce("before", F.lit(0.0)) + F.col("prob")
     return summed.select(*VERTEX, "nbr", "prob", cum_prob.alias("cum_prob"))

@@ -27,7 +27,10 @@ _QUIET_DEGREE = 32
 
 
 class TriangleIndex:
-    """The stored forward lists of a graph, from which its triangles are counted or listed."""
+    """The stored forward lists of a graph, from which its triangles are counted or listed.
+
+    Building them reads the edges twice, so materialize a graph whose edges are costly to compute.
+    """
 
     def __init__(self, graph: Graph, label: Column | None = None):
         """``label`` aggregates the edge rows of a pair into a value that triangles will carry."""
