@@ -49,10 +49,10 @@ def assert_count_near(count: int, expected: float) -> None:
     assert abs(count - expected) <= 5 * math.sqrt(expected), f"{count}, expected about {expected}"
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan of ``frame`` as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
+        frame.explain(mode)
     return text.getvalue()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -105,6 +106,19 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_gets_a_folder_only_if_it_names_none(monkeypatch, tmp_path):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert checkpoint_folder(named) == "hdfs:///shared"
+    assert folders == [None]
+    unnamed = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(checkpoint_folder(unnamed)).parent == tmp_path
+
+
 def test_side_by_side_keeps_order_and_raises_failures(spark):
     assert side_by_side(spark, [spark.range(n).count for n in (5, 1, 3)]) == [5, 1, 3]
     with pytest.raises(ZeroDivisionError):

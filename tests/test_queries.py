@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.compare import assert_matches_sql, data_folder, plan_of
@@ -42,6 +44,14 @@ def test_matches_sql(spark, query, sql):
     assert_matches_sql(query(spark, folder), folder, sql)
 
 
+def test_filters_and_column_choices_reach_the_scan(spark):
+    folder = data_folder("sf0.001")
+    selecting = plan_of(calibration.select_trials(spark, folder), "formatted")
+    assert re.search(r"PushedFilters: .*In\(method, .*In\(ratio, ", selecting)
+    pending = plan_of(health.pending_count_cells(spark, folder), "formatted")
+    assert "ReadSchema: struct<graph_id:bigint>" in pending
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
 def test_matches_sql_on_odd_rows_with_hot_keys_split(spark, odd_tables, query, sql):

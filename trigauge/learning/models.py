@@ -152,6 +152,7 @@ class RetentionModel(GraphModel):
     prediction, and log-odds keep its relative error small where retention is tiny.
     """
 
+    # Retentions from two in a billion to 99%.
     _LOG_ODDS_RANGE = (-20.0, 4.6)
     # A trial that could expect fewer triangles than this is mostly noise, and weighs less.
     _TRIANGLES_FOR_FULL_WEIGHT = 30

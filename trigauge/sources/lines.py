@@ -16,8 +16,9 @@ _SPLIT = ["_file", "_block"]
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Every ``line`` of the files at or under ``paths``, with columns that say where it stands.
 
-    Only a line feed ends a line. The scan must be stored before :func:`number_lines` is applied,
-    because Spark may cut the files differently each time it runs it.
+    Only a line feed ends a line, and only a file's first line loses a byte order mark. The scan
+    must be stored before :func:`number_lines` is applied, because Spark may cut the files
+    differently each time it runs it.
     """
     text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
     return text.select(
