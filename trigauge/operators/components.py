@@ -7,7 +7,6 @@ passes grow with the logarithm of its size and not with its diameter.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,45 +17,41 @@ from trigauge.operators.structure import adjacent_pairs, slots
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import lookup
 
-# Contraction goes on until no graph has more edges left than this. A task finishes such a remnant
-# in a moment, where the cluster would need about ten more passes.
-REMNANT_EDGES = 20_000
 
-
-def connected_components(graph: Graph, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
+def connected_components(graph: Graph) -> DataFrame:
     """Per vertex, its ``component`` (the least id in it) and ``component_size``.
 
     Direction is ignored. The result is exact; the draws only decide how fast it is reached.
     """
-    labels = component_labels(graph, remnant_edges)
+    labels = component_labels(graph)
     components = labels.groupBy("graph_id", "label").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )
     return lookup(labels, components, ["graph_id", "label"]).drop("label")
 
 
-def component_labels(graph: Graph, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
+def component_labels(graph: Graph) -> DataFrame:
     """Per vertex, a ``label`` that it shares with exactly the vertices of its component."""
     with scratch_scope(graph.spark) as keep:
-        renamings, remnants = _contract_to_remnants(graph, remnant_edges)
+        *earlier, labels = _contract_to_points(graph)
         # Going back from the smallest table to the largest reads each of them once.
-        labels = _label_remnants(remnants)
-        for renaming in reversed(renamings):
-            later = materialize(labels).toDF("graph_id", "label", "later_label")
-            labels = lookup(renaming, later, ["graph_id", "label"], "left")
-            labels = labels.select(*VERTEX, F.coalesce("later_label", "label").alias("label"))
+        for renaming in reversed(earlier):
+            later = labels.toDF("graph_id", "label", "later_label")
+            joined = lookup(renaming, later, ["graph_id", "label"], "left")
+            label = F.coalesce("later_label", "label").alias("label")
+            labels = materialize(joined.select(*VERTEX, label))
         labelled = graph.vertices.join(labels, VERTEX, "left")
         return keep(labelled.select(*VERTEX, F.coalesce("label", "id").alias("label")))
 
 
-def _contract_to_remnants(graph: Graph, remnant_edges: int) -> tuple[list[DataFrame], DataFrame]:
-    """The renaming of each pass, and the pairs that are left when every graph has few enough."""
+def _contract_to_points(graph: Graph) -> list[DataFrame]:
+    """The renaming of each pass, until every component has become a single vertex."""
     renamings: list[DataFrame] = []
     while True:
         renamings.append(materialize(_lowest_around(graph, len(renamings))))
         pairs = materialize(_contract(graph, renamings[-1]))
-        if pairs.groupBy("graph_id").count().where(F.col("count") > remnant_edges).isEmpty():
-            return renamings, pairs
+        if pairs.isEmpty():
+            return renamings
         graph = graph_from_edges(pairs)
 
 
@@ -70,24 +65,3 @@ def _lowest_around(graph: Graph, number: int) -> DataFrame:
 def _contract(graph: Graph, renaming: DataFrame) -> DataFrame:
     edges = graph.join_both_ends(graph.edges_to_join(renaming), renaming)
     return adjacent_pairs(edges.withColumns({"src": F.col("src_label"), "dst": F.col("dst_label")}))
-
-
-def _label_remnants(pairs: DataFrame) -> DataFrame:
-    """Finish each graph's remnant, whose size has been checked, by union-find."""
-
-    def label(remnant: pd.DataFrame) -> pd.DataFrame:
-        parent: dict[int, int] = {}
-
-        def root(vertex: int) -> int:
-            while parent.setdefault(vertex, vertex) != vertex:
-                parent[vertex] = parent[parent[vertex]]
-                vertex = parent[vertex]
-            return vertex
-
-        for src, dst in zip(remnant["src"].tolist(), remnant["dst"].tolist(), strict=True):
-            parent[root(src)] = root(dst)
-        ids = list(parent)
-        labels = [root(vertex) for vertex in ids]
-        return pd.DataFrame({"graph_id": remnant["graph_id"].iloc[0], "id": ids, "label": labels})
-
-    return pairs.groupBy("graph_id").applyInPandas(label, "graph_id long, id long, label long")
