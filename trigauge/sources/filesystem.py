@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,7 +38,22 @@ class Location:
 
     def create_marker(self) -> None:
         """Create an empty file, and fail if one is there already."""
-        self._fs.create(self._path, False).close()
+        self.create(b"")
+
+    def create(self, content: bytes) -> None:
+        """Create a small file, and fail if one is there already."""
+        with closing(self._fs.create(self._path, False)) as file:
+            file.write(content)
+
+    def read(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as file:
+            return bytes(file.readAllBytes())
+
+    def rename(self, target: Location) -> None:
+        """Give the file or folder a new path, and fail if that path is taken."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self} to {target}")
 
 
 class TemporaryFolder(Location):
