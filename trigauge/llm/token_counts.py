@@ -11,18 +11,19 @@ a cut word often takes more tokens than the whole one.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
+from operator import sub
 
 import numpy as np
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.llm.documents import ids_and_texts
 from trigauge.llm.tasks import Batches, list_array, map_batches, text_function, text_slices
-from trigauge.llm.vocabulary import Memo, Vocabulary
+from trigauge.llm.vocabulary import MEMO_ENTRIES, Memo, Vocabulary
 
 
 def prefix_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -86,14 +87,18 @@ class PrefixCounter:
         # An empty token, which stands before the first one of a piece.
         self._start = len(vocabulary.spellings)
         self._spellings = [*vocabulary.spellings, b""]
+        self._pairs_judged = 0
         # A text cut within one of these matches, or at its end, may fall into other pieces.
-        self._fragile = regex.compile(rf"{vocabulary.special_pattern}|\s\s(?=\S)|'[rvl]")
+        space = vocabulary.space_pattern
+        fragile = vocabulary.special_pattern, f"{space}{space}(?!{space})", "'[rvl]"
+        self._fragile = [re.compile(pattern) for pattern in fragile]
 
     def counts(self, text: str) -> np.ndarray:
         """At index i, the number of tokens of ``text[:i]``."""
         pieces = self.vocabulary.pieces(text)
         whole_pieces = self._running_counts(pieces)
-        cuts = [cut + 1 for found in self._fragile.finditer(text) for cut in range(*found.span())]
+        spans = (found.span() for pattern in self._fragile for found in pattern.finditer(text))
+        cuts = [cut + 1 for span in spans for cut in range(*span)]
         if not cuts:
             return whole_pieces
         counts = whole_pieces.copy()
@@ -115,34 +120,40 @@ class PrefixCounter:
         """By how much each character of ``piece`` changes the count, packed as 16-bit numbers."""
         if piece in self.vocabulary.specials:
             return array("h", [1, *[0] * (len(piece) - 1)]).tobytes()
-        data, moves, may_follow = piece.encode(), self._moves, self._may_follow
-        last, counts, suffix = [self._start], [0], b""
+        data, last, counts, moves = piece.encode(), [self._start], [0], self._moves[b""]
         for value in data:
-            suffix, endings = moves[suffix, value]
-            for token, back in endings:
-                if may_follow[last[back], token]:
+            moves, endings = moves[value]
+            for token, back, may_follow in endings:
+                if may_follow[last[back]]:
+                    counts.append(counts[back] + 1)
+                    last.append(token)
                     break
-            counts.append(counts[back] + 1)
-            last.append(token)
         if len(data) != len(piece):
             # Keep the counts at the starts of characters, which no continuation byte follows.
             counts = [n for n, value in zip(counts, data + b" ", strict=True) if value >> 6 != 2]
-        return array("h", map(int.__sub__, counts[1:], counts)).tobytes()
+        return array("h", map(sub, counts[1:], counts)).tobytes()
 
-    def _move(self, step: tuple[bytes, int]) -> tuple[bytes, list[tuple[int, int]]]:
-        """After one more byte: the longest suffix that begins a token, and the tokens that end.
+    def _move(self, suffix: bytes, value: int) -> tuple[Memo, list[tuple[int, int, Memo]]]:
+        """One step of an automaton whose state is the longest ``suffix`` that begins a token.
 
-        Those come longest first, each with its negated length.
+        Gives the next state's moves and the tokens that end there, longest first, each with its
+        negated length and which tokens it may follow.
         """
-        suffix = step[0] + bytes(step[1:])
+        suffix += bytes([value])
         while suffix not in self._token_prefixes:
             suffix = suffix[1:]
         ids, backs = self.vocabulary.ids, range(-len(suffix), 0)
-        return suffix, [(ids[suffix[back:]], back) for back in backs if suffix[back:] in ids]
-
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        tokens = self.vocabulary.merge(b"".join(self._spellings[token] for token in pair))
-        return tokens == [token for token in pair if token != self._start]
+        found = ((ids[suffix[back:]], back) for back in backs if suffix[back:] in ids)
+        endings = [(token, back, self._may_follow[token]) for token, back in found]
+        return self._moves[suffix], endings
+
+    def _stay_apart(self, token: int, before: int) -> bool:
+        self._pairs_judged += 1
+        if self._pairs_judged % MEMO_ENTRIES == 0:
+            for known in self._may_follow.values():
+                known.clear()
+        tokens = self.vocabulary.merge(self._spellings[before] + self._spellings[token])
+        return tokens == ([token] if before == self._start else [before, token])
 
     @cached_property
     def _token_prefixes(self) -> set[bytes]:
@@ -154,11 +165,11 @@ class PrefixCounter:
 
     @cached_property
     def _moves(self) -> Memo:
-        return Memo(self._move)
+        return Memo(lambda suffix: Memo(partial(self._move, suffix)))
 
     @cached_property
     def _may_follow(self) -> Memo:
-        return Memo(self._stay_apart)
+        return Memo(lambda token: Memo(partial(self._stay_apart, token)))
 
 
 def _longest_fit(counts: np.ndarray, budget: int) -> int:

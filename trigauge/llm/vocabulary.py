@@ -8,22 +8,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import sys
 from collections.abc import Callable, Hashable, Mapping, Sequence
+from functools import cache
 from itertools import count, repeat
 from pathlib import Path
 
-import regex
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How byte-level tokenizers cut a text into pieces.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
 # The bytes that vocabulary files show as themselves; the others are numbered from U+0100 on.
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
-_MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 600_000
 _LONGEST_MEMO_KEY = 40
+_CHARACTERS_AT_ONCE = 1 << 13
 
 
 class Vocabulary:
@@ -34,6 +35,7 @@ class Vocabulary:
         ids: the id of each ordinary token, by its bytes.
         merges: the ``(left, right, merged)`` ids of each rule, in order of precedence.
         specials: the id of each special token, by its text.
+        special_pattern, space_pattern: expressions for a special token and a white space.
     """
 
     def __init__(
@@ -48,10 +50,13 @@ class Vocabulary:
         spelled |= {token: text.encode() for text, token in specials.items()}
         self.spellings = [spelled.get(token, b"") for token in range(max(spelled) + 1)]
         self._byte_ids = [ids[bytes([value])] for value in range(256)]
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self.merges)}
+        self._ranks: list[dict[int, int]] = [{} for _ in self.spellings]
+        for rank, (left, right, _) in enumerate(self.merges):
+            self._ranks[left][right] = rank
         longest_first = sorted(specials, key=len, reverse=True)
-        self.special_pattern = "|".join(map(regex.escape, longest_first)) or "(?!)"
-        self._around_specials = regex.compile(f"({self.special_pattern})")
+        self.special_pattern = "|".join(map(re.escape, longest_first)) or "(?!)"
+        self._around_specials = re.compile(f"({self.special_pattern})")
+        self._piece, self.space_pattern = _piece_and_space_patterns()
         self._check_merge_order()
 
     @classmethod
@@ -75,24 +80,24 @@ class Vocabulary:
     def pieces(self, text: str) -> list[str]:
         """``text`` cut into special tokens and pieces, across whose borders nothing merges."""
         parts = self._around_specials.split(text)
-        pieces = PIECE.findall(parts[0])
+        pieces = self._piece.findall(parts[0])
         for special, following in zip(parts[1::2], parts[2::2], strict=True):
-            pieces += [special, *PIECE.findall(following)]
+            pieces += [special, *self._piece.findall(following)]
         return pieces
 
     def merge(self, data: bytes) -> list[int]:
         """The tokens of a short run of bytes. The time grows with the square of its length."""
-        rank_of, never = self._ranks.get, len(self.merges)
+        after, never = self._ranks, len(self.merges)
         tokens = [self._byte_ids[value] for value in data]
-        ranks = list(map(rank_of, zip(tokens, tokens[1:], strict=False), repeat(never)))
+        ranks = list(map(dict.get, map(after.__getitem__, tokens), tokens[1:], repeat(never)))
         while ranks and (best := min(ranks)) != never:
             at = ranks.index(best)
             tokens[at] = merged = self.merges[best][2]
             del tokens[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), never)
+                ranks[at - 1] = after[tokens[at - 1]].get(merged, never)
             if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), never)
+                ranks[at] = after[merged].get(tokens[at + 1], never)
         return tokens
 
     def _check_merge_order(self) -> None:
@@ -111,13 +116,44 @@ class Memo(dict):
 
     def __missing__(self, key: Hashable) -> object:
         value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
+        if len(self) >= MEMO_ENTRIES:
             self.clear()
         if not isinstance(key, str) or len(key) <= _LONGEST_MEMO_KEY:
             self[key] = value
         return value
 
 
+@cache
+def _piece_and_space_patterns() -> tuple[re.Pattern, str]:
+    """A piece is a contraction, a run of letters, digits or other signs, or one of white space.
+
+    What counts as a letter depends on the version of Unicode. The classes are therefore read off
+    the library that defines the file format, by having it cut the list of all characters.
+    """
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    basic, astral = ({"a": "", "1": "", "\t": ""} for _ in range(2))
+    for first in range(0, sys.maxunicode, _CHARACTERS_AT_ONCE):
+        characters = "".join(map(chr, range(first, first + _CHARACTERS_AT_ONCE)))
+        characters = re.sub("[ \ud800-\udfff]", "", characters)
+        ranges = basic if first <= 0xFFFF else astral
+        for _, (start, end) in cut(characters):
+            for example in ranges:
+                if len(cut(example + characters[start])) == 1:
+                    ranges[example] += f"{characters[start]}-{characters[end - 1]}"
+
+    def run(usual: str, rare: str) -> str:
+        # Only a set within the basic plane is tested in constant time, so the others come apart.
+        return f" ?(?:[{usual}]++|(?=[^\0-\uffff])[{rare}])++"
+
+    spaces = " " + basic["\t"]
+    letters, digits = (run(basic[example], astral[example]) for example in "a1")
+    signs = run(
+        f"^{spaces}{basic['a']}{basic['1']}\U00010000-\U0010ffff", f"^{astral['a']}{astral['1']}"
+    )
+    blanks = f"[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    return re.compile(f"'(?:s|t|re|ve|m|ll|d)|{letters}|{digits}|{signs}|{blanks}"), f"[{spaces}]"
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
