@@ -7,15 +7,21 @@ import io
 import math
 import os
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
-from trigauge.sources.tables import SCHEMAS
+# An error is the difference of two triangle counts, and inherits the rounding of those.
+_IN_TRIANGLES = ("error", "loss", "lam_1", "lam_01", "lam_001")
+_ROUNDING = 1e-9
 
 
 def data_folder(scale: str) -> str:
     """The folder of test tables at one scale, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -59,10 +65,9 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB ``sql`` over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = os.path.join(folder, f"{name}.parquet")
-            files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for table in Path(folder).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
@@ -71,9 +76,24 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """``frame`` has the columns and rows of ``sql``."""
     columns, expected = run_sql(folder, sql)
     assert frame.columns == columns
-    # An error is the difference of two large triangle counts, and inherits their rounding.
-    in_triangles = {"error", "loss", "lam_1"}.intersection(columns)
-    assert_rows(rows_of(frame), expected, noise=1e-4 if in_triangles else 1e-9)
+    actual, expected = rows_of(frame), in_order(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    counts = _exact_counts(folder) if set(_IN_TRIANGLES) & set(columns) else {}
+    for got, wanted in zip(actual, expected, strict=True):
+        scale = counts.get(got[columns.index("graph_id")], 1) if counts else 1
+        noises = (_ROUNDING * (scale if name in _IN_TRIANGLES else 1) for name in columns)
+        assert all(map(_same, got, wanted, noises)), f"{got} != {wanted}"
+
+
+def _exact_counts(folder: str) -> dict[int, int]:
+    """The largest count on record for each graph that has triangles."""
+    logged = "SELECT string_split(line, ',') AS f FROM result_lines WHERE file_kind = 'counts'"
+    sql = f"""
+        SELECT graph_id, max(exact_count) FROM (
+            FROM exact_counts UNION ALL
+            SELECT try_cast(f[1] AS BIGINT), try_cast(f[2] AS BIGINT) FROM ({logged}))
+        WHERE exact_count > 0 GROUP BY ALL"""
+    return dict(run_sql(folder, sql)[1])
 
 
 def _same(got: object, wanted: object, noise: float) -> bool:
