@@ -41,10 +41,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
 
 def _line_digests(docs: DataFrame, min_length: int) -> DataFrame:
     """``doc, doc_id, position, digest`` of each line that is long enough to be dropped."""
-    lines = docs.select(
-        document_key().alias("doc"),
-        F.posexplode(F.split(whole_text(), "\n")).alias("position", "line"),
-    )
+    # The key is made first, or the whole text would be hashed again for each of its lines.
+    texts = docs.select(document_key().alias("doc"), whole_text())
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     stripped = lines.withColumn("line", evaluated_once(F.btrim("line", F.lit(whitespace))))
     digest = F.unhex(F.md5(_ascii_lower(F.col("line"))))
     return stripped.where(F.length("line") >= min_length).select(
