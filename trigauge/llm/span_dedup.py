@@ -37,7 +37,7 @@ class Units:
 
     Attributes:
         kind: lines end at a line feed, paragraphs at a blank line.
-        reach: a unit is divided before each pair of words that hashes lower than all others within
+        reach: a unit is divided before each pair of words that hashes lowest of those within
             so many words, which gives parts of about twice that length. None keeps units whole.
         min_words: a stretch of repeated units is removed only if it has this many words.
     """
@@ -108,8 +108,8 @@ def _divide(texts: list[str], units: Units) -> _Division:
         draws[opens] = 0
         lowest = np.ones(len(opens), bool)
         for apart in range(1, units.reach + 1):
-            lowest[apart:] &= draws[apart:] < draws[:-apart]
-            lowest[:-apart] &= draws[:-apart] < draws[apart:]
+            lowest[apart:] &= draws[apart:] <= draws[:-apart]
+            lowest[:-apart] &= draws[:-apart] <= draws[apart:]
         opens |= lowest
     bounds = np.flatnonzero(opens)
     digests, owners = span_hashes(words.hashes, bounds[:-1], bounds[1:]), words.owners[bounds[:-1]]
