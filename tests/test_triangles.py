@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import MIXED, clique, graph_of, in_graph, path, scattered, wheel
 from trigauge.graph import graph_from_edges
 from trigauge.operators import estimators
@@ -60,6 +60,21 @@ def test_two_hubs_do_not_make_the_work_quadratic(spark):
     assert rows_of(triangle_count(book)) == [(0, 100_000)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_labels_are_found_in_long_lists_spread_over_blocks_and_shards(spark):
+    graph = graph_of(spark, in_graph(0, clique(70)))
+    listed = rows_of(TriangleIndex(graph, F.max(F.col("src") * F.col("dst"))).triangles())
+    assert listed == [(0, a, b, c, a * b, a * c, b * c) for a, b, c in combinations(range(70), 3)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lists_are_taken_apart_only_after_they_have_been_shuffled(mixed):
+    plan = plan_of(TriangleIndex(mixed).triangles())
+    above_the_shuffle = plan[: plan.index("Exchange")]
+    assert "slice(nbrs" in above_the_shuffle and "posexplode(nbrs" in above_the_shuffle
+    assert "Sort" not in plan
+
+
 def test_overlapping_pairs_are_those_found_by_comparing_triangles(spark):
     edges = in_graph(0, scattered(14, 70, seed=5))
     corners = [set(triangle[1:]) for triangle in brute_force.triangles(edges)]
@@ -112,6 +127,18 @@ def test_the_ratio_adapts_to_the_graph_and_the_target(spark):
     assert all(ratios[0.1][g] < ratios[0.02][g] for g in (0, 1))
 
 
+def test_an_estimate_to_a_target_never_indexes_the_whole_of_a_dense_graph(spark, monkeypatch):
+    indexed, build = [], TriangleIndex.__init__
+
+    def noting_size(index, graph):
+        indexed.append(graph.edges.count())
+        build(index, graph)
+
+    monkeypatch.setattr(TriangleIndex, "__init__", noting_size)
+    estimators.estimate_to_target_error(graph_of(spark, in_graph(0, clique(200))))
+    assert sum(indexed) < 0.7 * len(clique(200))
+
+
 def test_estimates_need_a_positive_ratio(messy):
     with pytest.raises(ValueError, match="ratio"):
         estimators.estimate_by_vertex_sample(messy, 0.0)

@@ -8,12 +8,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigauge.functions.draws import uniform
 from trigauge.functions.general import bit_mask, pairs_among
 from trigauge.graph import VERTEX, Graph
 from trigauge.grid import DEFAULT_RATIO, DEFAULT_SEED, RATIOS, each_ratio
@@ -26,11 +24,12 @@ from trigauge.operators.triangles import (
     triangle_sides,
     triangles_per_vertex,
 )
-from trigauge.plans.scratch import materialize
+from trigauge.plans.scratch import materialize, scratch_scope
+from trigauge.plans.skew import lookup
 
-# The pilot of estimate_to_target_error searches this share of the edges for triangles, and is
-# believed only if it finds this many.
-_PILOT_SHARE = 0.1
+# The pilot of estimate_to_target_error samples this share of the edges, and is believed only if it
+# finds this many triangles.
+_PILOT_SHARE = 0.3
 _PILOT_MIN_TRIANGLES = 20
 
 
@@ -90,23 +89,24 @@ def estimate_to_target_error(
 ) -> DataFrame:
     """Per graph, an ``estimate`` from as few edges as keep it within ``target_error``, relatively.
 
-    A pilot estimates the variance of edge sampling. Each graph is then sampled at the lowest of
-    ``ratios`` at which ``standard_errors`` standard errors fit within the target, or counted
-    exactly if there is none. The final sample is independent of the pilot, so the estimate stays
-    unbiased. Returns ``graph_id, ratio, result, estimate``.
+    A pilot sample estimates the variance of edge sampling. Each graph is then sampled at the lowest
+    of ``ratios`` at which ``standard_errors`` standard errors fit within the target, or counted
+    exactly if there is none. Both samples are filters on the scan, and they are independent, so the
+    estimate stays unbiased. Returns ``graph_id, ratio, result, estimate``.
+
+    The target can be missed where a single edge carries much of a graph's triangles but not most of
+    them, since the pilot may not draw that edge.
     """
     if target_error <= 0:
         raise ValueError(f"the target error must be positive, not {target_error}")
     allowed = F.col("triangles") * (target_error / standard_errors)
     enough = [F.when(_edge_sample_sd(F.lit(p)) <= allowed, p) for p in sorted(ratios) if p > 0]
-    index = TriangleIndex(graph)
-    chosen = materialize(
-        graph.ids.join(_pilot(index, seed), "graph_id", "left").select(
-            "graph_id", F.coalesce(*enough, F.lit(1.0)).alias("ratio")
-        )
-    )
-    sample = index.thinned(chosen, partial(pair_draw, seed))
-    counted = sample.counts().withColumnRenamed("triangles", "result")
+    with scratch_scope(graph.spark) as keep:
+        piloted = graph.ids.join(_pilot(graph, seed), "graph_id", "left")
+        chosen = keep(piloted.select("graph_id", F.coalesce(*enough, F.lit(1.0)).alias("ratio")))
+    edges = lookup(graph.edges_to_join(chosen), chosen, ["graph_id"])
+    sample = graph.with_edges(edges.where(pair_draw(seed) < F.col("ratio")))
+    counted = triangle_count(sample).withColumnRenamed("triangles", "result")
     estimate = F.col("result") / F.col("ratio") ** 3
     return chosen.join(counted, "graph_id").withColumn("estimate", estimate)
 
@@ -172,29 +172,18 @@ def expected_edge_retention(graph: Graph, ratios: Sequence[float] = RATIOS) -> D
     )
 
 
-def _pilot(index: TriangleIndex, seed: int) -> DataFrame:
-    """Unbiased estimates of ``triangles`` and ``edge_pairs``, for graphs with enough triangles.
-
-    The pilot thins out the search and not the graph. A thinned graph would usually lose an edge
-    that carries many triangles, and with it the very thing that makes edge sampling vary.
-    """
-    searched = uniform(seed, "pilot", "graph_id", "a", "b") < _PILOT_SHARE
-    support = (
-        triangle_sides(index.triangles(probe_if=searched))
-        .groupBy("graph_id", "a", "b")
-        .agg(F.count("*").alias("found"), F.count_if(F.col("side") == 0).alias("found_here"))
+def _pilot(graph: Graph, seed: int) -> DataFrame:
+    """Unbiased estimates of ``triangles`` and ``edge_pairs``, for graphs with enough triangles."""
+    sample = edge_subgraph(graph, pair_draw(seed, repeat=-1) < _PILOT_SHARE)
+    support = triangle_sides(TriangleIndex(sample).triangles()).groupBy("graph_id", "a", "b").count()
+    found = support.groupBy("graph_id").agg(
+        (F.sum("count") / 3).alias("found"), F.sum(pairs_among(F.col("count"))).alias("pairs")
     )
-    # Two triangles found from the same edge needed one lucky draw; any other two needed two.
-    found, here = F.col("found"), F.col("found_here")
-    together = here / 2 * (here - 1)
-    apart = found / 2 * (found - 1) - together
-    return (
-        support.groupBy("graph_id")
-        .agg(
-            (F.sum("found_here") / _PILOT_SHARE).alias("triangles"),
-            F.sum(together / _PILOT_SHARE + apart / _PILOT_SHARE**2).alias("edge_pairs"),
-        )
-        .where(F.col("triangles") >= _PILOT_MIN_TRIANGLES / _PILOT_SHARE)
+    # A triangle needs three edges drawn, and two triangles on a common edge need five.
+    return found.where(F.col("found") >= _PILOT_MIN_TRIANGLES).select(
+        "graph_id",
+        (F.col("found") / _PILOT_SHARE**3).alias("triangles"),
+        (F.col("pairs") / _PILOT_SHARE**5).alias("edge_pairs"),
     )
 
 

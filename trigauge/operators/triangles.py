@@ -4,13 +4,15 @@ Every adjacent pair is pointed from its end of lower degree to its end of higher
 with ``d`` such *forward* neighbours has ``d`` neighbours of degree at least ``d``, so no forward
 list is longer than the square root of twice the graph's edges, however large its hubs are. Each
 triangle is then found exactly once, by intersecting the lists of its two lowest corners (Schank
-and Wagner, 2005). That takes one row per edge; pairs of neighbours are never spelled out.
+and Wagner, 2005).
+
+To bring lists together, a graph's vertices are hashed into as few blocks as its size allows. A
+list travels once to each block that holds any of its entries, and is taken apart only there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from copy import copy
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +21,16 @@ from trigauge.functions.general import evaluated_once
 from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.operators.structure import adjacent_pairs, degrees
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import lookup, shuffle_partitions, sized
+from trigauge.plans.skew import SHARD, HotKeys, rows_per_shard, shuffle_partitions, sized
 
 # Vertices of at most this degree have short lists in any order, so they all rank as equal. Only
 # the few others need their degree looked up, and their table can usually be broadcast.
 _QUIET_DEGREE = 32
+# A task hashes the lists of its blocks, so there is a task for at most so many entries.
+_ENTRIES_PER_TASK = 2_000_000
+_BLOCKS_PER_TASK = 2
+
+_BLOCK = ["graph_id", "block"]
 
 
 class TriangleIndex:
@@ -37,66 +44,101 @@ class TriangleIndex:
         self._graph = graph
         self._labelled = label is not None
         self._lists = materialize(_forward_lists(graph, label))
+        length = F.col("length")
+        sizes = self._lists.agg(F.sum(length), F.sum(length**2), F.max(length)).first()
+        self._entries, self._work, self._longest = (size or 0 for size in sizes)
 
     def pairs(self) -> DataFrame:
         """Every adjacent pair once: ``graph_id, a, b``, with ``b`` in the list of ``a``."""
         return self._lists.select("graph_id", F.col("id").alias("a"), F.explode("nbrs").alias("b"))
 
-    def thinned(self, ratios: DataFrame, draw: Callable[[Column, Column], Column]) -> TriangleIndex:
-        """The unlabelled index of the pairs whose ``draw`` is below their graph's ``ratio``.
-
-        Lists stay in a valid order when entries drop out, so nothing is shuffled again.
-        """
-        kept = F.filter("nbrs", lambda nbr: draw(F.col("id"), nbr) < F.col("ratio"))
-        lists = lookup(self._lists, ratios, ["graph_id"]).select(*VERTEX, kept.alias("nbrs"))
-        index = copy(self)
-        index._lists, index._labelled = materialize(lists), False
-        return index
-
     def counts(self) -> DataFrame:
         """The number of ``triangles`` of every graph."""
-        closing = F.array_size(F.array_intersect("later", "nbrs"))
+        closing = F.array_size(F.array_intersect("others", "nbrs"))
         totals = self._probe().groupBy("graph_id").agg(F.sum(closing).alias("triangles"))
         return self._graph.for_every_graph(totals)
 
-    def triangles(self, probe_if: Column | None = None) -> DataFrame:
+    def triangles(self) -> DataFrame:
         """Every triangle once: ``graph_id, a, b, c``, with corners from lowest to highest.
 
-        With a label, ``ab``, ``ac`` and ``bc`` hold the labels of the three sides. ``probe_if``,
-        a condition on ``graph_id, a, b``, limits the search to some lowest sides.
+        With a label, ``ab``, ``ac`` and ``bc`` hold the labels of the three sides.
         """
-        third = F.explode(F.array_intersect("later", "nbrs"))
-        found = self._probe(probe_if).withColumn("c", third)
+        found = self._probe().withColumn("c", F.explode(F.array_intersect("others", "nbrs")))
         if not self._labelled:
             return found.select("graph_id", "a", "b", "c")
-        ac = F.get("later_labels", F.array_position("later", F.col("c")).cast("int") - 1)
-        bc = F.get("labels", F.array_position("nbrs", F.col("c")).cast("int") - 1)
-        return found.select("graph_id", "a", "b", "c", "ab", ac.alias("ac"), bc.alias("bc"))
+        # A binary search for ``c`` in both lists, with one projection for each halving.
+        found = found.withColumns({"in_others": F.lit(0), "in_nbrs": F.lit(0)})
+        for bit in reversed(range(self._longest.bit_length())):
+            found = found.withColumns(
+                {f"in_{ids}": _advance(ids, 1 << bit) for ids in ("others", "nbrs")}
+            )
+        ac, bc = F.get("other_labels", F.col("in_others")), F.get("labels", F.col("in_nbrs"))
+        # As a generator's output, the search is not copied into filters on the labels.
+        sides = F.inline(F.array(F.struct(ac.alias("ac"), bc.alias("bc"))))
+        return found.select("graph_id", "a", "b", "c", "ab", sides)
 
     def corners(self) -> DataFrame:
         """``graph_id, id, triangles`` rows that add up to each vertex's number of triangles."""
-        closing = evaluated_once(F.array_intersect("later", "nbrs"))
+        closing = evaluated_once(F.array_intersect("others", "nbrs"))
         closed = self._probe().withColumn("thirds", closing).where(F.array_size("thirds") > 0)
         # A pair is credited once with all its triangles, and each third corner with one.
         corner = F.posexplode(F.concat(F.array("a", "b"), "thirds")).alias("place", "id")
         credit = F.when(F.col("place") < 2, F.array_size("thirds")).otherwise(1)
         return closed.select("*", corner).select(*VERTEX, credit.alias("triangles"))
 
-    def _probe(self, probe_if: Column | None = None) -> DataFrame:
-        """Set what follows ``b`` in the list of ``a`` beside the list of ``b``, for each pair."""
-        place, length = F.col("place"), F.array_size("nbrs")
-        # Work grows with the square of a list's length, so a scan cut by bytes has too few tasks.
-        spread = self._lists.repartition(shuffle_partitions(self._graph.spark), *VERTEX)
-        pairs = spread.withColumnRenamed("id", "a")
-        pairs = pairs.select("*", F.posexplode("nbrs").alias("place", "b"))
-        pairs = pairs.where(place + 1 < length)
-        if probe_if is not None:
-            pairs = pairs.where(probe_if)
-        carried = [F.slice("nbrs", place + 2, length).alias("later")]
+    def _probe(self) -> DataFrame:
+        """For each pair, the ``others`` in the list of ``a`` beside the list of ``b``."""
+        sent, resident = self._meet_in_blocks()
+        place = F.col("place")
+        pairs = sent.select("*", F.posexplode("nbrs").alias("place", "b"))
+        pairs = pairs.where(_block_of(F.col("b")) == F.col("block"))
+        if self._labelled:
+            ab = F.get("labels", place).alias("ab")
+            carried = [F.col("nbrs").alias("others"), F.col("labels").alias("other_labels"), ab]
+        else:
+            pairs = pairs.where(place + 1 < F.array_size("nbrs"))
+            carried = [F.slice("nbrs", place + 2, F.array_size("nbrs")).alias("others")]
+        keys = ["task", SHARD, "graph_id", "b"]
+        return pairs.select(*keys, "a", *carried).join(resident.hint("shuffle_hash"), keys)
+
+    def _meet_in_blocks(self) -> tuple[DataFrame, DataFrame]:
+        """The list of each ``a`` in its entries' blocks, and that of each ``b`` in its own.
+
+        A block with too much work, such as a hub's, is split into shards that share its visitors
+        and each hold its lists. Both tables are partitioned alike, by ``task``.
+        """
+        spark, length = self._graph.spark, F.col("length")
+        tasks = max(shuffle_partitions(spark), math.ceil(self._entries / _ENTRIES_PER_TASK))
+
+        def too_large(weighted_keys: DataFrame, total: float) -> HotKeys:
+            fair_share = total / (_BLOCKS_PER_TASK * tasks)
+            return HotKeys(weighted_keys, max(1, fair_share / rows_per_shard(spark)), "length")
+
+        graphs = too_large(self._lists.select("graph_id", length), self._entries)
+        lists = graphs.with_shard_count(self._lists, ["graph_id"])
+        lists = lists.withColumnRenamed("_shards", "blocks")
+        sent = self._once_per_block(lists.where(length > 1).withColumnRenamed("id", "a"))
+        resident = lists.withColumnRenamed("id", "b").withColumn("block", _block_of(F.col("b")))
+
+        work = F.array_size("nbrs") * F.greatest(length / F.col("blocks"), F.lit(1))
+        busy = too_large(sent.select(*_BLOCK, work.alias("length")), self._work)
+        piece = F.col("block") + F.col(SHARD).cast("long") * F.col("blocks")
+        task = F.pmod(F.hash("graph_id") + piece, tasks).cast("int")
+        return tuple(
+            rows.withColumn("task", task).repartitionById(tasks, "task")
+            for rows in (busy.scatter(sent, _BLOCK), busy.replicate(resident, _BLOCK))
+        )
+
+    def _once_per_block(self, lists: DataFrame) -> DataFrame:
+        """A row per list and ``block`` that it visits, without the entries not needed there."""
+        homes = F.when(F.col("blocks") > 1, F.transform("nbrs", _block_of)).otherwise(F.lit([0]))
+        sent = lists.withColumn("homes", homes)
+        sent = sent.withColumn("block", F.explode(F.array_distinct("homes")))
         if self._labelled:
-            carried.append(F.slice("labels", place + 2, length).alias("later_labels"))
-            carried.append(F.get("labels", place).alias("ab"))
-        return self._graph.join_end(pairs.select("graph_id", "a", "b", *carried), "b", self._lists)
+            return sent
+        first = F.array_position("homes", F.col("block")).cast("int")
+        needed = F.slice("nbrs", first, F.col("length"))
+        return sent.where(first < F.col("length")).withColumn("nbrs", needed)
 
 
 def triangle_count(graph: Graph) -> DataFrame:
@@ -125,22 +167,34 @@ def edge_support(graph: Graph) -> DataFrame:
 
 
 def triangle_sides(triangles: DataFrame) -> DataFrame:
-    """Three ``graph_id, side, a, b`` rows per listed triangle. Side 0 joins its lowest corners."""
+    """Three ``graph_id, a, b`` rows per listed triangle, each with its lower corner as ``a``."""
     sides = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ac", "bc")]
-    numbered = triangles.select("graph_id", F.posexplode(F.array(*sides)).alias("side", "ends"))
-    return numbered.select("graph_id", "side", "ends.*")
+    return triangles.select("graph_id", F.inline(F.array(*sides)))
+
+
+def _block_of(vertex: Column) -> Column:
+    return F.pmod(F.hash(vertex), F.col("blocks"))
+
+
+def _advance(ids: str, step: int) -> Column:
+    """The place in the sorted list ``ids``, moved on by ``step`` unless that would pass ``c``."""
+    return F.expr(f"if(get({ids}, in_{ids} | {step}) <= c, in_{ids} | {step}, in_{ids})")
 
 
 def _forward_lists(graph: Graph, label: Column | None) -> DataFrame:
-    """``graph_id, id, nbrs`` and perhaps ``labels``, with lists sorted by degree and id."""
+    """``graph_id, id, nbrs, length`` and perhaps ``labels``.
+
+    Plain lists are sorted by degree, so that only what follows ``b`` can close a triangle with it.
+    Labelled ones are sorted by id, so that a side's label can be found by binary search.
+    """
     labels = [] if label is None else [label.alias("label")]
     pairs = adjacent_pairs(graph.edges, *labels)
     busy = sized(degrees(graph).select(*VERTEX, "degree").where(F.col("degree") > _QUIET_DEGREE))
     pairs = graph.join_both_ends(pairs, busy, "left").fillna(0, ["src_degree", "dst_degree"])
 
     def entry(end: str) -> Column:
-        rank = [F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id")]
-        return F.struct(*rank, "label") if labels else F.struct(*rank)
+        degree, vertex = F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id")
+        return F.struct(vertex, "label") if labels else F.struct(degree, vertex)
 
     # Pairs have src < dst, so equal degrees are settled by id.
     forward = F.col("src_degree") <= F.col("dst_degree")
@@ -153,7 +207,7 @@ def _forward_lists(graph: Graph, label: Column | None) -> DataFrame:
         .groupBy(*VERTEX)
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )
-    columns = [F.col("entries.id").alias("nbrs")]
+    columns = [F.col("entries.id").alias("nbrs"), F.array_size("entries").alias("length")]
     if labels:
         columns.append(F.col("entries.label").alias("labels"))
     return lists.select(*VERTEX, *columns)

@@ -63,13 +63,16 @@ class HotKeys:
     only steers where rows go: any list gives the same join result.
     """
 
-    def __init__(self, occurrences: DataFrame, coarseness: int = 1):
+    def __init__(self, occurrences: DataFrame, coarseness: float = 1, weight: str | None = None):
         """``occurrences`` holds the key columns alone, with a row for each use of a key.
 
-        Shards are ``coarseness`` times as large as the session's setting says.
+        Shards are ``coarseness`` times as large as the session's setting says. Where rows differ in
+        size, as arrays do, a further column ``weight`` says how many uses each stands for. Those
+        are summed and not sampled.
         """
         self._occurrences = occurrences
         self._coarseness = coarseness
+        self._weight = weight
         self._lock = Lock()
 
     def __bool__(self) -> bool:
@@ -83,22 +86,23 @@ class HotKeys:
         """
         identity = F.xxhash64(*(name for name, kind in rows.dtypes if kind == "bigint"))
         shard = F.pmod(identity, "_shards").cast("int")
-        return self._with_shard_count(rows, on).withColumn(SHARD, shard).drop("_shards")
+        return self.with_shard_count(rows, on).withColumn(SHARD, shard).drop("_shards")
 
     def replicate(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
         """Repeat the row of each hot key for all of its shards; all other rows get shard 0."""
         shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-        return self._with_shard_count(table, on).withColumn(SHARD, shard).drop("_shards")
+        return self.with_shard_count(table, on).withColumn(SHARD, shard).drop("_shards")
 
     def split(self, rows: DataFrame, *keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows in which all of the given ``keys`` are hot, and the other rows."""
         marked = rows.withColumn("_hot", F.lit(True))
         for on in keys:
             still_hot = (F.col("_hot") & (F.col("_shards") > 1)).alias("_hot")
-            marked = self._with_shard_count(marked, on).select(*rows.columns, still_hot)
+            marked = self.with_shard_count(marked, on).select(*rows.columns, still_hot)
         return marked.where("_hot").drop("_hot"), marked.where("NOT _hot").drop("_hot")
 
-    def _with_shard_count(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    def with_shard_count(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Add ``_shards``, the number of shards of each row's key."""
         if self._shard_counts is None:
             return rows.withColumn("_shards", F.lit(1))
         counts = F.broadcast(self._shard_counts.toDF(*on, "_shards"))
@@ -113,14 +117,14 @@ class HotKeys:
     @cached_property
     def _sampled_shard_counts(self) -> DataFrame | None:
         spark = self._occurrences.sparkSession
-        keys = self._occurrences.columns
+        keys = [name for name in self._occurrences.columns if name != self._weight]
         shard_rows = rows_per_shard(spark) * self._coarseness
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / shard_rows)
+        fraction = 1.0 if self._weight else min(1.0, _SAMPLED_ROWS_PER_SHARD / shard_rows)
         most = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
         hottest = (
             self._occurrences.sample(fraction, seed=0)
             .groupBy(*keys)
-            .agg(F.ceil(F.count("*") / (fraction * shard_rows)).alias("_shards"))
+            .agg(F.ceil(F.sum(self._weight or F.lit(1)) / (fraction * shard_rows)).alias("_shards"))
             .where(F.col("_shards") > 1)
             .orderBy(F.desc("_shards"))
             .limit(most)
