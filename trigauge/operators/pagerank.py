@@ -12,12 +12,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.operators.links import Links
-from trigauge.plans.scratch import materialize
+from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import lookup, sized
 
 DAMPING = 0.85
@@ -66,46 +66,44 @@ def _solve(
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    edges = edges.withColumnsRenamed({"src": "id", "dst": "receiver"})
-    ranks = (
-        edges.unionByName(graph.vertices.select(*VERTEX), allowMissingColumns=True)
-        .groupBy(*VERTEX)
-        .agg(*(F.sum(f"{name}_weight").alias(f"{name}_out") for name in names))
-        .withColumns({f"{name}{age}": F.lit(1.0) for name in names for age in ("", "_last")})
-    )
-    messages = {part: value for name in names for part, value in _messages(name).items()}
-    update = {part: F.col(part) for part in messages}
-    update |= {name: 1 - damping + damping * F.coalesce(name, F.lit(0.0)) for name in names}
-    unsettled = reduce(operator.or_, (_is_unsettled(name, damping, tolerance) for name in names))
+    ranks = graph.vertices.select(*VERTEX, *(F.lit(1.0).alias(name) for name in names))
+    # A vertex's link to itself has no share, and its message of zero keeps the vertex in the table.
+    messages = {name: F.col(name) * F.coalesce(f"{name}_share", F.lit(0.0)) for name in names}
+    update = {name: 1 - damping + damping * F.col(name) for name in names}
 
     settled = []
-    with Links(graph, edges) as links:
-        for _ in range(0, _MAX_ITERATIONS, _ITERATIONS_PER_CHECK):
-            ranks = links.propagate(ranks, _ITERATIONS_PER_CHECK, messages, F.sum, update)
-            going_on = ranks.where(unsettled).select("graph_id")
+    with scratch_scope(graph.spark) as keep, Links(graph, _shares(graph, edges, names)) as links:
+        for done in range(0, _MAX_ITERATIONS, _ITERATIONS_PER_CHECK):
+            earlier = ranks
+            ranks = links.propagate(earlier, _ITERATIONS_PER_CHECK, messages, F.sum, update)
+            if not done:
+                continue
+            going_on = materialize(_unsettled_graphs(earlier, ranks, names, damping, tolerance))
             if going_on.isEmpty():
-                return reduce(DataFrame.unionByName, settled, ranks)
-            going_on = sized(going_on.distinct())
+                return keep(reduce(DataFrame.unionByName, settled, ranks))
             settled.append(lookup(ranks, going_on, ["graph_id"], "left_anti"))
             ranks = lookup(ranks, going_on, ["graph_id"], "left_semi")
     raise RuntimeError(f"PageRank did not settle in {_MAX_ITERATIONS} iterations")
 
 
-def _messages(name: str) -> dict[str, Column]:
-    """A share of the rank for each edge, and what a vertex must remember over its own link."""
-    own, rank, out_weight = F.col("own"), F.col(name), F.col(f"{name}_out")
-    return {
-        name: rank * F.col(f"{name}_weight") / out_weight,
-        f"{name}_out": F.when(own, out_weight),
-        f"{name}_last": F.when(own, rank),
-        f"{name}_before_last": F.when(own, F.col(f"{name}_last")),
-    }
+def _shares(graph: Graph, edges: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The edges as links, each with its ``<name>_share`` of the weight that leaves its sender."""
+    by_sender = edges.groupBy("graph_id", F.col("src").alias("id"))
+    leaving = sized(by_sender.agg(*(F.sum(f"{n}_weight").alias(f"{n}_out") for n in names)))
+    shares = ((F.col(f"{n}_weight") / F.col(f"{n}_out")).alias(f"{n}_share") for n in names)
+    ends = F.col("src").alias("id"), F.col("dst").alias("receiver")
+    return graph.join_end(edges, "src", leaving).select("graph_id", *ends, *shares)
 
 
-def _is_unsettled(name: str, damping: float, tolerance: float) -> Column:
-    """Changes are taken over two iterations, because ranks swing to and fro in bipartite parts."""
-    change = F.abs(F.col(name) - F.col(f"{name}_before_last"))
-    return change * damping**2 / (1 - damping**2) > tolerance * F.col(name)
+def _unsettled_graphs(
+    earlier: DataFrame, ranks: DataFrame, names: Sequence[str], damping: float, tolerance: float
+) -> DataFrame:
+    """The graphs in which the change since the last check foretells too much more for a vertex."""
+    shrinking = damping**_ITERATIONS_PER_CHECK
+    both = ranks.join(earlier.withColumnsRenamed({n: f"{n}_earlier" for n in names}), VERTEX)
+    changes = (F.abs(1 - F.col(f"{name}_earlier") / F.col(name)) for name in names)
+    too_large = (change * shrinking / (1 - shrinking) > tolerance for change in changes)
+    return both.where(reduce(operator.or_, too_large)).select("graph_id").distinct()
 
 
 def _scaled_to_one(ranks: DataFrame, names: Sequence[str]) -> DataFrame:

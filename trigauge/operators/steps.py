@@ -70,29 +70,29 @@ def random_orders(
     ``sizes`` has ``graph_id, num_vertices, sample_size``. Returns ``graph_id, step, id, place,
     sample_size``, with places from 1.
 
-    No graph is sorted in one task. Its ``n`` draws fall into ``sqrt(n)`` equal buckets, bucket
-    counts give each bucket's first place, and only the buckets that are needed get sorted.
+    Only the low draws are kept, with a margin so wide that too few remain with a chance below
+    ``exp(-50)``. No graph is sorted in one task: those draws fall into buckets, and bucket counts
+    give each bucket's first place.
     """
     order = ["graph_id", "step"]
     bucket = [*order, "bucket"]
-    drawn = (
+    wanted = F.greatest("sample_size", F.lit(0))
+    expected = wanted + 10 * F.sqrt(wanted) + 100
+    expected_place = F.col("draw") * F.col("num_vertices")
+    drawn = materialize(
         lookup(vertices, sized(sizes), ["graph_id"])
         .withColumn("step", F.explode(F.lit(list(steps))))
         .withColumn("draw", landing_draw(seed, "step"))
-        .withColumn("bucket", F.floor(F.col("draw") * F.ceil(F.sqrt("num_vertices"))))
+        .where(expected_place < expected)
+        .withColumn("bucket", F.floor(expected_place / F.sqrt(expected)))
+        .drop("draw", "num_vertices")
     )
     ahead = F.coalesce(F.sum("count").over(earlier_rows(order, ["bucket"])), F.lit(0))
-    needed = materialize(
-        drawn.groupBy(*bucket, "sample_size")
-        .count()
-        .withColumn("ahead", ahead)
-        .where(F.col("ahead") < F.col("sample_size"))
-        .select(*bucket, "ahead")
-    )
-    within_bucket = F.row_number().over(Window.partitionBy(*bucket).orderBy("draw", "id"))
+    firsts = drawn.groupBy(*bucket).count().select(*bucket, ahead.alias("ahead"))
+    by_draw = Window.partitionBy(*bucket).orderBy(landing_draw(seed, "step"), "id")
     return (
-        drawn.join(needed, bucket)
-        .withColumn("place", F.col("ahead") + within_bucket)
+        drawn.join(firsts, bucket)
+        .withColumn("place", F.col("ahead") + F.row_number().over(by_draw))
         .where(F.col("place") <= F.col("sample_size"))
         .select(*order, "id", "place", "sample_size")
     )

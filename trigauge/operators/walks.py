@@ -35,7 +35,7 @@ from trigauge.operators.steps import (
 from trigauge.operators.structure import degrees
 from trigauge.operators.subgraphs import VertexCondition, edge_subgraph, known_vertices
 from trigauge.plans.concurrency import side_by_side
-from trigauge.plans.loops import checkpoint_if_due, ready_to_merge
+from trigauge.plans.loops import ready_to_merge
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import fits_broadcast
 
@@ -73,12 +73,7 @@ def listed_seeds(graph: Graph, listed: DataFrame) -> Seeds:
 
 def visited_vertices(frontiers: Sequence[DataFrame]) -> DataFrame:
     """Unite the frontiers of a walk, given in order, into its visited vertices."""
-    _check_steps(len(frontiers) - 1)
-    marked = (
-        frontier.select(*VERTEX, "entry_ratio", _step_bit(step))
-        for step, frontier in enumerate(frontiers)
-    )
-    return _list_steps(_merge_visits(reduce(DataFrame.unionByName, marked)), len(frontiers) - 1)
+    return _unite(frontiers, "entry_ratio")
 
 
 def snowball(
@@ -120,16 +115,15 @@ def random_walk(
     tables that have one row per vertex, so hubs cannot skew it.
     """
     _check_steps(steps)
-    # ``walker`` is the entry ratio of the walker now on the vertex, and null if there is none.
-    visits = seeds.vertices.select("*", _step_bit(0), F.col("entry_ratio").alias("walker"))
     with (
         scratch_scope(graph.spark) as keep,
         _for_every_step(_move_table(graph, seed, steps)) as moves,
     ):
-        for step in range(1, steps + 1):
-            here = visits.join(moves, VERTEX, "left").withColumn("target", F.col(f"move_{step}"))
-            visits = checkpoint_if_due(_follow(here, step), step)
-        return keep(_list_steps(visits, steps))
+
+        def move(_: Graph, frontier: DataFrame, step: int) -> DataFrame:
+            return frontier.join(moves, VERTEX).withColumnRenamed(f"move_{step}", "next_id")
+
+        return keep(_step_by_step(graph, seeds, move, steps))
 
 
 def walk_with_jumps(
@@ -154,56 +148,25 @@ def walk_with_jumps(
     ]
     with scratch_scope(graph.spark) as keep:
         move_table, landings = side_by_side(graph.spark, tables)
-        # ``first`` is the lowest walker that came by. Its entry ratio is looked up at the end.
-        starts = landings.where(F.col("step") == 0).withColumn("first", F.col("walker"))
-        visits = starts.select(*VERTEX, "walker", "first", _step_bit(0))
-        entries = starts.select("graph_id", "first", _seed_entry_ratio(seed).alias("entry_ratio"))
+        starts = landings.where(F.col("step") == 0)
+        frontiers = [starts]
         with _for_every_step(move_table) as moves:
             for step in range(1, steps + 1):
-                target = F.when(follows_edge(follow_probability, seed, step), F.col(f"move_{step}"))
-                here = visits.join(moves, VERTEX, "left").withColumn("target", target)
+                willing = frontiers[-1].where(follows_edge(follow_probability, seed, step))
+                follows = willing.join(moves, VERTEX).withColumnRenamed(f"move_{step}", "target")
                 jumps = landings.where(F.col("step") == step)
-                visits = checkpoint_if_due(_follow_or_jump(here, jumps, step), step)
-            return keep(_list_steps(visits.join(entries, ["graph_id", "first"]), steps))
-
-
-def _follow(visits: DataFrame, step: int) -> DataFrame:
-    """Move every walker to its vertex's ``target``, and keep the past visits.
+                frontiers.append(materialize(_follow_or_jump(follows, jumps)))
+        entries = starts.select("graph_id", "walker", _seed_entry_ratio(seed).alias("entry_ratio"))
+        visits = _unite(frontiers, "walker").join(entries, ["graph_id", "walker"])
+        return keep(visits.select(*VERTEX, "steps", "entry_ratio"))
 
-    Both come from one read of ``visits``, so the plan of a walk grows with its steps instead of
-    doubling at each.
-    """
-    walker = F.col("walker")
-    target = F.when(walker.isNotNull(), F.col("target"))
-    past = F.struct("id", "step_mask", "entry_ratio", F.lit(None).alias("walker"))
-    arrival = F.struct(target.alias("id"), _step_bit(step), walker.alias("entry_ratio"), walker)
-    rows = visits.select("graph_id", F.inline(F.array(past, arrival))).dropna(subset="id")
-    return _merge_visits(rows, F.min("walker").alias("walker"))
 
-
-def _follow_or_jump(visits: DataFrame, landings: DataFrame, step: int) -> DataFrame:
-    """Move every walker to the ``target`` of the vertex it leads, or else to its landing.
-
-    Past visits ride along as rows without a walker, so that ``visits`` is again read only once.
-    """
-    nothing = F.lit(None)
-    past = F.struct(nothing.alias("walker"), "id", nothing.alias("target"), "step_mask", "first")
-    leader = F.struct(
-        "walker", nothing.alias("id"), "target", nothing.alias("step_mask"), nothing.alias("first")
-    )
-    rows = visits.select("graph_id", F.inline(F.array(past, leader)))
-    jumps = landings.select("graph_id", "walker", F.col("id").alias("landing"))
-    settled = (
-        rows.dropna(how="all", subset=["walker", "id"])
-        .unionByName(jumps, allowMissingColumns=True)
-        .groupBy("graph_id", "walker", "id")
-        .agg(*(F.max(name).alias(name) for name in ("target", "landing", "step_mask", "first")))
-    )
-    return settled.groupBy("graph_id", F.coalesce("id", "target", "landing").alias("id")).agg(
-        F.bit_or(F.coalesce("step_mask", F.lit(1 << step))).alias("step_mask"),
-        F.min(F.coalesce("first", "walker")).alias("first"),
-        F.min("walker").alias("walker"),
-    )
+def _follow_or_jump(follows: DataFrame, landings: DataFrame) -> DataFrame:
+    """Put every walker on its ``target`` or else its landing, and keep each vertex's lowest."""
+    targets = follows.select("graph_id", "walker", "target")
+    moved = landings.join(targets, ["graph_id", "walker"], "left")
+    arrivals = moved.groupBy("graph_id", F.coalesce("target", "id").alias("id"))
+    return arrivals.agg(F.min("walker").alias("walker"))
 
 
 def _landing_table(graph: Graph, ratio: float, seed: int, steps: int) -> DataFrame:
@@ -231,7 +194,7 @@ def _for_every_step(moves: DataFrame) -> AbstractContextManager[DataFrame]:
 def _step_by_step(
     graph: Graph, seeds: Seeds, advance: Callable[[Graph, DataFrame, int], DataFrame], steps: int
 ) -> DataFrame:
-    """Run a short walk whose steps touch only the frontier's own edges."""
+    """Run a walk whose steps move the live frontier alone, and store each frontier."""
     _check_steps(steps)
     near_seeds = edge_subgraph(graph, seeds.may_hold(F.col("src")) | seeds.may_hold(F.col("dst")))
     frontiers, frontier = [], seeds.vertices
@@ -243,25 +206,23 @@ def _step_by_step(
     return visited_vertices([*frontiers, frontier])
 
 
-def _merge_visits(rows: DataFrame, *more: Column) -> DataFrame:
-    return rows.groupBy(*VERTEX).agg(
-        F.bit_or("step_mask").alias("step_mask"), F.min("entry_ratio").alias("entry_ratio"), *more
+def _unite(frontiers: Sequence[DataFrame], lowest: str) -> DataFrame:
+    """Per visited vertex, its ``steps`` and the least value of the column ``lowest``."""
+    _check_steps(len(frontiers) - 1)
+    marked = (
+        frontier.select(*VERTEX, lowest, F.lit(1 << step).cast("long").alias("step_mask"))
+        for step, frontier in enumerate(frontiers)
     )
-
-
-def _list_steps(visits: DataFrame, last_step: int) -> DataFrame:
-    steps = F.filter(F.lit(list(range(last_step + 1))), lambda step: has_bit("step_mask", step))
-    return visits.select(*VERTEX, steps.alias("steps"), "entry_ratio")
+    by_vertex = reduce(DataFrame.unionByName, marked).groupBy(*VERTEX)
+    visits = by_vertex.agg(F.bit_or("step_mask").alias("step_mask"), F.min(lowest).alias(lowest))
+    steps = F.filter(F.lit(list(range(len(frontiers)))), lambda step: has_bit("step_mask", step))
+    return visits.select(*VERTEX, steps.alias("steps"), lowest)
 
 
 def _seed_entry_ratio(seed: int, vertex: Key = "id") -> Column:
     return landing_draw(seed, 0, vertex) * RATIO_PER_SEED_RATE
 
 
-def _step_bit(step: int) -> Column:
-    return F.lit(1 << step).cast("long").alias("step_mask")
-
-
 def _check_steps(steps: int) -> None:
     if not 0 < steps < MASK_BITS:
         raise ValueError(f"a walk takes 1 to {MASK_BITS - 1} steps, not {steps}")

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import shuffle_partitions
 
 STEPS_PER_CHECKPOINT = 10
@@ -28,8 +27,3 @@ def ready_to_merge(table: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]
         yield cached.hint("merge")
     finally:
         cached.unpersist()
-
-
-def checkpoint_if_due(state: DataFrame, step: int) -> DataFrame:
-    """Store a loop's ``state`` after some ``step`` numbers, to keep its plan short."""
-    return materialize(state) if step % STEPS_PER_CHECKPOINT == 0 else state
