@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Interaction, VectorAssembler
+from pyspark.ml.feature import HashingTF, Interaction, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.analysis.calibration import UNKNOWN_FAMILY
 from trigauge.grid import COUNT_GRID
 
-_FAMILY_WORDS = 16
+FAMILY_SLOTS = 64
 
 # Rough values for a mid-sized graph. Shapes are centred on them, so 0 can stand for "missing".
 _TYPICAL_LOG_EDGES = 12.0
@@ -21,16 +21,13 @@ _TYPICAL_LOG_HUB_SHARE = -5.0
 
 @dataclass(frozen=True)
 class GraphEncoder:
-    """Turns the columns of a property table, any of which may be null, into a vector."""
+    """Turns the columns of a property table, any of which may be null, into a vector.
 
-    family_words: tuple[str, ...]
+    Every word of the hand-typed ``family`` is hashed into two of ``family_slots`` entries, so that
+    words which share one entry are still told apart by the other.
+    """
 
-    @classmethod
-    def fit(cls, properties: DataFrame) -> GraphEncoder:
-        """Learn the commonest words of the hand-typed ``family`` column."""
-        uses = properties.select(F.explode(_family_words()).alias("word")).groupBy("word").count()
-        commonest = uses.orderBy(F.desc("count"), "word").take(_FAMILY_WORDS)
-        return cls(tuple(row.word for row in commonest))
+    family_slots: int = FAMILY_SLOTS
 
     def encode(self, properties: DataFrame, output: str) -> DataFrame:
         """Add the vector ``output``: each shape, its square and its absence, and the family."""
@@ -39,10 +36,10 @@ class GraphEncoder:
             numbers[f"_{name}"] = F.coalesce(shape, F.lit(0.0))
             numbers[f"_{name}_squared"] = F.coalesce(shape * shape, F.lit(0.0))
             numbers[f"_{name}_missing"] = shape.isNull().cast("double")
-        for index, word in enumerate(self.family_words):
-            numbers[f"_family_{index}"] = F.array_contains("_words", word).cast("double")
-        rows = properties.withColumn("_words", _family_words()).withColumns(numbers)
-        assembler = VectorAssembler(inputCols=list(numbers), outputCol=output)
+        doubled = F.flatten(F.transform(_family_words(), lambda w: F.array(w, F.repeat(w, 2))))
+        hasher = HashingTF(inputCol="_words", outputCol="_family", numFeatures=self.family_slots)
+        rows = hasher.transform(properties.withColumn("_words", doubled).withColumns(numbers))
+        assembler = VectorAssembler(inputCols=[*numbers, "_family"], outputCol=output)
         return assembler.transform(rows).select(*properties.columns, output)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Generic, NamedTuple, Self, TypeVar
+from typing import Generic, NamedTuple, Protocol, Self, TypeVar
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -47,22 +47,21 @@ class GraphModel(ABC):
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new ``folder``."""
         self.predictor.save(f"{folder}/{type(self).__name__}")
-        words = [(list(self.encoder.family_words),)]
-        local_table(spark, words, "family_words array<string>").write.parquet(f"{folder}/encoder")
+        slots = [(self.encoder.family_slots,)]
+        local_table(spark, slots, "family_slots int").write.parquet(f"{folder}/encoder")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that :meth:`write` or :meth:`Training.save` last stored at ``path``."""
         (folder,) = readable_paths(spark, path)
-        words = spark.read.parquet(f"{folder}/encoder").first().family_words
+        slots = spark.read.parquet(f"{folder}/encoder").first().family_slots
         predictor = DefaultParamsReader.loadParamsInstance(f"{folder}/{cls.__name__}", spark)
-        return cls(GraphEncoder(tuple(words)), predictor)
+        return cls(GraphEncoder(slots), predictor)
 
     @classmethod
     def _cross_fit(
-        cls, properties: DataFrame, rows: DataFrame, estimator: Estimator, default: float, seed: int
+        cls, encoder: GraphEncoder, rows: DataFrame, estimator: Estimator, default: float, seed: int
     ) -> tuple[Self, DataFrame]:
-        encoder = GraphEncoder.fit(properties)
         predictor, held_out = cross_fit(estimator, cls._features(encoder, rows), default, seed)
         held_out = held_out.withColumns(cls._outputs()).drop("prediction")
         return cls(encoder, predictor), materialize(held_out)
@@ -78,7 +77,14 @@ class GraphModel(ABC):
         """The model's output columns, in terms of the predictor's ``prediction``."""
 
 
-M = TypeVar("M", bound=GraphModel)
+class Writable(Protocol):
+    """A model that can be stored."""
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new ``folder``."""
+
+
+M = TypeVar("M", bound=Writable)
 
 
 class Training(NamedTuple, Generic[M]):
@@ -104,20 +110,21 @@ class BestSettingModel(GraphModel):
     _WITHOUT_EVIDENCE = float(COUNT_GRID.settings.index(Setting(RANDOM_VERTEX, 0.9)))
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> Self:
+    def fit(cls, labelled: DataFrame, encoder: GraphEncoder = GraphEncoder()) -> Self:
         """The model of :meth:`train`, without the work of judging it."""
-        encoder = GraphEncoder.fit(labelled)
         examples = cls._features(encoder, cls._with_label(labelled))
         return cls(encoder, fit(_softmax(), examples, cls._WITHOUT_EVIDENCE))
 
     @classmethod
-    def train(cls, labelled: DataFrame, seed: int = DEFAULT_SEED) -> Training[Self]:
+    def train(
+        cls, labelled: DataFrame, seed: int = DEFAULT_SEED, encoder: GraphEncoder = GraphEncoder()
+    ) -> Training[Self]:
         """Learn from properties with ``best_method`` and ``best_ratio``, which may be null.
 
         The baseline always answers the commonest best setting.
         """
         model, held_out = cls._cross_fit(
-            labelled, cls._with_label(labelled), _softmax(), cls._WITHOUT_EVIDENCE, seed
+            encoder, cls._with_label(labelled), _softmax(), cls._WITHOUT_EVIDENCE, seed
         )
         is_right = (F.col("predicted_method") == F.col("best_method")) & (
             F.col("predicted_ratio") == F.col("best_ratio")
@@ -159,7 +166,11 @@ class RetentionModel(GraphModel):
 
     @classmethod
     def train(
-        cls, properties: DataFrame, measured: DataFrame, seed: int = DEFAULT_SEED
+        cls,
+        properties: DataFrame,
+        measured: DataFrame,
+        seed: int = DEFAULT_SEED,
+        encoder: GraphEncoder = GraphEncoder(),
     ) -> Training[Self]:
         """Learn from measured trials. The baseline, ``baseline_rho``, is each setting's mean."""
         usable = measured.where(COUNT_GRID.holds() & (F.col("exact_count") > 0))
@@ -171,7 +182,7 @@ class RetentionModel(GraphModel):
         examples = lookup(usable, properties, ["graph_id"])
         examples = examples.withColumns({"label": log_odds, "weight": weight})
         estimator = _ridge().setWeightCol("weight")
-        model, held_out = cls._cross_fit(properties, examples, estimator, 0.0, seed)
+        model, held_out = cls._cross_fit(encoder, examples, estimator, 0.0, seed)
         held_out = estimate_triangles(attach_rho(held_out), "predicted_rho").withColumnsRenamed(
             {"result_ratio": "retention", "rho": "baseline_rho"}
         )
@@ -196,13 +207,17 @@ class CountTimeModel(GraphModel):
 
     @classmethod
     def train(
-        cls, properties: DataFrame, trials: DataFrame, seed: int = DEFAULT_SEED
+        cls,
+        properties: DataFrame,
+        trials: DataFrame,
+        seed: int = DEFAULT_SEED,
+        encoder: GraphEncoder = GraphEncoder(),
     ) -> Training[Self]:
         """Learn from trials. The baseline, ``baseline_seconds``, is a setting's geometric mean."""
         usable = clean_trials(trials).where(COUNT_GRID.holds() & (F.col("count_seconds") > 0))
         actual = F.log("count_seconds")
         examples = lookup(usable, properties, ["graph_id"]).withColumn("label", actual)
-        model, held_out = cls._cross_fit(properties, examples, _ridge(), 0.0, seed)
+        model, held_out = cls._cross_fit(encoder, examples, _ridge(), 0.0, seed)
         typical = held_out.groupBy(*SETTING).agg(F.exp(F.avg(actual)).alias("baseline_seconds"))
         held_out = lookup(held_out, sized(typical), SETTING)
         quality = held_out.agg(

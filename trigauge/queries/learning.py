@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trigauge.grid import CELL
 from trigauge.jobs.estimating import Recommender
 from trigauge.learning.models import BestSettingModel, CountTimeModel, RetentionModel
+from trigauge.learning.pooling import PooledCalibration
 from trigauge.plans.scratch import scratch_path
 from trigauge.queries.calibration import measured_archive
 from trigauge.queries.selection import label_graph_properties
-from trigauge.sources.tables import read_graphs, read_table
+from trigauge.sources.logs import TRIAL_LOG
+from trigauge.sources.tables import read_graphs, read_result_lines, read_table
 
 
 def learn_best_setting(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,3 +50,11 @@ def recommend_and_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_table(spark, sf_dir, "graph_properties"), measured_archive(spark, sf_dir, timed=True)
     )
     return recommender.estimate(read_graphs(spark, sf_dir))
+
+
+def pooled_triangle_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One estimate with a 90% interval for each graph of the trial log in ``result_lines``."""
+    training = PooledCalibration.train(measured_archive(spark, sf_dir))
+    training.save(scratch_path(spark, "model"))
+    logged = TRIAL_LOG.well_formed(read_result_lines(spark, sf_dir, "trials"))
+    return training.model.estimate(logged).drop("baseline")
