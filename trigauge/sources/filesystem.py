@@ -13,7 +13,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -34,7 +34,16 @@ class Location:
         """The sorted names in this folder; none if it is not a folder."""
         if not self.is_folder():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return [path.rpartition("/")[2] for path in self._paths(self._fs.listStatus(self._path))]
+
+    def matches(self) -> list[str]:
+        """The sorted paths that this one matches as a pattern."""
+        found = self._fs.globStatus(self._path)
+        return [] if found is None else self._paths(found)
+
+    def create_folder(self) -> None:
+        """Create the folder and those above it, unless they are there."""
+        self._fs.mkdirs(self._path)
 
     def create_marker(self) -> None:
         """Create an empty file, and fail if one is there already."""
@@ -45,16 +54,18 @@ class Location:
         with closing(self._fs.create(self._path, False)) as file:
             file.write(content)
 
-    def read(self) -> bytes:
-        """The content of a small file."""
-        with closing(self._fs.open(self._path)) as file:
-            return bytes(file.readAllBytes())
-
     def rename(self, target: Location) -> None:
         """Give the file or folder a new path, and fail if that path is taken."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
 
+    def _paths(self, statuses: object) -> list[str]:
+        # Joined in the JVM, because fetching entries one by one takes several calls for each.
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0")) if joined else []
+
 
 class TemporaryFolder(Location):
     """A new folder that lasts until :meth:`remove` is called or the application ends.
@@ -64,7 +75,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/trigauge-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.create_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

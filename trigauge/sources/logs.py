@@ -4,12 +4,14 @@ Logs get torn, pasted and mixed with console noise, so a damaged line never stop
 is given a ``status``: ok, blank, header, failed (a logged failure) or bad.
 
 A path to read is a file, a folder of part files, or an output that a writer here has made.
+Appending keeps what is there: the lines of a plain file go on in the folder ``<file>.d``.
 """
 
 from __future__ import annotations
 
 import logging
 import operator
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -31,7 +33,7 @@ from trigauge.functions.general import evaluated_once
 from trigauge.plans.ordered import last_by
 from trigauge.plans.scratch import materialize
 from trigauge.sources.lines import number_lines, scan_lines
-from trigauge.sources.store import Output, readable_paths
+from trigauge.sources.store import Output, in_commit_order, paths_with_earlier_files
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +47,11 @@ RUNTIME_LABEL = "Runtime:"
 PROPERTY_COUNTS = ("num_vertices", "num_edges", "simple_edges", "max_degree", "sinks")
 
 _CSV_HEADERS = {"graph_id": GRAPH_ID_HEADER, "exact_count": COUNT_HEADER}
+_AROUND_NAMES = BLANKS + '"'
+
+
+class HeaderError(ValueError):
+    """The header of a CSV lacks or repeats a column."""
 
 
 @dataclass(frozen=True)
@@ -86,7 +93,8 @@ class Layout:
         status = F.when(reduce(operator.and_, sound, F.size(pieces) == len(self.fields)), "ok")
         status = status.when(strip(line) == "", "blank")
         if self.csv:
-            is_header = F.array_contains(F.transform(pieces, strip), GRAPH_ID_HEADER)
+            names = F.transform(pieces, lambda name: F.btrim(name, F.lit(_AROUND_NAMES)))
+            is_header = F.array_contains(names, GRAPH_ID_HEADER)
             status = status.when(is_header, "header")
         if self.logs_failures:
             status = status.when(pieces == F.lit(FAILURE_LINE.split()), "failed")
@@ -105,10 +113,17 @@ class Layout:
         return ok_rows(self.parse(lines))
 
     def for_header(self, header: Sequence[str]) -> Layout:
-        """The layout of a CSV with this header; unchanged if the header lacks a needed column."""
-        by_header = {_CSV_HEADERS.get(field.name, field.name): field for field in self.fields}
-        if any(header.count(name) != 1 for name in by_header):
+        """The layout of a CSV whose first line has these fields, which need not be a header.
+
+        A header must name each required column. It may lack the others, and add any of its own.
+        """
+        all_names = len(header) > 1 and all(re.match(r"[^0-9+-]|$", name) for name in header)
+        if GRAPH_ID_HEADER not in header and not all_names:
             return self
+        by_header = {_CSV_HEADERS.get(field.name, field.name): field for field in self.fields}
+        for name in by_header:
+            if header.count(name) > 1 or (name not in header and name in _CSV_HEADERS.values()):
+                raise HeaderError(f"the header {','.join(header)!r} must name {name} exactly once")
         return replace(self, fields=tuple(by_header.get(name, Field()) for name in header))
 
 
@@ -154,11 +169,13 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 def parse_file(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Every line at ``path``: ``line_no, line, status`` and its values. Warns of bad lines.
 
-    The columns of a CSV are found by the names in its first line.
+    The columns of a CSV are found by the names in its header, and by position only if it has none.
     """
-    scan = scan_lines(spark, readable_paths(spark, path))
+    scan = scan_lines(spark, paths_with_earlier_files(spark, path))
     found = layout.for_header(_header(scan)) if layout.csv else layout
-    stored = materialize(found.parse(scan).withColumn("log", F.lit(str(path))))
+    added = {"log": F.lit(str(path)), "_file": in_commit_order("_file")}
+    added |= {f.name: f.parse(F.lit("")) for f in layout.fields if f.name and f not in found.fields}
+    stored = materialize(found.parse(scan).withColumns(added))
     parsed = number_lines(stored, ["log"]).select("line_no", "line", "status", *layout.columns)
     damage = malformed_lines(parsed).agg(F.count("*"), F.min(F.struct("line_no", "line")))
     bad_lines, first = damage.first()
@@ -198,7 +215,11 @@ def read_exact_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_graph_properties(spark: SparkSession, path: str, graph_id: int | None = None) -> DataFrame:
-    """Per graph, the properties on its last well-formed line; or those of just one graph."""
+    """Per graph, the properties on its last well-formed line; or those of just one graph.
+
+    A standard column that the header lacks is null. :mod:`trigauge.sources.properties` reads
+    columns of the user's own.
+    """
     rows = ok_rows(parse_file(spark, path, GRAPH_PROPERTIES))
     if graph_id is not None:
         rows = rows.where(F.col("graph_id") == graph_id)
@@ -242,16 +263,16 @@ def write_scored_set(scored: DataFrame, path: str) -> None:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Make ``rows`` the output at ``path``, as CSV part files that each have the header."""
-    with Output(rows.sparkSession, path).replacement() as commit:
+    with Output(rows.sparkSession, path).replacement(publish=True) as commit:
         rows.write.csv(commit.path, header=True)
 
 
 def _append_lines(rows: DataFrame, line: Column, path: str, label: str) -> None:
-    with Output(rows.sparkSession, path).commit(label=label) as commit:
+    with Output(rows.sparkSession, path).commit(label, publish=True) as commit:
         rows.select(line.alias("line")).write.text(commit.path)
 
 
 def _header(scan: DataFrame) -> list[str]:
     files = scan.inputFiles()
     first = scan.sparkSession.read.text(unquote(min(files))).first() if files else None
-    return [name.strip(BLANKS) for name in first.value.split(",")] if first else []
+    return [name.strip(_AROUND_NAMES) for name in first.value.split(",")] if first else []

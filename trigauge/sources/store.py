@@ -1,13 +1,17 @@
 """Outputs that are never seen half-written, on a plain file system.
 
-Every write goes to a new ``commit=N`` subfolder, and counts only once a marker for it exists under
-``_commits``. A job that dies leaves an unmarked folder, which readers ignore. Nothing is ever
-overwritten or deleted: replacing an output adds a commit that supersedes the earlier ones. An
-output takes one writer at a time.
+Every write goes to a new ``_store/commit=N`` folder, and counts only once it has a marker under
+``_commits``. Replacing an output adds a commit that supersedes the earlier ones; nothing is ever
+overwritten or deleted. An output takes one writer at a time.
+
+Spark and Hadoop skip names that begin with an underscore. Outputs that are meant for other tools
+are therefore *published*: a finished commit moves up to ``commit=N``, after those that it replaces
+have moved back down. A plain reader of the folder never sees a superseded or half-written commit.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
@@ -21,9 +25,14 @@ from trigauge.plans.skew import SHARD, HotKeys, lookup
 from trigauge.sources.filesystem import Location
 
 _MARKERS = "_commits"
+_LABELS = "_labels"
+_HIDDEN = "_store"
 _COMMIT_PREFIX = "commit="
 _COMMITS_PER_COMPACTION = 16
 _SHARDS_PER_FILE = 10
+_NO_LABEL = "write"
+# Files that were at a path before its first commit count as this one.
+_EARLIER_FILES = 0
 
 
 class Commit(NamedTuple):
@@ -32,7 +41,17 @@ class Commit(NamedTuple):
     number: int
     since: int
     label: str
-    path: str
+    root: str
+
+    @property
+    def path(self) -> str:
+        """Where it is written, and where it stays unless it is published."""
+        return f"{self.root}/{_HIDDEN}/{_folder_name(self.number)}"
+
+    @property
+    def published_path(self) -> str:
+        """Where it lies while it is published."""
+        return f"{self.root}/{_folder_name(self.number)}"
 
     @property
     def span(self) -> int:
@@ -41,72 +60,128 @@ class Commit(NamedTuple):
 
 
 class Output:
-    """A folder of commits in any file format."""
+    """A folder of commits in any file format. For a plain file, the folder is ``<file>.d``.
+
+    Markers are found by number or label and never listed together, so the cost of a write or a
+    read does not grow with the number of commits that have been superseded.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Location(spark, path)
+        if self._root.exists() and not self._root.is_folder():
+            self._root = Location(spark, f"{self._root}.d")
         self.path = str(self._root)
+        self._finished: dict[int, Commit] = {}
+        self._started = 0
+
+    def started(self) -> int:
+        """How many commits have been begun. They are numbered from 1 without gaps."""
+        step = 1
+        while step:
+            if self._markers(self._started + step).exists():
+                self._started, step = self._started + step, 2 * step
+            else:
+                step //= 2
+        return self._started
 
     def history(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        markers = (name.split(".", 2) for name in (self._root / _MARKERS).names())
-        return sorted(self._commit(int(n), int(since), label) for n, since, label in markers)
+        return list(filter(None, map(self._if_finished, range(1, self.started() + 1))))
 
     def current(self) -> list[Commit]:
         """The commits that make up the output now, oldest first."""
-        current: list[Commit] = []
-        for commit in self.history():
-            while current and current[-1].number >= commit.since:
-                current.pop()
-            current.append(commit)
-        return current
+        current, number = [], self.started()
+        while number > 0:
+            if commit := self._if_finished(number):
+                current.append(commit)
+            number = (commit.since if commit else number) - 1
+        return current[::-1]
 
     def find(self, label: str) -> Commit | None:
         """The finished commit with this label, by which a retry knows its work is done."""
-        return next((commit for commit in self.history() if commit.label == label), None)
+        attempts = sorted(map(int, self._at(_LABELS, label).names()))
+        return next(filter(None, map(self._if_finished, attempts)), None)
 
     def superseded(self) -> list[str]:
         """The replaced and half-written folders, which a retention policy may remove."""
         needed = {commit.path for commit in self.current()}
-        paths = (self._commit_path(number) for number in self._started())
+        paths = (f"{self.path}/{_HIDDEN}/{name}" for name in self._at(_HIDDEN).names())
         return [path for path in paths if path not in needed]
 
+    def folders(self) -> list[str]:
+        """Where the :meth:`current` commits lie."""
+        visible = set(self._root.names())
+        return [
+            commit.published_path if _folder_name(commit.number) in visible else commit.path
+            for commit in self.current()
+        ]
+
     @contextmanager
-    def commit(self, label: str = "write", since: int | None = None) -> Iterator[Commit]:
+    def commit(
+        self, label: str = _NO_LABEL, since: int | None = None, publish: bool = False
+    ) -> Iterator[Commit]:
         """Give a commit to write at, and mark it finished if the block does not raise.
 
         It adds to the output, unless ``since`` says from which commit on it replaces them.
         """
-        used = [*self._started(), *(commit.number for commit in self.history())]
-        number = max(used, default=0) + 1
-        commit = self._commit(number, since or number, label)
+        number = self.started() + 1
+        commit = Commit(number, number if since is None else since, label, self.path)
+        self._markers(number).create_folder()
+        if label != _NO_LABEL:
+            self._at(_LABELS, label, number).create_folder()
         yield commit
-        (self._root / _MARKERS / f"{commit.number}.{commit.since}.{label}").create_marker()
+        (self._markers(number) / f"{commit.since}.{label}").create_marker()
+        if publish:
+            self._publish(commit)
 
-    def replacement(self) -> AbstractContextManager[Commit]:
+    def replacement(self, publish: bool = False) -> AbstractContextManager[Commit]:
         """As :meth:`commit`, for a write that becomes the whole output."""
-        return self.commit(since=1)
+        return self.commit(since=_EARLIER_FILES, publish=publish)
 
-    def _started(self) -> list[int]:
-        names = (name for name in self._root.names() if name.startswith(_COMMIT_PREFIX))
-        return [int(name.removeprefix(_COMMIT_PREFIX)) for name in names]
+    def _publish(self, commit: Commit) -> None:
+        for name in self._root.names() if commit.span > 1 else ():
+            found = re.fullmatch(f"{_COMMIT_PREFIX}([0-9]+)", name)
+            if found and commit.since <= int(found[1]) < commit.number:
+                self._at(name).rename(self._at(_HIDDEN, name))
+        Location(self.spark, commit.path).rename(Location(self.spark, commit.published_path))
 
-    def _commit(self, number: int, since: int, label: str) -> Commit:
-        return Commit(number, since, label, self._commit_path(number))
+    def _if_finished(self, number: int) -> Commit | None:
+        if number not in self._finished:
+            for marker in self._markers(number).names():
+                since, label = marker.split(".", 1)
+                self._finished[number] = Commit(number, int(since), label, self.path)
+        return self._finished.get(number)
 
-    def _commit_path(self, number: int) -> str:
-        # Numbers are padded so that files sort in the order they were written.
-        return f"{self.path}/{_COMMIT_PREFIX}{number:08d}"
+    def _markers(self, number: int) -> Location:
+        return self._at(_MARKERS, number)
+
+    def _at(self, *names: object) -> Location:
+        return Location(self.spark, "/".join([self.path, *map(str, names)]))
 
 
 def readable_paths(spark: SparkSession, path: str) -> list[str]:
     """What to read for ``path``: its current commits if it is an :class:`Output`, else itself."""
     output = Output(spark, path)
-    current = [commit.path for commit in output.current()]
-    if not current and output.superseded():
+    folders = output.folders()
+    if not folders and output.started():
         raise FileNotFoundError(f"no write to {path} has finished")
-    return current or [output.path]
+    return folders or [str(Location(spark, path))]
+
+
+def paths_with_earlier_files(spark: SparkSession, path: str) -> list[str]:
+    """As :func:`readable_paths`, after the files that were there first, unless those are replaced."""
+    given, output = Location(spark, path), Output(spark, path)
+    if not output.started() or any(c.since == _EARLIER_FILES for c in output.current()):
+        return readable_paths(spark, path)
+    names = [name for name in given.names() if not name.startswith(("_", ".", _COMMIT_PREFIX))]
+    earlier = [f"{output.path}/{name}" for name in names] if given.is_folder() else [str(given)]
+    return earlier + output.folders() if earlier else readable_paths(spark, path)
+
+
+def in_commit_order(file: Column | str) -> Column:
+    """A key that sorts the paths of files by their commit, with those of no commit first."""
+    return F.concat_ws(" ", F.regexp_extract(file, f"/{_COMMIT_PREFIX}([0-9]+)/[^/]*$", 1), file)
 
 
 class Table(Output):
@@ -123,7 +198,7 @@ class Table(Output):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
 
-    def append(self, rows: DataFrame, label: str = "write") -> Commit:
+    def append(self, rows: DataFrame, label: str = _NO_LABEL) -> Commit:
         """Add ``rows``, all or nothing."""
         return self._write(rows, self.commit(label))
 
@@ -140,7 +215,7 @@ class Table(Output):
         schema = StructType([*self.schema, StructField("commit", IntegerType())])
         if not commits:
             return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{_HIDDEN}")
         return reader.parquet(*(commit.path for commit in commits)).select(*schema.names)
 
     def compact(self, fan_in: int = _COMMITS_PER_COMPACTION) -> None:
@@ -151,7 +226,7 @@ class Table(Output):
         """
         recent = self.current()[-fan_in:]
         while len(recent) == fan_in > 1 and recent[0].span <= 2 * recent[-1].span:
-            self._write(self._combined(recent), self.commit("compaction", recent[0].since))
+            self._write(self._combined(recent), self.commit(since=recent[0].since))
             recent = self.current()[-fan_in:]
 
     def _combined(self, commits: Sequence[Commit]) -> DataFrame:
@@ -179,12 +254,13 @@ class KeyedTable(Table):
         schema: StructType | str,
         keys: Sequence[str],
         merge: Mapping[str, Callable[[str], Column]] | None = None,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self._merge = merge or {}
 
-    def upsert(self, rows: DataFrame, label: str = "write") -> Commit:
+    def upsert(self, rows: DataFrame, label: str = _NO_LABEL) -> Commit:
         """Merge in ``rows``, which hold each key at most once, all or nothing."""
         commit = self.append(rows, label)
         self.compact()
@@ -229,10 +305,10 @@ class GraphTable:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the whole table at ``path``, and return them as stored."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
+    """Publish ``rows`` as the whole table at ``path``, and return them as stored."""
+    with Output(rows.sparkSession, path).replacement(publish=True) as commit:
+        rows.write.parquet(commit.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(commit.published_path)
 
 
 def read_written_table(spark: SparkSession, path: str) -> DataFrame:
@@ -248,5 +324,10 @@ def grouped_for_writing(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return large.scatter(rows, folders).hint("rebalance", *folders, SHARD).drop(SHARD)
 
 
+def _folder_name(number: int) -> str:
+    # Numbers are padded so that files sort in the order they were written.
+    return f"{_COMMIT_PREFIX}{number:08d}"
+
+
 def _latest(name: str) -> Column:
     return F.max_by(name, "commit")
