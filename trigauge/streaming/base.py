@@ -23,8 +23,6 @@ INITIAL_LOAD = "initial"
 class StreamJob(ABC):
     """A stream that maintains tables under ``path``. Making it again on that path resumes it."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
@@ -34,8 +32,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self._apply_in_scope)
             .trigger(**trigger)
             .start()

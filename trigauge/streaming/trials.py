@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigauge.analysis.calibration import calibrate
+from trigauge.analysis.calibration import calibrate, merge_calibrations
 from trigauge.analysis.trials import clean_trials, is_complete, result_ratio
 from trigauge.functions.times import utc_hour
 from trigauge.grid import SETTING
+from trigauge.plans.scratch import materialize
+from trigauge.plans.skew import lookup
 from trigauge.sources.store import KeyedTable
 from trigauge.streaming.base import Ledger, StreamJob
 
@@ -16,14 +18,13 @@ from trigauge.streaming.base import Ledger, StreamJob
 class LiveCalibration(StreamJob):
     """The calibration table, kept current against a fixed table of exact counts.
 
-    Spark's streaming aggregation holds the running moments, one row of state per setting.
+    Each batch is calibrated by itself and merged into the table, which has one row per setting.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, counts: DataFrame):
         super().__init__(spark, path)
-        self._counts = counts.groupBy("graph_id").agg(F.max("exact_count").alias("exact_count"))
+        per_graph = counts.groupBy("graph_id").agg(F.max("exact_count").alias("exact_count"))
+        self._counts = materialize(per_graph)
         self._calibration = KeyedTable(
             spark,
             f"{path}/calibration",
@@ -32,11 +33,12 @@ class LiveCalibration(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return calibrate(result_ratio(clean_trials(stream).join(self._counts, "graph_id", "left")))
+        return clean_trials(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # The rows are new totals and not increments, so writing them twice does no harm.
-        self._calibration.upsert(batch, label)
+        if not self._calibration.find(label):
+            news = calibrate(result_ratio(lookup(batch, self._counts, ["graph_id"], "left")))
+            self._calibration.upsert(merge_calibrations(self.read(), news), label)
 
     def read(self) -> DataFrame:
         return self._calibration.read()

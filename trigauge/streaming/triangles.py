@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigauge.functions.times import utc_day_number
-from trigauge.graph import EDGE, Graph, graph_from_edges
+from trigauge.graph import EDGE, VERTEX, Graph, graph_from_edges
 from trigauge.operators.structure import adjacent_pairs
-from trigauge.operators.triangles import TriangleIndex, triangle_count
+from trigauge.operators.triangles import triangle_count
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import sized
+from trigauge.plans.skew import lookup, sized
+from trigauge.sources.filesystem import Location
 from trigauge.sources.store import KeyedTable
 from trigauge.streaming.base import INITIAL_LOAD, StreamJob
 
@@ -18,6 +19,12 @@ from trigauge.streaming.base import INITIAL_LOAD, StreamJob
 _ALWAYS = -(2**31)
 _NEVER = 2**31 - 1
 
+BUCKETS = 16
+
+_SIDE = [*VERTEX, "nbr"]
+_DAYS = ("old_day", "day")
+_BOTH_WAYS = (("src", "dst"), ("dst", "src"))
+
 
 class TriangleGrowth(StreamJob):
     """Per graph and UTC ``seen_day``: ``new_edges, new_triangles, total_triangles``.
@@ -25,16 +32,25 @@ class TriangleGrowth(StreamJob):
     A pair of vertices dates from its earliest report, and a triangle from its latest side. A late
     report can move a pair to an earlier day, and triangles with it. Only earliest days matter, so
     redelivered reports are harmless. Loops and reports without a time are ignored.
+
+    A pair is stored under each of its ends, in that vertex's folder among ``buckets``. A batch reads
+    only the folders of the vertices it reports, so a large corpus should have more folders than a
+    batch has vertices. The number is fixed when the store is first opened.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         super().__init__(spark, path)
+        layout = Location(spark, f"{path}/buckets")
+        if not layout.names():
+            (layout / str(buckets)).create_folder()
+        self._bucket = F.pmod(F.xxhash64(*VERTEX), int(layout.names()[0])).cast("int")
         self._pairs = KeyedTable(
             spark,
             f"{path}/pairs",
-            "graph_id long, src long, dst long, day int",
-            EDGE,
+            "graph_id long, id long, nbr long, day int, bucket int",
+            ["bucket", *_SIDE],
             merge={"day": F.min},
+            partition_by=["bucket"],
         )
         self._days = KeyedTable(
             spark,
@@ -50,7 +66,7 @@ class TriangleGrowth(StreamJob):
             if self._days.current():
                 raise RuntimeError("the corpus must be loaded before any edges arrive")
             pairs = adjacent_pairs(corpus.edges).withColumn("day", F.lit(_ALWAYS))
-            self._pairs.upsert(pairs, INITIAL_LOAD)
+            self._store(pairs, INITIAL_LOAD)
         if not self._days.find(INITIAL_LOAD):
             counts = triangle_count(corpus).withColumnRenamed("triangles", "new_triangles")
             dated = counts.withColumns({"day": F.lit(_ALWAYS), "new_edges": F.lit(0)})
@@ -65,11 +81,13 @@ class TriangleGrowth(StreamJob):
         if self._pairs.find(label):
             return
         reported = materialize(adjacent_pairs(batch, F.min("day").alias("day")))
-        nearby = materialize(self._pairs_around(reported))
-        moved = nearby.where(F.col("day") < F.col("old_day"))
+        touched = graph_from_edges(reported)
+        known = materialize(self._sides_at(materialize(touched.vertices)))
+        moved = materialize(_moved_pairs(reported, known))
         if not self._days.find(label):
-            self._days.upsert(_daily_changes(moved, _dated_triangles(nearby)), label)
-        self._pairs.upsert(moved, label)
+            triangles = _triangles_on(touched.with_edges(moved), known)
+            self._days.upsert(_daily_changes(moved, triangles), label)
+        self._store(moved, label)
 
     def read(self) -> DataFrame:
         # A graph has one row per calendar day, which bounds the window.
@@ -83,31 +101,48 @@ class TriangleGrowth(StreamJob):
             "total_triangles",
         )
 
-    def _pairs_around(self, reported: DataFrame) -> DataFrame:
-        """The pairs that touch a reported one, with their ``old_day`` and their new ``day``.
+    def _store(self, pairs: DataFrame, label: str) -> None:
+        self._pairs.upsert(_sides(pairs, "day").withColumn("bucket", self._bucket), label)
 
-        They hold every triangle that has a reported side, so the rest of the store is not searched.
-        """
+    def _sides_at(self, vertices: DataFrame) -> DataFrame:
+        """Every stored version of the pairs of some ``vertices``, as ``graph_id, id, nbr, day``."""
+        buckets = [row[0] for row in vertices.select(self._bucket).distinct().collect()]
         stored = self._pairs.read_commits(self._pairs.current())
-        ends = sized(graph_from_edges(reported).vertices).withColumn("reported", F.lit(True))
-        return (
-            graph_from_edges(stored)
-            .join_both_ends(stored, ends, "left")
-            .where(F.col("src_reported") | F.col("dst_reported"))
-            .select(*EDGE, "day", F.col("day").alias("old_day"))
-            .unionByName(reported.withColumn("old_day", F.lit(_NEVER)))
-            .groupBy(*EDGE)
-            .agg(F.min("old_day").alias("old_day"), F.min("day").alias("day"))
-        )
+        nearby = stored.where(F.col("bucket").isin(buckets)).select(*_SIDE, "day")
+        return lookup(nearby, vertices, VERTEX, "left_semi")
+
 
+def _sides(pairs: DataFrame, *columns: str) -> DataFrame:
+    """Each pair as both of its ends see it."""
+    views = (F.struct(F.col(a).alias("id"), F.col(b).alias("nbr")) for a, b in _BOTH_WAYS)
+    return pairs.select("graph_id", F.inline(F.array(*views)), *columns)
 
-def _dated_triangles(pairs: DataFrame) -> DataFrame:
-    """The ``old_day`` and new ``day`` of each triangle among ``pairs``."""
-    graph = graph_from_edges(pairs).with_edges(pairs.withColumn("copies", F.lit(1)))
-    days = ("old_day", "day")
-    label = F.struct(*(F.min(day).alias(day) for day in days))
-    latest = (F.greatest(f"ab.{day}", f"ac.{day}", f"bc.{day}").alias(day) for day in days)
-    return TriangleIndex(graph, label).triangles().select("graph_id", *latest)
+
+def _moved_pairs(reported: DataFrame, known: DataFrame) -> DataFrame:
+    """The reported pairs whose ``day`` is earlier than their ``old_day``."""
+    versions = reported.join(known.toDF(*EDGE, "old_day"), EDGE, "left").fillna(_NEVER)
+    pairs = versions.groupBy(*EDGE, "day").agg(F.min("old_day").alias("old_day"))
+    return pairs.where(F.col("day") < F.col("old_day"))
+
+
+def _triangles_on(moved: Graph, known: DataFrame) -> DataFrame:
+    """The ``old_day`` and new ``day`` of each triangle that has a moved pair for a side.
+
+    The third corner is sought among the neighbours of the pair's quieter end, so a new edge at a
+    hub costs no more than its other end's degree.
+    """
+    sides = known.withColumn("old_day", F.col("day")).unionByName(_sides(moved.edges, *_DAYS))
+    pairs = moved.join_both_ends(moved.edges, sized(sides.groupBy(*VERTEX).count()))
+    src_is_quieter = F.col("src_count") <= F.col("dst_count")
+    quiet, busy = (F.when(src_is_quieter, F.col(a)).otherwise(F.col(b)) for a, b in _BOTH_WAYS)
+    days = F.struct(*_DAYS)
+    bases = pairs.select("graph_id", quiet.alias("id"), busy.alias("busy"), days.alias("base"))
+    wedges = lookup(sides.select(*_SIDE, days.alias("leg")), materialize(bases), VERTEX)
+    closed = wedges.join(sides.withColumnRenamed("id", "busy"), ["graph_id", "busy", "nbr"])
+    # A triangle is met once for each moved side, and for each stored version of its sides.
+    corners = F.sort_array(F.array("id", "busy", "nbr"))
+    dates = (F.min(F.greatest(f"base.{day}", f"leg.{day}", day)).alias(day) for day in _DAYS)
+    return closed.groupBy("graph_id", corners).agg(*dates).select("graph_id", *_DAYS)
 
 
 def _daily_changes(pairs: DataFrame, triangles: DataFrame) -> DataFrame:
