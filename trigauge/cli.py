@@ -10,24 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigauge.analysis.scoring import LOSSES
+from trigauge.analysis.trials import clean_trials
 from trigauge.grid import CELL, COUNT_GRID, DEFAULT_SEED, EXPORT_GRID, METHODS, Grid, check_ratio
 from trigauge.jobs import baselines, counting, exporting, loading, scoring, study
+from trigauge.jobs.auditing import audit_samples
+from trigauge.jobs.deliveries import count_delivery
 from trigauge.jobs.estimating import Recommender
 from trigauge.jobs.resume import GRAPHS_PER_BATCH
+from trigauge.learning.pooling import PooledCalibration
 from trigauge.operators.components import connected_components
 from trigauge.operators.estimators import estimate_to_target_error
 from trigauge.operators.pagerank import pagerank
+from trigauge.plans.ordered import last_by
 from trigauge.session import build_session
-from trigauge.sources.edge_lists import FAILED, Corpus, EdgeListError, read_graph_corpus
-from trigauge.sources.logs import read_graph_properties
+from trigauge.sources.edge_lists import OK, Corpus, EdgeListError, read_graph_corpus
+from trigauge.sources.logs import HeaderError, read_graph_properties, read_trial_log
+from trigauge.sources.properties import PropertyFile
 from trigauge.sources.store import write_table
 
 logger = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
-_FAILURE_MARKS = (("status", FAILED), ("action", loading.REJECTED))
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and show its first rows. Returns 1 if an input did not load, else 0."""
@@ -35,11 +39,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = options.run(build_session(f"trigauge {options.command}"), options)
-    except (EdgeListError, FileNotFoundError) as error:
+    except (EdgeListError, HeaderError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
     result.show(options.show, truncate=60)
-    failures = (F.col(name) == mark for name, mark in _FAILURE_MARKS if name in result.columns)
+    marks = {"status": F.col("status") != OK, "action": F.col("action") == loading.REJECTED}
+    failures = (failed for name, failed in marks.items() if name in result.columns)
     return int(any(not result.where(failure).isEmpty() for failure in failures))
 
 
@@ -155,6 +160,41 @@ def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_table(recommender.estimate(graph, options.seed), options.output)
 
 
+def _timed_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a study with counting time as the cost, and show each graph's best setting."""
+    given = _given(options, "graph_ids", "methods", "ratios", "seed", "graphs_per_batch")
+    scored = study.timed_study(
+        spark, options.corpus, options.output, time_each=options.time_each, **given
+    )
+    return scored.where("best").select(*CELL, "exact_count", "estimate", "cost_ratio", "lam_1")
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the delivered graphs that have no count yet, and record why the others fail."""
+    given = _given(options, "graph_ids", "graphs_per_batch")
+    attempts = count_delivery(spark, options.corpus, options.output, **given)
+    return last_by(attempts, ["graph_id"], ["attempt"])
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check saved samples for foreign and missing edges, and count their triangles."""
+    graph = read_graph_corpus(spark, options.corpus, options.graph_ids)
+    return audit_samples(options.samples, graph, options.output)
+
+
+def _pool(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Calibrate on a study's files, and give each graph of a new log one estimate and interval."""
+    paths = _given(options, "trial_log", "counts", "runtimes")
+    pooled = PooledCalibration.fit(scoring.measure_trial_files(spark, **paths, methods=METHODS))
+    new_trials = clean_trials(read_trial_log(spark, options.new_log))
+    return write_table(pooled.estimate(new_trials), options.output)
+
+
+def _import_properties(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store a property CSV with any columns as a typed table."""
+    return write_table(PropertyFile(spark, options.properties).table(), options.output)
+
+
 def _given(options: argparse.Namespace, *names: str) -> dict:
     return {name: getattr(options, name) for name in names}
 
@@ -206,8 +246,9 @@ def _parser() -> argparse.ArgumentParser:
     export = add("export", _export, corpus, seeded)
     export.add_argument("--method", choices=METHODS, required=True)
     export.add_argument("--ratio", type=_ratio, required=True)
-    sweep = add("count-sweep", _count_sweep, corpus, _grid_options(COUNT_GRID), seeded, batched)
-    sweep.add_argument("--time-each", action="store_true", help="run and time settings one by one")
+    for name, run in (("count-sweep", _count_sweep), ("timed-study", _timed_study)):
+        sweep = add(name, run, corpus, _grid_options(COUNT_GRID), seeded, batched)
+        sweep.add_argument("--time-each", action="store_true", help="time settings one by one")
     add("export-sweep", _export_sweep, corpus, _grid_options(EXPORT_GRID), seeded, batched)
     add("baseline", _baseline, corpus, batched)
     add("score", _score, logs)
@@ -219,6 +260,14 @@ def _parser() -> argparse.ArgumentParser:
     learn.add_argument("--properties", required=True, help="the CSV of graph properties")
     recommend = add("recommend", _recommend, corpus, seeded)
     recommend.add_argument("--model", required=True, help="the output of the learn command")
+    pool = add("pool", _pool, logs)
+    pool.add_argument("--new-log", required=True, help="the trial log of the graphs to estimate")
+    audit = add("audit", _audit, corpus)
+    audit.add_argument("--samples", required=True, help="the folder tree of saved samples")
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("properties", help="a CSV with the column db_index")
+    add("import-properties", _import_properties, csv)
+    add("recover", _recover, corpus, batched)
     add("validate", _validate, corpus)
     add("refresh", _refresh, corpus)
     ingest = add("ingest", _ingest, corpus)

@@ -14,7 +14,7 @@ from trigauge.jobs.resume import (
     catch_up_log,
     record_pending_work,
 )
-from trigauge.jobs.timing import Stopwatch
+from trigauge.jobs.timing import Stopwatch, split_times
 from trigauge.operators.profiles import graph_properties
 from trigauge.operators.structure import num_edges
 from trigauge.operators.triangles import triangle_count
@@ -39,8 +39,8 @@ def exact_baseline(
     """Count the triangles of every edge-list file that has not been counted yet; return them all.
 
     Writes the two files that scoring reads: the CSV ``<output>/counts`` and the run-time log
-    ``<output>/runtimes``. The graphs of one batch share a time, so use batches of one graph where
-    each needs its own.
+    ``<output>/runtimes``. The time of a batch is split among its graphs by their edges; batches of
+    one graph give each a time of its own.
     """
     records = KeyedTable(spark, f"{output}/records", _RECORD_SCHEMA, ["graph_id"])
     baselines = record_pending_work(
@@ -66,4 +66,5 @@ def describe_graphs(graph: Graph, output: str) -> DataFrame:
 def _timed_count(graph: Graph) -> DataFrame:
     clock = Stopwatch()
     counts = materialize(triangle_count(graph).withColumnRenamed("triangles", "exact_count"))
-    return counts.withColumn("seconds", F.lit(clock.lap())).join(num_edges(graph), "graph_id")
+    timed = counts.withColumn("seconds", F.lit(clock.lap())).join(num_edges(graph), "graph_id")
+    return split_times(materialize(timed), "num_edges", "seconds")

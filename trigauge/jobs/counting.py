@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trigauge.graph import Graph
 from trigauge.grid import CELL, COUNT_GRID, DEFAULT_SEED, Grid, Setting
 from trigauge.jobs.resume import GRAPHS_PER_BATCH, catch_up_log, record_pending_work, settings_of
-from trigauge.jobs.timing import Stopwatch
+from trigauge.jobs.timing import Stopwatch, in_hundredths, split_times
 from trigauge.operators.sweeps import sample_sets
 from trigauge.plans.scratch import scratch_scope
 from trigauge.sources.edge_lists import Corpus
@@ -26,6 +26,7 @@ _RECORD_SCHEMA = (
     "sampled_vertices long, sampled_edges long, result long, "
     "count_seconds double, sample_seconds double"
 )
+_TIMES = ("count_seconds", "sample_seconds")
 
 
 def run_trials(graph: Graph, settings: Sequence[Setting], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -64,22 +65,23 @@ def sample_and_count(
 ) -> DataFrame:
     """Run a trial per edge-list file and method, append them to the trial log and return them.
 
-    The trials of a file that does not load are logged as failures, and returned with their
-    ``status`` and ``cause``. If the run itself breaks, all its trials are logged as failures and
-    the error is raised. ``canonical`` points edges to the higher id first. That leaves exact counts
+    The trials of a file that does not load are logged as failures, and the cause is stored in the
+    log's ``failure_table``. If the run itself breaks, all its trials are logged as failures and the
+    error is raised. ``canonical`` points edges to the higher id first. That leaves exact counts
     alone, but makes walks along out-edges climb.
     """
     grid = Grid(methods, [ratio])
     folder = Corpus(spark, corpus)
-    graph_ids = folder.graph_ids(graph_ids)
+    graph_ids = None if graph_ids is None else list(graph_ids)
     try:
         files = folder.read(graph_ids)
-        files.log_failures()
+        files.report_failures(log_path)
         results = run_trials(files.graph(canonical), grid.settings, seed)
     except Exception:
         logger.exception("the run failed, and its trials are logged as failures")
-        append_failures(spark, len(graph_ids) * len(grid.settings), log_path)
+        append_failures(spark, folder.ids(graph_ids).count() * len(grid.settings), log_path)
         raise
+    results = results.withColumns({name: in_hundredths(name) for name in _TIMES})
     trials = grid.cells(files.status).join(results, CELL, "left")
     append_trial_log(trials, log_path)
     return trials
@@ -100,29 +102,27 @@ def count_sweep(
     """Run the trial of every cell of a grid that has not been run yet, and return them all.
 
     Trials are stored in the table ``<output>/trials``, one record per cell and seed, and appended
-    to the trial log ``<output>/log``. The whole grid runs in one pass and shares its times. With
-    ``time_each``, settings run one by one: far slower, but their times can then be compared.
+    to the trial log ``<output>/log``. The whole grid runs in one pass, whose times are split among
+    the cells by their sampled edges. With ``time_each``, settings run one by one on the same parsed
+    files: far slower, but each is then measured and not apportioned.
     """
-    whole = Grid(methods, ratios)
-    passes = [Grid([method], [ratio]) for method, ratio in whole.settings] if time_each else [whole]
-    folder, records = Corpus(spark, corpus), sweep_trials(spark, output)
-    graph_ids = folder.graph_ids(graph_ids)
+    grid, records = Grid(methods, ratios), sweep_trials(spark, output)
     seeded = {"seed": F.lit(seed).cast("long")}
 
     def count(graph: Graph, pending: DataFrame) -> DataFrame:
-        return run_trials(graph, settings_of(pending), seed).withColumns(seeded)
-
-    def run(grid: Grid) -> DataFrame:
-        return record_pending_work(
-            folder,
-            graph_ids,
-            records,
-            units=lambda graphs: grid.cells(graphs).withColumns(seeded),
-            work=count,
-            graphs_per_batch=graphs_per_batch,
-        )
-
-    trials = reduce(DataFrame.unionByName, map(run, passes))
+        settings = settings_of(pending)
+        passes = [[setting] for setting in settings] if time_each else [settings]
+        timed = (split_times(run_trials(graph, p, seed), "sampled_edges", *_TIMES) for p in passes)
+        return reduce(DataFrame.unionByName, timed).withColumns(seeded)
+
+    trials = record_pending_work(
+        Corpus(spark, corpus),
+        graph_ids,
+        records,
+        units=lambda graphs: grid.cells(graphs).withColumns(seeded),
+        work=count,
+        graphs_per_batch=graphs_per_batch,
+    )
     catch_up_log(records, f"{output}/log", append_trial_log)
     return trials
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from trigauge.plans.scratch import materialize
 from trigauge.sources.edge_lists import FAILED, OK, Corpus
 from trigauge.sources.store import GraphTable, KeyedTable
 
-logger = logging.getLogger(__name__)
-
 REJECTED = "rejected"
 
 _RESULT_VALUES = ["result", "count_seconds", "sample_seconds"]
@@ -45,13 +42,12 @@ def ingest_edge_lists(
     """Load edge-list files into a table organised by graph, and return that table.
 
     Bad lines are quarantined, and the other lines of their files are loaded all the same. With
-    ``strict``, a bad line or a missing file raises ``EdgeListError`` and nothing is written.
+    ``strict``, a file that does not load raises ``EdgeListError`` and nothing is written.
     """
     files = Corpus(spark, corpus).read(graph_ids)
     if strict:
         files.require_loadable()
-    if files.missing:
-        logger.warning("%s has no file for the graphs %s", corpus, files.missing)
+    files.report_failures(output)
     edges = edge_table(spark, output)
     quarantine_table(spark, output).put(files.found, files.bad_lines())
     edges.put(files.found, files.edges())
@@ -62,7 +58,7 @@ class StoredCorpus:
     """A corpus kept as a table with a folder per graph, which deliveries bring up to date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self._spark, self._path = spark, path
         self._edges = GraphTable(
             spark, f"{path}/graphs", "graph_id long, src long, dst long, copies long"
         )
@@ -84,7 +80,7 @@ class StoredCorpus:
         """
         known = self._edges.ids().withColumn("known", F.lit(True))
         files = Corpus(self._spark, delivery).read(graph_ids)
-        files.log_failures()
+        files.report_failures(self._path)
         self.quarantine.put(files.found, files.bad_lines())
         self.put(files.graph())
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigauge.analysis.calibration import calibrate, theoretical_retention
@@ -20,11 +21,16 @@ from trigauge.grid import (
     Setting,
     settings_array,
 )
-from trigauge.jobs.resume import settings_of
+from trigauge.jobs.baselines import exact_baseline
+from trigauge.jobs.counting import count_sweep
+from trigauge.jobs.resume import GRAPHS_PER_BATCH, settings_of
 from trigauge.operators.sweeps import sweep_triangle_counts
 from trigauge.plans.scratch import materialize, scratch_scope
+from trigauge.sources.edge_lists import OK
 from trigauge.sources.store import Table, write_table
 
+logger = logging.getLogger(__name__)
+
 # A vertex sample at ratio 1 is the graph itself, so the exact count is just one more cell.
 _WHOLE_GRAPH = Setting(RANDOM_VERTEX, 1.0)
 
@@ -55,6 +61,46 @@ def sampling_study(
     measured = result_ratio(trials.where(grid.holds()).join(whole, "graph_id"))
     calibration = write_table(theoretical_retention(calibrate(measured)), f"{output}/calibration")
     scored = score_trials(measured, calibration, cost="sampled_edges", full="full_edges")
+    return _store_with_best(scored, output)
+
+
+def timed_study(
+    spark: SparkSession,
+    corpus: str,
+    output: str,
+    *,
+    graph_ids: Iterable[int] | None = None,
+    methods: Sequence[str] = COUNT_GRID.methods,
+    ratios: Sequence[float] = COUNT_GRID.ratios,
+    seed: int = DEFAULT_SEED,
+    graphs_per_batch: int = GRAPHS_PER_BATCH,
+    time_each: bool = False,
+) -> DataFrame:
+    """A study of edge-list files in which the cost of a trial is its counting time.
+
+    Runs :func:`exact_baseline` and :func:`count_sweep` into ``output``, which then holds the ``log``,
+    ``counts`` and ``runtimes`` that scoring reads, and the tables ``scored``, ``best`` and
+    ``totals``. A file that does not load has failures in the log and no rows here. ``timing`` is
+    ``own`` if every trial and graph is run by itself, and else ``split``.
+    """
+    graph_ids = None if graph_ids is None else list(graph_ids)
+    batches = {"graph_ids": graph_ids, "graphs_per_batch": graphs_per_batch}
+    grid = {"methods": methods, "ratios": ratios, "seed": seed, "time_each": time_each}
+    trials = count_sweep(spark, corpus, output, **batches, **grid).where(F.col("status") == OK)
+    whole = exact_baseline(spark, corpus, output, **batches).select(
+        "graph_id", "exact_count", F.col("seconds").alias("full_seconds")
+    )
+    phases = ("sample_seconds", "count_seconds", "full_seconds")
+    everything = trials.unionByName(whole, allowMissingColumns=True)
+    totals = write_table(everything.agg(*(F.sum(p).alias(p) for p in phases)), f"{output}/totals")
+    logger.info("seconds in all: %s", totals.first().asDict())
+
+    timing = F.lit("own" if time_each and graphs_per_batch == 1 else "split")
+    measured = result_ratio(trials.drop("status", "cause").join(whole, "graph_id"))
+    return _store_with_best(score_trials(measured).withColumn("timing", timing), output)
+
+
+def _store_with_best(scored: DataFrame, output: str) -> DataFrame:
     scored = write_table(scored, f"{output}/scored")
     best = write_table(best_config(scored), f"{output}/best")
     winners = best.select(*CELL, F.lit(True).alias("best"))
