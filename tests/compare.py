@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import configparser
 import contextlib
 import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # An error is the difference of two triangle counts, and inherits the rounding of those.
 _IN_TRIANGLES = ("error", "loss", "lam_1", "lam_01", "lam_001")
 _ROUNDING = 1e-9
 
+_SHAPES = configparser.ConfigParser(delimiters="=")
+_SHAPES.read(Path(__file__).with_name("shapes.ini"))
+
 
 def data_folder(scale: str) -> str:
     """The folder of test tables at one scale, such as ``sf0.001``."""
@@ -25,6 +29,20 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def checked(query: Callable, spark: SparkSession, folder: str) -> DataFrame:
+    """The result of a ready-made query, once its plan, columns, types and key have been checked."""
+    result, shape = query(spark, folder), _SHAPES["queries"][query.__name__].split()
+    plan = plan_of(result)
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
+        assert unwanted not in plan
+    columns = [(*column.split(":"), "bigint")[:2] for column in shape]
+    assert result.dtypes == [(name.lstrip("*"), kind) for name, kind in columns]
+    table = result.toArrow()
+    if key := [name[1:] for name, _ in columns if name.startswith("*")]:
+        assert len(table.group_by(key).aggregate([])) == len(table), f"{key} is not a key"
+    return spark.createDataFrame(table, result.schema)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``frame`` as tuples, in a fixed order."""
     table = (frame.select(*columns) if columns else frame).toArrow()

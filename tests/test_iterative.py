@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, checked, rows_of
 from tests.samples import KEEP_LIST, MIXED, graph_of, in_graph
 from trigauge.operators.components import connected_components
 from trigauge.operators.pagerank import pagerank
@@ -26,12 +26,12 @@ def component_rows(edges):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_every_rank_is_within_one_percent(spark, odd_tables):
-    ranks = {row[:2]: row[2] for row in rows_of(queries.pagerank(spark, odd_tables))}
+    ranks = {row[:2]: row[2] for row in rows_of(checked(queries.pagerank, spark, odd_tables))}
     assert ranks == pytest.approx(brute_force.pagerank(MIXED, EVERYONE), rel=0.01)
 
 
 def test_sample_ranks_stand_beside_rescaled_full_ranks(spark, odd_tables):
-    rows = rows_of(queries.subgraph_pagerank(spark, odd_tables))
+    rows = rows_of(checked(queries.subgraph_pagerank, spark, odd_tables))
     in_sample = brute_force.pagerank(brute_force.induced(MIXED, KEPT), KEPT)
     in_full, kept_share = brute_force.pagerank(MIXED, EVERYONE), Counter()
     for vertex in KEPT:
@@ -47,7 +47,8 @@ def test_pagerank_rejects_a_damping_that_cannot_settle(messy):
 
 
 def test_components_of_mixed_graphs(spark, odd_tables):
-    assert_rows(rows_of(queries.connected_components(spark, odd_tables)), component_rows(MIXED))
+    found = checked(queries.connected_components, spark, odd_tables)
+    assert_rows(rows_of(found), component_rows(MIXED))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -64,4 +65,4 @@ def test_fragmentation_counts_the_pieces_of_a_sample(spark, odd_tables):
     for graph_id in {edge[0] for edge in MIXED}:
         sizes = list(Counter(c for v, c in component.items() if v[0] == graph_id).values())
         expected.append((graph_id, sum(sizes), len(sizes), max(sizes, default=0), sizes.count(1)))
-    assert_rows(rows_of(queries.subgraph_components(spark, odd_tables)), expected)
+    assert_rows(rows_of(checked(queries.subgraph_components, spark, odd_tables)), expected)

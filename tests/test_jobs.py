@@ -11,12 +11,23 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.samples import MIXED, clique, edge_text, graph_of, in_graph, scattered, write_files
+from tests.samples import (
+    MESSY,
+    MIXED,
+    clique,
+    edge_text,
+    graph_of,
+    in_graph,
+    scattered,
+    write_files,
+)
 from trigauge.grid import Grid
-from trigauge.jobs import baselines, counting, exporting, loading, study
+from trigauge.jobs import baselines, counting, exporting, loading, scoring, study
+from trigauge.jobs.auditing import audit_samples
+from trigauge.jobs.deliveries import count_delivery
 from trigauge.plans.scratch import local_table
 from trigauge.sources import logs
-from trigauge.sources.edge_lists import EdgeListError, read_graph_corpus
+from trigauge.sources.edge_lists import EdgeListError, failure_table, read_graph_corpus
 from trigauge.sources.store import KeyedTable, read_written_table
 
 SEED = 42
@@ -63,6 +74,7 @@ def test_trials_are_logged_and_failures_name_their_cause(spark, corpus, output,
     rising = [(graph_id, min(ends), max(ends)) for graph_id, *ends in EDGES]
     assert_rows(rows_of(trials, *SIZES), expected_sizes(Grid(methods, [0.9]).settings, rising))
     assert "graph 3 does not load: line 2 is not an edge: oops" in caplog.text
+    assert rows_of(failure_table(spark, output).read()) == [(3, "line 2 is not an edge: oops")]
     log = logs.read_trial_log(spark, output)
     assert Counter(rows_of(log, "status")) == {("ok",): 6, ("failed",): 2}
     logged = rows_of(log.where("status = 'ok'"), *logs.TRIAL_LOG.columns)
@@ -105,13 +117,13 @@ def test_a_restarted_count_sweep_records_every_cell_once(spark, corpus, output,
     assert Counter(rows_of(sweep(), "status")) == {("ok",): 16}
 
 
-def test_timing_each_setting_gives_the_same_counts(spark, corpus, output):
+def test_timing_each_setting_gives_the_same_counts_from_one_parse(spark, corpus, output):
     grid = Grid(["random"], [0.3, 0.8])
     trials = counting.count_sweep(
         spark, corpus, output, methods=grid.methods, ratios=grid.ratios, time_each=True
     )
     assert_rows(rows_of(trials, *SIZES), expected_sizes(grid.settings))
-    assert len(counting.sweep_trials(spark, output).current()) == 2
+    assert len(counting.sweep_trials(spark, output).current()) == 1
 
 
 def test_an_export_holds_only_drawn_edges_and_a_rerun_replaces_it(spark, corpus, output):
@@ -121,6 +133,15 @@ def test_an_export_holds_only_drawn_edges_and_a_rerun_replaces_it(spark, corpus,
     assert_rows(rows_of(export.edges), drawn)
     assert_rows(rows_of(read_graph_corpus(spark, output).edges, "graph_id", "src", "dst"), drawn)
     assert (3, "failed", "line 2 is not an edge: oops") in rows_of(export.status)
+    assert spark.read.text(str(output)).count() == len(drawn)
+
+
+def test_every_cause_is_stored_however_many_files_fail(spark, tmp_path, output, caplog):
+    spoilt = write_files(tmp_path / "spoilt", {graph_id: f"bad{graph_id}" for graph_id in range(25)})
+    exporting.sample_and_export(spark, spoilt, output, method="random", ratio=1.0)
+    causes = [(graph_id, f"line 1 is not an edge: bad{graph_id}") for graph_id in range(25)]
+    assert rows_of(failure_table(spark, output).read()) == causes
+    assert "25 graphs do not load in all" in caplog.text
 
 
 def test_a_restarted_export_sweep_redoes_only_unfinished_cells(spark, corpus, output, monkeypatch):
@@ -149,6 +170,55 @@ def test_a_restarted_export_sweep_redoes_only_unfinished_cells(spark, corpus, ou
     assert logs.read_runtime_log(spark, output / "log", per_trial=True).count() == 12
 
 
+def test_an_audit_tells_foreign_missing_and_whole_samples_apart(spark, messy, tmp_path, output):
+    saved = {
+        "0/0.5/random/graph": "1 2\n1 2\n2 1\n",
+        "0/0.1/a walk/graph": "1 2\n3 2\n3 1\n3 1\noops\n",
+        "0/0.2/empty/graph": "",
+        "graph_id=0/ratio=0.9/method=all/part-0": edge_text(edge[1:] for edge in MESSY),
+        "9/0.5/random/graph": "1 2\n",
+        "notes/of/mine/file": "1 2\n",
+    }
+    report = audit_samples(write_files(tmp_path / "saved", saved), messy, output)
+    assert rows_of(report) == [
+        (0, 0.1, "a walk", 4, 3, 1, 2, 4, False, 1),
+        (0, 0.9, "all", 8, 5, 1, 0, 0, True, 0),
+        (0, 0.2, "empty", 0, 0, 0, 0, 0, False, 0),
+        (0, 0.5, "random", 3, 2, 0, 0, 0, False, 0),
+        (9, 0.5, "random", 1, 2, 0, 1, 0, True, 0),
+    ]
+    foreign = rows_of(read_written_table(spark, output / "foreign_edges").where("graph_id = 0"))
+    assert foreign == [(0, 0.1, "a walk", 3, 1, 1), (0, 0.1, "a walk", 3, 2, 1)]
+
+
+def test_a_second_attempt_counts_only_what_failed_in_the_first(spark, corpus, output):
+    count_delivery(spark, corpus, output, graph_ids=[1, 2, 3, 4], graphs_per_batch=3)
+    write_files(Path(corpus), {1: "spoilt\n", 4: edge_text(clique(4))})
+    attempts = count_delivery(spark, corpus, output, graph_ids=[1, 2, 3, 4])
+    bad = ("bad_line", None, None, "line 2 is not an edge: oops")
+    first = [(1, "ok", 15, 20, None), (2, "ok", 0, 0, None), (4, "missing", None, None, "no such file")]
+    expected = [*((1, *row) for row in first), (1, 3, *bad), (2, 3, *bad), (2, 4, "ok", 6, 4, None)]
+    assert_rows(rows_of(attempts), expected)
+    stored = logs.read_exact_counts(spark, output / "counts")
+    assert rows_of(stored) == [(1, 20, 1), (2, 0, 1), (4, 4, 1)]
+
+
+def test_in_a_timed_study_cost_follows_the_size_of_each_sample(spark, corpus, output):
+    scored = study.timed_study(spark, corpus, output, methods=["randomEdge"], ratios=[0.3, 0.6, 0.9])
+    assert Counter(rows_of(scored, "graph_id", "timing")) == {(g, "split"): 3 for g in (0, 1, 2)}
+    costs = rows_of(scored.where("graph_id = 0"), "sampled_edges", "cost_ratio")
+    assert 0 < costs[0][1] < costs[1][1] < costs[2][1]
+    totals = read_written_table(spark, output / "totals").first()
+    full_times = dict(rows_of(scored, "graph_id", "full_seconds"))
+    assert full_times[0] > full_times[1] > full_times[2]
+    assert sum(full_times.values()) == pytest.approx(totals.full_seconds)
+
+    files = (output / "log", output / "counts", output / "runtimes")
+    assert Counter(rows_of(logs.read_trial_log(spark, files[0]), "status"))[("failed",)] == 3
+    from_files = scoring.best_settings_from_files(spark, *files)
+    assert_rows(rows_of(from_files, "graph_id", "lam_1"), rows_of(scored.where("best"), "graph_id", "lam_1"))
+
+
 def test_baseline_files_cover_all_runs_and_counted_graphs_are_skipped(spark, corpus, output):
     baselines.exact_baseline(spark, corpus, output, graph_ids=[1])
     write_files(Path(corpus), {1: "spoilt\n"})

@@ -8,11 +8,13 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_rows, data_folder, rows_of
+from tests.compare import assert_rows, checked, data_folder, rows_of
 from tests.samples import MIXED, table_of
+from trigauge.analysis.trials import result_ratio
 from trigauge.grid import COUNT_GRID, Grid
 from trigauge.jobs import estimating
 from trigauge.learning.models import BestSettingModel, CountTimeModel, RetentionModel
+from trigauge.learning.pooling import PooledCalibration
 from trigauge.plans.scratch import local_table
 from trigauge.queries import learning
 from trigauge.queries.calibration import measured_archive
@@ -89,12 +91,12 @@ def test_count_time_beats_one_mean_per_setting_and_repeats_itself(spark):
 
 
 def test_a_tiny_odd_archive_still_gives_usable_predictions(spark, odd_tables):
-    settings = rows_of(learning.learn_best_setting(spark, odd_tables))
+    settings = rows_of(checked(learning.learn_best_setting, spark, odd_tables))
     assert len(settings) == 5
     assert all(row[3:] in COUNT_GRID.settings for row in settings)
-    retention = rows_of(learning.learn_retention(spark, odd_tables), "predicted_rho")
+    retention = rows_of(checked(learning.learn_retention, spark, odd_tables), "predicted_rho")
     assert retention and all(0 < rho <= 1 for (rho,) in retention)
-    times = rows_of(learning.learn_count_time(spark, odd_tables), "predicted_seconds")
+    times = rows_of(checked(learning.learn_count_time, spark, odd_tables), "predicted_seconds")
     assert times and all(0 < seconds < math.inf for (seconds,) in times)
 
 
@@ -115,3 +117,35 @@ def test_walk_counts_are_scaled_by_the_given_calibration(mixed, calibration):
         for row in sizes
     ]
     assert_rows(rows_of(estimating.calibrated_estimates(mixed, calibration, methods)), expected)
+
+
+def test_the_rarest_of_forty_families_still_changes_the_prediction(spark):
+    families = [f"kind{first}{second}" for first in "abcde" for second in "abcdefgh"]
+    kinds = [(name, *SMALL) for name in families[1:] for _ in range(6)] + [(families[0], *LARGE)] * 5
+    rows = [(graph_id, 10, 20, 20, 5, 0, *kind) for graph_id, kind in enumerate(kinds)]
+    labelled = local_table(spark, rows, LABELLED)
+    predicted = BestSettingModel.fit(labelled).predict(labelled)
+    assert set(rows_of(predicted, "family", "predicted_method", "predicted_ratio")) == set(kinds)
+
+
+def test_pooling_trusts_precise_settings_and_its_intervals_hold(spark, tmp_path):
+    rng, trials = random.Random(3), []
+    for graph_id in range(800):
+        exact = rng.randrange(10_000, 1_000_000)
+        for ratio, noise in ((0.0, 0), (0.1, 0.6), (0.2, 0.5), (0.9, 0.02)):
+            result = round(exact * ratio**3 * rng.lognormvariate(0, noise))
+            trials.append((graph_id, "random", ratio, result, exact))
+    schema = "graph_id long, method string, ratio double, result long"
+    archive = result_ratio(local_table(spark, trials, f"{schema}, exact_count long"))
+    training = PooledCalibration.train(archive)
+    quality = training.quality.first()
+    assert quality.model_error < 0.02 < 0.1 < quality.baseline_error
+    assert 0.83 < quality.coverage < 0.97
+
+    training.save(tmp_path)
+    new = [(1, "random", 0.9, 729), (1, "other", 0.5, 1), (2, "random", 0.0, 5), (3, "random", 0.1, 0)]
+    estimates = PooledCalibration.load(spark, tmp_path).estimate(local_table(spark, new, schema))
+    precise, nothing, unknown = rows_of(estimates, "graph_id", "runs", "low", "estimate", "high")
+    assert precise[:2] == (1, 2) and 950 < precise[2] < precise[3] < precise[4] < 1050
+    assert nothing[:4] == (3, 1, 0.0, 0.0) and nothing[4] > 0
+    assert unknown == (2, 1, None, None, None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.compare import assert_rows, rows_of
 from tests.samples import table_of, write_files
 from trigauge.plans.scratch import local_table
@@ -74,3 +76,29 @@ def test_properties_round_trip_and_are_looked_up_by_id(spark, tmp_path):
 
 def test_an_empty_file_has_no_rows(spark, tmp_path):
     assert rows_of(logs.read_exact_counts(spark, write_files(tmp_path, {"counts.csv": ""}))) == []
+
+
+@pytest.mark.parametrize("existing", ["log", "log/part-00000"])
+def test_appending_keeps_the_lines_that_were_there(spark, tmp_path, existing):
+    write_files(tmp_path, {existing: "1 random 0.5 10 1.0 1.0\n2 random 0.5 20 1.0 1.0"})
+    for graph_id in (3, 4):
+        trial = local_table(spark, [(graph_id, "random", 0.5, 30, 1.0, 1.0)], TRIAL)
+        logs.append_trial_log(trial, tmp_path / "log")
+    read = logs.read_trial_log(spark, tmp_path / "log")
+    assert rows_of(read, "line_no", "graph_id") == [(n, n) for n in (1, 2, 3, 4)]
+
+
+@pytest.mark.parametrize("header", ["db_index,num_edges", "Count,db_index", "graph,count"])
+def test_a_header_that_lacks_a_needed_column_is_refused(spark, tmp_path, header):
+    with pytest.raises(logs.HeaderError, match="must name"):
+        logs.read_exact_counts(spark, write_files(tmp_path, {"counts.csv": f"{header}\n1,500\n"}))
+
+
+def test_a_file_without_a_header_is_read_by_position(spark, tmp_path):
+    path = write_files(tmp_path, {"counts.csv": "1,500\n"})
+    assert rows_of(logs.read_exact_counts(spark, path)) == [(1, 500, 1)]
+
+
+def test_properties_that_a_header_lacks_are_null(spark, tmp_path):
+    path = write_files(tmp_path, {"own.csv": '"num_edges",girth,"db_index"\n80,3,7\n'})
+    assert rows_of(logs.read_graph_properties(spark, path)) == [(7, None, 80, *[None] * 4)]

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.compare import assert_matches_sql, data_folder, plan_of
+from tests.compare import assert_matches_sql, checked, data_folder, plan_of
 from trigauge.queries import (
     calibration,
     fidelity,
@@ -41,7 +41,7 @@ QUERIES = queries_with_sql(
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
 def test_matches_sql(spark, query, sql):
     folder = data_folder("sf0.001")
-    assert_matches_sql(query(spark, folder), folder, sql)
+    assert_matches_sql(checked(query, spark, folder), folder, sql)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark):
@@ -55,8 +55,4 @@ def test_filters_and_column_choices_reach_the_scan(spark):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
 def test_matches_sql_on_odd_rows_with_hot_keys_split(spark, odd_tables, query, sql):
-    result = query(spark, odd_tables)
-    plan = plan_of(result)
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert unwanted not in plan
-    assert_matches_sql(result, odd_tables, sql)
+    assert_matches_sql(checked(query, spark, odd_tables), odd_tables, sql)

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, checked, rows_of
 from tests.samples import MIXED, START_LIST
 from trigauge.grid import DEFAULT_SEED as SEED
 from trigauge.queries import walks
@@ -21,7 +21,7 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 def test_seed_vertices(spark, odd_tables):
     expected = [v for v in EVERYONE if brute_force.uniform(SEED, "land", *v, 0) < 0.05]
-    assert_rows(rows_of(walks.seed_vertices(spark, odd_tables)), expected)
+    assert_rows(rows_of(checked(walks.seed_vertices, spark, odd_tables)), expected)
 
 
 def test_take_vertices(spark, odd_tables):
@@ -31,24 +31,24 @@ def test_take_vertices(spark, odd_tables):
         for graph_id, size in sizes.items()
         for vertex in brute_force.random_order(MIXED, graph_id, SEED, 0)[:size]
     ]
-    assert_rows(rows_of(walks.take_vertices(spark, odd_tables)), expected)
+    assert_rows(rows_of(checked(walks.take_vertices, spark, odd_tables)), expected)
 
 
 def test_pick_neighbor(spark, odd_tables):
     expected = brute_force.moves(MIXED, "randomWalk", STARTS, SEED, 1)
-    assert_rows(rows_of(walks.pick_neighbor(spark, odd_tables)), expected)
+    assert_rows(rows_of(checked(walks.pick_neighbor, spark, odd_tables)), expected)
 
 
 def test_pick_k_neighbors(spark, odd_tables):
     picks = brute_force.moves(MIXED, "snowball", STARTS, SEED, 1)
     lists = {start: sorted(pick[2] for pick in picks if pick[:2] == start) for start in STARTS}
     expected = [(*start, len(picked), picked) for start, picked in lists.items()]
-    assert_rows(rows_of(walks.pick_k_neighbors(spark, odd_tables)), expected)
+    assert_rows(rows_of(checked(walks.pick_k_neighbors, spark, odd_tables)), expected)
 
 
 def test_mh_step(spark, odd_tables):
     expected = brute_force.moves(MIXED, "MHRW", STARTS, SEED, 1)
-    assert_rows(rows_of(walks.mh_step(spark, odd_tables)), expected)
+    assert_rows(rows_of(checked(walks.mh_step, spark, odd_tables)), expected)
 
 
 def test_jump_step(spark, odd_tables):
@@ -59,7 +59,7 @@ def test_jump_step(spark, odd_tables):
         landings = brute_force.random_order(MIXED, graph_id, SEED, 1)[: budget - len(own)]
         expected += [(*move, "follow", budget) for move in own]
         expected += [(graph_id, None, vertex, "jump", budget) for _, vertex in landings]
-    assert_rows(rows_of(walks.jump_step(spark, odd_tables)), expected)
+    assert_rows(rows_of(checked(walks.jump_step, spark, odd_tables)), expected)
 
 
 def test_visited_vertices(spark, odd_tables):
@@ -69,4 +69,4 @@ def test_visited_vertices(spark, odd_tables):
         for vertex in set().union(*frontiers)
     }
     expected = [(*vertex, held_at[0], held_at) for vertex, held_at in steps.items()]
-    assert_rows(rows_of(walks.visited_vertices(spark, odd_tables)), expected)
+    assert_rows(rows_of(checked(walks.visited_vertices, spark, odd_tables)), expected)

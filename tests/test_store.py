@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from trigauge.plans.scratch import local_table
+from trigauge.sources.filesystem import Location
 from trigauge.sources.store import (
     GraphTable,
     KeyedTable,
+    Output,
     Table,
     read_written_table,
     readable_paths,
@@ -82,7 +84,33 @@ def test_graphs_are_replaced_whole_even_by_nothing(spark, tmp_path, rows):
     assert rows_of(table.ids()) == [(1,), (2,), (3,)]
 
 
-def test_a_written_table_is_read_back_at_its_latest(spark, tmp_path, rows):
+def test_a_written_table_is_read_back_at_its_latest_by_any_reader(spark, tmp_path, rows):
     write_table(rows((1, 1, "a")), tmp_path)
     write_table(rows((2, 2, "b")), tmp_path)
     assert rows_of(read_written_table(spark, tmp_path)) == [(2, 2, "b")]
+    with pytest.raises(InterruptedError), Output(spark, tmp_path).replacement(True) as commit:
+        rows((9, 9, "half")).write.parquet(commit.path)
+        raise InterruptedError
+    assert rows_of(spark.read.parquet(str(tmp_path)).drop("commit")) == [(2, 2, "b")]
+
+
+def test_a_finished_write_counts_even_if_publishing_it_stops(spark, tmp_path, rows, monkeypatch):
+    write_table(rows((1, 1, "a")), tmp_path)
+    monkeypatch.setattr(Location, "rename", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        write_table(rows((2, 2, "b")), tmp_path)
+    assert rows_of(read_written_table(spark, tmp_path)) == [(2, 2, "b")]
+    assert rows_of(spark.read.parquet(str(tmp_path)).drop("commit")) == [(1, 1, "a")]
+
+
+def test_a_long_history_is_not_listed_to_find_a_commit(spark, tmp_path, monkeypatch):
+    output = Output(spark, tmp_path)
+    for number in range(50):
+        with output.commit(f"batch-{number}", since=1):
+            pass
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+    reopened = Output(spark, tmp_path)
+    assert (reopened.find("batch-7").number, reopened.find("batch-50")) == (8, None)
+    assert [commit.label for commit in reopened.current()] == ["batch-49"]
+    assert len(listed) == 3

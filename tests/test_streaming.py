@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import MIXED, graph_of, odd_feed, odd_trials, write_parquet
+from tests.samples import MIXED, graph_of, in_graph, odd_feed, odd_trials, wheel, write_parquet
 from trigauge.plans.scratch import local_table
 from trigauge.queries import streams
 from trigauge.sources.filesystem import Location
@@ -27,7 +27,7 @@ def through_crashes(spark, tmp_path, monkeypatch):
 
         def mark_and_crash(marker):
             create_marker(marker)
-            folder, _, name = str(marker).rpartition("/")
+            folder, _, name = str(marker).partition("/_commits/")
             if name.endswith("batch-1") and folder not in crashed:
                 crashed.add(folder)
                 raise InterruptedError("made-up crash")
@@ -97,3 +97,16 @@ def test_a_ledger_remembers_keys_across_compaction_and_empty_batches(spark, tmp_
         ledger.compact(fan_in=2)
     assert rows_of(ledger.admitted("c")) == [(3,)]
     assert rows_of(ledger.read()) == [(1,), (2,), (3,)]
+
+
+def test_a_batch_reads_only_the_folders_of_its_own_vertices(spark, tmp_path):
+    growth = TriangleGrowth(spark, tmp_path, buckets=8)
+    growth.initialize(graph_of(spark, in_graph(0, wheel(200))))
+    stored = spark.read.parquet(*map(str, tmp_path.glob("pairs/_store/*")))
+    needed = {f"bucket={bucket}" for (bucket,) in rows_of(stored.where("id IN (1, 3)"), "bucket")}
+    for file in tmp_path.glob("pairs/_store/*/bucket=*/*.parquet"):
+        if file.parent.name not in needed:
+            file.write_text("spoilt on purpose")
+    batch = local_table(spark, [(0, 3, 1, 5)], "graph_id long, src long, dst long, day int")
+    TriangleGrowth(spark, tmp_path).apply(batch, "batch-0")
+    assert rows_of(growth.read(), "new_edges", "new_triangles", "total_triangles") == [(1, 2, 202)]
