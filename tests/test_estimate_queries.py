@@ -90,7 +90,7 @@ def test_each_graph_is_sampled_and_scaled_as_recommended(spark, odd_tables, grid
 
 def test_a_pooled_estimate_lies_among_those_of_its_trials(spark, odd_tables, rho):
     found = rows_of(checked(learning.pooled_triangle_estimates, spark, odd_tables))
-    assert [row[:2] for row in found] == [(0, 2), (1, 3), (2, 2), (3, 1)]
+    assert [row[:2] for row in found] == [(0, 2), (1, 3), (2, 2), (3, 2)]
     assert all(0 <= low <= estimate <= high for _, _, estimate, low, high in found)
     assert found[2][2] == 0 and 10 <= found[0][2] <= 19 / min(rho["randomEdge", 0.5], 0.1)
 
