@@ -77,7 +77,7 @@ def test_the_space_holds_nearly_as_much_as_the_exact_singular_vectors(spark):
     assert np.linalg.norm(projected, axis=0) == pytest.approx(exact, rel=0.02)
 
 
-@pytest.mark.parametrize("how", [Search(), Search(block_bytes=1500, rank=48)], ids=["one", "blocks"])
+@pytest.mark.parametrize("how", [Search(), Search(block_bytes=1500, rank=48)])
 def test_copies_and_answered_paraphrases_leak_and_nothing_else_does(spark, how):
     paraphrase = reworded(QUESTION, 0.3, 1)
     shuffled = " ".join(random.Random(1).sample(QUESTION.split(), 30))
@@ -92,7 +92,8 @@ def test_copies_and_answered_paraphrases_leak_and_nothing_else_does(spark, how):
     clean = [(10, around(paraphrase, 10)), (11, around(f"{shuffled} {ANSWER}", 11))]
     clean += [(12, None), (13, ""), (14, "ka lo"), *((n, prose(200, n)) for n in range(20, 60))]
     rows = [(doc_id, text) for doc_id, (_, text) in leaking.items()]
-    docs, benchmark = documents(spark, rows + rows[:1] + clean), benchmark_of(spark, ITEMS + ODD_ITEMS)
+    docs = documents(spark, rows + rows[:1] + clean)
+    benchmark = benchmark_of(spark, ITEMS + ODD_ITEMS)
 
     found = find_leaks(docs, benchmark, how).collect()
     assert len(found) == len(rows) + 1 + len(clean)

@@ -7,9 +7,9 @@ from hashlib import sha256
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, data_folder, rows_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import assert_other_columns_kept, documents, prose
 from trigauge.llm import exact_dedup, queries
-from trigauge.llm.exact_dedup import ContentTable, exact_duplicate_groups
+from trigauge.llm.exact_dedup import ContentTable, drop_exact_duplicates, exact_duplicate_groups
 
 LONG = prose(50_000, 1)
 ROWS = [
@@ -43,6 +43,13 @@ def test_odd_rows(spark):
     assert rows_of(exact_duplicate_groups(documents(spark, []))) == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    kept = drop_exact_duplicates(documents(spark, ROWS))
+    keepers = {(row[0], row[-1]) for row in expected_groups(ROWS) if row[3]}
+    assert_rows(rows_of(kept, "doc_id"), [(doc_id,) for doc_id, _ in keepers])
+    assert_other_columns_kept(kept)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_buckets_that_overflow_are_partitioned_again(spark, monkeypatch):
     depths, group = [], exact_dedup._group
@@ -59,4 +66,5 @@ def test_buckets_that_overflow_are_partitioned_again(spark, monkeypatch):
 
 def test_stored_documents_match_sql(spark):
     folder = data_folder("sf0.01")
-    assert_matches_sql(queries.exact_duplicates(spark, folder), folder, queries.EXACT_DUPLICATES_SQL)
+    groups = queries.exact_duplicates(spark, folder)
+    assert_matches_sql(groups, folder, queries.EXACT_DUPLICATES_SQL)

@@ -104,5 +104,5 @@ def test_held_out_documents_are_judged_rightly_without_their_labels(spark):
     ids = [doc_id for (doc_id,) in stored_rows("sf0.01", "documents", "doc_id")]
     assert held_out == {doc_id for doc_id in ids if zlib.crc32(b"%d" % doc_id) % 5 == 0}
     assert dict(rows_of(read_training_labels(spark, folder))).keys() == quality.keys() - held_out
-    right = [predicted == quality[n] for n, unseen, _, predicted in scores if unseen and n in quality]
+    right = [guess == quality[n] for n, unseen, _, guess in scores if unseen and n in quality]
     assert len(scores) == len(ids) and np.mean(right) >= 0.97

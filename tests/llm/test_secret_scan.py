@@ -71,13 +71,14 @@ def test_the_statistics_are_the_textbook_ones(spark):
         centred = (values - (k - 1) / 2) / np.arange(k).std()
         serial = centred[1:] @ centred[:-1] / math.sqrt(n - 1)
         assert (found.encoding, found.passed) == (tokens[token], True)
-        assert (found.uniformity, found.runs, found.serial) == pytest.approx((uniformity, runs, serial))
+        expected = pytest.approx((uniformity, runs, serial))
+        assert (found.uniformity, found.runs, found.serial) == expected
 
 
 def test_each_test_rejects_its_own_kind_of_order(spark):
     lopsided, counting, swinging = "ababcabd" * 8, ENCODINGS["base62"], "081f293a4b5c6d7e" * 4
     found = battery_of(spark, [lopsided, counting, swinging, "a" * 40, "a+b-c", "7"])
-    assert found[lopsided].uniformity > 4 and found[counting].serial > 4 and found[swinging].runs > 4
+    assert min(found[lopsided].uniformity, found[counting].serial, found[swinging].runs) > 4
     assert not any(found[token].passed for token in (lopsided, counting, swinging, "a" * 40))
     assert found["a+b-c"] is None and found["7"].grade <= 20
 

@@ -52,7 +52,7 @@ def test_whole_units_go_as_in_a_pass_through_the_corpus(spark, kind, pattern, la
 
 def test_passages_in_the_middle_of_lines_are_found_and_their_hosts_spared(spark):
     hosts = {
-        n: ["".join(f" {n}{side}{word} " for word in range(40)) for side in "<>"] for n in range(400)
+        n: ["".join(f" {n}{side}{at} " for at in range(40)) for side in "<>"] for n in range(400)
     }
     passages = [prose(55, 5000 + n) for n in range(100)]
     rows = [(n, passages[n % 100].join(hosts[n]) if n < 300 else "".join(hosts[n])) for n in hosts]

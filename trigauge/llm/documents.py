@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<anonymous: boolean, doc_id: long, content: long>"
+
 _LAST_RANK = 2**63 - 1
 
 
@@ -24,8 +26,13 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def id_rank() -> Column:
-    """The document's place in the order of ids. Never null: a missing id comes last."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
+    """The document's place in the order of ids. Never null.
+
+    Rows without an id are spread over the very last places by a hash of their text, so that they
+    do not all meet under one key.
+    """
+    among_the_last = _LAST_RANK - F.shiftrightunsigned(F.xxhash64(whole_text()), 16)
+    return F.coalesce(F.col("doc_id").cast("long"), among_the_last)
 
 
 def document_key() -> Column:
@@ -44,3 +51,9 @@ def document_key() -> Column:
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each row's ``doc`` key beside a struct ``row`` that keeps its columns out of harm's way."""
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+
+
+def once_each(keyed: DataFrame) -> DataFrame:
+    """The original columns of one of the :func:`keyed_rows` for each ``doc``."""
+    repeat = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
+    return keyed.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("row.*")

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from trigauge.llm.documents import doc_id, whole_text
+from trigauge.llm.documents import doc_id, once_each, whole_text
 from trigauge.llm.tasks import Batches, map_batches
 from trigauge.plans.scratch import materialize, scratch_scope
-from trigauge.plans.skew import shuffle_partitions
+from trigauge.plans.skew import lookup, shuffle_partitions
 
 TABLE_BYTES = 8 << 20
 
@@ -55,6 +55,15 @@ def exact_duplicate_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> D
         return keep(groups.select("doc_id", "keep_id", "group_size", kept, "text_sha256"))
 
 
+def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """The kept row of each of the :func:`exact_duplicate_groups`, once and unchanged."""
+    groups = exact_duplicate_groups(docs, table_bytes)
+    keepers = groups.where("kept").select(F.struct("doc_id", "text_sha256").alias("doc"))
+    key = F.struct(doc_id(), F.sha2(whole_text(), 256).alias("text_sha256"))
+    rows = docs.select(key.alias("doc"), F.struct("*").alias("row"))
+    return once_each(rows.join(keepers, "doc", "left_semi"))
+
+
 @dataclass(slots=True)
 class Group:
     """The records that have one content."""
@@ -74,7 +83,9 @@ class ContentTable:
         self.bytes = 0
         self._slots: list[Group | None] = [None] * 16
 
-    def add(self, code: int, content: bytes, member: int | None, keep_id: int | None, size: int):
+    def add(
+        self, code: int, content: bytes, member: int | None, keep_id: int | None, size: int
+    ) -> None:
         """Put a record, whose content hashes to ``code``, in the group of that content."""
         slot = self._probe(code, content)
         group = self._slots[slot]
@@ -104,7 +115,10 @@ class ContentTable:
 
 
 def _group(records: DataFrame, table_bytes: int, depth: int) -> DataFrame:
-    """For each record: its ``member``, and its group's ``keep_id, group_size, text_sha256``."""
+    """For each record: its ``member``, and its group's ``keep_id, group_size, text_sha256``.
+
+    A ``member`` names a record: a document at first, and deeper down a row of the spill above.
+    """
     spill = materialize(
         _merge(records.withColumn("bucket", F.lit(0)), table_bytes).withColumns(
             {
@@ -120,7 +134,7 @@ def _group(records: DataFrame, table_bytes: int, depth: int) -> DataFrame:
     overflowing = materialize(_overflowing_buckets(spill, table_bytes))
 
     spilled = spill.select("bucket", *records.columns)
-    fitting = spilled.join(overflowing, "bucket", "left_anti")
+    fitting = lookup(spilled, overflowing, ["bucket"], "left_anti")
     groups = _merge(fitting.repartition("bucket").sortWithinPartitions("bucket"), math.inf)
     outcome = ["keep_id", "group_size", "text_sha256"]
     resolved = groups.withColumn("text_sha256", F.sha2("content", 256)).select(
@@ -128,8 +142,9 @@ def _group(records: DataFrame, table_bytes: int, depth: int) -> DataFrame:
     )
     if not overflowing.isEmpty():
         part = F.pmod(F.xxhash64("member"), "parts")
-        rest = spilled.join(overflowing, "bucket").repartition("bucket", part)
-        resolved = resolved.unionByName(_group(rest.select(records.columns), table_bytes, depth + 1))
+        rest = lookup(spilled, overflowing, ["bucket"]).repartition("bucket", part)
+        deeper = _group(rest.select(records.columns), table_bytes, depth + 1)
+        resolved = resolved.unionByName(deeper)
     joined = spill.select("member", "members").join(resolved, "member")
     return joined.select(F.explode("members").alias("member"), *outcome)
 
@@ -169,6 +184,6 @@ def _filled_tables(batches: Batches, table_bytes: float) -> Iterator[ContentTabl
 
 
 def _records(batch: pa.RecordBatch) -> Iterator[tuple]:
-    bucket, contents, *others = batch.columns
-    one_by_one = (content.as_py() for content in contents)
-    return zip(bucket.to_pylist(), one_by_one, *(other.to_pylist() for other in others), strict=True)
+    buckets, contents, *others = batch.columns
+    numbers = (column.to_pylist() for column in others)
+    return zip(buckets.to_pylist(), (text.as_py() for text in contents), *numbers, strict=True)

@@ -103,8 +103,9 @@ def _statistics(token: Column, values: Column, alphabet: Column) -> Column:
 
     middle = (k + 1) / 2
     following = F.slice(values, 2, F.size(values))
-    products = F.zip_with(values, following, lambda a, b: (a - middle) * (F.nvl(b, middle) - middle))
-    serial = _total(products, lambda x: x) / ((k * k - 1) / 12 * F.sqrt(F.greatest(n - 1, F.lit(1))))
+    products = F.zip_with(values, following, lambda a, b: F.zeroifnull((a - middle) * (b - middle)))
+    spread = (k * k - 1) / 12 * F.sqrt(F.greatest(n - 1, F.lit(1)))
+    serial = _total(products, lambda product: product) / spread
 
     high = _total(values, lambda value: (value > middle).cast("int"))
     changes = _total(products, lambda product: (product < 0).cast("int"))

@@ -70,7 +70,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     Spark tells no positions of matches, so each comes with the ``gap`` since the one before.
     """
     texts = docs.select(document_key().alias("doc"), whole_text())
-    found = {kind: F.regexp_extract_all("text", F.lit(shape), 0) for kind, shape in PATTERNS.items()}
+    found = {kind: F.regexp_extract_all("text", F.lit(PATTERNS[kind]), 0) for kind in KINDS}
     matches = texts.withColumns(found).select(
         "doc", F.posexplode_outer(F.concat(*map(_with_gaps, KINDS))).alias("number", "match")
     )

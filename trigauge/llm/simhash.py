@@ -17,12 +17,12 @@ from functools import cache, partial, reduce
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from trigauge.graph import graph_from_edges
-from trigauge.llm.documents import document_key, keyed_rows, whole_text
+from trigauge.llm.documents import KEY_TYPE, document_key, keyed_rows, once_each, whole_text
 from trigauge.llm.tasks import Batches, map_batches, text_slices
 from trigauge.operators.components import component_labels
 from trigauge.plans.scratch import materialize, scratch_scope
@@ -64,9 +64,7 @@ def drop_near_duplicates(
     """One row, unchanged, of each of the :func:`near_duplicate_groups`: that with the least id."""
     groups = _with_keepers(docs, shingle_words, max_distance, bucket_limit)
     keepers = groups.where(F.col("doc") == F.col("keeper"))
-    repeat_number = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    kept = keyed_rows(docs).join(keepers, "doc", "left_semi").withColumn("repeat", repeat_number)
-    return kept.where(F.col("repeat") == 1).select("row.*")
+    return once_each(keyed_rows(docs).join(keepers, "doc", "left_semi"))
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -120,9 +118,10 @@ def _with_keepers(docs: DataFrame, shingle_words: int, distance: int, limit: int
             yield [batch["doc"], [fingerprint(text, shingle_words) for text in texts]]
 
     texts = docs.select(document_key().alias("doc"), whole_text())
-    schema = f"doc {texts.schema['doc'].dataType.simpleString()}, fingerprint long"
+    fingerprints = map_batches(texts, sign, f"doc {KEY_TYPE}, fingerprint long")
     with scratch_scope(docs.sparkSession) as keep:
-        signed = materialize(map_batches(texts, sign, schema).select("*", "doc.doc_id"))
+        # The id is a column of its own so that the copies of a hot text can be salted by it.
+        signed = materialize(fingerprints.select("*", "doc.doc_id"))
         distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc").alias("least")))
         links = materialize(fingerprint_links(distinct, distance, limit).distinct())
         labels = component_labels(graph_from_edges(links)).select(

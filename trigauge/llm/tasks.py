@@ -7,6 +7,7 @@ import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -139,7 +140,8 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    target = TemporaryFolder(spark, checkpoint_folder(spark)) / f"{_PACKAGE.name}-tasks.zip"
+    folder = TemporaryFolder(spark, checkpoint_folder(spark))
+    target = folder / f"{_PACKAGE.name}-{uuid4().hex}.zip"
     target.create(content.getvalue())
     context.addPyFile(str(target))
     _applications_with_package.add(context.applicationId)

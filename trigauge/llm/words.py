@@ -79,10 +79,10 @@ def _usual_powers(base: int) -> np.ndarray:
 @cache
 def _symbol_table(fold_case: bool, keep_punctuation: bool) -> np.ndarray:
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    characters = points.view("U1")
-    in_word = ~np.strings.isspace(characters) if keep_punctuation else np.strings.isalnum(characters)
+    chars = points.view("U1")
+    in_word = ~np.strings.isspace(chars) if keep_punctuation else np.strings.isalnum(chars)
     symbols = points + 1
     if fold_case:
-        for point in np.flatnonzero(np.strings.isupper(characters)).tolist():
+        for point in np.flatnonzero(np.strings.isupper(chars)).tolist():
             symbols[point] = ord(chr(point).lower()[0]) + 1
     return symbols * in_word
