@@ -35,7 +35,8 @@ def folder(tmp_path_factory):
 
 
 def test_a_graph_is_calibrated_by_the_others_alone(spark, folder):
-    found = rows_of(calibration.held_out_estimates(spark, folder), "trial_no", "rho_others", "error")
+    estimates = calibration.held_out_estimates(spark, folder)
+    found = rows_of(estimates, "trial_no", "rho_others", "error")
     first_graph = [(n, 0.7, 100 - result / 0.7) for n, result in ((1, 10), (2, 30), (3, 20))]
     assert_rows(found, [*first_graph, (4, 0.45, 200 - 40 / 0.45), (5, 0.2, 50.0), (6, 0.4, None)])
 

@@ -22,7 +22,8 @@ DEGREES = Counter((graph_id, end) for graph_id, *ends in MIXED for end in ends)
 @pytest.fixture(scope="module")
 def grid():
     """The sampled vertices, edges and triangles of every cell."""
-    return {row[:3]: row[3:] for row in brute_force.sample_sizes(MIXED, Grid(METHODS).settings, SEED)}
+    sizes = brute_force.sample_sizes(MIXED, Grid(METHODS).settings, SEED)
+    return {row[:3]: row[3:] for row in sizes}
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,8 @@ def test_nine_graphs_in_ten_are_estimated_within_the_target(spark):
 def test_walks_are_scaled_by_the_archives_calibration(spark, odd_tables, grid, rho):
     cells = [(g, method, 0.5) for g in GRAPH_IDS for method in ("randomWalk", "snowball")]
     expected = [(*c[:2], rho[c[1:]], grid[c][2], grid[c][2] / rho[c[1:]]) for c in cells]
-    assert_rows(rows_of(checked(triangles.estimate_by_calibrated_walks, spark, odd_tables)), expected)
+    found = rows_of(checked(triangles.estimate_by_calibrated_walks, spark, odd_tables))
+    assert_rows(found, expected)
 
 
 def test_each_graph_is_sampled_and_scaled_as_recommended(spark, odd_tables, grid, rho):

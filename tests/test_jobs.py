@@ -137,7 +137,7 @@ def test_an_export_holds_only_drawn_edges_and_a_rerun_replaces_it(spark, corpus,
 
 
 def test_every_cause_is_stored_however_many_files_fail(spark, tmp_path, output, caplog):
-    spoilt = write_files(tmp_path / "spoilt", {graph_id: f"bad{graph_id}" for graph_id in range(25)})
+    spoilt = write_files(tmp_path / "spoilt", {index: f"bad{index}" for index in range(25)})
     exporting.sample_and_export(spark, spoilt, output, method="random", ratio=1.0)
     causes = [(graph_id, f"line 1 is not an edge: bad{graph_id}") for graph_id in range(25)]
     assert rows_of(failure_table(spark, output).read()) == causes
@@ -196,7 +196,8 @@ def test_a_second_attempt_counts_only_what_failed_in_the_first(spark, corpus, ou
     write_files(Path(corpus), {1: "spoilt\n", 4: edge_text(clique(4))})
     attempts = count_delivery(spark, corpus, output, graph_ids=[1, 2, 3, 4])
     bad = ("bad_line", None, None, "line 2 is not an edge: oops")
-    first = [(1, "ok", 15, 20, None), (2, "ok", 0, 0, None), (4, "missing", None, None, "no such file")]
+    first = [(1, "ok", 15, 20, None), (2, "ok", 0, 0, None)]
+    first += [(4, "missing", None, None, "no such file")]
     expected = [*((1, *row) for row in first), (1, 3, *bad), (2, 3, *bad), (2, 4, "ok", 6, 4, None)]
     assert_rows(rows_of(attempts), expected)
     stored = logs.read_exact_counts(spark, output / "counts")
@@ -204,7 +205,8 @@ def test_a_second_attempt_counts_only_what_failed_in_the_first(spark, corpus, ou
 
 
 def test_in_a_timed_study_cost_follows_the_size_of_each_sample(spark, corpus, output):
-    scored = study.timed_study(spark, corpus, output, methods=["randomEdge"], ratios=[0.3, 0.6, 0.9])
+    grid = {"methods": ["randomEdge"], "ratios": [0.3, 0.6, 0.9]}
+    scored = study.timed_study(spark, corpus, output, **grid)
     assert Counter(rows_of(scored, "graph_id", "timing")) == {(g, "split"): 3 for g in (0, 1, 2)}
     costs = rows_of(scored.where("graph_id = 0"), "sampled_edges", "cost_ratio")
     assert 0 < costs[0][1] < costs[1][1] < costs[2][1]
@@ -215,8 +217,8 @@ def test_in_a_timed_study_cost_follows_the_size_of_each_sample(spark, corpus, ou
 
     files = (output / "log", output / "counts", output / "runtimes")
     assert Counter(rows_of(logs.read_trial_log(spark, files[0]), "status"))[("failed",)] == 3
-    from_files = scoring.best_settings_from_files(spark, *files)
-    assert_rows(rows_of(from_files, "graph_id", "lam_1"), rows_of(scored.where("best"), "graph_id", "lam_1"))
+    from_files = rows_of(scoring.best_settings_from_files(spark, *files), "graph_id", "lam_1")
+    assert_rows(from_files, rows_of(scored.where("best"), "graph_id", "lam_1"))
 
 
 def test_baseline_files_cover_all_runs_and_counted_graphs_are_skipped(spark, corpus, output):

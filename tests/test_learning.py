@@ -121,7 +121,8 @@ def test_walk_counts_are_scaled_by_the_given_calibration(mixed, calibration):
 
 def test_the_rarest_of_forty_families_still_changes_the_prediction(spark):
     families = [f"kind{first}{second}" for first in "abcde" for second in "abcdefgh"]
-    kinds = [(name, *SMALL) for name in families[1:] for _ in range(6)] + [(families[0], *LARGE)] * 5
+    kinds = [(name, *SMALL) for name in families[1:] for _ in range(6)]
+    kinds += [(families[0], *LARGE)] * 5
     rows = [(graph_id, 10, 20, 20, 5, 0, *kind) for graph_id, kind in enumerate(kinds)]
     labelled = local_table(spark, rows, LABELLED)
     predicted = BestSettingModel.fit(labelled).predict(labelled)
@@ -143,7 +144,8 @@ def test_pooling_trusts_precise_settings_and_its_intervals_hold(spark, tmp_path)
     assert 0.83 < quality.coverage < 0.97
 
     training.save(tmp_path)
-    new = [(1, "random", 0.9, 729), (1, "other", 0.5, 1), (2, "random", 0.0, 5), (3, "random", 0.1, 0)]
+    new = [(1, "random", 0.9, 729), (1, "other", 0.5, 1)]
+    new += [(2, "random", 0.0, 5), (3, "random", 0.1, 0)]
     estimates = PooledCalibration.load(spark, tmp_path).estimate(local_table(spark, new, schema))
     precise, nothing, unknown = rows_of(estimates, "graph_id", "runs", "low", "estimate", "high")
     assert precise[:2] == (1, 2) and 950 < precise[2] < precise[3] < precise[4] < 1050

@@ -109,7 +109,7 @@ def test_a_long_history_is_not_listed_to_find_a_commit(spark, tmp_path, monkeypa
         with output.commit(f"batch-{number}", since=1):
             pass
     listed, names = [], Location.names
-    monkeypatch.setattr(Location, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+    monkeypatch.setattr(Location, "names", lambda at: listed.extend(names(at)) or names(at))
     reopened = Output(spark, tmp_path)
     assert (reopened.find("batch-7").number, reopened.find("batch-50")) == (8, None)
     assert [commit.label for commit in reopened.current()] == ["batch-49"]

@@ -41,7 +41,7 @@ def calibrate(measured: DataFrame) -> DataFrame:
 
 
 def merge_calibrations(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The calibration of two sets of trials together, from theirs (Chan, Golub and LeVeque, 1979)."""
+    """Two calibrations as that of all their trials (Chan, Golub and LeVeque, 1979)."""
 
     def both(name: str) -> list[Column]:
         return [F.coalesce(f"{side}.{name}", F.lit(0)) for side in ("earlier", "later")]

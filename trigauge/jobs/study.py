@@ -78,8 +78,8 @@ def timed_study(
 ) -> DataFrame:
     """A study of edge-list files in which the cost of a trial is its counting time.
 
-    Runs :func:`exact_baseline` and :func:`count_sweep` into ``output``, which then holds the ``log``,
-    ``counts`` and ``runtimes`` that scoring reads, and the tables ``scored``, ``best`` and
+    Runs :func:`exact_baseline` and :func:`count_sweep` into ``output``, which then holds the
+    ``log``, ``counts`` and ``runtimes`` that scoring reads, and the tables ``scored``, ``best`` and
     ``totals``. A file that does not load has failures in the log and no rows here. ``timing`` is
     ``own`` if every trial and graph is run by itself, and else ``split``.
     """

@@ -40,7 +40,7 @@ class PooledCalibration:
 
     @classmethod
     def fit(cls, measured: DataFrame, coverage: float = COVERAGE) -> Self:
-        """Calibrate on measured trials, for intervals that hold the share ``coverage`` of counts."""
+        """Calibrate on measured trials, for intervals with the given ``coverage``."""
         settings = materialize(_settings(measured.dropna(subset="result_ratio")))
         pooled = _pool(measured, settings).join(_true_counts(measured), "graph_id")
         miss = F.abs(F.log1p("estimate") - F.log1p("exact_count")) / F.col("spread")

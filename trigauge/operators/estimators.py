@@ -24,7 +24,7 @@ from trigauge.operators.triangles import (
     triangle_sides,
     triangles_per_vertex,
 )
-from trigauge.plans.scratch import materialize, scratch_scope
+from trigauge.plans.scratch import scratch_scope
 from trigauge.plans.skew import lookup
 
 # The pilot of estimate_to_target_error samples this share of the edges, and is believed only if it
@@ -175,7 +175,8 @@ def expected_edge_retention(graph: Graph, ratios: Sequence[float] = RATIOS) -> D
 def _pilot(graph: Graph, seed: int) -> DataFrame:
     """Unbiased estimates of ``triangles`` and ``edge_pairs``, for graphs with enough triangles."""
     sample = edge_subgraph(graph, pair_draw(seed, repeat=-1) < _PILOT_SHARE)
-    support = triangle_sides(TriangleIndex(sample).triangles()).groupBy("graph_id", "a", "b").count()
+    sides = triangle_sides(TriangleIndex(sample).triangles())
+    support = sides.groupBy("graph_id", "a", "b").count()
     found = support.groupBy("graph_id").agg(
         (F.sum("count") / 3).alias("found"), F.sum(pairs_among(F.col("count"))).alias("pairs")
     )

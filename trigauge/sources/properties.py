@@ -41,7 +41,7 @@ class PropertyFile:
     """
 
     def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str] | None = None):
-        """``types`` declares columns as ``integer``, ``number`` or ``text``; others are inferred."""
+        """``types`` declares some columns as integer, number or text; the others are inferred."""
         declared, paths = dict(types or {}), readable_paths(spark, path)
         header = _header(spark, paths)
         names = [name for name in header if name != GRAPH_ID_HEADER]
@@ -83,7 +83,7 @@ class PropertyFile:
             named = F.lit(name).alias("property"), F.lit(value_type).alias("value_type")
             return F.struct(*named, *values)
 
-        # The id is listed and then dropped, so that a file without properties has these columns too.
+        # The id is listed and then dropped, as a file may have no other column.
         columns = {GRAPH_ID_HEADER: "integer", **self.types}
         entries = F.inline(F.array(*(entry(*column) for column in columns.items())))
         rows = self._records.where(self._sound).select(self._graph_id.alias("graph_id"), entries)

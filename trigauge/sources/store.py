@@ -170,7 +170,7 @@ def readable_paths(spark: SparkSession, path: str) -> list[str]:
 
 
 def paths_with_earlier_files(spark: SparkSession, path: str) -> list[str]:
-    """As :func:`readable_paths`, after the files that were there first, unless those are replaced."""
+    """As :func:`readable_paths`, after any unreplaced files that were there first."""
     given, output = Location(spark, path), Output(spark, path)
     if not output.started() or any(c.since == _EARLIER_FILES for c in output.current()):
         return readable_paths(spark, path)

@@ -33,9 +33,9 @@ class TriangleGrowth(StreamJob):
     report can move a pair to an earlier day, and triangles with it. Only earliest days matter, so
     redelivered reports are harmless. Loops and reports without a time are ignored.
 
-    A pair is stored under each of its ends, in that vertex's folder among ``buckets``. A batch reads
-    only the folders of the vertices it reports, so a large corpus should have more folders than a
-    batch has vertices. The number is fixed when the store is first opened.
+    A pair is stored under each of its ends, in that vertex's folder among ``buckets``. A batch
+    reads only the folders of the vertices it reports, so a large corpus should have more folders
+    than a batch has vertices. The number is fixed when the store is first opened.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
