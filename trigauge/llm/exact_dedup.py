@@ -30,7 +30,8 @@ TABLE_BYTES = 8 << 20
 
 # What a record takes in a table beside its content.
 _RECORD_BYTES = 100
-_BUCKETS_PER_PARTITION = 8
+# Many buckets to a partition even out the loads of the partitions.
+_BUCKETS_PER_PARTITION = 128
 # A bucket of so few records is not split, since a single content may be larger than any table.
 _FEWEST_TO_SPLIT = 8
 
