@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string, answer string",
     "pages": "page_id long, url string, html string",
 }
