@@ -6,8 +6,9 @@ list is longer than the square root of twice the graph's edges, however large it
 triangle is then found exactly once, by intersecting the lists of its two lowest corners (Schank
 and Wagner, 2005).
 
-To bring lists together, a graph's vertices are hashed into as few blocks as its size allows. A
-list travels once to each block that holds any of its entries, and is taken apart only there.
+Unless the lists are few enough to broadcast, a graph's vertices are hashed into as few blocks as
+its size allows. A list travels once to each block that holds any of its entries, and is taken apart
+only there.
 """
 
 from __future__ import annotations
@@ -21,7 +22,14 @@ from trigauge.functions.general import evaluated_once
 from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.operators.structure import adjacent_pairs, degrees
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import SHARD, HotKeys, rows_per_shard, shuffle_partitions, sized
+from trigauge.plans.skew import (
+    SHARD,
+    HotKeys,
+    fits_broadcast,
+    rows_per_shard,
+    shuffle_partitions,
+    sized,
+)
 
 # Vertices of at most this degree have short lists in any order, so they all rank as equal. Only
 # the few others need their degree looked up, and their table can usually be broadcast.
@@ -88,18 +96,23 @@ class TriangleIndex:
 
     def _probe(self) -> DataFrame:
         """For each pair, the ``others`` in the list of ``a`` beside the list of ``b``."""
-        sent, resident = self._meet_in_blocks()
-        place = F.col("place")
-        pairs = sent.select("*", F.posexplode("nbrs").alias("place", "b"))
-        pairs = pairs.where(_block_of(F.col("b")) == F.col("block"))
+        place, entries = F.col("place"), F.posexplode("nbrs").alias("place", "b")
+        if self._entries <= _ENTRIES_PER_TASK and fits_broadcast(self._lists):
+            # Work grows with the square of a list's length, so a scan by bytes has too few tasks.
+            spread = self._lists.repartition(shuffle_partitions(self._graph.spark), *VERTEX)
+            pairs = spread.withColumnRenamed("id", "a").select("*", entries)
+            resident, keys = F.broadcast(self._lists), ["graph_id", "b"]
+        else:
+            sent, resident = self._meet_in_blocks()
+            pairs = sent.select("*", entries).where(_block_of(F.col("b")) == F.col("block"))
+            resident, keys = resident.hint("shuffle_hash"), ["task", SHARD, "graph_id", "b"]
         if self._labelled:
             ab = F.get("labels", place).alias("ab")
             carried = [F.col("nbrs").alias("others"), F.col("labels").alias("other_labels"), ab]
         else:
             pairs = pairs.where(place + 1 < F.array_size("nbrs"))
             carried = [F.slice("nbrs", place + 2, F.array_size("nbrs")).alias("others")]
-        keys = ["task", SHARD, "graph_id", "b"]
-        return pairs.select(*keys, "a", *carried).join(resident.hint("shuffle_hash"), keys)
+        return pairs.select(*keys, "a", *carried).join(resident.withColumnRenamed("id", "b"), keys)
 
     def _meet_in_blocks(self) -> tuple[DataFrame, DataFrame]:
         """The list of each ``a`` in its entries' blocks, and that of each ``b`` in its own.
@@ -118,7 +131,7 @@ class TriangleIndex:
         lists = graphs.with_shard_count(self._lists, ["graph_id"])
         lists = lists.withColumnRenamed("_shards", "blocks")
         sent = self._once_per_block(lists.where(length > 1).withColumnRenamed("id", "a"))
-        resident = lists.withColumnRenamed("id", "b").withColumn("block", _block_of(F.col("b")))
+        resident = lists.withColumn("block", _block_of(F.col("id")))
 
         work = F.array_size("nbrs") * F.greatest(length / F.col("blocks"), F.lit(1))
         busy = too_large(sent.select(*_BLOCK, work.alias("length")), self._work)

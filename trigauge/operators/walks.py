@@ -73,7 +73,7 @@ def listed_seeds(graph: Graph, listed: DataFrame) -> Seeds:
 
 def visited_vertices(frontiers: Sequence[DataFrame]) -> DataFrame:
     """Unite the frontiers of a walk, given in order, into its visited vertices."""
-    return _unite(frontiers, "entry_ratio")
+    return _unite(_numbered(frontiers), len(frontiers) - 1, "entry_ratio")
 
 
 def snowball(
@@ -111,19 +111,27 @@ def random_walk(
 ) -> DataFrame:
     """Follow uniform out-edges. Walkers that meet merge, and a sink ends a walk.
 
-    The edges are read once, to settle every vertex's move for every step. A step then joins two
-    tables that have one row per vertex, so hubs cannot skew it.
+    The edges are read once, to settle every vertex's move for every step. A step then joins the
+    live frontier to that table. Both have one row per vertex, so hubs cannot skew the join.
     """
     _check_steps(steps)
-    with (
-        scratch_scope(graph.spark) as keep,
-        _for_every_step(_move_table(graph, seed, steps)) as moves,
-    ):
-
-        def move(_: Graph, frontier: DataFrame, step: int) -> DataFrame:
-            return frontier.join(moves, VERTEX).withColumnRenamed(f"move_{step}", "next_id")
-
-        return keep(_step_by_step(graph, seeds, move, steps))
+    with scratch_scope(graph.spark) as keep:
+        move_table = _move_table(graph, seed, steps)
+        every_move = F.array(move_table.drop(*VERTEX).columns).alias("moves")
+        # Walkers that meet move alike from then on, so they need merging only before a shuffle.
+        stride = steps if fits_broadcast(move_table) else 1
+        frontier, visits = seeds.vertices, []
+        with _for_every_step(move_table) as ready:
+            # As one column, the moves are the same table in every join, and are broadcast once.
+            moves = ready.select(*VERTEX, every_move)
+            for done in range(0, steps, stride):
+                paths = materialize(_paths(frontier, moves, range(done + 1, done + stride + 1)))
+                passed = F.posexplode("path").alias("step", "id")
+                leg = paths.select("graph_id", "entry_ratio", passed).dropna(subset="id")
+                visits.append(leg.withColumn("step", F.col("step") + done))
+                arrivals = paths.dropna(subset="id").groupBy(*VERTEX)
+                frontier = arrivals.agg(F.min("entry_ratio").alias("entry_ratio"))
+        return keep(_unite(visits, steps, "entry_ratio"))
 
 
 def walk_with_jumps(
@@ -157,10 +165,22 @@ def walk_with_jumps(
                 jumps = landings.where(F.col("step") == step)
                 frontiers.append(materialize(_follow_or_jump(follows, jumps)))
         entries = starts.select("graph_id", "walker", _seed_entry_ratio(seed).alias("entry_ratio"))
-        visits = _unite(frontiers, "walker").join(entries, ["graph_id", "walker"])
+        visits = _unite(_numbered(frontiers), steps, "walker").join(entries, ["graph_id", "walker"])
         return keep(visits.select(*VERTEX, "steps", "entry_ratio"))
 
 
+def _paths(frontier: DataFrame, moves: DataFrame, steps: range) -> DataFrame:
+    """Each walker's ``id`` after some ``steps``, and its ``path`` there; nulls follow a sink."""
+    walkers = frontier.withColumn("path", F.array("id"))
+    # Several steps at once are asked for only if the moves have been found small enough.
+    moves = F.broadcast(moves) if len(steps) > 1 else moves
+    for step in steps:
+        target = F.get("moves", step - 1)
+        arrived = {"id": target, "path": F.concat("path", F.array(target))}
+        walkers = walkers.join(moves, VERTEX, "left").withColumns(arrived).drop("moves")
+    return walkers
+
+
 def _follow_or_jump(follows: DataFrame, landings: DataFrame) -> DataFrame:
     """Put every walker on its ``target`` or else its landing, and keep each vertex's lowest."""
     targets = follows.select("graph_id", "walker", "target")
@@ -194,7 +214,7 @@ def _for_every_step(moves: DataFrame) -> AbstractContextManager[DataFrame]:
 def _step_by_step(
     graph: Graph, seeds: Seeds, advance: Callable[[Graph, DataFrame, int], DataFrame], steps: int
 ) -> DataFrame:
-    """Run a walk whose steps move the live frontier alone, and store each frontier."""
+    """Run a short walk whose steps touch only the frontier's own edges."""
     _check_steps(steps)
     near_seeds = edge_subgraph(graph, seeds.may_hold(F.col("src")) | seeds.may_hold(F.col("dst")))
     frontiers, frontier = [], seeds.vertices
@@ -206,17 +226,18 @@ def _step_by_step(
     return visited_vertices([*frontiers, frontier])
 
 
-def _unite(frontiers: Sequence[DataFrame], lowest: str) -> DataFrame:
-    """Per visited vertex, its ``steps`` and the least value of the column ``lowest``."""
-    _check_steps(len(frontiers) - 1)
-    marked = (
-        frontier.select(*VERTEX, lowest, F.lit(1 << step).cast("long").alias("step_mask"))
-        for step, frontier in enumerate(frontiers)
-    )
-    by_vertex = reduce(DataFrame.unionByName, marked).groupBy(*VERTEX)
-    visits = by_vertex.agg(F.bit_or("step_mask").alias("step_mask"), F.min(lowest).alias(lowest))
-    steps = F.filter(F.lit(list(range(len(frontiers)))), lambda step: has_bit("step_mask", step))
-    return visits.select(*VERTEX, steps.alias("steps"), lowest)
+def _numbered(frontiers: Sequence[DataFrame]) -> list[DataFrame]:
+    return [frontier.withColumn("step", F.lit(step)) for step, frontier in enumerate(frontiers)]
+
+
+def _unite(visits: Sequence[DataFrame], last_step: int, lowest: str) -> DataFrame:
+    """Per vertex, the ``steps`` of its ``visits`` and the least of their column ``lowest``."""
+    _check_steps(last_step)
+    rows = reduce(DataFrame.union, (table.select(*VERTEX, "step", lowest) for table in visits))
+    step_mask = F.expr("bit_or(shiftleft(1L, step))").alias("step_mask")
+    united = rows.groupBy(*VERTEX).agg(step_mask, F.min(lowest).alias(lowest))
+    steps = F.filter(F.lit(list(range(last_step + 1))), lambda step: has_bit("step_mask", step))
+    return united.select(*VERTEX, steps.alias("steps"), lowest)
 
 
 def _seed_entry_ratio(seed: int, vertex: Key = "id") -> Column:

@@ -151,7 +151,7 @@ def lookup(
     spares sorting both sides.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep
-    their order.
+    their order. A key that ``table`` repeats multiplies rows as in any join.
     """
     spark, columns, keys = rows.sparkSession, rows.columns, list(on)
     size, threshold = estimated_bytes(table), _broadcast_threshold(spark)
