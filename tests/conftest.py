@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from tests import samples
@@ -9,6 +11,9 @@ from trigauge.plans.scratch import scratch_scope
 from trigauge.plans.skew import SHARD_ROWS_SETTING
 from trigauge.session import build_session
 
+LOSSES = 3
+STAGES_BETWEEN_LOSSES = 8
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -47,6 +52,30 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Make Spark forget every shuffle output and cached block a few times while the test runs."""
+    context, environment = spark.sparkContext, spark._jvm.org.apache.spark.SparkEnv.get()
+    finished, losses = threading.Event(), []
+
+    def lose_from_time_to_time():
+        stages = set()
+        while len(losses) < LOSSES and not finished.wait(0.01):
+            stages.update(context.statusTracker().getActiveStageIds())
+            if len(stages) >= STAGES_BETWEEN_LOSSES * (len(losses) + 1):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                for cached in context._jsc.getPersistentRDDs():
+                    environment.blockManager().master().removeRdd(cached, False)
+                losses.append(len(stages))
+
+    saboteur = threading.Thread(target=lose_from_time_to_time)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+    assert losses
+
+
 @pytest.fixture
 def messy(spark):
     return samples.graph_of(spark, samples.MESSY)
