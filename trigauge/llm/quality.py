@@ -32,6 +32,7 @@ _CLASSES = 2
 _LONGEST_NGRAM = 5
 _EXAMPLES_PER_SHARD = 2_000
 _LEAST_STEPS_PER_EPOCH = 2_000
+_BUCKETS_HELD = 1 << 22
 # A word that follows itself is one and the same pair, whichever word it is.
 _DOUBLED_WORD = np.uint64(1)
 
@@ -206,12 +207,12 @@ def _descend(
 
     A small shard is gone through several times, so that few labels still train a model.
     """
-    examples = list(_examples(batches, how.bucket_bits))
     parameters = start.value.copy()
     vectors, classes, biases = _parts(parameters)
-    steps = examples * math.ceil(_LEAST_STEPS_PER_EPOCH / size)
+    passes = math.ceil(_LEAST_STEPS_PER_EPOCH / size)
+    steps = _repeated(_examples(batches, how.bucket_bits), passes)
     for step, (buckets, shares, label) in enumerate(steps):
-        rate = how.learning_rate * (1 - (epoch + step / len(steps)) / how.epochs)
+        rate = how.learning_rate * (1 - (epoch + min(1, step / (size * passes))) / how.epochs)
         used = vectors.take(buckets, axis=0)
         average = shares @ used
         logits = classes @ average + biases
@@ -225,6 +226,18 @@ def _descend(
     return parameters - start.value
 
 
+def _repeated(examples: Iterator[Example], passes: int) -> Iterator[Example]:
+    """Go through the examples several times, a stretch at a time if they are too long to hold."""
+    held, buckets = [], 0
+    for example in examples:
+        held.append(example)
+        buckets += len(example[0])
+        if buckets > _BUCKETS_HELD:
+            yield from held * passes
+            held, buckets = [], 0
+    yield from held * passes
+
+
 def _examples(batches: Batches, bits: int) -> Iterator[Example]:
     """Per document: its distinct buckets, their shares of its n-grams, and its label."""
     for batch, texts in text_slices(batches):
