@@ -41,11 +41,8 @@ def document_key() -> Column:
     It includes a hash of the text, so that what is found in one text is never applied to another
     that has the same id, or that like it has none.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("anonymous"),
-        doc_id(),
-        F.xxhash64(whole_text()).alias("content"),
-    )
+    # In the type that it has once stored, or a join would cast it and forget its partitioning.
+    return F.struct(F.col("doc_id").isNull(), doc_id(), F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
