@@ -28,6 +28,8 @@ _COLUMNS = 1 << 15
 _NO_TERM = 1 << _TERM_BITS
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
+# A direction with less than this share of the strongest one's square is rounding noise.
+_NEGLIGIBLE = 1e-11
 
 
 class Passages:
@@ -88,7 +90,7 @@ class LatentSpace:
         shape = (_COLUMNS, rank + _OVERSAMPLING)
         image = np.random.default_rng(seed).standard_normal(shape, np.float32)
         for _ in range(_POWER_ITERATIONS + 1):
-            subspace = np.ascontiguousarray(np.linalg.qr(image).Q)
+            subspace = _orthonormal(image)
             shared = texts.sparkSession.sparkContext.broadcast(cls(weights, subspace))
             image = sum_over_partitions(texts, partial(_gram_product, shared=shared), shape)
             shared.destroy()
@@ -111,6 +113,17 @@ def term_weights(texts: DataFrame) -> tuple[np.ndarray, float]:
     return np.append(weights, 0).astype(np.float32), total
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the ``columns``, filled up with zeros if they span too little.
+
+    It comes from their small Gram matrix, which needs a fraction of the memory of a QR.
+    """
+    parts = (part.astype(np.float64) for part in np.array_split(columns, 32))
+    squares, axes = np.linalg.eigh(sum(part.T @ part for part in parts))
+    lengths = np.sqrt(np.where(squares > _NEGLIGIBLE * squares[-1], squares, np.inf))
+    return columns @ (axes / lengths).astype(np.float32)
+
+
 def _passage_frequencies(batches: Batches) -> np.ndarray:
     """In how many passages each term is, and then the number of passages."""
     counts, total = np.zeros(_NO_TERM + 1, np.int64), 0
