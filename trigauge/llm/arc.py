@@ -6,6 +6,7 @@ A record is one header line that ends in a length, and that many bytes. A file's
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -29,18 +30,21 @@ _HEADER_LINES = {
 _LONGEST_HEADER_LINE = 1 << 20
 _FIELDS = (
     "version int, url string, ip_address string, date timestamp, content_type string, "
-    "result_code string, checksum string, location string, http_headers binary, payload binary"
+    "result_code string, checksum string, location string, http_headers binary, "
+    "payload_bytes long, payload_sha256 string"
 )
 
 
-def read_arc(spark: SparkSession, path: str) -> DataFrame:
+def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The records of the ARC files of version 1 or 2 at ``path``, file descriptions included.
 
     Beside the columns of :func:`read_records`, a row has its ``version``, the fields of its header
-    line, and its content as ``http_headers`` and ``payload``. A field that the version lacks or
-    gives as ``-`` is null, and so is a date that no calendar has.
+    line, its ``http_headers``, and the size and digest of its ``payload``, which is itself left out
+    unless ``payloads`` are wanted. A field that the version lacks or gives as ``-`` is null, and so
+    is a date that no calendar has.
     """
-    return read_records(spark, path, parse_arc, _FIELDS)
+    fields = f"{_FIELDS}, payload binary" if payloads else _FIELDS
+    return read_records(spark, path, parse_arc, fields)
 
 
 def parse_arc(stream: BinaryIO) -> Iterator[dict]:
@@ -62,8 +66,15 @@ def parse_arc(stream: BinaryIO) -> Iterator[dict]:
         if header is None:
             raise ValueError(f"not a header line of version {version}: {line[:100]!r}")
         record = {name: value for name, value in header.groupdict().items() if value != "-"}
-        record["http_headers"], record["payload"] = split_http(block)
-        yield record | {"version": version, "date": _instant(header["date"])}
+        http_headers, payload = split_http(block)
+        yield record | {
+            "version": version,
+            "date": _instant(header["date"]),
+            "http_headers": http_headers,
+            "payload": payload,
+            "payload_bytes": len(payload),
+            "payload_sha256": hashlib.sha256(payload).hexdigest(),
+        }
 
 
 def _instant(digits: str) -> datetime | None:

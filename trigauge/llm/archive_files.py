@@ -7,6 +7,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from operator import length_hint
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from trigauge.sources.filesystem import Location
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 1 << 20
 _ROWS_AT_ONCE = 64
+_PACKED_BYTES_AT_ONCE = 1 << 13
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
 
 
@@ -93,11 +95,41 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:end], block[end:]
 
 
+class _Unpacked(io.RawIOBase):
+    """The content of consecutive gzip members. ``gzip.open`` is slow where they are small."""
+
+    def __init__(self, content: bytes):
+        self._pieces, self._pending = self._unpack(content), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        pending = self._pending or memoryview(next(filter(None, self._pieces), b""))
+        size = min(len(buffer), len(pending))
+        buffer[:size], self._pending = pending[:size], pending[size:]
+        return size
+
+    @staticmethod
+    def _unpack(content: bytes) -> Iterator[bytes]:
+        member = None
+        for start in range(0, len(content), _PACKED_BYTES_AT_ONCE):
+            packed = content[start : start + _PACKED_BYTES_AT_ONCE]
+            # Zero bytes between members are padding.
+            while packed := packed if member else packed.lstrip(b"\0"):
+                member = member or zlib.decompressobj(zlib.MAX_WBITS | 16)
+                yield member.decompress(packed)
+                packed, member = member.unused_data, None if member.eof else member
+        if member:
+            raise ValueError("the file ends within a gzip member")
+
+
 def _parsed(content: bytes, parse: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
-    stream = io.BytesIO(content)
+    is_packed = content.startswith(_GZIP_MAGIC)
+    stream = io.BufferedReader(_Unpacked(content)) if is_packed else io.BytesIO(content)
     try:
-        yield from parse(gzip.open(stream) if content.startswith(_GZIP_MAGIC) else stream)
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        yield from parse(stream)
+    except (ValueError, zlib.error) as damage:
         yield {"error": str(damage)}
 
 
@@ -111,8 +143,8 @@ def _columns(records: Iterable[dict], names: list[str]) -> Iterator[list]:
     """``records`` as lists of columns that hold about a megabyte each."""
     held, size = [], 0
     for record in records:
-        held.append([record.get(name) for name in names])
-        size += sum(len(value) for value in held[-1] if isinstance(value, (bytes, str)))
+        held.append(list(map(record.get, names)))
+        size += sum(map(length_hint, held[-1]))
         if size >= _BATCH_BYTES:
             yield list(zip(*held, strict=True))
             held, size = [], 0

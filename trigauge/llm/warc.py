@@ -39,6 +39,7 @@ _HEADER_FIELDS = {
     "payload_digest": "WARC-Payload-Digest",
     "content_type": "Content-Type",
 }
+_CONTENT = ("http_headers", "payload")
 _DATES = ("date", "refers_to_date")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE = "application/http;msgtype=response"
@@ -58,27 +59,17 @@ def convert_arc_to_warc(
     A file description becomes a ``warcinfo`` record, an HTTP or DNS answer a ``response``, and
     anything else a ``resource``. Of the responses with equal payloads of ``shortest_revisit`` bytes
     or more, only one keeps the payload; the others become ``revisit`` records that refer to it.
-    That one is the least by ``precedence``, an expression over the columns of :func:`read_arc`,
+    That one is the least by ``precedence``, an expression over the headers in :func:`read_arc`,
     with nulls last and ties decided by file and place. A record without a date is dated 1970.
 
     Returns per ``archive`` its number of ``records``, and the ``error`` at which it broke off.
     """
-    found = read_arc(spark, source)
-    records = found.select(
-        "archive",
-        "error",
-        "http_headers",
-        "payload",
-        *_warc_fields(),
-        _rank(precedence).alias("rank"),
-        F.xxhash64("archive", "record_no").alias("salt"),
+    records, headers = (
+        _as_warc(read_arc(spark, source, payloads), precedence, shortest_revisit)
+        for payloads in (True, False)
     )
-    may_revisit = (F.col("record_type") == "response") & (F.length("payload") >= shortest_revisit)
-    # Records that cannot revisit get keys of their own, lest they all meet under one null key.
-    key = F.when(may_revisit, F.col("payload_digest")).otherwise(F.col("salt").cast("string"))
-    records = records.withColumn("key", key)
     with scratch_scope(spark) as keep:
-        index = materialize(records.drop("http_headers", "payload"))
+        index = materialize(headers.drop("http_headers"))
         originals = materialize(_originals(index))
         joined = lookup(records, originals, ["key"], "left", HotKeys(index.select("key")))
         write_warc(_with_revisits(joined.where(F.col("error").isNull())), target)
@@ -92,7 +83,7 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_
     A null or missing header column is left out, and null content is empty. Control characters in
     a header are percent-encoded, so no value can end its line.
     """
-    wanted = [*_HEADER_FIELDS, "http_headers", "payload"]
+    wanted = [*_HEADER_FIELDS, *_CONTENT]
     rows = records.select([name for name in wanted if name in records.columns])
     write_records(rows, lambda found: map(warc_bytes, found), folder, "warc", records_per_file)
 
@@ -138,6 +129,21 @@ def parse_warc(stream: BinaryIO) -> Iterator[dict]:
         yield record | {name: _instant(record[name]) for name in _DATES}
 
 
+def _as_warc(found: DataFrame, precedence: Column | str, shortest_revisit: int) -> DataFrame:
+    """ARC records with WARC fields, a ``rank``, and a ``key`` shared by those that may revisit."""
+    records = found.select(
+        *(name for name in found.columns if name in ("archive", "error", *_CONTENT)),
+        *_warc_fields(),
+        _rank(precedence).alias("rank"),
+        F.xxhash64("archive", "record_no").alias("salt"),
+        (F.col("payload_bytes") >= shortest_revisit).alias("is_long"),
+    )
+    may_revisit = (F.col("record_type") == "response") & F.col("is_long")
+    # The others get keys of their own, lest they all meet under one null key.
+    key = F.when(may_revisit, F.col("payload_digest")).otherwise(F.col("salt").cast("string"))
+    return records.withColumn("key", key)
+
+
 def _warc_fields() -> list[Column]:
     """The WARC equivalents of the columns of :func:`read_arc`."""
     url, is_http = F.col("url"), F.length("http_headers") > 0
@@ -145,7 +151,7 @@ def _warc_fields() -> list[Column]:
     capture_type = F.when(is_http | url.startswith("dns:"), "response").otherwise("resource")
     declared = F.coalesce(F.nullif("content_type", F.lit("")), F.lit("application/octet-stream"))
     date = F.coalesce("date", F.timestamp_seconds(F.lit(0)))
-    digest = F.concat(F.lit("sha256:"), F.sha2("payload", 256))
+    digest = F.concat(F.lit("sha256:"), "payload_sha256")
     file = F.substring_index("archive", "/", -1)
     fields = {
         "record_type": F.when(is_capture, capture_type).otherwise("warcinfo"),
