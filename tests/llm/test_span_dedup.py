@@ -61,6 +61,27 @@ def test_passages_in_the_middle_of_lines_are_found_and_their_hosts_spared(spark)
         assert text.startswith(hosts[doc_id][0]) and text.endswith(hosts[doc_id][1])
 
 
+@pytest.mark.parametrize("units", [Units(), Units(window=4, min_words=12)])
+def test_every_passage_of_the_promised_length_is_found_but_for_a_window_at_each_end(spark, units):
+    length, count = units.min_words + 2 * units.window, 2000
+    passages = [prose(length, 9000 + n) for n in range(count)]
+    passages[:2] = " ".join(["again"] * length), " ".join(["to", "fro"] * (length // 2))
+    rows = [(n, f"{n}<< {n}< {passages[n % count]} >{n} >>{n}") for n in range(2 * count)]
+    for doc_id, text, spans in edits_of(drop_repeated_spans(documents(spark, rows), units)):
+        if doc_id >= count:
+            ((start, _),) = spans
+            before, after = text[:start].split()[2:], text[start:].split()[:-2]
+            assert len(before) <= units.window and len(after) <= units.window
+        elif doc_id >= 2:
+            assert spans == ()
+
+
+@pytest.mark.parametrize("settings", [{"kind": "sentence"}, {"window": 0}])
+def test_senseless_units_are_refused(settings):
+    with pytest.raises(ValueError):
+        Units(**settings)
+
+
 def test_odd_rows(spark):
     line, own, long = prose(40, 1), prose(40, 2), prose(100_000, 3)
     cases = [

@@ -5,15 +5,16 @@ where it ranks earliest. Its other occurrences are cut out, and reported with th
 original text.
 
 A passage pasted into the middle of a line shares no whole line with its source. Long units are
-therefore divided further, at words chosen by the words around them alone, so that the inside of a
-passage is divided alike wherever it stands.
+therefore divided further by winnowing (Schleimer, Wilkerson and Aiken, 2003): every gap between two
+words draws a number from those words, and the lowest of each window of gaps becomes a cut. From the
+cut of a passage's first window to that of its last, it is divided alike wherever it stands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -35,20 +36,25 @@ _EDIT = "struct<text: string, spans: array<struct<start: long, end: long>>>"
 class Units:
     """What is compared, and how much must repeat before it is removed.
 
+    A passage of ``min_words + 2 * window`` words or more that is repeated with the same ends of
+    units is certain to be found, and at most ``window`` words stay at either end of it.
+
     Attributes:
         kind: lines end at a line feed, paragraphs at a blank line.
-        reach: a unit is divided before each pair of words that hashes lowest of those within
-            so many words, which gives parts of about twice that length. None keeps units whole.
+        window: units are divided into parts of at most so many words, and half as many on
+            average. None keeps units whole.
         min_words: a stretch of repeated units is removed only if it has this many words.
     """
 
     kind: Literal["line", "paragraph"] = "line"
-    reach: int | None = 3
+    window: int | None = 10
     min_words: int = 30
 
     def __post_init__(self) -> None:
         if self.kind not in _LINE_FEEDS_BETWEEN:
             raise ValueError(f"units are 'line' or 'paragraph', not {self.kind!r}")
+        if self.window is not None and self.window < 1:
+            raise ValueError(f"a window needs a word or more, not {self.window}")
 
 
 def drop_repeated_spans(
@@ -101,24 +107,31 @@ def _divide(texts: list[str], units: Units) -> _Division:
     line_feeds = np.searchsorted(words.starts, np.flatnonzero(words.points == ord("\n")))
     opens = np.bincount(line_feeds, minlength=len(words) + 1) >= _LINE_FEEDS_BETWEEN[units.kind]
     opens[words.firsts] = True
-    if units.reach is not None:
-        draws = np.zeros(len(opens), np.uint64)
-        draws[1:-1] = mixed(words.hashes[:-1] * np.uint64(BASE) + words.hashes[1:])
-        # The ends of a unit draw lowest, so that nothing outside it bears on its division.
-        draws[opens] = 0
-        lowest = np.ones(len(opens), bool)
-        for apart in range(1, units.reach + 1):
-            lowest[apart:] &= draws[apart:] <= draws[:-apart]
-            lowest[:-apart] &= draws[:-apart] <= draws[apart:]
-        opens |= lowest
-    bounds = np.flatnonzero(opens)
-    digests, owners = span_hashes(words.hashes, bounds[:-1], bounds[1:]), words.owners[bounds[:-1]]
+    bounds = np.flatnonzero(opens if units.window is None else _cuts(words, opens, units.window))
+    # A part is hashed with the word beyond each cut, or the shortest would repeat by chance.
+    within = ~opens[bounds]
+    digests = span_hashes(words.hashes, (bounds - within)[:-1], (bounds + within)[1:])
+    owners = words.owners[bounds[:-1]]
     order = np.argsort(digests, kind="stable")
     first_in_text = np.ones(len(digests), bool)
     first_in_text[order[1:]] = (np.diff(digests[order]) != 0) | (np.diff(owners[order]) != 0)
     return _Division(words, bounds, digests.view(np.int64), owners, first_in_text)
 
 
+def _cuts(words: Words, opens: np.ndarray, window: int) -> np.ndarray:
+    """Whether the gap before each word draws lowest in one of the windows that hold it."""
+    draws = np.zeros(len(opens), np.uint64)
+    draws[1:-1] = mixed(words.hashes[:-1] * np.uint64(BASE) + words.hashes[1:])
+    # The ends of a unit draw lowest, so that nothing outside it bears on its division.
+    draws[opens] = 0
+    lowest = _over_windows(np.minimum, np.pad(draws, window - 1), window)
+    return draws == _over_windows(np.maximum, lowest, window)
+
+
+def _over_windows(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+    return reduce(combine, np.lib.stride_tricks.sliding_window_view(values, window).T)
+
+
 def _digests(batches: Batches, units: Units) -> Iterator[list]:
     """Each document's rank with each of its distinct digests."""
     for batch, texts in text_slices(batches):
