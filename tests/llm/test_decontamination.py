@@ -120,6 +120,18 @@ def test_retrieval_finds_the_leaks_that_checking_all_pairs_does(spark):
     assert len(retrieved) >= 0.95 * len(expected) > 90
 
 
+def test_short_items_are_found_but_not_where_their_words_are_scattered_or_too_few(spark):
+    items = [prose(5 + n % 6, 3000 + n) for n in range(300)]
+    copies = [(n, around(item, n, 40 + n % 16)) for n, item in enumerate(items)]
+    scattered = [(300 + n, items[n].replace(" ", " la" * 7 + " ")) for n in range(60)]
+    partial = [(400 + n, around(" ".join(items[n].split()[:4]) + " la" * 30, n)) for n in range(60)]
+    docs = documents(spark, copies + scattered + partial)
+    found = find_leaks(docs, benchmark_of(spark, [(*item, None) for item in enumerate(items)]))
+    retrieved = set(rows_of(found.select("doc_id", F.explode("leaks.item_id"))))
+    assert retrieved <= {(n, n) for n in range(len(items))}
+    assert len(retrieved) >= 0.99 * len(items)
+
+
 def test_contaminated_rows_are_dropped_and_the_others_unchanged(spark):
     rows = [(1, around(QUESTION, 1)), (1, prose(90, 2)), (None, None), (None, QUESTION)]
     without_answers = benchmark_of(spark, ITEMS).drop("answer")
