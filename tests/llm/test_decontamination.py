@@ -77,7 +77,7 @@ def test_the_space_holds_nearly_as_much_as_the_exact_singular_vectors(spark):
     assert np.linalg.norm(projected, axis=0) == pytest.approx(exact, rel=0.02)
 
 
-@pytest.mark.parametrize("how", [Search(), Search(block_bytes=1500, rank=48)])
+@pytest.mark.parametrize("how", [Search(), Search(rank=48, block_bytes=1200, blocks_per_pass=2)])
 def test_copies_and_answered_paraphrases_leak_and_nothing_else_does(spark, how):
     paraphrase = reworded(QUESTION, 0.3, 1)
     shuffled = " ".join(random.Random(1).sample(QUESTION.split(), 30))
@@ -115,7 +115,7 @@ def test_retrieval_finds_the_leaks_that_checking_all_pairs_does(spark):
 
     flat = LatentSpace(term_weights(docs.select("text"))[0], np.ones((1 << 15, 1), np.float32))
     everything = ItemIndex(range(200), items, [""] * 200, flat, Search(min_cosine=-2))
-    expected = {leak[:2] for leak in everything.leaks(texts)}
+    expected = {leak[:2] for leak in everything.leaks(Passages(texts))}
     assert retrieved <= expected <= {(n, n) for n in range(120)}
     assert len(retrieved) >= 0.95 * len(expected) > 90
 
