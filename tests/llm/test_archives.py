@@ -50,6 +50,23 @@ def test_records_are_cut_by_their_declared_lengths(version):
     assert (page["version"], page.get("result_code")) == (version, "200" if version == 2 else None)
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_the_quirks_of_old_crawlers_lose_no_record_and_no_byte_of_an_address(version):
+    quirky = [
+        record(version, "http://a/minutes", b"1", "199611041421"),
+        record(version, "http://a/fractions", b"2", "19961104142103250"),
+        record(version, "http://a/untyped", b"3").replace(b" text/html", b""),
+        record(version, "http://a/é/caf?", b"4").replace(b"?", "é".encode("latin-1")),
+    ]
+    _, *found = parse_arc(BytesIO(b"".join(arc_file(version) + quirky)))
+    assert [(r["url"], f"{r['date']:%T}", r["content_type"], r["payload"]) for r in found] == [
+        ("http://a/minutes", "14:21:00", "text/html", b"1"),
+        ("http://a/fractions", "14:21:03", "text/html", b"2"),
+        ("http://a/untyped", "14:21:03", None, b"3"),
+        ("http://a/é/caf%E9", "14:21:03", "text/html", b"4"),
+    ]
+
+
 def test_identifiers_dates_types_and_digests_are_synthesised(spark, tmp_path):
     first = arc_file(1, ("http://a/b c", HEADERS + TRICKY), ("dns:a", b"answer", "19969999000000"))
     second = arc_file(2, ("ftp://a/f", b"file", "20000229235959", "text/plain"))

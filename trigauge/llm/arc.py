@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,11 @@ from trigauge.llm.archive_files import read_block, read_records, split_http
 
 FILE_DESCRIPTION = "filedesc:"
 
-# The header line of each version. Old crawlers left spaces in addresses and content types.
-_COMMON_FIELDS = r"(?P<url>.+?) (?P<ip_address>\S+) (?P<date>[0-9]{14}) (?P<content_type>.*)"
+# The header line of each version. Old crawlers left spaces in addresses and content types, left
+# the type out, and wrote dates without seconds or with fractions of them.
+_COMMON_FIELDS = (
+    r"(?P<url>.+?) (?P<ip_address>\S+) (?P<date>[0-9]{12,18})(?: (?P<content_type>.*))?"
+)
 _HEADER_LINES = {
     1: re.compile(rf"{_COMMON_FIELDS} [0-9]+"),
     2: re.compile(
@@ -28,6 +32,7 @@ _HEADER_LINES = {
     ),
 }
 _LONGEST_HEADER_LINE = 1 << 20
+_UNDECODED_BYTES = re.compile("[\udc80-\udcff]+")
 _FIELDS = (
     "version int, url string, ip_address string, date timestamp, content_type string, "
     "result_code string, checksum string, location string, http_headers binary, "
@@ -41,7 +46,7 @@ def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame
     Beside the columns of :func:`read_records`, a row has its ``version``, the fields of its header
     line, its ``http_headers``, and the size and digest of its ``payload``, which is itself left out
     unless ``payloads`` are wanted. A field that the version lacks or gives as ``-`` is null, and so
-    is a date that no calendar has.
+    is a date that no calendar has. Header bytes that are not UTF-8 are percent-encoded.
     """
     fields = f"{_FIELDS}, payload binary" if payloads else _FIELDS
     return read_records(spark, path, parse_arc, fields)
@@ -51,7 +56,7 @@ def parse_arc(stream: BinaryIO) -> Iterator[dict]:
     """The records of one file, or of several joined end to end."""
     version = None
     while raw := stream.readline(_LONGEST_HEADER_LINE):
-        line = raw.decode("utf-8", "replace").rstrip("\r\n")
+        line = _header_text(raw)
         if not line:
             continue
         length = line.rpartition(" ")[2]
@@ -77,8 +82,13 @@ def parse_arc(stream: BinaryIO) -> Iterator[dict]:
         }
 
 
+def _header_text(raw: bytes) -> str:
+    line = raw.rstrip(b"\r\n").decode("utf-8", "surrogateescape")
+    return _UNDECODED_BYTES.sub(lambda found: quote(found[0], errors="surrogateescape"), line)
+
+
 def _instant(digits: str) -> datetime | None:
     try:
-        return datetime.fromisoformat(f"{digits[:8]}T{digits[8:]}").replace(tzinfo=UTC)
+        return datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]}").replace(tzinfo=UTC)
     except ValueError:
         return None
