@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     # An edge takes a few bytes, so even a small file or shuffle is worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every sort and aggregate of a task clears a page, of up to 64 MB, however few rows it gets.
+    "spark.buffer.pageSize": "4m",
     # Lets the steps of a loop share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
