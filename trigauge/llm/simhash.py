@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from trigauge.graph import graph_from_edges
 from trigauge.llm.documents import KEY_TYPE, document_key, keyed_rows, once_each, whole_text
+from trigauge.llm.linked import least_linked, linked_labels
 from trigauge.llm.tasks import Batches, map_batches, text_slices
-from trigauge.operators.components import component_labels
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import lookup
 
@@ -123,10 +122,8 @@ def _with_keepers(docs: DataFrame, shingle_words: int, distance: int, limit: int
         # The id is a column of its own so that the copies of a hot text can be salted by it.
         signed = materialize(fingerprints.select("*", "doc.doc_id"))
         distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc").alias("least")))
-        links = materialize(fingerprint_links(distinct, distance, limit).distinct())
-        labels = component_labels(graph_from_edges(links)).select(
-            F.col("id").alias("fingerprint"), "label"
-        )
+        links = fingerprint_links(distinct, distance, limit)
+        labels = linked_labels(links).toDF("fingerprint", "label")
         linked = materialize(distinct.join(labels, "fingerprint"))
         keepers = linked.groupBy("label").agg(F.min("least").alias("keeper"))
         alone = distinct.join(labels, "fingerprint", "left_anti").toDF("fingerprint", "keeper")
@@ -161,7 +158,7 @@ def _search(batches: Batches, distance: int) -> Iterator[list]:
             first = segments.index(segment)
             chains = np.bitwise_or.accumulate(segments[first:] + segments[:first])
             agreed, fingerprints = filed[:, 2], np.ascontiguousarray(filed[:, 3])
-            roots = _roots(len(filed), *_close_pairs(fingerprints, agreed, chains, distance))
+            roots = least_linked(len(filed), *_close_pairs(fingerprints, agreed, chains, distance))
             linked = roots != np.arange(len(filed))
             yield [fingerprints[linked], fingerprints[roots[linked]]]
 
@@ -199,15 +196,3 @@ def _close_pairs(
         rights.append(pairs + apart)
         apart += 1
     return np.concatenate(lefts), np.concatenate(rights)
-
-
-def _roots(count: int, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-    """For each of ``count`` positions, the least one that the given pairs connect it to."""
-    roots = np.arange(count)
-    while len(lefts):
-        np.minimum.at(roots, np.maximum(lefts, rights), np.minimum(lefts, rights))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-        apart = roots[lefts] != roots[rights]
-        lefts, rights = roots[lefts[apart]], roots[rights[apart]]
-    return roots
