@@ -37,6 +37,13 @@ def around(passage: str, seed: int, words: int = 70) -> str:
     return f"{prose(words, seed)} {passage} {prose(50, seed + 5000)}"
 
 
+def index_of(items: list[str], answers: list[str], how: Search) -> ItemIndex:
+    """An index in which all words weigh the same and every cosine is 1."""
+    weights = np.append(np.ones(1 << 18), 0).astype(np.float32)
+    flat = LatentSpace(weights, np.ones((1 << 15, 1), np.float32))
+    return ItemIndex(range(len(items)), items, answers, flat, how)
+
+
 def longest_common(left, right) -> int:
     table = np.zeros((len(left) + 1, len(right) + 1), int)
     for (i, a), (j, b) in product(enumerate(left), enumerate(right)):
@@ -132,6 +139,33 @@ def test_short_items_are_found_but_not_where_their_words_are_scattered_or_too_fe
     assert len(retrieved) >= 0.99 * len(items)
 
 
+def test_a_quote_of_thirteen_words_or_more_is_dropped_at_every_offset(spark):
+    words = prose(90, 4000).split()
+    parts = [words[at : at + n] for n in (13, 20, 25, 30, 34) for at in range(len(words) - n + 1)]
+    quoting = [(n, around(" ".join(part), n, n % 37)) for n, part in enumerate(parts)]
+    too_short = [(1000 + at, " ".join(words[at : at + 12])) for at in range(50)]
+    benchmark = benchmark_of(spark, [(1, " ".join(words), ANSWER)])
+    kept = drop_contaminated(documents(spark, quoting + too_short), benchmark)
+    assert sorted(rows_of(kept, "doc_id", "text")) == too_short
+
+
+def test_a_quote_needs_no_candidate_names_all_its_items_and_stays_within_one_text():
+    quote = prose(20, 4001)
+    halves = [" ".join(quote.split()[:10]), " ".join(quote.split()[10:])]
+    index = index_of([around(quote, 1), around(quote, 2, 9)], [ANSWER] * 2, Search(min_cosine=2))
+    leaks = sorted(index.leaks(Passages([*halves, "", f"So: {quote.upper()}, yes"])))
+    assert leaks == [(3, item, 4, 4 + len(quote), 1.0, 20 / 32, False) for item in (0, 1)]
+
+
+def test_an_edited_copy_of_part_of_an_item_leaks_at_every_offset():
+    words = [f"w{n}" for n in range(96)]
+    parts = [words[at : at + 32] for at in range(65)]
+    texts = [" ".join("x" if n % 8 == 4 else w for n, w in enumerate(part)) for part in parts]
+    leaks = index_of([" ".join(words)], [ANSWER], Search()).leaks(Passages(texts))
+    whole = {(text, start, end) for text, _, start, end, _, share, _ in leaks if share == 28 / 32}
+    assert whole == {(n, 0, len(text)) for n, text in enumerate(texts)}
+
+
 def test_contaminated_rows_are_dropped_and_the_others_unchanged(spark):
     rows = [(1, around(QUESTION, 1)), (1, prose(90, 2)), (None, None), (None, QUESTION)]
     without_answers = benchmark_of(spark, ITEMS).drop("answer")
