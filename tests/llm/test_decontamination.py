@@ -166,6 +166,16 @@ def test_an_edited_copy_of_part_of_an_item_leaks_at_every_offset():
     assert whole == {(n, 0, len(text)) for n, text in enumerate(texts)}
 
 
+def test_an_answer_counts_anywhere_in_its_document_if_its_words_stand_together():
+    paraphrase, working = reworded(QUESTION, 0.3, 1), prose(5000, 4002)
+    answered = [f"{ANSWER}: {paraphrase}", f"{ANSWER} {working} {paraphrase}"]
+    answered += [f"{paraphrase} {working} {end}" for end in (ANSWER, "Forty-two red xylophones")]
+    scattered = f"{paraphrase} {working} " + f" {working} ".join(ANSWER.split())
+    texts = [*answered, paraphrase, ANSWER, scattered]
+    leaks = index_of([QUESTION] * 2, [ANSWER, "forty zithers"], Search()).leaks(Passages(texts))
+    assert {(*leak[:2], leak[-1]) for leak in leaks} == {(n, 0, True) for n in range(len(answered))}
+
+
 def test_contaminated_rows_are_dropped_and_the_others_unchanged(spark):
     rows = [(1, around(QUESTION, 1)), (1, prose(90, 2)), (None, None), (None, QUESTION)]
     without_answers = benchmark_of(spark, ITEMS).drop("answer")
