@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trigauge.llm.bpe import encode_and_decode
 from trigauge.llm.decontamination import find_leaks
 from trigauge.llm.exact_dedup import exact_duplicate_groups
+from trigauge.llm.fill_in_middle import fill_in_middle, restored_text
 from trigauge.llm.line_dedup import drop_common_lines
 from trigauge.llm.quality import QualityModel, score_quality
 from trigauge.llm.secret_scan import find_secrets
@@ -15,6 +16,7 @@ from trigauge.llm.simhash import near_duplicate_groups
 from trigauge.llm.span_dedup import drop_repeated_spans
 from trigauge.llm.tables import is_held_out, read_table, read_training_labels
 from trigauge.llm.token_counts import token_budgets
+from trigauge.llm.vector_search import quantized, top_inner_products
 from trigauge.llm.vocabulary import Vocabulary
 
 TOKEN_BUDGET = 512
@@ -127,6 +129,62 @@ def repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings").withColumn("embedding", quantized())
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.v, c.v)]), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id WHERE q.vec_id % 100 = 0)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the example and of its undoing."""
+    return fill_in_middle(_texts(spark, sf_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           '<P>' || substr(whole, 1, a) AS p, '<M>' || substr(whole, a + 1, b - a) AS m,
+           '<S>' || substr(whole, b + 1) AS s,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+       if(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END)
+           AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

@@ -10,6 +10,8 @@ SCHEMAS = {
     "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string, answer string",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
+    "embeddings": "vec_id long, embedding array<double>",
 }
 
 _FOLDS = 5

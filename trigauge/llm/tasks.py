@@ -44,27 +44,36 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def text_function(
-    spark: SparkSession, compute: Callable[..., Sequence], result_type: str
+def sliced_function(
+    spark: SparkSession,
+    compute: Callable[..., Sequence],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[..., Column]:
     """A column function of a text and any further columns.
 
-    ``compute`` gets a list of texts and the matching Arrow slices of the further columns, and
-    returns one value per text.
+    ``compute`` gets matching Arrow slices of them all, and returns one value per text.
     """
     _ship_package(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*columns: pa.Array) -> pa.Array:
-        texts, *others = columns
         results = [
-            pa.array(compute(decoded(texts[part]), *(other[part] for other in others)), arrow_type)
-            for part in _bounded_parts(texts)
+            pa.array(compute(*(column[part] for column in columns)), arrow_type)
+            for part in _bounded_parts(columns[0], slice_bytes)
         ]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
+    return F.arrow_udf(run, result_type)
+
+
+def text_function(
+    spark: SparkSession, compute: Callable[..., Sequence], result_type: str
+) -> Callable[..., Column]:
+    """As :func:`sliced_function`, where ``compute`` gets the texts as a list of strings."""
+    run = sliced_function(spark, lambda texts, *more: compute(decoded(texts), *more), result_type)
     # A deterministic function would be copied into every filter and column that reads its result.
-    return F.arrow_udf(run, result_type).asNondeterministic()
+    return run.asNondeterministic()
 
 
 def text_slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -123,10 +132,10 @@ def _blocks(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]
     return zip(table["offset"].to_pylist(), values, strict=True)
 
 
-def _bounded_parts(texts: pa.Array) -> list[slice]:
-    """Consecutive ranges of rows, each holding under ``SLICE_BYTES`` before its last text."""
+def _bounded_parts(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive ranges of rows, each holding under ``slice_bytes`` before its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
-    _, firsts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)
     bounds = [*firsts.tolist(), len(texts)]
     return [slice(*ends) for ends in zip(bounds, bounds[1:], strict=False)]
 
