@@ -45,6 +45,16 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def at_cluster_width(spark, as_if_large):
+    """As :func:`as_if_large`, with 200 shuffle partitions."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request):
     """Run a test once as it is, and once :func:`as_if_large`."""

@@ -25,7 +25,7 @@ def retention(graph: Graph, sample: Graph) -> DataFrame:
     kept = F.col("kept")
     vertices = _side_by_side(graph.vertices.select(*VERTEX), sample.vertices)
     edges = _side_by_side(graph.edges, sized(sample.edges))
-    triangles = TriangleIndex(graph.with_edges(edges), label=F.max(kept)).triangles()
+    triangles = TriangleIndex(graph.with_edges(edges), label=F.max(kept)).side_labels()
     vertex_counts = vertices.groupBy("graph_id").agg(
         F.count_if(~kept).alias("num_vertices"), F.count_if(kept).alias("kept_vertices")
     )

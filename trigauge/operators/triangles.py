@@ -6,44 +6,33 @@ list is longer than the square root of twice the graph's edges, however large it
 triangle is then found exactly once, by intersecting the lists of its two lowest corners (Schank
 and Wagner, 2005).
 
-Unless the lists are few enough to broadcast, a graph's vertices are hashed into as few blocks as
-its size allows. A list travels once to each block that holds any of its entries, and is taken apart
-only there.
+Unless the lists are few enough to broadcast, they meet in the bounded cells of
+:mod:`trigauge.operators.colouring`, and are taken apart only there.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.functions.general import evaluated_once
 from trigauge.graph import EDGE, VERTEX, Graph
+from trigauge.operators.colouring import ENTRIES_PER_TASK, MEETING, QUIET_DEGREE, is_at_home, meet
 from trigauge.operators.structure import adjacent_pairs, degrees
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import (
-    SHARD,
-    HotKeys,
-    fits_broadcast,
-    rows_per_shard,
-    shuffle_partitions,
-    sized,
-)
-
-# Vertices of at most this degree have short lists in any order, so they all rank as equal. Only
-# the few others need their degree looked up, and their table can usually be broadcast.
-_QUIET_DEGREE = 32
-# A task hashes the lists of its blocks, so there is a task for at most so many entries.
-_ENTRIES_PER_TASK = 2_000_000
-_BLOCKS_PER_TASK = 2
+from trigauge.plans.skew import HotKeys, fits_broadcast, lookup, shuffle_partitions, sized
 
-_BLOCK = ["graph_id", "block"]
+# Rank keys are numbered from here on. A quiet vertex with a lower id is its own key.
+_FIRST_RANK_KEY = 2**63 - 2**56
 
 
 class TriangleIndex:
     """The stored forward lists of a graph, from which its triangles are counted or listed.
 
+    Lists are sorted by rank, so that only what follows ``b`` can close a triangle with it. Labelled
+    lists hold *rank keys* in place of ids: numbers that rise in that same order, so that a side's
+    label can also be found by binary search.
+
     Building them reads the edges twice, so materialize a graph whose edges are costly to compute.
     """
 
@@ -51,14 +40,16 @@ class TriangleIndex:
         """``label`` aggregates the edge rows of a pair into a value that triangles will carry."""
         self._graph = graph
         self._labelled = label is not None
-        self._lists = materialize(_forward_lists(graph, label))
+        self._ranks = _rank_keys(graph) if self._labelled else _busy_degrees(graph)
+        self._lists = materialize(_forward_lists(graph, self._ranks, label))
         length = F.col("length")
         sizes = self._lists.agg(F.sum(length), F.sum(length**2), F.max(length)).first()
         self._entries, self._work, self._longest = (size or 0 for size in sizes)
 
     def pairs(self) -> DataFrame:
         """Every adjacent pair once: ``graph_id, a, b``, with ``b`` in the list of ``a``."""
-        return self._lists.select("graph_id", F.col("id").alias("a"), F.explode("nbrs").alias("b"))
+        ends = F.col("id").alias("a"), F.explode("nbrs").alias("b")
+        return self._with_ids(self._lists.select("graph_id", *ends), "a", "b")
 
     def counts(self) -> DataFrame:
         """The number of ``triangles`` of every graph."""
@@ -71,6 +62,27 @@ class TriangleIndex:
 
         With a label, ``ab``, ``ac`` and ``bc`` hold the labels of the three sides.
         """
+        return self._with_ids(self._listed(), "a", "b", "c")
+
+    def side_labels(self) -> DataFrame:
+        """``graph_id, ab, ac, bc`` of every triangle, which is cheaper without its corners."""
+        return self._listed().drop("a", "b", "c")
+
+    def corners(self) -> DataFrame:
+        """``graph_id, id, triangles`` rows that add up to each vertex's number of triangles."""
+        closing = evaluated_once(F.array_intersect("others", "nbrs"))
+        closed = self._probe().withColumn("thirds", closing).where(F.array_size("thirds") > 0)
+        # A pair is credited once with all its triangles, and each third corner with one.
+        corner = F.posexplode(F.concat(F.array("a", "b"), "thirds")).alias("place", "id")
+        credit = F.when(F.col("place") < 2, F.array_size("thirds")).otherwise(1)
+        credits = closed.select("*", corner).select(*VERTEX, credit.alias("triangles"))
+        return self._with_ids(credits, "id")
+
+    def shuffled_lists(self) -> tuple[DataFrame, DataFrame]:
+        """The visiting and resident lists, as a search without a broadcast would shuffle them."""
+        return meet(self._lists, self._entries, self._work)
+
+    def _listed(self) -> DataFrame:
         found = self._probe().withColumn("c", F.explode(F.array_intersect("others", "nbrs")))
         if not self._labelled:
             return found.select("graph_id", "a", "b", "c")
@@ -85,73 +97,36 @@ class TriangleIndex:
         sides = F.inline(F.array(F.struct(ac.alias("ac"), bc.alias("bc"))))
         return found.select("graph_id", "a", "b", "c", "ab", sides)
 
-    def corners(self) -> DataFrame:
-        """``graph_id, id, triangles`` rows that add up to each vertex's number of triangles."""
-        closing = evaluated_once(F.array_intersect("others", "nbrs"))
-        closed = self._probe().withColumn("thirds", closing).where(F.array_size("thirds") > 0)
-        # A pair is credited once with all its triangles, and each third corner with one.
-        corner = F.posexplode(F.concat(F.array("a", "b"), "thirds")).alias("place", "id")
-        credit = F.when(F.col("place") < 2, F.array_size("thirds")).otherwise(1)
-        return closed.select("*", corner).select(*VERTEX, credit.alias("triangles"))
-
     def _probe(self) -> DataFrame:
-        """For each pair, the ``others`` in the list of ``a`` beside the list of ``b``."""
+        """For each pair, the ``others`` after ``b`` in the list of ``a``, beside that of ``b``."""
         place, entries = F.col("place"), F.posexplode("nbrs").alias("place", "b")
-        if self._entries <= _ENTRIES_PER_TASK and fits_broadcast(self._lists):
+        if self._entries <= ENTRIES_PER_TASK and fits_broadcast(self._lists):
             # Work grows with the square of a list's length, so a scan by bytes has too few tasks.
             spread = self._lists.repartition(shuffle_partitions(self._graph.spark), *VERTEX)
-            pairs = spread.withColumnRenamed("id", "a").select("*", entries)
+            pairs = spread.select("*", entries)
             resident, keys = F.broadcast(self._lists), ["graph_id", "b"]
         else:
-            sent, resident = self._meet_in_blocks()
-            pairs = sent.select("*", entries).where(_block_of(F.col("b")) == F.col("block"))
-            resident, keys = resident.hint("shuffle_hash"), ["task", SHARD, "graph_id", "b"]
+            visiting, resident = self.shuffled_lists()
+            pairs = visiting.select("*", entries).where(is_at_home("b"))
+            resident, keys = resident.hint("shuffle_hash"), [*MEETING, "b"]
+        following = place + 2, F.array_size("nbrs")
+        carried = [F.col("id").alias("a"), F.slice("nbrs", *following).alias("others")]
         if self._labelled:
-            ab = F.get("labels", place).alias("ab")
-            carried = [F.col("nbrs").alias("others"), F.col("labels").alias("other_labels"), ab]
-        else:
-            pairs = pairs.where(place + 1 < F.array_size("nbrs"))
-            carried = [F.slice("nbrs", place + 2, F.array_size("nbrs")).alias("others")]
-        return pairs.select(*keys, "a", *carried).join(resident.withColumnRenamed("id", "b"), keys)
-
-    def _meet_in_blocks(self) -> tuple[DataFrame, DataFrame]:
-        """The list of each ``a`` in its entries' blocks, and that of each ``b`` in its own.
-
-        A block with too much work, such as a hub's, is split into shards that share its visitors
-        and each hold its lists. Both tables are partitioned alike, by ``task``.
-        """
-        spark, length = self._graph.spark, F.col("length")
-        tasks = max(shuffle_partitions(spark), math.ceil(self._entries / _ENTRIES_PER_TASK))
-
-        def too_large(weighted_keys: DataFrame, total: float) -> HotKeys:
-            fair_share = total / (_BLOCKS_PER_TASK * tasks)
-            return HotKeys(weighted_keys, max(1, fair_share / rows_per_shard(spark)), "length")
-
-        graphs = too_large(self._lists.select("graph_id", length), self._entries)
-        lists = graphs.with_shard_count(self._lists, ["graph_id"])
-        lists = lists.withColumnRenamed("_shards", "blocks")
-        sent = self._once_per_block(lists.where(length > 1).withColumnRenamed("id", "a"))
-        resident = lists.withColumn("block", _block_of(F.col("id")))
-
-        work = F.array_size("nbrs") * F.greatest(length / F.col("blocks"), F.lit(1))
-        busy = too_large(sent.select(*_BLOCK, work.alias("length")), self._work)
-        piece = F.col("block") + F.col(SHARD).cast("long") * F.col("blocks")
-        task = F.pmod(F.hash("graph_id") + piece, tasks).cast("int")
-        return tuple(
-            rows.withColumn("task", task).repartitionById(tasks, "task")
-            for rows in (busy.scatter(sent, _BLOCK), busy.replicate(resident, _BLOCK))
-        )
+            carried.append(F.get("labels", place).alias("ab"))
+            carried.append(F.slice("labels", *following).alias("other_labels"))
+        pairs = pairs.where(place + 1 < F.array_size("nbrs")).select(*keys, *carried)
+        return pairs.join(resident.withColumnRenamed("id", "b"), keys)
 
-    def _once_per_block(self, lists: DataFrame) -> DataFrame:
-        """A row per list and ``block`` that it visits, without the entries not needed there."""
-        homes = F.when(F.col("blocks") > 1, F.transform("nbrs", _block_of)).otherwise(F.lit([0]))
-        sent = lists.withColumn("homes", homes)
-        sent = sent.withColumn("block", F.explode(F.array_distinct("homes")))
-        if self._labelled:
-            return sent
-        first = F.array_position("homes", F.col("block")).cast("int")
-        needed = F.slice("nbrs", first, F.col("length"))
-        return sent.where(first < F.col("length")).withColumn("nbrs", needed)
+    def _with_ids(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Turn any rank keys in ``columns`` back into ids."""
+        if not self._labelled:
+            return rows
+        hubs = HotKeys(self._ranks.select("graph_id", "key", "degree"), weight="degree")
+        for name in columns:
+            ids = self._ranks.select("graph_id", F.col("key").alias(name), F.col("id").alias("_id"))
+            rows = lookup(rows, ids, ["graph_id", name], "left", hubs)
+            rows = rows.withColumn(name, F.coalesce("_id", name)).drop("_id")
+        return rows
 
 
 def triangle_count(graph: Graph) -> DataFrame:
@@ -179,48 +154,81 @@ def edge_support(graph: Graph) -> DataFrame:
     )
 
 
+def heavy_edges(graph: Graph, limits: DataFrame) -> DataFrame:
+    """The pairs ``src < dst`` whose ``support`` is above their graph's ``limit``, exactly.
+
+    ``limits`` has a ``graph_id, limit`` row for each graph to search, with no limit below 0. An
+    edge's support is less than the degree of either end. So only the edges at vertices whose degree
+    is above the limit are indexed, and only triangles with two such corners are listed.
+    """
+    limits = sized(limits.select("graph_id", "limit"))
+    beside_limit = lookup(sized(degrees(graph).select(*VERTEX, "degree")), limits, ["graph_id"])
+    busy = beside_limit.where(F.col("degree") - 1 > F.col("limit"))
+    busy = materialize(busy.select(*VERTEX, F.lit(True).alias("busy")))
+    marked = graph.join_both_ends(graph.edges_to_join(busy), busy, "left")
+    near = materialize(marked.where("src_busy OR dst_busy").select(*EDGE, "copies"))
+    supports = sized(side_counts(TriangleIndex(graph.with_edges(near)).triangles()))
+    heavy = lookup(supports, limits, ["graph_id"]).where(F.col("support") > F.col("limit"))
+    return heavy.drop("limit")
+
+
+def side_counts(triangles: DataFrame) -> DataFrame:
+    """The ``support`` of each pair ``src < dst`` that is a side of any of the listed triangles."""
+    ends = F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")
+    return triangle_sides(triangles).groupBy("graph_id", *ends).agg(F.count("*").alias("support"))
+
+
 def triangle_sides(triangles: DataFrame) -> DataFrame:
     """Three ``graph_id, a, b`` rows per listed triangle, each with its lower corner as ``a``."""
     sides = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ac", "bc")]
     return triangles.select("graph_id", F.inline(F.array(*sides)))
 
 
-def _block_of(vertex: Column) -> Column:
-    return F.pmod(F.hash(vertex), F.col("blocks"))
-
-
 def _advance(ids: str, step: int) -> Column:
     """The place in the sorted list ``ids``, moved on by ``step`` unless that would pass ``c``."""
     return F.expr(f"if(get({ids}, in_{ids} | {step}) <= c, in_{ids} | {step}, in_{ids})")
 
 
-def _forward_lists(graph: Graph, label: Column | None) -> DataFrame:
-    """``graph_id, id, nbrs, length`` and perhaps ``labels``.
+def _ranking_degrees(graph: Graph) -> DataFrame:
+    """Vertices rank by this ``degree``, which is 0 for all the quiet ones, and then by id."""
+    degree = F.when(F.col("degree") > QUIET_DEGREE, F.col("degree")).otherwise(0)
+    return degrees(graph).select(*VERTEX, degree.alias("degree"))
 
-    Plain lists are sorted by degree, so that only what follows ``b`` can close a triangle with it.
-    Labelled ones are sorted by id, so that a side's label can be found by binary search.
-    """
-    labels = [] if label is None else [label.alias("label")]
-    pairs = adjacent_pairs(graph.edges, *labels)
-    busy = sized(degrees(graph).select(*VERTEX, "degree").where(F.col("degree") > _QUIET_DEGREE))
-    pairs = graph.join_both_ends(pairs, busy, "left").fillna(0, ["src_degree", "dst_degree"])
 
-    def entry(end: str) -> Column:
-        degree, vertex = F.col(f"{end}_degree").alias("degree"), F.col(end).alias("id")
-        return F.struct(vertex, "label") if labels else F.struct(degree, vertex)
+def _busy_degrees(graph: Graph) -> DataFrame:
+    return sized(_ranking_degrees(graph).where(F.col("degree") > 0))
 
+
+def _rank_keys(graph: Graph) -> DataFrame:
+    """A ``key`` for each busy vertex, and for each quiet one whose id might be taken for a key."""
+    listed = _ranking_degrees(graph).where((F.col("degree") > 0) | (F.col("id") >= _FIRST_RANK_KEY))
+    key = _FIRST_RANK_KEY + F.monotonically_increasing_id()
+    return materialize(listed.orderBy("graph_id", "degree", "id").withColumn("key", key))
+
+
+def _forward_lists(graph: Graph, ranks: DataFrame, label: Column | None) -> DataFrame:
+    """``graph_id, id, degree, nbrs, length`` and perhaps ``labels``."""
+    labels = [] if label is None else [label.alias("label")]
+    pairs = graph.join_both_ends(adjacent_pairs(graph.edges, *labels), ranks, "left")
+    pairs = pairs.fillna(0, ["src_degree", "dst_degree"])
+    src, dst = (F.coalesce(f"{end}_key", end) if labels else F.col(end) for end in ("src", "dst"))
     # Pairs have src < dst, so equal degrees are settled by id.
     forward = F.col("src_degree") <= F.col("dst_degree")
-    lower = F.when(forward, F.col("src")).otherwise(F.col("dst"))
-    higher = F.when(forward, entry("dst")).otherwise(entry("src"))
+    entry = F.struct("nbr", "label") if labels else F.struct("nbr_degree", "nbr")
     # Collecting lists map-side would not shrink the shuffle, so the rows are moved first.
     lists = (
-        pairs.select("graph_id", lower.alias("id"), higher.alias("entry"))
+        pairs.select(
+            "graph_id",
+            F.when(forward, src).otherwise(dst).alias("id"),
+            F.when(forward, dst).otherwise(src).alias("nbr"),
+            F.least("src_degree", "dst_degree").alias("degree"),
+            "label" if labels else F.greatest("src_degree", "dst_degree").alias("nbr_degree"),
+        )
         .repartition(*VERTEX)
-        .groupBy(*VERTEX)
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .groupBy(*VERTEX, "degree")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    columns = [F.col("entries.id").alias("nbrs"), F.array_size("entries").alias("length")]
+    columns = [F.col("entries.nbr").alias("nbrs"), F.array_size("entries").alias("length")]
     if labels:
         columns.append(F.col("entries.label").alias("labels"))
-    return lists.select(*VERTEX, *columns)
+    return lists.select(*VERTEX, "degree", *columns)
