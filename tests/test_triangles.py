@@ -17,7 +17,13 @@ from tests.compare import assert_rows, plan_of, rows_of
 from tests.samples import MIXED, clique, graph_of, in_graph, path, scattered, wheel
 from trigauge.graph import graph_from_edges
 from trigauge.operators import estimators
-from trigauge.operators.triangles import TriangleIndex, triangle_count, triangles_per_vertex
+from trigauge.operators.triangles import (
+    TriangleIndex,
+    heavy_edges,
+    triangle_count,
+    triangles_per_vertex,
+)
+from trigauge.plans.scratch import local_table, materialize
 
 GRAPH_IDS = sorted({edge[0] for edge in MIXED})
 
@@ -112,8 +118,7 @@ def test_vertex_triangle_estimates_scale_the_kept_triangles(mixed):
 
 def test_the_ratio_adapts_to_the_graph_and_the_target(spark):
     # All triangles of the book rest on one edge, so no edge sample could estimate it.
-    book = [(0, 1)] + [(hub, page) for hub in (0, 1) for page in range(2, 3002)]
-    shapes = [clique(60), wheel(8000), book, clique(5), path(9)]
+    shapes = [clique(60), wheel(8000), book(3000), clique(5), path(9)]
     truth = [math.comb(60, 3), 8000, 3000, 10, 0]
     graph = graph_of(spark, [e for g, pairs in enumerate(shapes) for e in in_graph(g, pairs)])
     ratios = {}
@@ -127,6 +132,40 @@ def test_the_ratio_adapts_to_the_graph_and_the_target(spark):
     assert all(ratios[0.1][g] < ratios[0.02][g] for g in (0, 1))
 
 
+def book(pages, first=0):
+    """That many triangles on the edge between the ``first`` two vertices."""
+    spine = (first, first + 1)
+    return [spine] + [(hub, first + page) for hub in spine for page in range(2, pages + 2)]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_heavy_edges_are_exactly_those_above_their_graphs_limit(spark):
+    edges = MIXED + in_graph(7, book(9) + book(10, first=50) + [(0, 1)] * 30)
+    limits = {0: 0.0, 1: 3.5, 2: 1.0, 5: 1.0, 7: 9.0, 99: 0.0}
+    sides = ((g, *s) for g, *three in brute_force.triangles(edges) for s in combinations(three, 2))
+    expected = [(*e, n) for e, n in Counter(sides).items() if n > limits.get(e[0], math.inf)]
+    table = local_table(spark, list(limits.items()), "graph_id long, limit double")
+    assert_rows(rows_of(heavy_edges(graph_of(spark, edges), table)), expected)
+
+
+def test_an_edge_with_many_but_not_most_triangles_does_not_break_the_target(spark):
+    # Draws are keyed by graph, so twenty copies of a shape are twenty independent runs.
+    def with_books(*pages):
+        books = [pair for n, size in enumerate(pages) for pair in book(size, -10_000 * (n + 1))]
+        apart = range(0, 3 * (10_000 - sum(pages)), 3)
+        return books + [(first + a, first + b) for first in apart for a, b in clique(3)]
+
+    shapes = [with_books(4000), with_books(900, 900, 900), with_books(300)]
+    edges = graph_of(spark, [e for g, pairs in enumerate(shapes) for e in in_graph(g, pairs)]).edges
+    copies = F.explode(F.sequence(F.col("graph_id") * 20, F.col("graph_id") * 20 + 19))
+    graph = graph_from_edges(materialize(edges.withColumn("graph_id", copies)))
+    rows = rows_of(estimators.estimate_to_target_error(graph))
+    errors = [abs(estimate / 10_000 - 1) for *_, estimate in rows]
+    assert len(errors) == 60 and max(errors) <= 0.25
+    assert sum(error <= 0.1 for error in errors) >= 54
+    assert all(ratio < 1 for _, ratio, *_ in rows[40:])
+
+
 def test_an_estimate_to_a_target_never_indexes_the_whole_of_a_dense_graph(spark, monkeypatch):
     indexed, build = [], TriangleIndex.__init__
 

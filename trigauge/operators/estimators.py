@@ -13,24 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.functions.general import bit_mask, pairs_among
-from trigauge.graph import VERTEX, Graph
+from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.grid import DEFAULT_RATIO, DEFAULT_SEED, RATIOS, each_ratio
 from trigauge.operators.samplers import pair_draw, sample_random_vertex
 from trigauge.operators.subgraphs import edge_subgraph
 from trigauge.operators.sweeps import triangles_per_sample
 from trigauge.operators.triangles import (
     TriangleIndex,
+    heavy_edges,
+    side_counts,
     triangle_count,
-    triangle_sides,
     triangles_per_vertex,
 )
-from trigauge.plans.scratch import scratch_scope
+from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import lookup
 
 # The pilot of estimate_to_target_error samples this share of the edges, and is believed only if it
 # finds this many triangles.
 _PILOT_SHARE = 0.3
 _PILOT_MIN_TRIANGLES = 20
+# An edge is heavy if its triangles exceed this part of the standard error that is allowed.
+_HEAVY_PART = 0.25
 
 
 def estimate_by_vertex_sample(
@@ -94,15 +97,16 @@ def estimate_to_target_error(
     exactly if there is none. Both samples are filters on the scan, and they are independent, so the
     estimate stays unbiased. Returns ``graph_id, ratio, result, estimate``.
 
-    The target can be missed where a single edge carries much of a graph's triangles but not most of
-    them, since the pilot may not draw that edge.
+    Most of the variance can come from a few *heavy* edges that each carry many triangles, and which
+    the pilot would usually miss. Those are found by their ends' degrees and counted exactly.
     """
     if target_error <= 0:
         raise ValueError(f"the target error must be positive, not {target_error}")
-    allowed = F.col("triangles") * (target_error / standard_errors)
+    relative_sd = target_error / standard_errors
+    allowed = F.col("triangles") * relative_sd
     enough = [F.when(_edge_sample_sd(F.lit(p)) <= allowed, p) for p in sorted(ratios) if p > 0]
     with scratch_scope(graph.spark) as keep:
-        piloted = graph.ids.join(_pilot(graph, seed), "graph_id", "left")
+        piloted = graph.ids.join(_pilot(graph, seed, _HEAVY_PART * relative_sd), "graph_id", "left")
         chosen = keep(piloted.select("graph_id", F.coalesce(*enough, F.lit(1.0)).alias("ratio")))
     edges = lookup(graph.edges_to_join(chosen), chosen, ["graph_id"])
     sample = graph.with_edges(edges.where(pair_draw(seed) < F.col("ratio")))
@@ -153,7 +157,7 @@ def expected_edge_retention(graph: Graph, ratios: Sequence[float] = RATIOS) -> D
     ``expected_rho`` above the ratio cubed. Also returns ``triangles`` and ``expected_result``.
     """
     sides = ["ab", "ac", "bc"]
-    triangles = TriangleIndex(graph, label=F.sum("copies")).triangles()
+    triangles = TriangleIndex(graph, label=F.sum("copies")).side_labels()
     shapes = triangles.groupBy("graph_id", *sides).count()
     survival = math.prod(1 - (1 - F.col("ratio")) ** F.col(side) for side in sides)
     expected = (
@@ -172,20 +176,26 @@ def expected_edge_retention(graph: Graph, ratios: Sequence[float] = RATIOS) -> D
     )
 
 
-def _pilot(graph: Graph, seed: int) -> DataFrame:
-    """Unbiased estimates of ``triangles`` and ``edge_pairs``, for graphs with enough triangles."""
-    sample = edge_subgraph(graph, pair_draw(seed, repeat=-1) < _PILOT_SHARE)
-    sides = triangle_sides(TriangleIndex(sample).triangles())
-    support = sides.groupBy("graph_id", "a", "b").count()
-    found = support.groupBy("graph_id").agg(
-        (F.sum("count") / 3).alias("found"), F.sum(pairs_among(F.col("count"))).alias("pairs")
-    )
+def _pilot(graph: Graph, seed: int, heavy_share: float) -> DataFrame:
+    """Estimates of ``triangles`` and ``edge_pairs``, for graphs with enough triangles.
+
+    An edge with more than ``heavy_share`` of the triangles enters both with its exact support.
+    """
     # A triangle needs three edges drawn, and two triangles on a common edge need five.
-    return found.where(F.col("found") >= _PILOT_MIN_TRIANGLES).select(
-        "graph_id",
-        (F.col("found") / _PILOT_SHARE**3).alias("triangles"),
-        (F.col("pairs") / _PILOT_SHARE**5).alias("edge_pairs"),
-    )
+    one, two = _PILOT_SHARE**3, _PILOT_SHARE**5
+    sample = edge_subgraph(graph, pair_draw(seed, repeat=-1) < _PILOT_SHARE)
+    drawn = materialize(side_counts(TriangleIndex(sample).triangles()).toDF(*EDGE, "seen"))
+    seen, support = F.coalesce("seen", F.lit(0)), F.col("support")
+    rough = F.sum(seen) / 3 / one
+    limits = drawn.groupBy("graph_id").agg((heavy_share * rough).alias("limit"), rough.alias("all"))
+    limits = materialize(limits.where(F.col("all") >= _PILOT_MIN_TRIANGLES / one))
+
+    # A heavy edge that was drawn inflates the count, and with it the error that seems allowed.
+    inflation = F.greatest(F.sum(seen / one - support), F.lit(0))
+    edge_pairs = F.sum(F.coalesce(support * (support - 1.0) / 2, pairs_among(seen) / two))
+    sides = drawn.join(heavy_edges(graph, limits), EDGE, "full").groupBy("graph_id")
+    totals = sides.agg((rough - inflation).alias("triangles"), edge_pairs.alias("edge_pairs"))
+    return totals.join(limits, "graph_id", "left_semi")
 
 
 def _edge_sample_sd(ratio: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trigauge.analysis.calibration import calibrate
 from trigauge.jobs.estimating import calibrated_estimates
@@ -11,6 +12,8 @@ from trigauge.queries.calibration import measured_archive
 from trigauge.queries.shared_sql import NINE_RATIOS, SLOTS, TRIANGLES, VERTICES
 from trigauge.sources.tables import read_graphs
 
+HEAVY_SUPPORT = 10
+
 
 def triangle_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact number of triangles of every graph."""
@@ -47,6 +50,18 @@ FROM pairs LEFT JOIN sides USING (graph_id, src, dst)
 """
 
 
+def heavy_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The edges that carry more than ten triangles, found without counting the other edges'."""
+    graph = read_graphs(spark, sf_dir)
+    return triangles.heavy_edges(graph, graph.ids.withColumn("limit", F.lit(HEAVY_SUPPORT)))
+
+
+HEAVY_EDGES_SQL = f"""
+WITH {TRIANGLES}
+SELECT graph_id, src, dst, support FROM sides WHERE support > {HEAVY_SUPPORT}
+"""
+
+
 def clustering_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each graph's global and mean local clustering."""
     return profiles.clustering_summary(read_graphs(spark, sf_dir))
