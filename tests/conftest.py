@@ -10,6 +10,7 @@ from tests import samples
 from trigauge.plans.scratch import scratch_scope
 from trigauge.plans.skew import SHARD_ROWS_SETTING
 from trigauge.session import build_session
+from trigauge.sources import task_files
 
 LOSSES = 3
 STAGES_BETWEEN_LOSSES = 8
@@ -62,6 +63,13 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture(params=["arrow", "hadoop_only"])
+def either_file_system(request, monkeypatch):
+    """Run a test once as it is, and once as if tasks had no client for the file system."""
+    if request.param == "hadoop_only":
+        monkeypatch.setitem(task_files._ARROW_SCHEMES, "file", "unknown")
+
+
 @pytest.fixture
 def losing_executors(spark):
     """Make Spark forget every shuffle output and cached block a few times while the test runs."""

@@ -6,6 +6,7 @@ from trigauge.operators.samplers import sample_graph
 from trigauge.operators.triangles import triangle_count
 from trigauge.session import build_session
 from trigauge.sources.edge_lists import read_edge_list, read_graph_corpus, write_edge_list
+from trigauge.sources.samples import read_sample
 
 __all__ = [
     "METHODS",
@@ -16,6 +17,7 @@ __all__ = [
     "graph_from_edges",
     "read_edge_list",
     "read_graph_corpus",
+    "read_sample",
     "sample_graph",
     "triangle_count",
     "write_edge_list",

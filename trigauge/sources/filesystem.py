@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_CONCATENATION = "fs.capability.paths.concat"
+
+
+class Status(NamedTuple):
+    """A folder, or a file with its size."""
+
+    name: str
+    is_folder: bool
+    bytes: int
+
 
 class Location:
     """A path on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,7 +32,7 @@ class Location:
         return self._fs.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return Location(self.spark, f"{self}/{name}")
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -30,6 +42,19 @@ class Location:
         """Whether there is a folder here."""
         return self._fs.isDirectory(self._path)
 
+    def status(self) -> Status:
+        """What is here."""
+        return _status(self._fs.getFileStatus(self._path))
+
+    def children(self) -> list[Status]:
+        """What is in this folder."""
+        return list(map(_status, self._fs.listStatus(self._path)))
+
+    def first_bytes(self, count: int) -> bytes:
+        """The start of this file."""
+        with closing(self._fs.open(self._path)) as file:
+            return bytes(file.readNBytes(count))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is not a folder."""
         if not self.is_folder():
@@ -54,6 +79,24 @@ class Location:
         with closing(self._fs.create(self._path, False)) as file:
             file.write(content)
 
+    def create_from(self, parts: Sequence[Location]) -> None:
+        """Create a file of the non-empty ``parts`` in its own folder, which may be used up.
+
+        HDFS joins their blocks where they lie. Elsewhere their bytes are streamed into the file.
+        """
+        # Hadoop would keep a checksum beside a local file, which other tools know nothing of.
+        files = self._fs.getRawFileSystem() if "getRawFileSystem" in dir(self._fs) else self._fs
+        joins = bool(parts) and files.hasPathCapability(self._path, _CONCATENATION)
+        with closing(files.create(self._path, False)) as whole:
+            for part in () if joins else parts:
+                with closing(files.open(part._path)) as content:
+                    content.transferTo(whole)
+        if joins:
+            path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+            paths = self.spark.sparkContext._gateway.new_array(path_class, len(parts))
+            paths[:] = [part._path for part in parts]
+            files.concat(self._path, paths)
+
     def rename(self, target: Location) -> None:
         """Give the file or folder a new path, and fail if that path is taken."""
         if target.exists() or not self._fs.rename(self._path, target._path):
@@ -61,7 +104,7 @@ class Location:
 
     def _paths(self, statuses: object) -> list[str]:
         # Joined in the JVM, because fetching entries one by one takes several calls for each.
-        jvm = self._spark._jvm
+        jvm = self.spark._jvm
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(joined.split("\0")) if joined else []
@@ -82,3 +125,8 @@ class TemporaryFolder(Location):
         """Delete the folder and what was put in it."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def _status(found: object) -> Status:
+    is_folder = found.isDirectory()
+    return Status(found.getPath().getName(), is_folder, 0 if is_folder else found.getLen())

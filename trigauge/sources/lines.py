@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from codecs import BOM_UTF8
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigauge.plans.ordered import earlier_rows
+from trigauge.plans.scratch import local_table, materialize
 from trigauge.plans.skew import sized
+from trigauge.sources.filesystem import Location, TemporaryFolder
 
 _SPLIT = ["_file", "_block"]
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def scan_lines(
+    spark: SparkSession, paths: Sequence[str], is_wanted: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Every ``line`` of the files at or under ``paths``, with columns that say where it stands.
 
     Only a line feed ends a line, and only a file's first line loses a byte order mark. The scan
     must be stored before :func:`number_lines` is applied, because Spark may cut the files
-    differently each time it runs it.
+    differently each time it runs it. A file whose address fails ``is_wanted`` is never opened.
     """
+    if not paths:
+        return local_table(spark, [], "line string, _file string, _block long, _row long")
     text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return text.select(
+    file = F.col("_metadata.file_path")
+    return (text if is_wanted is None else text.where(is_wanted(file))).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_file"),
+        file.alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
 
 
+def below(root: str, file: Column) -> Column:
+    """The path from ``root`` of a file there, given the escaped address that a scan has for it."""
+    start = F.length(F.substring_index(file, "/", root.count("/") + 1)) + 2
+    return F.url_decode(F.replace(F.substr(file, start), F.lit("+"), F.lit("%2B")))
+
+
 def number_lines(stored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``line_no`` to a stored scan, counting from 1 through each group's files in name order.
 
@@ -44,3 +58,39 @@ def number_lines(stored: DataFrame, by: Sequence[str]) -> DataFrame:
         .withColumn("line_no", F.col("_row") + F.col("_offset"))
         .drop(*_SPLIT, "_row", "_offset")
     )
+
+
+def byte_order_mark(file: Location) -> bytes:
+    """The mark that a plain ``file`` starts with, and that a scan drops; or no bytes."""
+    is_marked = not file.is_folder() and file.first_bytes(len(BOM_UTF8)) == BOM_UTF8
+    return BOM_UTF8 if is_marked else b""
+
+
+def read_exact_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, line`` of one plain file, in which even the first line keeps a byte order mark."""
+    file = Location(spark, path)
+    scan = scan_lines(spark, [str(file)]).withColumn("text", F.lit(0))
+    mark = F.when(F.col("line_no") == 1, byte_order_mark(file).decode())
+    line = F.concat_ws("", mark, "line").alias("line")
+    return number_lines(materialize(scan), ["text"]).select("line_no", line)
+
+
+def write_single_file(lines: DataFrame, path: str, start: bytes = b"") -> None:
+    """Write a sorted column of ``lines`` as one new plain file, after any bytes of ``start``.
+
+    Tasks write the lines as parts. These are joined out of sight, and the file then takes its name.
+    """
+    target = Location(lines.sparkSession, path)
+    if target.exists():
+        raise FileExistsError(f"{target} is there already")
+    folder = TemporaryFolder(target.spark, str(target).rpartition("/")[0])
+    try:
+        parts = folder / "parts"
+        lines.write.text(str(parts), compression="none", lineSep="\n")
+        (parts / "part--start").create(start)
+        names = [name for name, _, size in parts.children() if name.startswith("part-") and size]
+        names.sort(key=lambda name: (len(name.split("-")[1]), name))
+        (parts / "whole").create_from([parts / name for name in names])
+        (parts / "whole").rename(target)
+    finally:
+        folder.remove()

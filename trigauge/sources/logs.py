@@ -29,7 +29,7 @@ from trigauge.functions.fields import (
     to_number,
     to_text,
 )
-from trigauge.functions.general import evaluated_once
+from trigauge.functions.general import evaluated_once, is_finite
 from trigauge.plans.ordered import last_by
 from trigauge.plans.scratch import materialize
 from trigauge.sources.lines import number_lines, scan_lines
@@ -227,8 +227,14 @@ def read_graph_properties(spark: SparkSession, path: str, graph_id: int | None =
 
 
 def append_trial_log(trials: DataFrame, path: str, label: str = "write") -> None:
-    """Append a line per trial to the log. A trial without a ``result`` is logged as a failure."""
-    line = F.when(F.col("result").isNotNull(), F.concat_ws(" ", *TRIAL_LOG.columns))
+    """Append a line per trial to the log, in the order of ``trials`` if they are sorted.
+
+    A trial that would not read back is logged as a failure: one with a missing or non-finite value,
+    or whose method is not a single field.
+    """
+    numbers = (is_finite(name) for name in TRIAL_LOG.columns if name != "method")
+    is_sound = reduce(operator.and_, numbers, F.col("method").rlike(rf"\A[^{BLANKS}\n]+\z"))
+    line = F.when(is_sound, F.concat_ws(" ", *TRIAL_LOG.columns))
     _append_lines(trials, line.otherwise(FAILURE_LINE), path, label)
 
 
