@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from trigauge.plans.scratch import local_table
@@ -45,7 +44,7 @@ def test_a_write_that_stops_half_way_is_never_seen(spark, tmp_path, rows):
     with pytest.raises(InterruptedError), table.commit(label="stopped") as commit:
         rows((9, 9, "half")).write.parquet(commit.path)
         raise InterruptedError
-    assert table.find("stopped") is None
+    assert table.history() == []
     with pytest.raises(FileNotFoundError):
         readable_paths(spark, tmp_path)
     table.append(rows((1, 1, "whole")))
@@ -53,27 +52,13 @@ def test_a_write_that_stops_half_way_is_never_seen(spark, tmp_path, rows):
     assert table.superseded() == [commit.path]
 
 
-def test_upserts_merge_by_key_and_survive_compaction(spark, tmp_path, rows):
-    table = KeyedTable(spark, tmp_path, SCHEMA, ["graph_id"], merge={"total": F.sum})
-    table.upsert(rows((1, 1, "old"), (2, 2, "only")), "first")
+def test_the_last_upsert_of_a_key_counts(spark, tmp_path, rows):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["graph_id"])
+    table.upsert(rows((1, 1, "old"), (2, 2, "only")))
     table.upsert(rows((1, 10, None)))
-    assert rows_of(table.read()) == [(2, 2, "only"), (1, 11, None)]
-    table.compact(fan_in=2)
-    assert len(table.current()) == 1
-    assert table.find("first") is not None
+    assert rows_of(table.read()) == [(2, 2, "only"), (1, 10, None)]
     table.upsert(rows((1, 100, "new")))
-    assert rows_of(table.read()) == [(1, 111, "new"), (2, 2, "only")]
-
-
-def test_compaction_leaves_large_commits_alone(spark, tmp_path, rows):
-    table = Table(spark, tmp_path, SCHEMA)
-    spans = []
-    for number in range(4):
-        table.append(rows((number, 1, None)))
-        table.compact(fan_in=2)
-        spans.append([commit.span for commit in table.current()])
-    assert spans == [[1], [3], [3, 1], [7]]
-    assert rows_of(table.read(), "graph_id") == [(0,), (1,), (2,), (3,)]
+    assert rows_of(table.read()) == [(1, 100, "new"), (2, 2, "only")]
 
 
 def test_graphs_are_replaced_whole_even_by_nothing(spark, tmp_path, rows):
@@ -111,6 +96,5 @@ def test_a_long_history_is_not_listed_to_find_a_commit(spark, tmp_path, monkeypa
     listed, names = [], Location.names
     monkeypatch.setattr(Location, "names", lambda at: listed.extend(names(at)) or names(at))
     reopened = Output(spark, tmp_path)
-    assert (reopened.find("batch-7").number, reopened.find("batch-50")) == (8, None)
     assert [commit.label for commit in reopened.current()] == ["batch-49"]
-    assert len(listed) == 3
+    assert len(listed) == 1

@@ -7,12 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import MIXED, graph_of, in_graph, odd_feed, odd_trials, wheel, write_parquet
-from trigauge.plans.scratch import local_table
+from tests.samples import MIXED, START, graph_of, odd_feed, odd_trials, write_parquet
 from trigauge.queries import streams
-from trigauge.sources.filesystem import Location
+from trigauge.sources import skipping
 from trigauge.sources.tables import read_table, stream_parquet
-from trigauge.streaming.base import Ledger
+from trigauge.streaming.base import ChangeLog
 from trigauge.streaming.edges import EdgeSample, EdgeStore, VertexDegrees
 from trigauge.streaming.trials import LiveCalibration, SweepProgress
 from trigauge.streaming.triangles import TriangleGrowth
@@ -20,16 +19,18 @@ from trigauge.streaming.triangles import TriangleGrowth
 
 @pytest.fixture
 def through_crashes(spark, tmp_path, monkeypatch):
-    """Deliver rows in three batches, and crash the job right after each write of the second."""
+    """Deliver rows in three batches, and crash the job right after each write of the second.
+
+    The first is replayed as well, as if the job had stopped just before it was marked as done.
+    """
 
     def run(open_job, table, rows):
-        create_marker, crashed = Location.create_marker, set()
+        append, crashed = ChangeLog.append, set()
 
-        def mark_and_crash(marker):
-            create_marker(marker)
-            folder, _, name = str(marker).partition("/_commits/")
-            if name.endswith("batch-1") and folder not in crashed:
-                crashed.add(folder)
+        def append_and_crash(log, changed, batch, *options):
+            append(log, changed, batch, *options)
+            if batch == 1 and tuple(changed.columns) not in crashed:
+                crashed.add(tuple(changed.columns))
                 raise InterruptedError("made-up crash")
 
         def drain():
@@ -40,13 +41,17 @@ def through_crashes(spark, tmp_path, monkeypatch):
                 assert "made-up crash" in str(error)
                 return drain()
 
-        monkeypatch.setattr(Location, "create_marker", mark_and_crash)
+        monkeypatch.setattr(ChangeLog, "append", append_and_crash)
+        # Even a small store is then read by skipping pages.
+        monkeypatch.setattr(skipping, "_BYTES_PER_LOOKUP", 1)
         write_parquet(tmp_path / "in" / "0.parquet", table, rows[0::3])
         drain()
+        for mark in ("0", ".0.crc"):
+            (tmp_path / "store" / "checkpoint" / "commits" / mark).unlink()
         for part in (1, 2):
             write_parquet(tmp_path / "in" / f"{part}.parquet", table, rows[part::3])
         result = drain()
-        assert crashed
+        assert len(crashed) == len(list(tmp_path.glob("store/*/batch=1")))
         return result
 
     return run
@@ -69,7 +74,7 @@ def test_jobs_on_the_edge_feed(spark, odd_tables, tmp_path, through_crashes, job
     assert_matches_sql(through_crashes(open_job, "edge_feed", odd_feed()), odd_tables, sql)
     if job_class is EdgeStore:
         lacking_an_end = {report for report in odd_feed() if None in report[2:4]}
-        assert_rows(rows_of(EdgeStore(spark, tmp_path / "store").quarantine.read()), lacking_an_end)
+        assert_rows(rows_of(EdgeStore(spark, tmp_path / "store").quarantine()), lacking_an_end)
 
 
 def test_edge_sample_gives_each_report_one_draw(spark, through_crashes):
@@ -90,23 +95,15 @@ def test_sweep_progress(spark, odd_tables, through_crashes):
     assert_matches_sql(hours, odd_tables, streams.STREAM_SWEEP_PROGRESS_SQL)
 
 
-def test_a_ledger_remembers_keys_across_compaction_and_empty_batches(spark, tmp_path):
-    ledger = Ledger(spark, tmp_path, "key long", ["key"])
-    for label, keys in {"a": [1, 2, 2], "b": [], "c": [2, 3, 1]}.items():
-        ledger.admit(local_table(spark, [(key,) for key in keys], "key long"), label)
-        ledger.compact(fan_in=2)
-    assert rows_of(ledger.admitted("c")) == [(3,)]
-    assert rows_of(ledger.read()) == [(1,), (2,), (3,)]
-
-
-def test_a_batch_reads_only_the_folders_of_its_own_vertices(spark, tmp_path):
-    growth = TriangleGrowth(spark, tmp_path, buckets=8)
-    growth.initialize(graph_of(spark, in_graph(0, wheel(200))))
-    stored = spark.read.parquet(*map(str, tmp_path.glob("pairs/_store/*")))
-    needed = {f"bucket={bucket}" for (bucket,) in rows_of(stored.where("id IN (1, 3)"), "bucket")}
-    for file in tmp_path.glob("pairs/_store/*/bucket=*/*.parquet"):
-        if file.parent.name not in needed:
-            file.write_text("spoilt on purpose")
-    batch = local_table(spark, [(0, 3, 1, 5)], "graph_id long, src long, dst long, day int")
-    TriangleGrowth(spark, tmp_path).apply(batch, "batch-0")
-    assert rows_of(growth.read(), "new_edges", "new_triangles", "total_triangles") == [(1, 2, 202)]
+def test_totals_live_in_sparks_state_and_a_batch_writes_only_what_it_changed(spark, tmp_path):
+    batches = [[(1, 0, 1, 2), (2, 0, 2, 3)], [], [(1, 0, 1, 2), (3, 0, 3, 3)]]
+    job = VertexDegrees(spark, tmp_path / "store")
+    assert rows_of(job.read()) == []
+    for number, reports in enumerate(batches):
+        rows = [(*report, START) for report in reports]
+        write_parquet(tmp_path / "in" / f"{number}.parquet", "edge_feed", rows)
+        job.catch_up(stream_parquet(spark, tmp_path / "in", "edge_feed"))
+    written = rows_of(job.totals.versions(), "batch", "id", "added_degree")
+    assert written == [(0, 1, 1), (0, 2, 2), (0, 3, 1), (2, 3, 3)]
+    state = spark.read.format("statestore").load(str(tmp_path / "store" / "checkpoint"))
+    assert rows_of(state, "key.id", "value.sum") == [(1, 1), (2, 2), (3, 3)]

@@ -40,26 +40,6 @@ def calibrate(measured: DataFrame) -> DataFrame:
     )
 
 
-def merge_calibrations(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Two calibrations as that of all their trials (Chan, Golub and LeVeque, 1979)."""
-
-    def both(name: str) -> list[Column]:
-        return [F.coalesce(f"{side}.{name}", F.lit(0)) for side in ("earlier", "later")]
-
-    (n, m), (first, second), spreads = both("usable_trials"), both("rho"), both("rho_sd")
-    later_share = F.try_divide(m, n + m)
-    squares = (n - 1) * spreads[0] ** 2 + (m - 1) * spreads[1] ** 2
-    squares += (second - first) ** 2 * n * later_share
-    joined = earlier.alias("earlier").join(later.alias("later"), SETTING, "full")
-    return joined.select(
-        *SETTING,
-        sum(both("runs")).alias("runs"),
-        (n + m).alias("usable_trials"),
-        (first + (second - first) * later_share).alias("rho"),
-        F.sqrt(F.try_divide(squares, n + m - 1)).alias("rho_sd"),
-    )
-
-
 def theoretical_retention(calibration: DataFrame) -> DataFrame:
     """Add ``ratio_cubed`` for random vertex sampling, the one method that it always fits."""
     cubed = F.when(F.col("method") == RANDOM_VERTEX, F.pow("ratio", 3))

@@ -6,7 +6,7 @@ group is spread over many.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -39,6 +39,18 @@ def last_by(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -
     return _pick(rows, by, F.max_by, order)
 
 
+def in_batches(values: DataFrame, size: int) -> Iterator[list[int]]:
+    """The values of a table of one column, in order, fetched ``size`` of them at a time."""
+    if size < 1:
+        raise ValueError(f"a batch must hold at least 1, not {size}")
+    remaining, (name,) = values, values.columns
+    while batch := [value for (value,) in remaining.orderBy(name).take(size)]:
+        yield batch
+        if len(batch) < size:
+            break
+        remaining = values.where(F.col(name) > batch[-1])
+
+
 def earlier_rows(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
     """The window of a group's rows before the current one. For groups of bounded size only."""
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

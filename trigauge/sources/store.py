@@ -12,7 +12,7 @@ have moved back down. A plain reader of the folder never sees a superseded or ha
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
@@ -20,15 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from trigauge.plans.ordered import last_by
 from trigauge.plans.scratch import local_table
 from trigauge.plans.skew import SHARD, HotKeys, lookup
 from trigauge.sources.filesystem import Location
 
 _MARKERS = "_commits"
-_LABELS = "_labels"
 _HIDDEN = "_store"
 _COMMIT_PREFIX = "commit="
-_COMMITS_PER_COMPACTION = 16
 _SHARDS_PER_FILE = 10
 _NO_LABEL = "write"
 # Files that were at a path before its first commit count as this one.
@@ -62,8 +61,8 @@ class Commit(NamedTuple):
 class Output:
     """A folder of commits in any file format. For a plain file, the folder is ``<file>.d``.
 
-    Markers are found by number or label and never listed together, so the cost of a write or a
-    read does not grow with the number of commits that have been superseded.
+    Markers are found by number and never listed together, so the cost of a write or a read does
+    not grow with the number of commits that have been superseded.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -98,11 +97,6 @@ class Output:
             number = (commit.since if commit else number) - 1
         return current[::-1]
 
-    def find(self, label: str) -> Commit | None:
-        """The finished commit with this label, by which a retry knows its work is done."""
-        attempts = sorted(map(int, self._at(_LABELS, label).names()))
-        return next(filter(None, map(self._if_finished, attempts)), None)
-
     def superseded(self) -> list[str]:
         """The replaced and half-written folders, which a retention policy may remove."""
         needed = {commit.path for commit in self.current()}
@@ -128,8 +122,6 @@ class Output:
         number = self.started() + 1
         commit = Commit(number, number if since is None else since, label, self.path)
         self._markers(number).create_folder()
-        if label != _NO_LABEL:
-            self._at(_LABELS, label, number).create_folder()
         yield commit
         (self._markers(number) / f"{commit.since}.{label}").create_marker()
         if publish:
@@ -198,9 +190,9 @@ class Table(Output):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
 
-    def append(self, rows: DataFrame, label: str = _NO_LABEL) -> Commit:
+    def append(self, rows: DataFrame) -> Commit:
         """Add ``rows``, all or nothing."""
-        return self._write(rows, self.commit(label))
+        return self._write(rows, self.commit())
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make ``rows`` the whole table, all or nothing."""
@@ -208,7 +200,7 @@ class Table(Output):
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._combined(self.current())
+        return self.read_commits(self.current()).drop("commit")
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits as they were written, each with its ``commit`` number."""
@@ -218,20 +210,6 @@ class Table(Output):
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{_HIDDEN}")
         return reader.parquet(*(commit.path for commit in commits)).select(*schema.names)
 
-    def compact(self, fan_in: int = _COMMITS_PER_COMPACTION) -> None:
-        """Rewrite the last ``fan_in`` commits as one if they are of like span, to keep reads fast.
-
-        Small commits are thus gathered often and large ones rarely, and a row is rewritten only a
-        logarithmic number of times.
-        """
-        recent = self.current()[-fan_in:]
-        while len(recent) == fan_in > 1 and recent[0].span <= 2 * recent[-1].span:
-            self._write(self._combined(recent), self.commit(since=recent[0].since))
-            recent = self.current()[-fan_in:]
-
-    def _combined(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.read_commits(commits).drop("commit")
-
     def _write(self, rows: DataFrame, target: AbstractContextManager[Commit]) -> Commit:
         rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
         with target as commit:
@@ -241,38 +219,22 @@ class Table(Output):
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only its own rows; reading merges them.
-
-    ``merge`` names an aggregate, such as ``F.sum``, for the columns whose values add up across
-    upserts. Every other column takes its latest value.
-    """
+    """A table with one row per key, which is the one that was written last."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        merge: Mapping[str, Callable[[str], Column]] | None = None,
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
     ):
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._merge = merge or {}
 
-    def upsert(self, rows: DataFrame, label: str = _NO_LABEL) -> Commit:
-        """Merge in ``rows``, which hold each key at most once, all or nothing."""
-        commit = self.append(rows, label)
-        self.compact()
-        return commit
+    def upsert(self, rows: DataFrame) -> Commit:
+        """Add or replace ``rows``, which hold each key at most once, all or nothing."""
+        return self.append(rows)
 
-    def _combined(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self.read_commits(commits)
-        if len(commits) > 1:
-            values = (name for name in self.schema.names if name not in self.keys)
-            merged = (self._merge.get(name, _latest)(name).alias(name) for name in values)
-            rows = rows.groupBy(*self.keys).agg(*merged)
-        return rows.select(*self.schema.names)
+    def read(self) -> DataFrame:
+        rows = self.read_commits(commits := self.current())
+        latest = last_by(rows, self.keys, ["commit"]) if len(commits) > 1 else rows
+        return latest.select(*self.schema.names)
 
 
 class GraphTable:
@@ -304,10 +266,10 @@ class GraphTable:
         return lookup(rows, versions, ["graph_id", "commit"], "left_semi").drop("commit")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Publish ``rows`` as the whole table at ``path``, and return them as stored."""
     with Output(rows.sparkSession, path).replacement(publish=True) as commit:
-        rows.write.parquet(commit.path)
+        rows.write.options(**(options or {})).parquet(commit.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(commit.published_path)
 
 
@@ -327,7 +289,3 @@ def grouped_for_writing(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 def _folder_name(number: int) -> str:
     # Numbers are padded so that files sort in the order they were written.
     return f"{_COMMIT_PREFIX}{number:08d}"
-
-
-def _latest(name: str) -> Column:
-    return F.max_by(name, "commit")

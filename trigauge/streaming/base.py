@@ -1,27 +1,63 @@
-"""What the streaming jobs share: applying each micro-batch to stored tables exactly once.
+"""What the streaming jobs share: state that Spark keeps, and stored tables that follow it.
 
-Spark replays an unfinished micro-batch under the same number. Each write is labelled with that
-number, so a replay can tell which of its writes have happened. Rows count however late they come,
-so there is no watermark, and what must be remembered for good lives in tables, not on executors.
+Running totals and the keys already seen live in Spark's state store, which is checkpointed with the
+stream's position. Rows count however late they come, so there is no watermark. A micro-batch writes
+the present values of the keys that it changed, never their increments, so Spark may replay it.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trigauge.plans.scratch import scratch_scope
-from trigauge.sources.store import Table
+from trigauge.session import session_settings
+from trigauge.sources.filesystem import Location
 
-INITIAL_LOAD = "initial"
+INITIAL_LOAD = -1
+
+# State that is never dropped outgrows the heap. These apply unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class ChangeLog:
+    """A plain Parquet table, partitioned by ``batch``, in which a key's latest values count.
+
+    A row may leave columns out, and they keep the values that they had.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._folder, self._schema, self._keys = Location(spark, path), schema, list(keys)
+        self._folder.create_folder()
+
+    def append(self, rows: DataFrame, batch: int, options: Mapping[str, str] | None = None) -> None:
+        """Upsert ``rows``. Doing so again for the same batch changes no value."""
+        rows.write.options(**(options or {})).parquet(f"{self._folder}/batch={batch}", "append")
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """Every row as it was written, or those of the batches ``before`` a given one."""
+        reader = self._folder.spark.read.schema(f"{self._schema}, batch long")
+        rows = reader.parquet(str(self._folder))
+        return rows if before is None else rows.where(F.col("batch") < before)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """One row per key, as it is now or as it was ``before`` a batch."""
+        rows = self.versions(before)
+        values = (name for name in rows.columns if name not in (*self._keys, "batch"))
+        latest = (F.max_by(name, F.nvl2(name, "batch", F.lit(None))).alias(name) for name in values)
+        return rows.groupBy(*self._keys).agg(*latest)
 
 
 class StreamJob(ABC):
-    """A stream that maintains tables under ``path``. Making it again on that path resumes it."""
+    """A stream that maintains a table under ``path``. Making it again on that path resumes it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -30,67 +66,48 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as ``"1 minute"``, or just until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self._apply_in_scope)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
+        state = {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        with session_settings(self.spark, state):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, and return :meth:`read`."""
         self.start(stream).awaitTermination()
         return self.read()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose micro-batches go to :meth:`apply`."""
-        return stream
-
     @abstractmethod
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Store the effect of one micro-batch. Doing so again with its label changes nothing."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's streaming query, with its sink."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def _apply_in_scope(self, batch: DataFrame, number: int) -> None:
-        with scratch_scope(self.spark):
-            self.apply(batch, f"batch-{number}")
 
+class RunningTotals(StreamJob):
+    """A streaming aggregation whose changed rows are upserted into the table :attr:`totals`."""
 
-class Ledger(Table):
-    """A table that admits each key once, however often and however late it is delivered.
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path)
+        self.totals = ChangeLog(spark, f"{path}/totals", schema, keys)
 
-    The first key column should be an integer that rises with time. A batch is compared only with
-    the stored rows within its own range of that column, and Parquet skips the rest.
-    """
+    @abstractmethod
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """The totals of all that the stream has delivered."""
+
+    def apply(self, changed: DataFrame, batch: int) -> None:
+        """Store the totals that one micro-batch has changed."""
+        self.totals.append(changed, batch)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+
+    def read(self) -> DataFrame:
+        return self.totals.read()
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema, partition_by)
-        self._keys = list(keys)
-
-    def admit(self, rows: DataFrame, label: str) -> None:
-        """Store the rows with new keys, unless that was done under this label already."""
-        if self.find(label):
-            return
-        self.compact()
-        news = rows.dropDuplicates(self._keys)
-        if self.current():
-            rising = self._keys[0]
-            lowest, highest = rows.agg(F.min(rising), F.max(rising)).first()
-            nearby = self.read().where(F.col(rising).between(F.lit(lowest), F.lit(highest)))
-            news = news.join(nearby, self._keys, "left_anti")
-        self.append(news, label)
-
-    def admitted(self, label: str) -> DataFrame:
-        """The rows that were new under this label."""
-        return self.read_commits([self.find(label)]).drop("commit")
+    def _load_once(self, load: Callable[[], None]) -> None:
+        done = Location(self.spark, f"{self.path}/_loaded")
+        if not done.exists():
+            load()
+            done.create_marker()

@@ -7,87 +7,67 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from trigauge.functions.draws import uniform
 from trigauge.graph import EDGE, VERTEX, Graph, graph_from_edges
 from trigauge.grid import DEFAULT_RATIO, DEFAULT_SEED, check_ratio
-from trigauge.operators.structure import degrees
-from trigauge.sources.store import KeyedTable, Table
-from trigauge.sources.tables import SCHEMAS
-from trigauge.streaming.base import INITIAL_LOAD, Ledger, StreamJob
+from trigauge.sources.filesystem import Location
+from trigauge.streaming.base import INITIAL_LOAD, RunningTotals, StreamJob
 
+# A task writes one graph's reports within a run of 2 ** 22 numbers, so a busy graph is spread.
+_RUN_BITS = 22
 
-class EdgeStore(StreamJob):
-    """The corpus plus the feed, as distinct edges with ``copies, is_new, last_seen_at``.
 
-    Reports that lack an end are set aside in :attr:`quarantine`.
-    """
+class EdgeStore(RunningTotals):
+    """The corpus plus the feed, as distinct edges with ``copies, is_new, last_seen_at``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.quarantine = Table(spark, f"{path}/quarantine", SCHEMAS["edge_feed"])
-        self._reports = _report_ledger(spark, path)
-        self._edges = KeyedTable(
-            spark,
-            f"{path}/edges",
-            "graph_id long, src long, dst long, copies long, is_new boolean, "
-            "last_seen_at timestamp",
-            EDGE,
-            merge={"copies": F.sum, "is_new": F.bool_and, "last_seen_at": F.max},
+        schema = (
+            "graph_id long, src long, dst long, set_aside long, "
+            "loaded long, reported long, last_seen_at timestamp"
         )
+        super().__init__(spark, path, schema, [*EDGE, "set_aside"])
 
     def initialize(self, corpus: Graph) -> None:
         """Start the store from ``corpus``, unless that has been done."""
-        if not self._edges.find(INITIAL_LOAD):
-            known = {"is_new": F.lit(False), "last_seen_at": F.lit(None)}
-            self._edges.upsert(corpus.distinct_edges().withColumns(known), INITIAL_LOAD)
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self._reports.admit(batch, label)
-        reports = self._reports.admitted(label)
-        if not self.quarantine.find(label):
-            self.quarantine.append(reports.where(~_has_both_ends()), label)
-            self.quarantine.compact()
-        if not self._edges.find(label):
-            arrivals = reports.where(_has_both_ends()).groupBy(*EDGE)
-            changes = arrivals.agg(
-                F.count("*").alias("copies"), F.max("seen_at").alias("last_seen_at")
-            )
-            self._edges.upsert(changes.withColumn("is_new", F.lit(True)), label)
+        loaded = corpus.distinct_edges().withColumnRenamed("copies", "loaded")
+        self._load_once(lambda: self.totals.append(loaded, INITIAL_LOAD))
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        # A report that lacks an end stays a row of its own, under its number.
+        set_aside = F.when(~_has_both_ends(), F.col("feed_no")).alias("set_aside")
+        by_edge = _reports(stream).groupBy(*EDGE, set_aside)
+        return by_edge.agg(F.count("*").alias("reported"), F.max("seen_at").alias("last_seen_at"))
 
     def read(self) -> DataFrame:
-        return self._edges.read()
+        copies = F.zeroifnull("loaded") + F.zeroifnull("reported")
+        is_new = F.col("loaded").isNull()
+        edges = self.totals.read().where(_has_both_ends())
+        return edges.select(*EDGE, copies.alias("copies"), is_new.alias("is_new"), "last_seen_at")
 
+    def quarantine(self) -> DataFrame:
+        """The reports that lack an end, once each."""
+        rows = self.totals.read().where(F.col("set_aside").isNotNull())
+        return rows.select("set_aside", *EDGE, "last_seen_at").toDF("feed_no", *EDGE, "seen_at")
 
-class VertexDegrees(StreamJob):
+
+class VertexDegrees(RunningTotals):
     """``base_degree, added_degree, degree`` of every vertex that the feed has touched."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._reports = _report_ledger(spark, path)
-        self._degrees = KeyedTable(
-            spark,
-            f"{path}/degrees",
-            "graph_id long, id long, base_degree long, added_degree long",
-            VERTEX,
-            merge={"base_degree": F.sum, "added_degree": F.sum},
-        )
+        schema = "graph_id long, id long, base_degree long, added_degree long"
+        super().__init__(spark, path, schema, VERTEX)
 
     def initialize(self, corpus: Graph) -> None:
         """Store the degrees of ``corpus``, unless that has been done."""
-        if not self._degrees.find(INITIAL_LOAD):
-            parts = {"base_degree": F.col("degree"), "added_degree": F.lit(0)}
-            self._degrees.upsert(degrees(corpus).withColumns(parts), INITIAL_LOAD)
+        self._load_once(lambda: self.totals.append(_degrees(corpus, "base_degree"), INITIAL_LOAD))
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self._reports.admit(batch, label)
-        if not self._degrees.find(label):
-            added = degrees(graph_from_edges(self._reports.admitted(label)))
-            parts = {"base_degree": F.lit(0), "added_degree": F.col("degree")}
-            self._degrees.upsert(added.withColumns(parts), label)
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return _degrees(graph_from_edges(_reports(stream)), "added_degree")
 
     def read(self) -> DataFrame:
-        touched = self._degrees.read().where(F.col("added_degree") > 0)
+        touched = self.totals.read().dropna(subset="added_degree").fillna(0)
         return touched.withColumn("degree", F.col("base_degree") + F.col("added_degree"))
 
 
@@ -103,26 +83,27 @@ class EdgeSample(StreamJob):
         super().__init__(spark, path)
         check_ratio(ratio)
         self._is_drawn = uniform(seed, "report", "feed_no") < ratio
-        self._sample = Ledger(
-            spark,
-            f"{path}/sample",
-            "feed_no long, graph_id long, src long, dst long",
-            keys=["feed_no"],
-            partition_by=["graph_id"],
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(_has_both_ends() & self._is_drawn)
+        self._folder = Location(spark, f"{path}/sample")
+        self._folder.create_folder()
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self._sample.admit(batch, label)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        kept = _reports(stream.where(_has_both_ends() & self._is_drawn).select("feed_no", *EDGE))
+        by_graph = kept.repartition("graph_id", F.shiftright("feed_no", _RUN_BITS))
+        sink = by_graph.writeStream.format("parquet").option("path", str(self._folder))
+        return sink.partitionBy("graph_id")
 
     def read(self) -> DataFrame:
-        return self._sample.read()
+        reader = self.spark.read.schema("feed_no long, src long, dst long, graph_id long")
+        return reader.parquet(str(self._folder)).select("feed_no", *EDGE)
+
+
+def _reports(stream: DataFrame) -> DataFrame:
+    return stream.dropDuplicates(["feed_no"])
 
 
-def _report_ledger(spark: SparkSession, path: str) -> Ledger:
-    return Ledger(spark, f"{path}/reports", SCHEMAS["edge_feed"], ["feed_no"])
+def _degrees(graph: Graph, name: str) -> DataFrame:
+    ends = graph.edges.select("graph_id", F.explode(F.array("src", "dst")).alias("id"), "copies")
+    return ends.groupBy(*VERTEX).agg(F.sum("copies").alias(name))
 
 
 def _has_both_ends() -> Column:

@@ -5,90 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trigauge.analysis.calibration import calibrate, merge_calibrations
+from trigauge.analysis.calibration import calibrate
 from trigauge.analysis.trials import clean_trials, is_complete, result_ratio
 from trigauge.functions.times import utc_hour
 from trigauge.grid import SETTING
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import lookup
-from trigauge.sources.store import KeyedTable
-from trigauge.streaming.base import Ledger, StreamJob
+from trigauge.streaming.base import RunningTotals
 
 
-class LiveCalibration(StreamJob):
-    """The calibration table, kept current against a fixed table of exact counts.
-
-    Each batch is calibrated by itself and merged into the table, which has one row per setting.
-    """
+class LiveCalibration(RunningTotals):
+    """The calibration table, kept current against a fixed table of exact counts."""
 
     def __init__(self, spark: SparkSession, path: str, counts: DataFrame):
-        super().__init__(spark, path)
+        schema = (
+            "method string, ratio double, runs long, usable_trials long, rho double, rho_sd double"
+        )
+        super().__init__(spark, path, schema, SETTING)
         per_graph = counts.groupBy("graph_id").agg(F.max("exact_count").alias("exact_count"))
         self._counts = materialize(per_graph)
-        self._calibration = KeyedTable(
-            spark,
-            f"{path}/calibration",
-            "method string, ratio double, runs long, usable_trials long, rho double, rho_sd double",
-            SETTING,
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_trials(stream)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if not self._calibration.find(label):
-            news = calibrate(result_ratio(lookup(batch, self._counts, ["graph_id"], "left")))
-            self._calibration.upsert(merge_calibrations(self.read(), news), label)
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return calibrate(result_ratio(clean_trials(stream).join(self._counts, "graph_id", "left")))
 
-    def read(self) -> DataFrame:
-        return self._calibration.read()
 
-
-class SweepProgress(StreamJob):
+class SweepProgress(RunningTotals):
     """Per UTC hour: ``runs, complete_runs, failed_runs``, distinct ``graphs``, ``busy_seconds``.
 
     A late row corrects its own hour.
     """
 
-    _MEASURES = ("runs", "complete_runs", "failed_runs", "graphs", "busy_seconds")
-
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._graphs_seen = Ledger(
-            spark, f"{path}/graphs", "hour long, graph_id long", ["hour", "graph_id"]
-        )
-        self._hours = KeyedTable(
-            spark,
-            f"{path}/hours",
+        schema = (
             "hour_start timestamp, runs long, complete_runs long, failed_runs long, graphs long, "
-            "busy_seconds double",
-            ["hour_start"],
-            merge=dict.fromkeys(self._MEASURES, F.sum),
+            "busy_seconds double"
         )
+        super().__init__(spark, path, schema, ["hour_start"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        complete = is_complete(stream)
-        seconds = F.col("count_seconds") + F.col("sample_seconds")
-        return stream.select(
-            F.unix_seconds(utc_hour("logged_at")).alias("hour"),
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        complete, seconds = is_complete(stream), F.col("count_seconds") + F.col("sample_seconds")
+        runs = stream.select(
+            utc_hour("logged_at").alias("hour_start"),
             "graph_id",
-            F.lit(1).alias("runs"),
-            complete.cast("int").alias("complete_runs"),
-            F.col("graph_id").isNull().cast("int").alias("failed_runs"),
-            F.when(complete, seconds).alias("busy_seconds"),
+            complete.alias("complete"),
+            F.when(complete, seconds).otherwise(0.0).alias("seconds"),
         )
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if self._hours.find(label):
-            return
-        self._graphs_seen.admit(batch.where(F.col("complete_runs") == 1), label)
-        first_sightings = self._graphs_seen.admitted(label).withColumn("graphs", F.lit(1))
-        changes = (
-            batch.unionByName(first_sightings, allowMissingColumns=True)
-            .groupBy(F.timestamp_seconds("hour").alias("hour_start"))
-            .agg(*(F.sum(name).alias(name) for name in self._MEASURES))
+        # A stream has no distinct count, so each graph's first sighting in an hour is counted.
+        sightings = runs.where("complete").select("hour_start", "graph_id").dropDuplicates()
+        return (
+            runs.unionByName(sightings, allowMissingColumns=True)
+            .groupBy("hour_start")
+            .agg(
+                F.count("complete").alias("runs"),
+                F.count_if("complete").alias("complete_runs"),
+                F.count_if(F.col("graph_id").isNull()).alias("failed_runs"),
+                F.count_if(F.col("complete").isNull()).alias("graphs"),
+                F.sum("seconds").alias("busy_seconds"),
+            )
         )
-        self._hours.upsert(changes.fillna(0), label)
-
-    def read(self) -> DataFrame:
-        return self._hours.read()

@@ -9,90 +9,78 @@ from trigauge.functions.times import utc_day_number
 from trigauge.graph import EDGE, VERTEX, Graph, graph_from_edges
 from trigauge.operators.structure import adjacent_pairs
 from trigauge.operators.triangles import triangle_count
-from trigauge.plans.scratch import materialize
+from trigauge.plans.scratch import materialize, scratch_path, scratch_scope
 from trigauge.plans.skew import lookup, sized
 from trigauge.sources.filesystem import Location
-from trigauge.sources.store import KeyedTable
-from trigauge.streaming.base import INITIAL_LOAD, StreamJob
+from trigauge.sources.skipping import SMALL_PAGES, VERTEX_HASH, rows_at, sorted_by_vertex
+from trigauge.streaming.base import INITIAL_LOAD, ChangeLog, RunningTotals
 
 # Day numbers for the pairs of the initial corpus, and for a pair that has not been seen.
 _ALWAYS = -(2**31)
 _NEVER = 2**31 - 1
 
-BUCKETS = 16
-
 _SIDE = [*VERTEX, "nbr"]
+_GRAPH_DAY = ["graph_id", "day"]
 _DAYS = ("old_day", "day")
 _BOTH_WAYS = (("src", "dst"), ("dst", "src"))
 
 
-class TriangleGrowth(StreamJob):
+class TriangleGrowth(RunningTotals):
     """Per graph and UTC ``seen_day``: ``new_edges, new_triangles, total_triangles``.
 
     A pair of vertices dates from its earliest report, and a triangle from its latest side. A late
     report can move a pair to an earlier day, and triangles with it. Only earliest days matter, so
     redelivered reports are harmless. Loops and reports without a time are ignored.
 
-    A pair is stored under each of its ends, in that vertex's folder among ``buckets``. A batch
-    reads only the folders of the vertices it reports, so a large corpus should have more folders
-    than a batch has vertices. The number is fixed when the store is first opened.
+    Spark's state holds each reported pair's earliest day. Closing triangles takes whole adjacency
+    lists, so a pair is also stored under each of its ends in :attr:`sides`, sorted by vertex. A
+    batch reads only the pages of the vertices that it reports.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
-        super().__init__(spark, path)
-        layout = Location(spark, f"{path}/buckets")
-        if not layout.names():
-            (layout / str(buckets)).create_folder()
-        self._bucket = F.pmod(F.xxhash64(*VERTEX), int(layout.names()[0])).cast("int")
-        self._pairs = KeyedTable(
-            spark,
-            f"{path}/pairs",
-            "graph_id long, id long, nbr long, day int, bucket int",
-            ["bucket", *_SIDE],
-            merge={"day": F.min},
-            partition_by=["bucket"],
-        )
-        self._days = KeyedTable(
-            spark,
-            f"{path}/days",
-            "graph_id long, day int, new_edges long, new_triangles long",
-            ["graph_id", "day"],
-            merge={"new_edges": F.sum, "new_triangles": F.sum},
-        )
+    def __init__(self, spark: SparkSession, path: str):
+        totals = "graph_id long, day int, new_edges long, new_triangles long"
+        super().__init__(spark, path, totals, _GRAPH_DAY)
+        sides = f"graph_id long, id long, nbr long, day int, {VERTEX_HASH} long"
+        self.sides = ChangeLog(spark, f"{path}/sides", sides, _SIDE)
 
     def initialize(self, corpus: Graph) -> None:
         """Store the pairs and triangle counts of ``corpus``. Call this before the first batch."""
-        if not self._pairs.find(INITIAL_LOAD):
-            if self._days.current():
+
+        def load() -> None:
+            if Location(self.spark, f"{self.path}/checkpoint").exists():
                 raise RuntimeError("the corpus must be loaded before any edges arrive")
-            pairs = adjacent_pairs(corpus.edges).withColumn("day", F.lit(_ALWAYS))
-            self._store(pairs, INITIAL_LOAD)
-        if not self._days.find(INITIAL_LOAD):
+            always = F.lit(_ALWAYS).alias("day")
+            self._store(adjacent_pairs(corpus.edges).select(*EDGE, always), INITIAL_LOAD)
             counts = triangle_count(corpus).withColumnRenamed("triangles", "new_triangles")
-            dated = counts.withColumns({"day": F.lit(_ALWAYS), "new_edges": F.lit(0)})
-            self._days.upsert(dated, INITIAL_LOAD)
+            self.totals.append(counts.select("*", always), INITIAL_LOAD)
+
+        with scratch_scope(self.spark):
+            self._load_once(load)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         usable = stream.dropna(subset=["src", "dst", "seen_at"])
-        return usable.select(*EDGE, utc_day_number("seen_at").alias("day"))
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        # Pairs are written last, so a replay of an unfinished batch finds the same changes.
-        if self._pairs.find(label):
-            return
-        reported = materialize(adjacent_pairs(batch, F.min("day").alias("day")))
-        touched = graph_from_edges(reported)
-        known = materialize(self._sides_at(materialize(touched.vertices)))
-        moved = materialize(_moved_pairs(reported, known))
-        if not self._days.find(label):
+        return adjacent_pairs(usable, F.min(utc_day_number("seen_at")).alias("day"))
+
+    def apply(self, changed: DataFrame, batch: int) -> None:
+        # Only earlier batches are read, so a replay works out the same rows again.
+        with scratch_scope(self.spark):
+            # The stream's own session has adaptive execution switched off, so the rows leave it.
+            changed.write.parquet(folder := scratch_path(self.spark, "reported"))
+            reported = self.spark.read.schema(changed.schema).parquet(folder)
+            touched = graph_from_edges(reported)
+            known = rows_at(self.sides.versions(before=batch).drop("batch"), touched.vertices)
+            moved = materialize(_moved_pairs(reported, known))
             triangles = _triangles_on(touched.with_edges(moved), known)
-            self._days.upsert(_daily_changes(moved, triangles), label)
-        self._store(moved, label)
+            changes = materialize(_daily_changes(moved, triangles))
+            earlier = self.totals.read(before=batch).join(changes, _GRAPH_DAY, "left_semi")
+            sums = (F.sum(name).alias(name) for name in ("new_edges", "new_triangles"))
+            self.totals.append(earlier.unionByName(changes).groupBy(_GRAPH_DAY).agg(*sums), batch)
+            self._store(moved, batch)
 
     def read(self) -> DataFrame:
         # A graph has one row per calendar day, which bounds the window.
         so_far = F.sum("new_triangles").over(Window.partitionBy("graph_id").orderBy("day"))
-        days = self._days.read().withColumn("total_triangles", so_far)
+        days = self.totals.read().withColumn("total_triangles", so_far)
         return days.where(F.col("new_edges") > 0).select(
             "graph_id",
             F.date_from_unix_date("day").alias("seen_day"),
@@ -101,15 +89,8 @@ class TriangleGrowth(StreamJob):
             "total_triangles",
         )
 
-    def _store(self, pairs: DataFrame, label: str) -> None:
-        self._pairs.upsert(_sides(pairs, "day").withColumn("bucket", self._bucket), label)
-
-    def _sides_at(self, vertices: DataFrame) -> DataFrame:
-        """Every stored version of the pairs of some ``vertices``, as ``graph_id, id, nbr, day``."""
-        buckets = [row[0] for row in vertices.select(self._bucket).distinct().collect()]
-        stored = self._pairs.read_commits(self._pairs.current())
-        nearby = stored.where(F.col("bucket").isin(buckets)).select(*_SIDE, "day")
-        return lookup(nearby, vertices, VERTEX, "left_semi")
+    def _store(self, pairs: DataFrame, batch: int) -> None:
+        self.sides.append(sorted_by_vertex(_sides(pairs, "day"), "nbr"), batch, SMALL_PAGES)
 
 
 def _sides(pairs: DataFrame, *columns: str) -> DataFrame:
