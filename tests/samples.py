@@ -107,9 +107,10 @@ def write_parquet(file: Path, name: str, rows: Iterable[tuple]) -> None:
 
 
 def write_odd_tables(folder: Path) -> str:
-    """All ten tables, full of nulls, repeats, ties, extreme ids and damaged lines."""
+    """All eleven tables, full of nulls, repeats, ties, extreme ids and damaged lines."""
     tables = {
         "graph_edges": MIXED,
+        "hub_edges": MIXED + [(2, 0, 0)] * 130 + [(2, 0, LOWEST), (2, HIGHEST, 0)],
         "start_vertices": START_LIST,
         "keep_vertices": KEEP_LIST,
         "edge_lines": _odd_edge_lines(),

@@ -31,6 +31,20 @@ def test_the_outputs_of_one_command_are_the_inputs_of_the_next(spark, tmp_path):
     assert rows_of(read_written_table(spark, estimates), "graph_id", "method", "ratio") == verdicts
 
 
+def test_a_study_is_confirmed_and_its_files_are_handed_over(spark, tmp_path):
+    corpus = write_files(tmp_path / "corpus", {3: edge_text(clique(4)), "log": "Error occurred"})
+    grid = ("--methods", "random", "--ratios", 1)
+    assert run("work-study", corpus, tmp_path / "study", *grid) == 0
+    assert run("confirm", corpus, tmp_path, "--study", tmp_path / "study", "--reruns", 1) == 0
+    assert rows_of(read_written_table(spark, tmp_path / "comparison"), "results") == [([4],)]
+    assert run("publish", corpus, tmp_path / "samples", *grid) == 0
+    sample = tmp_path / "samples/3/1.0/random/graph"
+    assert run("adjacency", sample, tmp_path / "lists", "--directions", "either") == 0
+    assert rows_of(read_written_table(spark, tmp_path / "lists"), "degree") == [(3,)] * 4
+    assert [run("consolidate", f"{corpus}/log", tmp_path / "whole") for _ in range(2)] == [0, 1]
+    assert (tmp_path / "whole").read_text() == "Error occurred\n"
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_file_that_does_not_load_gives_exit_code_one(tmp_path, caplog):
     corpus = write_files(tmp_path / "corpus", {0: "1 2\n", 1: "oops\n"})

@@ -13,9 +13,12 @@ from trigauge.analysis.scoring import LOSSES
 from trigauge.analysis.trials import clean_trials
 from trigauge.grid import CELL, COUNT_GRID, DEFAULT_SEED, EXPORT_GRID, METHODS, Grid, check_ratio
 from trigauge.jobs import baselines, counting, exporting, loading, scoring, study
+from trigauge.jobs.adjacency import DIRECTIONS, PAGE_SIZE, AdjacencyStore
 from trigauge.jobs.auditing import audit_samples
+from trigauge.jobs.confirming import RERUNS, confirm_best_settings
 from trigauge.jobs.deliveries import count_delivery
 from trigauge.jobs.estimating import Recommender
+from trigauge.jobs.publishing import consolidate_trial_log, publish_sweep
 from trigauge.jobs.resume import GRAPHS_PER_BATCH
 from trigauge.learning.pooling import PooledCalibration
 from trigauge.operators.components import connected_components
@@ -39,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = options.run(build_session(f"trigauge {options.command}"), options)
-    except (EdgeListError, HeaderError, FileNotFoundError) as error:
+    except (EdgeListError, HeaderError, FileNotFoundError, FileExistsError) as error:
         logger.error("%s", error)
         return 1
     result.show(options.show, truncate=60)
@@ -195,6 +198,39 @@ def _import_properties(spark: SparkSession, options: argparse.Namespace) -> Data
     return write_table(PropertyFile(spark, options.properties).table(), options.output)
 
 
+def _work_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a study with the work of counting as the cost, and show each graph's best setting."""
+    graph = read_graph_corpus(spark, options.corpus, options.graph_ids)
+    given = _given(options, "methods", "ratios", "seed")
+    best = study.work_study(graph, options.output, **given).where("best")
+    return best.select(*CELL, "exact_count", "estimate", "cost_ratio", "lam_1")
+
+
+def _confirm(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rerun each graph's best setting in a study with fresh draws, and compare the errors."""
+    graph = read_graph_corpus(spark, options.corpus, options.graph_ids)
+    return confirm_best_settings(graph, **_given(options, "study", "output", "reruns", "seed"))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Save a grid of samples as plain text, each at <graph>/<ratio>/<method>/graph."""
+    given = _given(options, "graph_ids", "methods", "ratios", "seed", "graphs_per_batch")
+    return publish_sweep(spark, options.corpus, options.output, **given)
+
+
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write a trial log, with all that was appended to it, as one new plain file."""
+    lines = consolidate_trial_log(spark, options.trial_log, options.output)
+    return lines.groupBy(F.col("status").alias("lines")).count()
+
+
+def _adjacency(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store every vertex's adjacency lists in pages of bounded size."""
+    graph = read_graph_corpus(spark, options.corpus, options.graph_ids)
+    given = _given(options, "directions", "page_size")
+    return AdjacencyStore.build(graph, options.output, **given).pages()
+
+
 def _given(options: argparse.Namespace, *names: str) -> dict:
     return {name: getattr(options, name) for name in names}
 
@@ -217,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=run.__doc__, description=run.__doc__, parents=groups, allow_abbrev=False
         )
-        command.add_argument("output", help="the folder to write to")
+        command.add_argument("output", help="the path to write to")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.set_defaults(run=run)
         return command
@@ -254,6 +290,17 @@ def _parser() -> argparse.ArgumentParser:
     add("score", _score, logs)
     add("best", _best, logs).add_argument("--loss", choices=LOSSES, default=LOSSES[0])
     add("study", _study, corpus, _grid_options(COUNT_GRID), seeded)
+    add("work-study", _work_study, corpus, _grid_options(Grid(METHODS)), seeded)
+    confirm = add("confirm", _confirm, corpus, seeded)
+    confirm.add_argument("--study", required=True, help="the output of a study of this corpus")
+    confirm.add_argument("--reruns", type=int, default=RERUNS, metavar="N")
+    add("publish", _publish, corpus, _grid_options(EXPORT_GRID), seeded, batched)
+    log = argparse.ArgumentParser(add_help=False)
+    log.add_argument("trial_log", help="the trial log")
+    add("consolidate", _consolidate, log)
+    adjacency = add("adjacency", _adjacency, corpus)
+    adjacency.add_argument("--directions", choices=DIRECTIONS, nargs="+", default=DIRECTIONS)
+    adjacency.add_argument("--page-size", type=int, default=PAGE_SIZE, metavar="N")
     estimate = add("estimate", _estimate, corpus, seeded)
     estimate.add_argument("--target-error", type=float, default=0.1, metavar="SHARE")
     learn = add("learn", _learn, logs)

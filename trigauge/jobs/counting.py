@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trigauge.graph import Graph
 from trigauge.grid import CELL, COUNT_GRID, DEFAULT_SEED, Grid, Setting
 from trigauge.jobs.resume import GRAPHS_PER_BATCH, catch_up_log, record_pending_work, settings_of
-from trigauge.jobs.timing import Stopwatch, in_hundredths, split_times
+from trigauge.jobs.timing import Stopwatch, counting_effort, in_hundredths, split_times
 from trigauge.operators.sweeps import sample_sets
 from trigauge.plans.scratch import scratch_scope
 from trigauge.sources.edge_lists import Corpus
@@ -29,12 +29,15 @@ _RECORD_SCHEMA = (
 _TIMES = ("count_seconds", "sample_seconds")
 
 
-def run_trials(graph: Graph, settings: Sequence[Setting], seed: int = DEFAULT_SEED) -> DataFrame:
+def run_trials(
+    graph: Graph, settings: Sequence[Setting], seed: int = DEFAULT_SEED, with_work: bool = False
+) -> DataFrame:
     """A timed trial per cell: the sample's size, its triangles as ``result``, and both times.
 
     The samples are stored before the clock for counting starts, so no lazy work is billed to the
     wrong phase. All trials of one call run together and share its times. To time a setting by
-    itself, use :func:`run_trial` on one graph.
+    itself, use :func:`run_trial` on one graph. ``with_work`` adds each trial's ``work``, which is
+    measured after the clock has stopped.
     """
     with scratch_scope(graph.spark) as keep:
         clock = Stopwatch()
@@ -44,6 +47,9 @@ def run_trials(graph: Graph, settings: Sequence[Setting], seed: int = DEFAULT_SE
         sample_seconds = clock.lap()
         counts = keep(reduce(DataFrame.unionByName, (samples.counts() for samples in drawn)))
         times = {"count_seconds": F.lit(clock.lap()), "sample_seconds": F.lit(sample_seconds)}
+        if with_work:
+            work = reduce(DataFrame.unionByName, (samples.work() for samples in drawn))
+            counts = keep(counts.join(work, CELL))
     return counts.withColumns(times)
 
 
@@ -98,22 +104,30 @@ def count_sweep(
     seed: int = DEFAULT_SEED,
     graphs_per_batch: int = GRAPHS_PER_BATCH,
     time_each: bool = False,
+    split_by_work: bool = False,
 ) -> DataFrame:
     """Run the trial of every cell of a grid that has not been run yet, and return them all.
 
     Trials are stored in the table ``<output>/trials``, one record per cell and seed, and appended
     to the trial log ``<output>/log``. The whole grid runs in one pass, whose times are split among
-    the cells by their sampled edges. With ``time_each``, settings run one by one on the same parsed
-    files: far slower, but each is then measured and not apportioned.
+    the cells by their sampled edges. ``split_by_work`` takes a further pass to measure each cell's
+    work, so that a sample around hubs gets more of the counting time. With ``time_each``, settings
+    run one by one on the same parsed files: far slower, but each is then timed and not apportioned.
     """
     grid, records = Grid(methods, ratios), sweep_trials(spark, output)
     seeded = {"seed": F.lit(seed).cast("long")}
 
+    def timed(graph: Graph, settings: Sequence[Setting]) -> DataFrame:
+        trials = run_trials(graph, settings, seed, with_work=split_by_work)
+        if not split_by_work:
+            return split_times(trials, "sampled_edges", *_TIMES)
+        trials = split_times(trials, "sampled_edges", "sample_seconds")
+        return split_times(trials, counting_effort(), "count_seconds")
+
     def count(graph: Graph, pending: DataFrame) -> DataFrame:
         settings = settings_of(pending)
         passes = [[setting] for setting in settings] if time_each else [settings]
-        timed = (split_times(run_trials(graph, p, seed), "sampled_edges", *_TIMES) for p in passes)
-        return reduce(DataFrame.unionByName, timed).withColumns(seeded)
+        return reduce(DataFrame.unionByName, (timed(graph, p) for p in passes)).withColumns(seeded)
 
     trials = record_pending_work(
         Corpus(spark, corpus),

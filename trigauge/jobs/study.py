@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigauge.analysis.calibration import calibrate, theoretical_retention
@@ -16,6 +16,7 @@ from trigauge.grid import (
     CELL,
     COUNT_GRID,
     DEFAULT_SEED,
+    METHODS,
     RANDOM_VERTEX,
     Grid,
     Setting,
@@ -24,7 +25,7 @@ from trigauge.grid import (
 from trigauge.jobs.baselines import exact_baseline
 from trigauge.jobs.counting import count_sweep
 from trigauge.jobs.resume import GRAPHS_PER_BATCH, settings_of
-from trigauge.operators.sweeps import sweep_triangle_counts
+from trigauge.operators.sweeps import sweep_triangle_counts, sweep_work
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.sources.edge_lists import OK
 from trigauge.sources.store import Table, write_table
@@ -55,13 +56,35 @@ def sampling_study(
     """
     grid = Grid(methods, ratios)
     trials = _count_missing_cells(corpus, f"{output}/trials", grid, seed)
-    whole = trials.where(Grid([_WHOLE_GRAPH.method], [_WHOLE_GRAPH.ratio]).holds()).select(
+    whole = trials.where(_is_whole_graph()).select(
         "graph_id", F.col("sampled_edges").alias("full_edges"), F.col("result").alias("exact_count")
     )
     measured = result_ratio(trials.where(grid.holds()).join(whole, "graph_id"))
-    calibration = write_table(theoretical_retention(calibrate(measured)), f"{output}/calibration")
-    scored = score_trials(measured, calibration, cost="sampled_edges", full="full_edges")
-    return _store_with_best(scored, output)
+    return _judge(measured, output, cost="sampled_edges", full="full_edges")
+
+
+def work_study(
+    corpus: Graph,
+    output: str,
+    *,
+    methods: Sequence[str] = METHODS,
+    ratios: Sequence[float] = COUNT_GRID.ratios,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """A study in which the cost of a trial is the ``work`` of counting its sample.
+
+    Like the share of edges, work is the same on every run. Like a time, it shows that a sample
+    around hubs is dearer to count than another of its size. Writes the tables ``cells`` and
+    ``graphs``, the latter with each graph's ``full_work``, and then ``calibration``, ``scored`` and
+    ``best`` under ``output``.
+    """
+    grid = Grid(methods, ratios)
+    counted = sweep_work(corpus, _with_whole_graph(grid), seed)
+    totals = F.col("work").alias("full_work"), F.col("result").alias("exact_count")
+    whole = counted.where(_is_whole_graph()).select("graph_id", *totals)
+    whole = write_table(whole, f"{output}/graphs")
+    trials = write_table(counted.where(grid.holds()), f"{output}/cells")
+    return _judge(result_ratio(trials.join(whole, "graph_id")), output, "work", "full_work")
 
 
 def timed_study(
@@ -79,14 +102,16 @@ def timed_study(
     """A study of edge-list files in which the cost of a trial is its counting time.
 
     Runs :func:`exact_baseline` and :func:`count_sweep` into ``output``, which then holds the
-    ``log``, ``counts`` and ``runtimes`` that scoring reads, and the tables ``scored``, ``best`` and
-    ``totals``. A file that does not load has failures in the log and no rows here. ``timing`` is
-    ``own`` if every trial and graph is run by itself, and else ``split``.
+    ``log``, ``counts`` and ``runtimes`` that scoring reads, and the tables ``calibration``,
+    ``scored``, ``best`` and ``totals``. A file that does not load has failures in the log and no
+    rows here. ``timing`` is ``own`` if every trial and graph is run by itself. Otherwise it is
+    ``split``, and trials share their counting time by their edges and their measured work.
     """
     graph_ids = None if graph_ids is None else list(graph_ids)
     batches = {"graph_ids": graph_ids, "graphs_per_batch": graphs_per_batch}
     grid = {"methods": methods, "ratios": ratios, "seed": seed, "time_each": time_each}
-    trials = count_sweep(spark, corpus, output, **batches, **grid).where(F.col("status") == OK)
+    trials = count_sweep(spark, corpus, output, **batches, **grid, split_by_work=True)
+    trials = trials.where(F.col("status") == OK)
     whole = exact_baseline(spark, corpus, output, **batches).select(
         "graph_id", "exact_count", F.col("seconds").alias("full_seconds")
     )
@@ -97,11 +122,21 @@ def timed_study(
 
     timing = F.lit("own" if time_each and graphs_per_batch == 1 else "split")
     measured = result_ratio(trials.drop("status", "cause").join(whole, "graph_id"))
-    return _store_with_best(score_trials(measured).withColumn("timing", timing), output)
+    return _judge(measured.withColumn("timing", timing), output, "count_seconds", "full_seconds")
+
 
+def _with_whole_graph(grid: Grid) -> list[Setting]:
+    return list(dict.fromkeys([*grid.settings, _WHOLE_GRAPH]))
 
-def _store_with_best(scored: DataFrame, output: str) -> DataFrame:
-    scored = write_table(scored, f"{output}/scored")
+
+def _is_whole_graph() -> Column:
+    return Grid([_WHOLE_GRAPH.method], [_WHOLE_GRAPH.ratio]).holds()
+
+
+def _judge(measured: DataFrame, output: str, cost: str, full: str) -> DataFrame:
+    """Store the calibration, the scores and the winners; return the scores, marked ``best``."""
+    calibration = write_table(theoretical_retention(calibrate(measured)), f"{output}/calibration")
+    scored = write_table(score_trials(measured, calibration, cost, full), f"{output}/scored")
     best = write_table(best_config(scored), f"{output}/best")
     winners = best.select(*CELL, F.lit(True).alias("best"))
     return scored.join(winners, CELL, "left").fillna(False, subset="best")
@@ -110,7 +145,7 @@ def _store_with_best(scored: DataFrame, output: str) -> DataFrame:
 def _count_missing_cells(corpus: Graph, path: str, grid: Grid, seed: int) -> DataFrame:
     spark = corpus.spark
     table = Table(spark, path, _TRIAL_SCHEMA)
-    settings = list(dict.fromkeys([*grid.settings, _WHOLE_GRAPH]))
+    settings = _with_whole_graph(grid)
 
     def stored() -> DataFrame:
         return table.read().where(F.col("seed") == seed).drop("seed")

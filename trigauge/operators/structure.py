@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.plans.ordered import running
+from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import shuffle_partitions
 
 Direction = Literal["out", "either"]
@@ -46,7 +47,7 @@ def single_edges(edges: DataFrame) -> DataFrame:
     heavy = (
         edges.where(copies > COPIES_PER_RUN)
         .withColumn("_run", F.explode(F.sequence(F.lit(0), last_run)))
-        .repartition(shuffle_partitions(edges.sparkSession), *EDGE, "_run")
+        .repartition(shuffle_partitions(edges.sparkSession), *edges.columns, "_run")
     )
     first = F.col("_run") * run_length
     numbers = F.sequence(first, F.least(first + run_length, copies) - 1)
@@ -150,6 +151,34 @@ def neighbor_pages(graph: Graph, direction: Direction = "out", page_size: int =
     )
 
 
+def adjacency_pages(graph: Graph, direction: Direction = "out", page_size: int = 1000) -> DataFrame:
+    """The lists of :func:`out_neighbors` or :func:`all_neighbors`, cut into pages of one length.
+
+    Returns ``graph_id, id, page_no, degree, neighbors``. Joined in order from page 0, a vertex's
+    pages give its whole list, repeats included, and ``degree`` is that list's length. An empty list
+    is one empty page. A hub's list is numbered in ranges and a much repeated neighbour is spelled
+    out by several tasks, so no task needs more than a page.
+    """
+    if page_size < 1:
+        raise ValueError(f"page_size must be at least 1, not {page_size}")
+    everyone = graph.vertices.select(*VERTEX, F.lit(0).alias("copies"))
+    entries = slots(graph.edges, direction).unionByName(everyone, allowMissingColumns=True)
+    runs = materialize(entries.groupBy(*VERTEX, "nbr").agg(F.sum("copies").alias("slots")))
+    placed = running(runs, VERTEX, ["nbr"], F.col("slots"), hot=graph.hubs).fillna(0, "before")
+
+    # A run of equal neighbours is repeated for each page that it reaches into.
+    first, last = (F.expr(f"({end}) div {page_size}") for end in ("before", "before + slots - 1"))
+    spans = placed.where("slots > 0 OR total = 0")
+    spans = materialize(spans.withColumn("copies", F.greatest(last - first + 1, F.lit(1))))
+    pieces = single_edges(spans).withColumn("page_no", first + F.col("copy_no"))
+    start, before = F.col("page_no") * page_size, F.col("before")
+    here = F.least(before + F.col("slots"), start + page_size) - F.greatest(before, start)
+    ordered = F.sort_array(F.collect_list(F.struct("nbr", here.cast("int").alias("times"))))
+    neighbors = F.flatten(F.transform(ordered, lambda run: F.array_repeat(run.nbr, run.times)))
+    pages = pieces.groupBy(*VERTEX, "page_no", F.col("total").alias("degree"))
+    return pages.agg(neighbors.alias("neighbors"))
+
+
 def adjacency_rows(graph: Graph) -> DataFrame:
     """Vertices and edges in one table: ``graph_id, id, nbr, copies``.
 

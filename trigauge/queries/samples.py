@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.grid import CELL, DEFAULT_RATIO, METHODS, Grid
-from trigauge.jobs.study import sampling_study
+from trigauge.jobs.confirming import confirm_best_settings
+from trigauge.jobs.study import sampling_study, work_study
 from trigauge.operators import samplers, sweeps
 from trigauge.operators.structure import adjacency_rows
 from trigauge.operators.subgraphs import drop_isolated, reinduce
@@ -74,5 +75,19 @@ def sampling_study_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return study.select(*CELL, *counts, "rho", "error", "lam_1", "best")
 
 
+def sweep_work_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All six samplers at nine ratios, with the work of counting each sample as its cost."""
+    study = work_study(read_graphs(spark, sf_dir), scratch_path(spark, "work"))
+    counts = ("sampled_vertices", "sampled_edges", "result", "work", "full_work")
+    return study.select(*CELL, *counts, "cost_ratio")
+
+
+def confirm_best_setting_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each graph's best setting in a study, and its error on five fresh samples."""
+    corpus, study = read_graphs(spark, sf_dir), scratch_path(spark, "study")
+    sampling_study(corpus, study)
+    return confirm_best_settings(corpus, study, scratch_path(spark, "confirmed"))
+
+
 def _with_steps(sample: Graph) -> DataFrame:
     return sample.join_end(adjacency_rows(sample), "id", sample.vertices.select(*VERTEX, "steps"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigauge.graph import EDGE
+from trigauge.jobs.adjacency import AdjacencyStore
 from trigauge.jobs.baselines import describe_graphs
 from trigauge.operators import profiles, structure, subgraphs
 from trigauge.plans.scratch import scratch_path
@@ -126,6 +127,29 @@ FROM entries GROUP BY ALL
 """
 
 
+def adjacency_store_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both adjacency lists of every vertex of ``hub_edges``, stored in pages of 100 entries."""
+    corpus, path = read_graphs(spark, sf_dir, "hub_edges"), scratch_path(spark, "adjacency")
+    return AdjacencyStore.build(corpus, path, page_size=100).pages()
+
+
+ADJACENCY_STORE_SQL = """
+WITH entries AS (
+    SELECT graph_id, unnest(['out', 'out', 'either', 'either']) AS direction,
+           unnest([src, dst, src, dst]) AS id, unnest([dst, NULL, dst, src]) AS nbr
+    FROM hub_edges
+),
+placed AS (
+    SELECT *, count(nbr) OVER list AS degree,
+           (row_number() OVER (list ORDER BY nbr NULLS LAST) - 1) // 100 AS page
+    FROM entries WINDOW list AS (PARTITION BY graph_id, direction, id)
+)
+SELECT graph_id, direction, id, if(nbr IS NULL, 0, page) AS page_no, degree,
+       coalesce(list(nbr ORDER BY nbr) FILTER (nbr IS NOT NULL), []) AS neighbors
+FROM placed GROUP BY ALL
+"""
+
+
 def induced_subgraph(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each graph cut down to its ``keep_vertices`` and all edges among them."""
     keep = read_vertex_list(spark, sf_dir, "keep_vertices")

@@ -10,6 +10,7 @@ from trigauge.sources.filesystem import Location
 
 SCHEMAS = {
     "graph_edges": "graph_id long, src long, dst long",
+    "hub_edges": "graph_id long, src long, dst long",
     "edge_lines": "graph_id long, line_no long, line string",
     "edge_feed": "feed_no long, graph_id long, src long, dst long, seen_at timestamp",
     "start_vertices": "graph_id long, vertex_id long",
@@ -33,9 +34,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_graphs(spark: SparkSession, folder: str) -> Graph:
-    """The corpus in the folder's ``graph_edges`` table."""
-    return graph_from_edges(read_table(spark, folder, "graph_edges"))
+def read_graphs(spark: SparkSession, folder: str, name: str = "graph_edges") -> Graph:
+    """The corpus in one of the folder's tables of edges."""
+    return graph_from_edges(read_table(spark, folder, name))
 
 
 def read_vertex_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
