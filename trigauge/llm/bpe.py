@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.llm.documents import doc_id, ids_and_texts
-from trigauge.llm.tasks import Batches, list_array, map_batches, text_slices
+from trigauge.llm.tasks import list_array, text_slices
 from trigauge.llm.vocabulary import Memo, Vocabulary
+from trigauge.plans.tasks import Batches, map_batches
 
 # A document is fed to a transducer this many characters or tokens at a time.
 _CHUNK = 1 << 13

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from trigauge.llm import edit_paths
 from trigauge.llm.edit_paths import OPENING, STATES, USER_OR_END, Costs, Lattice, best_route
-from trigauge.llm.tasks import Batches, list_array, map_batches, sliced_function
+from trigauge.llm.tasks import list_array, sliced_function
 from trigauge.plans.ordered import running
 from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import lookup
+from trigauge.plans.tasks import Batches, map_batches
 
 PAGE_BYTES = 8 << 20
 FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"

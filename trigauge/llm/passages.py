@@ -15,8 +15,9 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from trigauge.llm.tasks import Batches, sum_over_partitions, text_slices
+from trigauge.llm.tasks import sum_over_partitions, text_slices
 from trigauge.llm.words import Words
+from trigauge.plans.tasks import Batches
 
 # A passage begins every so many words and is twice as long, so neighbours overlap by half.
 STRIDE = 16

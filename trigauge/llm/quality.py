@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from trigauge.functions.draws import keyed_hash
 from trigauge.llm.documents import doc_id, ids_and_texts
-from trigauge.llm.tasks import Batches, list_array, sum_over_partitions, text_function, text_slices
+from trigauge.llm.tasks import list_array, sum_over_partitions, text_function, text_slices
 from trigauge.llm.words import BASE, Words, mixed
 from trigauge.plans.scratch import materialize, scratch_scope
+from trigauge.plans.tasks import Batches
 from trigauge.sources.store import read_written_table, write_table
 
 ACCEPT_FROM = 0.3

@@ -23,9 +23,10 @@ from xxhash import xxh64_intdigest
 
 from trigauge.llm.documents import KEY_TYPE, document_key, keyed_rows, once_each, whole_text
 from trigauge.llm.linked import least_linked, linked_labels
-from trigauge.llm.tasks import Batches, map_batches, text_slices
+from trigauge.llm.tasks import text_slices
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import lookup
+from trigauge.plans.tasks import Batches, map_batches
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

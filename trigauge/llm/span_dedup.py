@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.llm.documents import id_rank, whole_text
-from trigauge.llm.tasks import Batches, map_batches, text_function, text_slices
+from trigauge.llm.tasks import text_function, text_slices
 from trigauge.llm.words import BASE, Words, mixed, span_hashes
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import lookup
+from trigauge.plans.tasks import Batches, map_batches
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 _EDIT = "struct<text: string, spans: array<struct<start: long, end: long>>>"

@@ -2,46 +2,23 @@
 
 from __future__ import annotations
 
-import io
 import math
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from uuid import uuid4
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from trigauge.plans.scratch import checkpoint_folder
-from trigauge.sources.filesystem import TemporaryFolder
-
-Batches = Iterator[pa.RecordBatch]
+from trigauge.plans.tasks import Batches, map_batches, ship_package
 
 # Texts are worked on in slices of about this size, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
 _VALUES_PER_BLOCK = 1 << 12
-_PACKAGE = Path(__file__).resolve().parents[1]
-_applications_with_package: set[str] = set()
-
-
-def map_batches(
-    rows: DataFrame, transform: Callable[[Batches], Iterable[Sequence]], schema: str
-) -> DataFrame:
-    """Run ``transform`` on each partition. It yields lists of the columns of ``schema``."""
-    _ship_package(rows.sparkSession)
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
-
-    def run(batches: Batches) -> Batches:
-        for columns in transform(batches):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
-
-    return rows.mapInArrow(run, schema)
 
 
 def sliced_function(
@@ -54,7 +31,7 @@ def sliced_function(
 
     ``compute`` gets matching Arrow slices of them all, and returns one value per text.
     """
-    _ship_package(spark)
+    ship_package(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -138,19 +115,3 @@ def _bounded_parts(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slic
     _, firsts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)
     bounds = [*firsts.tolist(), len(texts)]
     return [slice(*ends) for ends in zip(bounds, bounds[1:], strict=False)]
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks, unless it came as an archive that Spark ships."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_package or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    folder = TemporaryFolder(spark, checkpoint_folder(spark))
-    target = folder / f"{_PACKAGE.name}-{uuid4().hex}.zip"
-    target.create(content.getvalue())
-    context.addPyFile(str(target))
-    _applications_with_package.add(context.applicationId)

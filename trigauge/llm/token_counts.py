@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.llm.documents import ids_and_texts
-from trigauge.llm.tasks import Batches, list_array, map_batches, text_function, text_slices
+from trigauge.llm.tasks import list_array, text_function, text_slices
 from trigauge.llm.vocabulary import MEMO_ENTRIES, Memo, Vocabulary
+from trigauge.plans.tasks import Batches, map_batches
 
 
 def prefix_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
