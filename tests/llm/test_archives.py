@@ -10,10 +10,19 @@ from io import BytesIO
 from uuid import NAMESPACE_URL, uuid5
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from trigauge.llm.arc import parse_arc, read_arc
-from trigauge.llm.warc import convert_arc_to_warc, parse_warc, read_warc, write_warc
+from trigauge.llm.warc import (
+    ArchiveError,
+    convert_and_read_back,
+    convert_arc_to_warc,
+    list_captures,
+    parse_warc,
+    read_warc,
+    write_warc,
+)
 from trigauge.plans.scratch import local_table
 
 HEADERS = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -105,6 +114,7 @@ def test_later_captures_of_a_long_payload_revisit_the_earliest(spark, tmp_path):
     assert revisits == [[*original, b""]] * 61
 
 
+@pytest.mark.usefixtures("either_file_system")
 def test_a_damaged_file_is_reported_and_converted_as_far_as_it_goes(spark, tmp_path):
     sound = b"".join(arc_file(1, ("http://a", HEADERS + b"one"), ("http://b", HEADERS + b"two")))
     files = {
@@ -123,6 +133,30 @@ def test_a_damaged_file_is_reported_and_converted_as_far_as_it_goes(spark, tmp_p
     assert [found["error"] for found in records] == [None] * 11
 
 
+def test_every_capture_is_read_back_even_after_a_very_long_address(spark, tmp_path):
+    urls = [f"http://{n:02}/" + "a" * (5 << 20) * (n == 2) for n in range(20)]
+    bodies = [b"%d" % (n % 4) * (98 + n % 4) for n in range(20)]
+    captures = [(url, HEADERS + body) for url, body in zip(urls, bodies, strict=True)]
+    (tmp_path / "old.arc").write_bytes(b"".join(arc_file(2, *captures[::-1])))
+    expected = []
+    for n, body in enumerate(bodies):
+        first = bodies.index(body) if len(body) >= 100 else n
+        role = ("response", None) if first == n else ("revisit", first)
+        expected.append((n, len(body), sha256(body).hexdigest(), *role))
+    key, source = F.substring("url", 8, 2).try_cast("int"), str(tmp_path / "old.arc")
+    found = convert_and_read_back(spark, source, str(tmp_path / "warc"), key)
+    assert_rows(rows_of(found), expected)
+    assert "binaryFile" not in plan_of(read_arc(spark, source))
+
+
+def test_reading_back_raises_on_damage(spark, tmp_path):
+    (tmp_path / "cut").write_bytes(b"".join(arc_file(1, ("http://a", b"body")))[:-3])
+    with pytest.raises(ArchiveError, match="cut: a record declares 4 bytes"):
+        convert_and_read_back(spark, str(tmp_path / "cut"), str(tmp_path / "warc"), F.col("url"))
+    with pytest.raises(ArchiveError, match="not the start of a WARC record"):
+        list_captures(spark, str(tmp_path / "cut"), F.col("url"))
+
+
 def test_an_empty_folder_converts_to_no_records(spark, tmp_path):
     assert convert(spark, tmp_path, {"empty.arc": b""}) == ({}, [])
     assert rows_of(read_arc(spark, str(tmp_path / "arc"))) == []

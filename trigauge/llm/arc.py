@@ -31,7 +31,6 @@ _HEADER_LINES = {
         r"(?P<offset>[0-9]+) (?P<filename>\S+) [0-9]+"
     ),
 }
-_LONGEST_HEADER_LINE = 1 << 20
 _UNDECODED_BYTES = re.compile("[\udc80-\udcff]+")
 _FIELDS = (
     "version int, url string, ip_address string, date timestamp, content_type string, "
@@ -55,7 +54,7 @@ def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame
 def parse_arc(stream: BinaryIO) -> Iterator[dict]:
     """The records of one file, or of several joined end to end."""
     version = None
-    while raw := stream.readline(_LONGEST_HEADER_LINE):
+    while raw := stream.readline():
         line = _header_text(raw)
         if not line:
             continue

@@ -10,15 +10,19 @@ from collections.abc import Callable, Iterable, Iterator
 from operator import length_hint
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trigauge.plans.scratch import materialize
 from trigauge.plans.tasks import Batches, map_batches
 from trigauge.sources.filesystem import Location
+from trigauge.sources.task_files import AnyLocation, TaskLocation, list_tree, tasks_reach, work_at
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 1 << 20
+_BYTES_PER_TASK = 1 << 25
 _ROWS_AT_ONCE = 64
 _PACKED_BYTES_AT_ONCE = 1 << 13
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
@@ -31,19 +35,19 @@ def read_records(
 
     Every row also has its ``archive``, its ``record_no`` there and a null ``error``. Where a file
     is damaged, the records before that place are followed by one row that has an ``error`` and no
-    fields. A task holds one file as it is stored, and unpacks it a record at a time.
+    fields. A task streams its files and holds one record at a time. Only where tasks cannot open
+    ``path`` themselves, or where it is a pattern, does Spark hand them each file whole.
     """
     schema = f"archive string, record_no long, {fields}, error string"
     names = StructType.fromDDL(schema).names
 
     def records(batches: Batches) -> Iterator[dict]:
-        for batch in batches:
-            for archive, content in zip(*batch.columns, strict=True):
-                for number, record in enumerate(_parsed(content.as_py(), parse)):
-                    yield {"archive": archive.as_py(), "record_no": number, **record}
+        for archive, stored in _opened(batches):
+            with stored:
+                for number, record in enumerate(_parsed(stored, parse)):
+                    yield {"archive": archive, "record_no": number, **record}
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_batches(files, lambda batches: _columns(records(batches), names), schema)
+    return map_batches(_files(spark, path), lambda found: _columns(records(found), names), schema)
 
 
 def write_records(
@@ -72,9 +76,14 @@ def write_records(
     writer = packed.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
     written = Location(rows.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            (written / name).rename(written / f"{name.removesuffix('.txt')}.{extension}.gz")
+
+    def rename(here: AnyLocation, part: dict) -> Iterator[tuple[str]]:
+        name = f"{part['path'].removesuffix('.txt')}.{extension}.gz"
+        if not (here / name).exists():
+            (here / part["path"]).rename(here / name)
+        yield (name,)
+
+    materialize(work_at(written, list_tree(written), rename, "name string"))
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
@@ -98,8 +107,8 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 class _Unpacked(io.RawIOBase):
     """The content of consecutive gzip members. ``gzip.open`` is slow where they are small."""
 
-    def __init__(self, content: bytes):
-        self._pieces, self._pending = self._unpack(content), memoryview(b"")
+    def __init__(self, stored: BinaryIO):
+        self._pieces, self._pending = self._unpack(stored), memoryview(b"")
 
     def readable(self) -> bool:
         return True
@@ -111,10 +120,9 @@ class _Unpacked(io.RawIOBase):
         return size
 
     @staticmethod
-    def _unpack(content: bytes) -> Iterator[bytes]:
+    def _unpack(stored: BinaryIO) -> Iterator[bytes]:
         member = None
-        for start in range(0, len(content), _PACKED_BYTES_AT_ONCE):
-            packed = content[start : start + _PACKED_BYTES_AT_ONCE]
+        while packed := stored.read(_PACKED_BYTES_AT_ONCE):
             # Zero bytes between members are padding.
             while packed := packed if member else packed.lstrip(b"\0"):
                 member = member or zlib.decompressobj(zlib.MAX_WBITS | 16)
@@ -124,11 +132,34 @@ class _Unpacked(io.RawIOBase):
             raise ValueError("the file ends within a gzip member")
 
 
-def _parsed(content: bytes, parse: Callable[[BinaryIO], Iterator[dict]]) -> Iterator[dict]:
-    is_packed = content.startswith(_GZIP_MAGIC)
-    stream = io.BufferedReader(_Unpacked(content)) if is_packed else io.BytesIO(content)
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``archive`` paths dealt over tasks, with their ``content`` if tasks cannot open them."""
+    root = Location(spark, path)
+    if not tasks_reach(root):
+        whole = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        return whole.select(F.col("path").alias("archive"), "content")
+    files = list_tree(root).where(F.col("bytes") > 0)
+    count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+    tasks = min(count, max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK))
+    archive = F.concat_ws("/", F.lit(str(root)), F.nullif("path", F.lit(""))).alias("archive")
+    return files.select(archive).repartitionByRange(max(tasks, 1), "archive")
+
+
+def _opened(batches: Batches) -> Iterator[tuple[str, io.BufferedReader]]:
+    for batch in batches:
+        for row, archive in enumerate(batch["archive"].to_pylist()):
+            if "content" in batch.column_names:
+                yield archive, io.BufferedReader(pa.BufferReader(batch["content"][row].as_buffer()))
+            else:
+                yield archive, TaskLocation.of(archive).open()
+
+
+def _parsed(
+    stored: io.BufferedReader, parse: Callable[[BinaryIO], Iterator[dict]]
+) -> Iterator[dict]:
+    is_packed = stored.peek().startswith(_GZIP_MAGIC)
     try:
-        yield from parse(stream)
+        yield from parse(io.BufferedReader(_Unpacked(stored)) if is_packed else stored)
     except (ValueError, zlib.error) as damage:
         yield {"error": str(damage)}
 

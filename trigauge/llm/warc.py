@@ -44,7 +44,10 @@ _DATES = ("date", "refers_to_date")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE = "application/http;msgtype=response"
 _CONTROL_CHARACTERS = re.compile(r"[\x00-\x1f\x7f]")
-_LONGEST_HEADER_LINE = 1 << 22
+
+
+class ArchiveError(ValueError):
+    """An archive breaks off, or holds something that is not a record."""
 
 
 def convert_arc_to_warc(
@@ -77,6 +80,51 @@ def convert_arc_to_warc(
         return keep(index.groupBy("archive").agg(sound, F.max("error").alias("error")))
 
 
+def convert_and_read_back(spark: SparkSession, source: str, target: str, key: Column) -> DataFrame:
+    """Convert ARC files as :func:`convert_arc_to_warc` does, and list what the WARC files hold.
+
+    ``key`` is an expression over the headers that names a capture and gives it its precedence. The
+    result is that of :func:`list_captures`. Raises :class:`ArchiveError` if any file is damaged.
+    """
+    _require_sound(convert_arc_to_warc(spark, source, target, precedence=key))
+    return list_captures(spark, target, key)
+
+
+def list_captures(spark: SparkSession, path: str, key: Column) -> DataFrame:
+    """A row for each record of the WARC files at ``path``, other than their descriptions.
+
+    It has the record's ``key``, the ``payload_bytes`` and hexadecimal SHA-256 ``payload_digest`` of
+    its whole payload, its ``record_type``, and the key that it ``refers_to`` if it is a revisit. A
+    revisit's payload is that of its original, and null if that is not among the files. Records
+    with equal or null keys each keep their row. Raises :class:`ArchiveError` for a damaged file.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    own_id = F.coalesce("record_id", F.concat_ws(" ", "archive", "record_no"))
+    sizes = F.length("payload").cast("long").alias("payload_bytes")
+    with scratch_scope(spark) as keep:
+        records = materialize(
+            read_warc(spark, path)
+            .where(~F.col("record_type").eqNullSafe("warcinfo"))
+            .select(
+                key.alias("key"),
+                sizes,
+                F.sha2("payload", 256).alias("payload_digest"),
+                "record_type",
+                F.coalesce(F.when(is_revisit, F.col("refers_to")), own_id).alias("holder"),
+                "archive",
+                "record_no",
+                "error",
+            )
+        )
+        _require_sound(records)
+        payload = ("payload_bytes", "payload_digest")
+        holders = records.where(~is_revisit).select("holder", *payload, F.col("key").alias("first"))
+        captures = records.select("key", "record_type", "record_no", "holder")
+        captures = lookup(captures, holders, ["holder"], "left")
+        refers_to = F.when(is_revisit, F.col("first")).alias("refers_to")
+        return keep(captures.select("key", *payload, "record_type", refers_to))
+
+
 def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write ``.warc.gz`` files of ``records``, which have the columns that :func:`read_warc` gives.
 
@@ -114,7 +162,7 @@ def warc_bytes(record: dict) -> bytes:
 
 def parse_warc(stream: BinaryIO) -> Iterator[dict]:
     """The records of one file."""
-    while line := stream.readline(_LONGEST_HEADER_LINE):
+    while line := stream.readline():
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
@@ -129,6 +177,11 @@ def parse_warc(stream: BinaryIO) -> Iterator[dict]:
         yield record | {name: _instant(record[name]) for name in _DATES}
 
 
+def _require_sound(rows: DataFrame) -> None:
+    if damage := rows.select("archive", "error").dropna().first():
+        raise ArchiveError(f"{damage.archive}: {damage.error}")
+
+
 def _as_warc(found: DataFrame, precedence: Column | str, shortest_revisit: int) -> DataFrame:
     """ARC records with WARC fields, a ``rank``, and a ``key`` shared by those that may revisit."""
     records = found.select(
@@ -210,7 +263,7 @@ def _header_value(value: str | datetime) -> str:
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     """The fields up to the blank line, by lower-case name, with folded lines joined."""
     headers, name = {}, ""
-    while line := stream.readline(_LONGEST_HEADER_LINE).decode("utf-8", "replace").rstrip("\r\n"):
+    while line := stream.readline().decode("utf-8", "replace").rstrip("\r\n"):
         if line[0] in " \t":
             headers[name] = f"{headers.get(name, '')} {line.strip()}".lstrip()
         else:
