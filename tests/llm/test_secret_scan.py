@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -113,6 +114,28 @@ def test_random_keys_are_added_and_long_words_are_not(spark):
     assert sum(doc_id >= 150 for doc_id in spans) <= 3
 
 
+def test_keys_are_found_within_paths_and_after_prefixes(spark):
+    places = [
+        "see {} here",
+        "use key_{} now",
+        "get https://example.org/api/v1/customers/account-settings/{}/download?all=1",
+        "get https://example.org/files_of_the_team/{}",
+        "my-service-production-access-{}-backup",
+    ]
+    keys = [drawn(["base62", "base64", "base64url"][n % 3], 40, n) for n in range(600)]
+    texts = [places[n % len(places)].format(key) for n, key in enumerate(keys)]
+    paths = [prose(4 + n % 9, n).replace(" ", "/_-"[n % 3]).replace("é", "e") for n in range(900)]
+    spans = dict(find_secrets(documents(spark, enumerate(texts + paths))).collect())
+    covered = Counter(
+        n % len(places)
+        for n, key in enumerate(keys)
+        if any(key in texts[n][start:end] for _, start, end in spans[n])
+    )
+    assert min(covered[place] for place in range(len(places))) >= 0.9 * len(keys) / len(places)
+    assert sum(bool(spans[len(keys) + n]) for n in range(len(paths))) <= 6
+    assert all(a.end < b.end for found in spans.values() for a, b in pairwise(found))
+
+
 def test_no_python_runs_in_tasks(spark, monkeypatch):
     monkeypatch.setattr(secret_scan, "materialize", lambda rows: rows)
     plan = plan_of(queries.secret_spans(spark, data_folder("sf0.001")))

@@ -10,8 +10,7 @@ from trigauge.llm.documents import document_key, whole_text
 from trigauge.llm.randomness import battery, passing_grades
 from trigauge.plans.scratch import materialize
 
-# The shape of each kind of secret. The last is that of any encoded value, which counts as a
-# secret only if it tests as random.
+# The shape of each kind of secret that is known by its shape.
 PATTERNS = {
     "assign": (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -19,9 +18,16 @@ PATTERNS = {
     ),
     "access": r"AKIA[A-Z0-9]{12,}",
     "hex": r"[0-9a-f]{32,}",
-    "random": r"[A-Za-z0-9+/_-]{16,}",
 }
-KINDS = tuple(PATTERNS)
+KINDS = (*PATTERNS, "random")
+
+# A value that may be random is a run of letters and digits, with any one of these sets of signs.
+_SIGNS = {"base62": "", "base64": "+/", "base64url": "_-"}
+_SHORTEST_RUN = 16
+_RUNS = {name: f"[A-Za-z0-9{signs}]{{{_SHORTEST_RUN},}}" for name, signs in _SIGNS.items()}
+_SEARCHES = PATTERNS | _RUNS
+# The short lower-case names of a path or a prefix, such as "org/v1/" or "key_".
+_LEADING_NAMES = r"\A(?:[a-z0-9]{0,15}+[/_-])*+"
 
 _SHORTEST_ASSIGNED_VALUE = 8
 
@@ -36,6 +42,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     Any other run of 16 or more encoding characters is a ``random`` span if it passes the tests of
     :mod:`trigauge.llm.randomness` clearly enough. The bar is set from the whole corpus, for each
     encoding and length, so that about ``false_discovery_rate`` of the findings are ordinary text.
+    Each encoding's own runs are tested, with and without the lower-case names at their ends, so a
+    key is also found within a path or after a prefix. A finding that lies within another is left
+    out, so a span may take in some of the path around its key.
 
     Offsets count code points and exclude the end. Spans are ordered by start and then by kind, and
     a text without secrets has none. A repeated row is reported once. No secret leaves the scan:
@@ -50,14 +59,17 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     judged = matches.select("*", "test.*").join(bars, ["encoding", "length_class"], "left")
 
     in_kind = Window.partitionBy("doc", "kind").orderBy("number")
-    in_text = Window.partitionBy("doc").orderBy("start", "kind")
+    in_text = Window.partitionBy("doc").orderBy("start", ~F.col("by_shape"), F.desc("end"), "kind")
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    discovered = F.col("passed") & (F.col("grade") >= F.col("least_grade"))
+    end_if_found = F.when(F.col("by_shape") | discovered, F.col("end"))
     located = (
         judged.repartition("doc")
-        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_kind))
+        .withColumn("end", F.sum("advance").over(in_kind) - F.col("left_over"))
         .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("covered", F.max(F.when(F.col("by_shape"), F.col("end"))).over(in_text))
+        .withColumn("covered", F.max(end_if_found).over(earlier))
+        .withColumn("kind", F.least("kind", F.lit(len(PATTERNS))))
     )
-    discovered = F.col("passed") & (F.col("grade") >= F.col("least_grade"))
     reported = F.col("by_shape") | discovered & (F.col("end") > F.nvl("covered", F.lit(0)))
     found = F.sort_array(F.collect_list(F.when(reported, F.struct("start", "kind", "end"))))
     spans = F.transform(found, _named_span).alias("spans")
@@ -65,37 +77,66 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """A row per match of a pattern, or one of nulls for a document without any.
+    """A row per match and per tested part of one, or a row of nulls for a document without any.
 
-    Spark tells no positions of matches, so each comes with the ``gap`` since the one before.
+    Spark tells no positions of matches. So a match has the ``advance`` of its end over that of the
+    one before, and a part of it has the characters that are ``left_over`` behind it.
     """
+
+    def found(name: str) -> Column:
+        values = F.regexp_extract_all("text", F.lit(_SEARCHES[name]), 0)
+        return values if name in PATTERNS else F.when(F.col("has_run"), values)
+
+    any_run = f"[A-Za-z0-9{''.join(_SIGNS.values())}]{{{_SHORTEST_RUN}}}"
     texts = docs.select(document_key().alias("doc"), whole_text())
-    found = {kind: F.regexp_extract_all("text", F.lit(PATTERNS[kind]), 0) for kind in KINDS}
-    matches = texts.withColumns(found).select(
-        "doc", F.posexplode_outer(F.concat(*map(_with_gaps, KINDS))).alias("number", "match")
+    texts = texts.withColumn("has_run", F.col("text").rlike(any_run))
+    matches = texts.withColumns({name: found(name) for name in _SEARCHES}).select(
+        "doc", F.posexplode_outer(F.concat(*map(_with_gaps, _SEARCHES))).alias("number", "match")
     )
-    kind, value = F.col("match.kind"), F.col("match.value")
-    is_random = kind == KINDS.index("random")
+    parts = matches.select("doc", "number", "match.kind", F.inline(_parts(F.col("match"))))
+
+    kind, value = F.col("kind"), F.col("value")
     assigned = F.length(F.regexp_extract(value, PATTERNS["assign"], 2))
     long_enough = (kind != KINDS.index("assign")) | (assigned >= _SHORTEST_ASSIGNED_VALUE)
-    return matches.select(
+    # A run without signs is found by all three searches, and is tested for the first.
+    is_tested = (kind == len(PATTERNS)) | (kind > len(PATTERNS)) & value.rlike("[^A-Za-z0-9]")
+    return parts.select(
         "doc",
         "number",
-        "match.kind",
-        "match.gap",
+        "kind",
+        "advance",
+        "left_over",
         F.length(value).alias("length"),
-        (~is_random & long_enough).alias("by_shape"),
-        evaluated_once(F.when(is_random, battery(value))).alias("test"),
+        ((kind < len(PATTERNS)) & long_enough).alias("by_shape"),
+        evaluated_once(F.when(is_tested, battery(value))).alias("test"),
     )
 
 
-def _with_gaps(kind: str) -> Column:
+def _with_gaps(name: str) -> Column:
     def described(value: Column, before: Column) -> Column:
-        number = F.lit(KINDS.index(kind))
+        number = F.lit(list(_SEARCHES).index(name))
         return F.struct(number.alias("kind"), F.length(before).alias("gap"), value.alias("value"))
 
-    gaps = F.slice(F.split("text", PATTERNS[kind]), 1, F.size(kind))
-    return F.when(F.size(kind) > 0, F.zip_with(kind, gaps, described)).otherwise(F.array())
+    gaps = F.slice(F.split("text", _SEARCHES[name]), 1, F.size(name))
+    return F.when(F.size(name) > 0, F.zip_with(name, gaps, described)).otherwise(F.array())
+
+
+def _parts(match: Column) -> Column:
+    """A whole match; and for a run, also what is left without the names at its ends."""
+
+    def part(value: Column, advance: Column, left_over: Column) -> Column:
+        named = {"value": value, "advance": advance, "left_over": left_over}
+        return F.array(F.struct(*(column.alias(name) for name, column in named.items())))
+
+    value, length = match.value, F.length(match.value)
+    before, behind = (
+        F.length(F.regexp_extract(text, _LEADING_NAMES, 0)) for text in (value, F.reverse(value))
+    )
+    inner = length - before - behind
+    whole = part(value, match.gap + length, F.lit(0))
+    trimmed = part(F.substring(value, before + 1, inner), F.lit(0), behind)
+    is_new = (match.kind >= len(PATTERNS)) & inner.between(_SHORTEST_RUN, length - 1)
+    return F.when(is_new, F.concat(whole, trimmed)).otherwise(whole)
 
 
 def _named_span(span: Column) -> Column:
