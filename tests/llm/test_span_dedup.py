@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -101,15 +102,36 @@ def test_odd_rows(spark):
     assert rows_of(drop_repeated_spans(documents(spark, []))) == []
 
 
-def test_stored_documents_lose_text_if_they_repeat_fifty_words_and_only_if_they_repeat(spark):
-    def repeating(length):
-        seen, found = set(), set()
-        for doc_id, text in sorted(stored_rows("sf0.01", "documents", "doc_id", "text")):
-            words = text.lower().split()
-            for run in map(hash, zip(*(words[at:] for at in range(length)), strict=False)):
-                found |= {doc_id} if run in seen else set()
-                seen.add(run)
-        return found
-
-    edited = queries.repeated_spans(spark, data_folder("sf0.01")).where("n_removed > 0")
-    assert repeating(51) <= {doc_id for (doc_id,) in rows_of(edited, "doc_id")} <= repeating(10)
+def test_a_copy_that_is_wrapped_anew_is_found(spark):
+    passages = [prose(120, 7000 + n) for n in range(100)]
+    wrapped = [textwrap.fill(f"{n}< {passage} >{n}", 80) for n, passage in enumerate(passages)]
+    cleaned = drop_repeated_spans(documents(spark, enumerate(passages + wrapped)))
+    for doc_id, text, spans in edits_of(cleaned):
+        assert len(spans) == (doc_id >= 100)
+        assert doc_id < 100 or len(text.split()) <= 2 + 2 * Units().window
+
+
+def test_short_repeats_from_different_sources_do_not_add_up(spark):
+    lines = [prose(20, 8000 + n) for n in range(4)]
+    cleaned = drop_repeated_spans(documents(spark, enumerate([*lines, "\n".join(lines)])))
+    assert {spans for *_, spans in edits_of(cleaned)} == {()}
+
+
+def test_stored_documents_lose_only_repeated_words_and_all_but_the_ends_of_long_repeats(spark):
+    def repeats(words, length, seen):
+        for at in range(len(words) - length + 1):
+            if (run := hash(words[at : at + length])) in seen:
+                yield at
+            seen.add(run)
+
+    found = queries.repeated_spans(spark, data_folder("sf0.01"))
+    listed, seen = dict(rows_of(found, "doc_id", "removed_spans")), set()
+    shortest, window = Units().min_words, Units().window
+    for doc_id, text in sorted(stored_rows("sf0.01", "documents", "doc_id", "text")):
+        words, starts = tuple(text.lower().split()), [m.start() for m in re.finditer(r"\S+", text)]
+        spans = [range(*map(int, span.split(":"))) for span in listed[doc_id].split(",") if span]
+        removed = {at for at, start in enumerate(starts) if any(start in span for span in spans)}
+        may_go = {at + n for at in repeats(words, shortest, seen) for n in range(shortest)}
+        certain = repeats(words, shortest + window, seen)
+        assert {at + n for at in certain for n in range(window, shortest)} <= removed <= may_go
+    assert any(listed.values())

@@ -4,10 +4,11 @@ Every unit is normalised and hashed, digests are grouped over the whole corpus,
 where it ranks earliest. Its other occurrences are cut out, and reported with their offsets in the
 original text.
 
-A passage pasted into the middle of a line shares no whole line with its source. Long units are
-therefore divided further by winnowing (Schleimer, Wilkerson and Aiken, 2003): every gap between two
-words draws a number from those words, and the lowest of each window of gaps becomes a cut. From the
-cut of a passage's first window to that of its last, it is divided alike wherever it stands.
+A passage that is pasted into the middle of a line, or wrapped anew, shares no whole line with its
+source. Units are therefore divided further by winnowing (Schleimer, Wilkerson and Aiken, 2003):
+every gap between two words draws a number from those words alone, and the lowest of each window of
+gaps becomes a cut. Such parts are too short to prove anything, so each is hashed together with the
+words that follow it. A digest that is seen again then stands for a long repeat from one source.
 """
 
 from __future__ import annotations
@@ -37,14 +38,16 @@ _EDIT = "struct<text: string, spans: array<struct<start: long, end: long>>>"
 class Units:
     """What is compared, and how much must repeat before it is removed.
 
-    A passage of ``min_words + 2 * window`` words or more that is repeated with the same ends of
-    units is certain to be found, and at most ``window`` words stay at either end of it.
+    With a window, a word goes only if it is one of ``min_words`` consecutive words that occur
+    earlier. A repeat of ``min_words + window`` words or more is certain to be found, whatever its
+    line breaks. At most ``window`` words stay at either end of it, and none where that is the end
+    of a unit in both places.
 
     Attributes:
         kind: lines end at a line feed, paragraphs at a blank line.
         window: units are divided into parts of at most so many words, and half as many on
-            average. None keeps units whole.
-        min_words: a stretch of repeated units is removed only if it has this many words.
+            average. None compares whole units, each by itself.
+        min_words: a repeated stretch is removed only if it has this many words.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -54,8 +57,8 @@ class Units:
     def __post_init__(self) -> None:
         if self.kind not in _LINE_FEEDS_BETWEEN:
             raise ValueError(f"units are 'line' or 'paragraph', not {self.kind!r}")
-        if self.window is not None and self.window < 1:
-            raise ValueError(f"a window needs a word or more, not {self.window}")
+        if self.window is not None and not 1 <= self.window <= self.min_words:
+            raise ValueError(f"a window has 1 to {self.min_words} words, not {self.window}")
 
 
 def drop_repeated_spans(
@@ -94,10 +97,11 @@ def drop_repeated_spans(
 
 
 class _Division(NamedTuple):
-    """The units of some texts. Unit ``i`` has the words from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """What is hashed of some texts: the words from each of ``starts`` up to each of ``ends``."""
 
     words: Words
-    bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     digests: np.ndarray
     owners: np.ndarray
     first_in_text: np.ndarray
@@ -108,23 +112,28 @@ def _divide(texts: list[str], units: Units) -> _Division:
     line_feeds = np.searchsorted(words.starts, np.flatnonzero(words.points == ord("\n")))
     opens = np.bincount(line_feeds, minlength=len(words) + 1) >= _LINE_FEEDS_BETWEEN[units.kind]
     opens[words.firsts] = True
-    bounds = np.flatnonzero(opens if units.window is None else _cuts(words, opens, units.window))
-    # A part is hashed with the word beyond each cut, or the shortest would repeat by chance.
-    within = ~opens[bounds]
-    digests = span_hashes(words.hashes, (bounds - within)[:-1], (bounds + within)[1:])
-    owners = words.owners[bounds[:-1]]
+    bounds = np.flatnonzero(opens)
+    starts, ends = bounds[:-1], bounds[1:]
+    if units.window is not None:
+        begins = opens | _cuts(words, units.window)
+        # The last words of each unit are hashed too, so that a repeat is followed to that end.
+        begins[bounds[bounds >= units.min_words] - units.min_words] = True
+        starts = np.flatnonzero(begins[:-1])
+        starts = starts[starts + units.min_words <= words.firsts[words.owners[starts] + 1]]
+        ends = starts + units.min_words
+    digests, owners = span_hashes(words.hashes, starts, ends), words.owners[starts]
     order = np.argsort(digests, kind="stable")
     first_in_text = np.ones(len(digests), bool)
     first_in_text[order[1:]] = (np.diff(digests[order]) != 0) | (np.diff(owners[order]) != 0)
-    return _Division(words, bounds, digests.view(np.int64), owners, first_in_text)
+    return _Division(words, starts, ends, digests.view(np.int64), owners, first_in_text)
 
 
-def _cuts(words: Words, opens: np.ndarray, window: int) -> np.ndarray:
+def _cuts(words: Words, window: int) -> np.ndarray:
     """Whether the gap before each word draws lowest in one of the windows that hold it."""
-    draws = np.zeros(len(opens), np.uint64)
+    draws = np.zeros(len(words) + 1, np.uint64)
     draws[1:-1] = mixed(words.hashes[:-1] * np.uint64(BASE) + words.hashes[1:])
-    # The ends of a unit draw lowest, so that nothing outside it bears on its division.
-    draws[opens] = 0
+    # The ends of a text draw lowest, so that no other text bears on its division.
+    draws[words.firsts] = 0
     lowest = _over_windows(np.minimum, np.pad(draws, window - 1), window)
     return draws == _over_windows(np.maximum, lowest, window)
 
@@ -136,23 +145,29 @@ def _over_windows(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndar
 def _digests(batches: Batches, units: Units) -> Iterator[list]:
     """Each document's rank with each of its distinct digests."""
     for batch, texts in text_slices(batches):
-        _, _, digests, owners, first_in_text = _divide(texts, units)
+        *_, digests, owners, first_in_text = _divide(texts, units)
         yield [batch["rank"].take(owners[first_in_text]), digests[first_in_text]]
 
 
 def _edits(texts: list[str], taken: pa.ListArray, units: Units) -> list[dict]:
     """Cut from each text its own repeats, and the units whose digests are ``taken`` by others."""
-    words, bounds, digests, owners, first_in_text = _divide(texts, units)
+    words, heads, tails, digests, owners, first_in_text = _divide(texts, units)
     firsts = np.searchsorted(owners, np.arange(len(texts) + 1))
     edits = []
     for number, text in enumerate(texts):
         own = slice(firsts[number], firsts[number + 1])
         repeated = ~first_in_text[own] | np.isin(digests[own], taken[number].values.to_numpy())
-        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-        stretches = bounds[own.start + edges].reshape(-1, 2)
+        stretches = _merged(heads[own][repeated], tails[own][repeated])
         first, after = stretches[stretches[:, 1] - stretches[:, 0] >= units.min_words].T
         starts = (words.starts[first] - words.origins[number]).tolist()
         ends = (words.ends[after - 1] - words.origins[number]).tolist()
         kept = (text[end:start] for end, start in zip([0, *ends], [*starts, None], strict=True))
         edits.append({"text": "".join(kept), "spans": list(zip(starts, ends, strict=True))})
     return edits
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row for each stretch that ranges with rising ``starts`` and ``ends`` cover together."""
+    is_apart = starts[1:] > ends[:-1]
+    firsts, lasts = np.r_[starts[:1], starts[1:][is_apart]], np.r_[ends[:-1][is_apart], ends[-1:]]
+    return np.column_stack([firsts, lasts])
