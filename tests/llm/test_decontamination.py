@@ -20,6 +20,7 @@ from trigauge.llm.decontamination import (
     common_subsequence,
     drop_contaminated,
     find_leaks,
+    unsearchable_items,
 )
 from trigauge.llm.passages import LatentSpace, Passages, term_weights
 from trigauge.plans.scratch import local_table
@@ -184,6 +185,15 @@ def test_contaminated_rows_are_dropped_and_the_others_unchanged(spark):
     assert_other_columns_kept(kept)
 
 
+def test_a_short_question_is_sought_with_its_answer_or_else_reported(spark, caplog):
+    benchmark = benchmark_of(spark, [(6, "Which instruments?", ANSWER), *ODD_ITEMS])
+    texts = [f"Which instruments? {ANSWER}", "Which instruments?", ANSWER, "ka lo"]
+    docs = documents(spark, [(n, around(text, n)) for n, text in enumerate(texts)])
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(1,), (2,), (3,)]
+    assert rows_of(unsearchable_items(benchmark), "item_id") == [(3,), (4,), (5,)]
+    assert "3 benchmark items have too few words" in caplog.text
+
+
 def test_empty_tables_have_no_leaks(spark):
     docs, how = documents(spark, [(1, QUESTION)]), Search(rank=4)
     assert rows_of(find_leaks(docs, benchmark_of(spark, []), how)) == [(1, False, [])]
