@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +43,27 @@ def test_lines_are_compared_by_their_keys_and_kept_in_the_last_document(spark):
     assert_other_columns_kept(cleaned)
 
 
+def test_random_documents_are_edited_as_by_counting_in_plain_python(spark):
+    def key(line):
+        return line.strip(" \t\n\x0b\x0c\r").encode().lower().decode()
+
+    parts = ["ab", "AB", "É", "é", " ", "\r", "\xa0", "\n", "\n"]
+    rows = [(n, "".join(random.Random(n).choices(parts, k=30))) for n in range(200)]
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        for line in text.split("\n"):
+            holders[key(line)].add(doc_id)
+    keepers = {line: max(ids) for line, ids in holders.items() if len(line) >= 4 and len(ids) >= 3}
+    expected = []
+    for doc_id, text in rows:
+        lines = text.split("\n")
+        kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
+        expected.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
+    cleaned = drop_common_lines(documents(spark, rows), min_length=4)
+    assert keepers
+    assert_rows(rows_of(cleaned, *COLUMNS), expected)
+
+
 def test_a_document_of_very_many_lines_is_reassembled_in_order(spark):
     own = [str(n) for n in range(100_000)]
     rows = [(1, "\n".join(f"{line}\n{NOTICE}" for line in own)), (2, NOTICE), (3, NOTICE)]

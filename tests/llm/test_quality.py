@@ -106,3 +106,25 @@ def test_held_out_documents_are_judged_rightly_without_their_labels(spark):
     assert dict(rows_of(read_training_labels(spark, folder))).keys() == quality.keys() - held_out
     right = [guess == quality[n] for n, unseen, _, guess in scores if unseen and n in quality]
     assert len(scores) == len(ids) and np.mean(right) >= 0.97
+
+
+def test_training_takes_the_steps_of_plain_gradient_descent(spark):
+    how, text = Training(bucket_bits=6, dimensions=3, epochs=2, least_steps=2), prose(9, 1)
+    docs, schema = documents(spark, [(1, text)]), "doc_id long, label int"
+    untrained = QualityModel.train(docs, local_table(spark, [], schema), how)
+    expected = untrained.parameters.astype(float)
+    buckets = np.concatenate([found for _, found in subword_buckets([text], how.bucket_bits)])
+    shares = np.bincount(buckets, minlength=64) / len(buckets)
+
+    def loss(parameters):
+        logits = parameters[64:66] @ (shares @ parameters[:64]) + parameters[66, :2]
+        return np.logaddexp(*logits) - logits[1]
+
+    nudges = 1e-6 * np.eye(expected.size).reshape(-1, *expected.shape)
+    for step in range(4):
+        slopes = [(loss(expected + nudge) - loss(expected - nudge)) / 2e-6 for nudge in nudges]
+        gradient = np.reshape(slopes, expected.shape)
+        gradient[:64] /= shares @ shares
+        expected -= how.learning_rate * (1 - step / 4) * gradient
+    trained = QualityModel.train(docs, local_table(spark, [(1, 1)], schema), how)
+    assert trained.parameters == pytest.approx(expected, abs=1e-5)

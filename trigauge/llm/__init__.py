@@ -4,4 +4,7 @@ Operators take a DataFrame of *documents*, which has an integer ``doc_id`` and a
 They all read whole texts, treat a null text as an empty one, and accept an empty table. Other
 columns are never mistaken for working columns: an operator either ignores them or passes them
 through, and a result column replaces an input column of the same name.
+
+A text is never divided among tasks. The classifier, decontamination and the removal of repeated
+spans work on arrays of up to about 80 bytes for each character of the longest text.
 """

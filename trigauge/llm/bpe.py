@@ -59,8 +59,11 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(encoded.select(doc_id(), ids), decode, "doc_id long, text string")
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """As :func:`encode_documents`, with the ``decoded`` text and whether that is ``lossless``."""
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, with_text: bool = True) -> DataFrame:
+    """As :func:`encode_documents`, with the ``decoded`` text and whether that is ``lossless``.
+
+    Without ``with_text``, the decoded text is only compared, and never leaves the Python worker.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(Transducer(vocabulary))
 
     def there_and_back(batches: Batches) -> Iterator[list]:
@@ -68,9 +71,9 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             encoded = [shared.value.encode(text) for text in texts]
             decoded = [shared.value.decode(ids) for ids in encoded]
             lossless = [before == after for before, after in zip(texts, decoded, strict=True)]
-            yield [batch["doc_id"], list_array(encoded), decoded, lossless]
+            yield [batch["doc_id"], list_array(encoded), *[decoded] * with_text, lossless]
 
-    schema = "doc_id long, ids array<int>, decoded string, lossless boolean"
+    schema = f"doc_id long, ids array<int>, {'decoded string, ' * with_text}lossless boolean"
     return map_batches(ids_and_texts(docs), there_and_back, schema)
 
 

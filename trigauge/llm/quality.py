@@ -31,8 +31,6 @@ ACCEPT_FROM = 0.3
 
 _CLASSES = 2
 _LONGEST_NGRAM = 5
-_EXAMPLES_PER_SHARD = 2_000
-_LEAST_STEPS_PER_EPOCH = 2_000
 _BUCKETS_HELD = 1 << 22
 # A word that follows itself is one and the same pair, whichever word it is.
 _DOUBLED_WORD = np.uint64(1)
@@ -51,6 +49,9 @@ class Training:
         epochs: how often the shards are gone through and their models averaged.
         learning_rate: the first step size, which then falls linearly to zero.
         seed: fixes the sample, its order and the starting point.
+        examples_per_shard: at most about so many examples go to one task.
+        least_steps: in each epoch, a shard is gone through as many whole times as it takes to make
+            about so many steps. With 1, every example is seen once an epoch.
     """
 
     max_examples: int = 12_000
@@ -59,6 +60,8 @@ class Training:
     epochs: int = 2
     learning_rate: float = 0.3
     seed: int = 0
+    examples_per_shard: int = 2_000
+    least_steps: int = 2_000
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,7 @@ class QualityModel:
             count = examples.count()
             if not count:
                 return cls(parameters)
-            shards = math.ceil(count / _EXAMPLES_PER_SHARD)
+            shards = math.ceil(count / how.examples_per_shard)
             for epoch in range(how.epochs):
                 order = keyed_hash(how.seed, "epoch", epoch, "doc_id")
                 dealt = examples.repartitionById(shards, F.pmod(order, shards).cast("int"))
@@ -210,7 +213,7 @@ def _descend(
     """
     parameters = start.value.copy()
     vectors, classes, biases = _parts(parameters)
-    passes = math.ceil(_LEAST_STEPS_PER_EPOCH / size)
+    passes = math.ceil(how.least_steps / size)
     steps = _repeated(_examples(batches, how.bucket_bits), passes)
     for step, (buckets, shares, label) in enumerate(steps):
         rate = how.learning_rate * (1 - (epoch + min(1, step / (size * passes))) / how.epochs)

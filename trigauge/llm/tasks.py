@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from trigauge.plans.skew import shuffle_partitions
 from trigauge.plans.tasks import Batches, map_batches, ship_package
 
 # Texts are worked on in slices of about this size, whose arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
 _VALUES_PER_BLOCK = 1 << 12
+_FEWEST_GROUPS = 10
 
 
 def sliced_function(
@@ -97,7 +99,13 @@ def sum_over_partitions(
         if sums:
             yield [list(sums), list_array([values.astype(np.float32) for values in sums.values()])]
 
-    blocks = map_batches(map_batches(rows, cut, schema).repartition("offset"), add, schema)
+    blocks = map_batches(rows, cut, schema)
+    # There are few blocks, so on a wide cluster each is first added up in several groups.
+    groups = shuffle_partitions(rows.sparkSession) // math.ceil(size / _VALUES_PER_BLOCK)
+    if groups >= _FEWEST_GROUPS:
+        salted = blocks.withColumn("group", F.spark_partition_id() % groups)
+        blocks = map_batches(salted.repartition("offset", "group"), add, schema)
+    blocks = map_batches(blocks.repartition("offset"), add, schema)
     total = np.zeros(size, np.float32)
     for offset, values in _blocks(blocks.toArrow()):
         total[offset : offset + len(values)] = values
