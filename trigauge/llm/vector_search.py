@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trigauge.functions.general import evaluated_once, is_finite
-from trigauge.llm.tasks import Batches, sum_over_partitions
+from trigauge.llm.tasks import sum_over_partitions
 from trigauge.llm.top_products import LOWEST, SLACK, LengthOrder, Vectors, leading_basis
 from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import shuffle_partitions
+from trigauge.plans.tasks import Batches
 
 _BYTES_PER_COMPONENT = 8
 _FEWEST_PER_TASK = 256
@@ -77,9 +78,9 @@ class LengthIndex:
         # The id is part of the order, so the copies of a very common vector are split too.
         ordered = rows.repartitionByRange(shards, F.desc("length"), "vec_id")
         self._shards = materialize(ordered.withColumn("shard", F.spark_partition_id()))
-        self._longest = np.zeros(shards)
-        for shard, length in self._shards.groupBy("shard").max("length").collect():
-            self._longest[shard] = length
+        # Range partitioning need not make as many shards as were asked for.
+        stored = dict(self._shards.groupBy("shard").max("length").collect())
+        self._longest = np.array([stored.get(n, 0.0) for n in range(1 + max(stored, default=0))])
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Each query's ``k`` highest inner products: ``query_id, rank, vec_id, score``.
