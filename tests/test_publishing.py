@@ -50,7 +50,7 @@ def publish(spark, tmp_path):
     return run
 
 
-@pytest.mark.usefixtures("either_file_system")
+@pytest.mark.usefixtures("either_file_system", "either_size")
 def test_a_listing_has_empty_files_and_folders_and_no_hidden_ones(spark, tmp_path):
     root = tmp_path / "50% a+b"
     write_files(root, {"e": "", "a b/c/d=1": "xyz", "a b/_hidden/x": "", ".crc": "", "f/c": "1"})

@@ -50,6 +50,15 @@ class Location:
         """What is in this folder."""
         return list(map(_status, self._fs.listStatus(self._path)))
 
+    def has_fewer_names(self, limit: int) -> bool:
+        """Whether this folder holds fewer than ``limit`` names. No more than that are fetched."""
+        found = self._fs.listStatusIterator(self._path)
+        for _ in range(limit):
+            if not found.hasNext():
+                return True
+            found.next()
+        return False
+
     def first_bytes(self, count: int) -> bytes:
         """The start of this file."""
         with closing(self._fs.open(self._path)) as file:

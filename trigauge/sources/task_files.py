@@ -19,6 +19,7 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 
 from trigauge.plans.scratch import local_table, materialize
+from trigauge.plans.skew import rows_per_shard
 from trigauge.plans.tasks import Batches, map_batches
 from trigauge.sources.filesystem import Location, Status
 
@@ -27,6 +28,7 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 _WITH_REAL_FOLDERS = ("file:", "hdfs:", "viewfs:")
 _TREE = "path string, is_folder boolean, bytes long"
 _ROWS_AT_ONCE = 10_000
+_ROWS_PER_LISTED_NAME = 50
 _BUFFER_BYTES = 1 << 20
 
 
@@ -133,16 +135,25 @@ def list_tree(root: Location, within: str = "") -> DataFrame:
     if not root.is_folder():
         return local_table(root.spark, [root.status()._replace(name="")], _TREE)
 
-    def descend(here: AnyLocation, top: dict) -> Iterator[Status]:
-        path = f"{top['path']}/{within}"
+    def descend(here: AnyLocation, top: Status) -> Iterator[Status]:
+        path = f"{top.name}/{within}"
         if not within:
-            yield from _with_descendants(here, Status(*top.values()))
-        elif top["is_folder"] and (here / path).exists():
+            yield from _with_descendants(here, top)
+        elif top.is_folder and (here / path).exists():
             yield from _with_descendants(here, (here / path).status()._replace(name=path))
 
+    # Starting tasks would take longer than listing a small tree, so that is tried first.
+    few = rows_per_shard(root.spark) // _ROWS_PER_LISTED_NAME
+    if root.has_fewer_names(few):
+        near = TaskLocation.of(str(root)) if tasks_reach(root) else root
+        everything = (found for top in _visible_children(near) for found in descend(near, top))
+        if len(first := list(islice(everything, few))) < few:
+            return local_table(root.spark, first, _TREE)
+
     once = root.spark.range(1, numPartitions=1)
-    tops = work_at(root, once, lambda here, _: _visible_children(here), _TREE)
-    return materialize(work_at(root, over_all_cores(tops), descend, _TREE))
+    tops = over_all_cores(work_at(root, once, lambda here, _: _visible_children(here), _TREE))
+    listed = work_at(root, tops, lambda here, top: descend(here, Status(*top.values())), _TREE)
+    return materialize(listed)
 
 
 def _with_descendants(root: AnyLocation, found: Status) -> Iterator[Status]:
