@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.llm import test_exact_dedup, test_simhash
+from tests.llm import test_conversations, test_exact_dedup, test_simhash, test_vector_search
 from tests.llm.corpus import documents, prose, reworded
 from trigauge.llm.exact_dedup import exact_duplicate_groups
 from trigauge.llm.simhash import near_duplicate_groups
+from trigauge.llm.vector_search import top_inner_products
 
 ROWS = [(n, reworded(prose(400, n % 7), n % 3 / 400, n % 20)) for n in range(80)]
 
@@ -19,3 +20,14 @@ def test_exact_and_near_groups(spark):
     assert_rows(rows_of(exact_duplicate_groups(docs)), test_exact_dedup.expected_groups(ROWS))
     near = rows_of(near_duplicate_groups(docs), "doc_id", "component_id")
     assert_rows(near, [(n, least) for n, _, least in test_simhash.expected_groups(ROWS)])
+
+
+@pytest.mark.usefixtures("as_if_large", "losing_executors")
+def test_vector_search_and_conversations_in_pages(spark):
+    rows = list(enumerate(test_vector_search.skewed(400, 8, seed=6, spread=0.1).tolist()))
+    asked, offered = (test_vector_search.table_of(spark, some) for some in (rows[::20], rows))
+    found = top_inner_products(asked, offered, 5, test_vector_search.SMALL_TILES)
+    assert_rows(rows_of(found), test_vector_search.expected_matches(rows[::20], rows, 5))
+    turns = test_conversations.jumbled(30, seed=5)
+    report = test_conversations.report_of(spark, turns, page_bytes=900)
+    assert_rows(rows_of(report), test_conversations.expected_report(turns))
