@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import data_folder, rows_of
 from tests.llm.corpus import assert_other_columns_kept, documents, prose, reworded, stored_rows
-from trigauge.llm import queries
+from trigauge.llm import decontamination, queries
 from trigauge.llm.decontamination import (
     ItemIndex,
     Search,
@@ -85,7 +86,7 @@ def test_the_space_holds_nearly_as_much_as_the_exact_singular_vectors(spark):
     assert np.linalg.norm(projected, axis=0) == pytest.approx(exact, rel=0.02)
 
 
-@pytest.mark.parametrize("how", [Search(), Search(rank=48, block_bytes=1200, blocks_per_pass=2)])
+@pytest.mark.parametrize("how", [Search(), Search(rank=48, block_bytes=1200)])
 def test_copies_and_answered_paraphrases_leak_and_nothing_else_does(spark, how):
     paraphrase = reworded(QUESTION, 0.3, 1)
     shuffled = " ".join(random.Random(1).sample(QUESTION.split(), 30))
@@ -122,12 +123,46 @@ def test_retrieval_finds_the_leaks_that_checking_all_pairs_does(spark):
     retrieved = set(rows_of(found.select("doc_id", F.explode("leaks.item_id"))))
 
     flat = LatentSpace(term_weights(docs.select("text"))[0], np.ones((1 << 15, 1), np.float32))
-    everything = ItemIndex(range(200), items, [""] * 200, flat, Search(min_cosine=-2))
+    all_pairs = Search(min_cosine=-2, anchors=None)
+    everything = ItemIndex(range(200), items, [""] * 200, flat, all_pairs)
     expected = {leak[:2] for leak in everything.leaks(Passages(texts))}
     assert retrieved <= expected <= {(n, n) for n in range(120)}
     assert len(retrieved) >= 0.95 * len(expected) > 90
 
 
+def test_a_benchmark_of_four_megabytes_takes_one_fit_and_one_pass_and_keeps_its_recall(spark):
+    rng, planted = random.Random(3), range(300)
+    items = [prose(rng.randrange(15, 60), 20_000 + n) for n in range(19_000)]
+    texts = [around(reworded(items[n], 0.4, n), n, rng.randrange(40)) for n in planted]
+    docs = documents(spark, enumerate(texts))
+    benchmark = benchmark_of(spark, [(*item, None) for item in enumerate(items)])
+    with (
+        patch.object(LatentSpace, "fit", wraps=LatentSpace.fit) as fits,
+        patch.object(decontamination, "_search", wraps=decontamination._search) as passes,
+    ):
+        found = find_leaks(docs, benchmark)
+    assert sum(len(item.encode()) for item in items) > 4e6
+    assert (fits.call_count, passes.call_count) == (1, 1)
+
+    flat = LatentSpace(term_weights(docs.select("text"))[0], np.ones((1 << 15, 1), np.float32))
+    all_pairs = Search(min_cosine=-2, anchors=None)
+    everything = ItemIndex(planted, items[:300], [""] * 300, flat, all_pairs)
+    expected = {leak[:2] for leak in everything.leaks(Passages(texts))}
+    retrieved = set(rows_of(found.select("doc_id", F.explode("leaks.item_id"))))
+    assert len(retrieved & expected) >= 0.9 * len(expected) > 150
+
+
+def test_blocks_and_the_exact_search_give_the_same_leaks(spark):
+    items = [prose(20 + n, 6000 + n) for n in range(40)]
+    docs = documents(spark, [(n, around(reworded(items[n], 0.1, n), n)) for n in range(40)])
+    benchmark = benchmark_of(spark, [(*item, None) for item in enumerate(items)])
+    whole, in_blocks, exact = (
+        rows_of(find_leaks(docs, benchmark, how).select("doc_id", F.explode("leaks.item_id")))
+        for how in (Search(), Search(block_bytes=4000), Search(anchors=None))
+    )
+    assert whole == in_blocks == exact == [(n, n) for n in range(40)]
+
+
 def test_short_items_are_found_but_not_where_their_words_are_scattered_or_too_few(spark):
     items = [prose(5 + n % 6, 3000 + n) for n in range(300)]
     copies = [(n, around(item, n, 40 + n % 16)) for n, item in enumerate(items)]

@@ -31,6 +31,8 @@ _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
 # A direction with less than this share of the strongest one's square is rounding noise.
 _NEGLIGIBLE = 1e-11
+# No direction is magnified more than one that has this share.
+_FAINTEST = 1e-4
 
 
 class Passages:
@@ -80,10 +82,15 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Signed IDF ``weights`` by term, and an orthonormal ``basis`` with a row per column."""
+    """Signed IDF ``weights`` by term, and an orthonormal ``basis`` with a row per column.
+
+    Coordinates are divided by their ``singular_values``. Otherwise the few strongest directions,
+    which tell little more than the language, would make most passages look alike.
+    """
 
     weights: np.ndarray
     basis: np.ndarray
+    singular_values: np.ndarray | float = 1.0
 
     @classmethod
     def fit(cls, texts: DataFrame, weights: np.ndarray, rank: int, seed: int = 0) -> LatentSpace:
@@ -95,12 +102,14 @@ class LatentSpace:
             shared = texts.sparkSession.sparkContext.broadcast(cls(weights, subspace))
             image = sum_over_partitions(texts, partial(_gram_product, shared=shared), shape)
             shared.destroy()
-        _, rotation = np.linalg.eigh(subspace.T @ image)
-        return cls(weights, subspace @ rotation[:, ::-1][:, :rank])
+        squares, rotation = np.linalg.eigh(subspace.T @ image)
+        least = max(_FAINTEST * squares[-1], np.finfo(np.float32).tiny)
+        singular_values = np.sqrt(squares[::-1][:rank].clip(least))
+        return cls(weights, subspace @ rotation[:, ::-1][:, :rank], singular_values)
 
     def directions(self, passages: Passages) -> np.ndarray:
         """Each passage as a unit vector, so that products of two are cosines."""
-        vectors = passages.times(self.weights, self.basis)
+        vectors = passages.times(self.weights, self.basis) / self.singular_values
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         return vectors / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
 
