@@ -99,6 +99,14 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outer.exists()
 
 
+def test_a_filter_skips_the_other_folders_of_a_partitioned_table(spark):
+    rows = spark.range(30).select("id", (F.col("id") % 3).alias("step"))
+    second = materialize(rows, partition_by=["step"]).where("step = 1")
+    assert rows_of(second) == [(n, 1) for n in range(1, 30, 3)]
+    assert "PartitionFilters: [isnotnull(step" in plan_of(second)
+    assert rows_of(materialize(rows.limit(0), partition_by=["step"]).where("step = 1")) == []
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

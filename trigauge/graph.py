@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from trigauge.plans.concurrency import side_by_side
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import HotKeys, fits_broadcast, lookup
+from trigauge.plans.sizes import fits_broadcast
+from trigauge.plans.skew import HotKeys, lookup
 
 VERTEX = ["graph_id", "id"]
 EDGE = ["graph_id", "src", "dst"]

@@ -20,7 +20,8 @@ from trigauge.graph import EDGE, VERTEX, Graph
 from trigauge.operators.colouring import ENTRIES_PER_TASK, MEETING, QUIET_DEGREE, is_at_home, meet
 from trigauge.operators.structure import adjacent_pairs, degrees
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import HotKeys, fits_broadcast, lookup, shuffle_partitions, sized
+from trigauge.plans.sizes import fits_broadcast
+from trigauge.plans.skew import HotKeys, lookup, shuffle_partitions, sized
 
 # Rank keys are numbered from here on. A quiet vertex with a lower id is its own key.
 _FIRST_RANK_KEY = 2**63 - 2**56

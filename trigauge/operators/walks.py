@@ -37,7 +37,7 @@ from trigauge.operators.subgraphs import VertexCondition, edge_subgraph, known_v
 from trigauge.plans.concurrency import side_by_side
 from trigauge.plans.loops import ready_to_merge
 from trigauge.plans.scratch import materialize, scratch_scope
-from trigauge.plans.skew import fits_broadcast
+from trigauge.plans.sizes import fits_broadcast, looks_small
 
 # The standard shape of each walk. Calibrations apply only to samples drawn with the same values.
 RATIO_PER_SEED_RATE = 10
@@ -197,7 +197,9 @@ def _landing_table(graph: Graph, ratio: float, seed: int, steps: int) -> DataFra
         F.count_if(_seed_entry_ratio(seed) < ratio).alias("sample_size"),
     )
     orders = random_orders(vertices, sizes, seed, range(steps + 1))
-    return materialize(orders.select(*VERTEX, "step", F.col("place").alias("walker")))
+    landings = orders.select(*VERTEX, F.col("place").alias("walker"), "step")
+    # With a folder for each step, a round reads only its own. A small table is not worth the files.
+    return materialize(landings, partition_by=[] if looks_small(vertices) else ["step"])
 
 
 def _move_table(graph: Graph, seed: int, steps: int) -> DataFrame:

@@ -27,9 +27,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, and return a DataFrame that reads the stored result."""
-    return _store(rows, _current_folder(rows.sparkSession))
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` now, and return a DataFrame that reads the stored result.
+
+    Columns in ``partition_by`` become folders, which a filter on them skips, and come last.
+    """
+    return _store(rows, _current_folder(rows.sparkSession), partition_by)
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -76,9 +79,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{folder}/table-{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

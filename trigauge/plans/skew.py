@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trigauge.plans.scratch import local_table, materialize
+from trigauge.plans.sizes import fits_broadcast, looks_small
 
 SHARD = "_shard"
 
@@ -36,16 +37,6 @@ def rows_per_shard(spark: SparkSession) -> int:
     return int(spark.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's own estimate of the size of ``table``, by which it plans joins."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is estimated to be within the session's broadcast threshold."""
-    return estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
-
-
 def sized(table: DataFrame) -> DataFrame:
     """``table`` with a size that Spark can trust: stored, unless it is known to be small.
 
@@ -145,28 +136,23 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has one row per key.
 
-    A table within the session's broadcast threshold is broadcast. A larger one is joined by
-    shuffle, with the hot keys salted; they are found in ``rows`` unless the caller knows them
-    already. If a partition's share of the table is within the threshold, it is hashed, which
-    spares sorting both sides.
+    A table that :func:`fits_broadcast` is broadcast. A larger one is joined by shuffle, with the
+    hot keys salted; they are found in ``rows`` unless the caller knows them already. That join
+    sorts, and so can spill, unless adaptive execution measures partitions small enough to hash.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep
     their order. A key that ``table`` repeats multiplies rows as in any join.
     """
-    spark, columns, keys = rows.sparkSession, rows.columns, list(on)
-    size, threshold = estimated_bytes(table), _broadcast_threshold(spark)
-    if size <= threshold:
+    columns, keys = rows.columns, list(on)
+    if fits_broadcast(table):
         # Without the hint, adaptive execution may turn this into an unsalted shuffle join.
         table = F.broadcast(table)
     else:
+        is_deceptive = looks_small(table)
         hot = HotKeys(rows.select(*on)) if hot is None else hot
         if hot:
             rows, table, keys = hot.scatter(rows, on), hot.replicate(table, on), [*on, SHARD]
-        if size <= threshold * shuffle_partitions(spark):
-            table = table.hint("shuffle_hash")
+        if is_deceptive:
+            table = table.hint("merge")
     joined = rows.join(table, keys, how).drop(SHARD)
     return joined.select(*columns, *(name for name in joined.columns if name not in columns))
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

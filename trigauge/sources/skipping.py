@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from trigauge.graph import VERTEX
 from trigauge.plans.ordered import in_batches
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import estimated_bytes, lookup
+from trigauge.plans.sizes import estimated_bytes
+from trigauge.plans.skew import lookup
 from trigauge.session import session_settings
 
 VERTEX_HASH = "vertex_hash"
