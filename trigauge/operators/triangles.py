@@ -41,8 +41,11 @@ class TriangleIndex:
         """``label`` aggregates the edge rows of a pair into a value that triangles will carry."""
         self._graph = graph
         self._labelled = label is not None
-        self._ranks = _rank_keys(graph) if self._labelled else _busy_degrees(graph)
-        self._lists = materialize(_forward_lists(graph, self._ranks, label))
+        if self._labelled:
+            self._ranks = _rank_keys(graph)
+            self._lists = materialize(_labelled_lists(graph, self._ranks, label))
+        else:
+            self._lists = materialize(forward_lists(graph))
         length = F.col("length")
         sizes = self._lists.agg(F.sum(length), F.sum(length**2), F.max(length)).first()
         self._entries, self._work, self._longest = (size or 0 for size in sizes)
@@ -130,6 +133,18 @@ class TriangleIndex:
         return rows
 
 
+def forward_lists(graph: Graph) -> DataFrame:
+    """``graph_id, id, degree, nbrs, length`` of every vertex that has forward neighbours.
+
+    The edges are not simplified first. Repeats and reverses merge in the sets that are collected,
+    in each task before the one shuffle, so a heavily repeated edge is not hot either.
+    """
+    ranks = _busy_degrees(graph)
+    edges = graph.edges_to_join(ranks).where(F.col("src") != F.col("dst")).select(*EDGE)
+    entries = F.collect_set(F.struct("nbr_degree", "nbr"))
+    return _gathered(_pointed(graph.join_both_ends(edges, ranks, "left")), entries)
+
+
 def triangle_count(graph: Graph) -> DataFrame:
     """The number of ``triangles`` of every graph; 0 where there are none."""
     return TriangleIndex(graph).counts()
@@ -207,29 +222,31 @@ def _rank_keys(graph: Graph) -> DataFrame:
     return materialize(listed.orderBy("graph_id", "degree", "id").withColumn("key", key))
 
 
-def _forward_lists(graph: Graph, ranks: DataFrame, label: Column | None) -> DataFrame:
-    """``graph_id, id, degree, nbrs, length`` and perhaps ``labels``."""
-    labels = [] if label is None else [label.alias("label")]
-    pairs = graph.join_both_ends(adjacent_pairs(graph.edges, *labels), ranks, "left")
-    pairs = pairs.fillna(0, ["src_degree", "dst_degree"])
-    src, dst = (F.coalesce(f"{end}_key", end) if labels else F.col(end) for end in ("src", "dst"))
-    # Pairs have src < dst, so equal degrees are settled by id.
-    forward = F.col("src_degree") <= F.col("dst_degree")
-    entry = F.struct("nbr", "label") if labels else F.struct("nbr_degree", "nbr")
-    # Collecting lists map-side would not shrink the shuffle, so the rows are moved first.
-    lists = (
-        pairs.select(
-            "graph_id",
-            F.when(forward, src).otherwise(dst).alias("id"),
-            F.when(forward, dst).otherwise(src).alias("nbr"),
-            F.least("src_degree", "dst_degree").alias("degree"),
-            "label" if labels else F.greatest("src_degree", "dst_degree").alias("nbr_degree"),
-        )
-        .repartition(*VERTEX)
-        .groupBy(*VERTEX, "degree")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+def _labelled_lists(graph: Graph, ranks: DataFrame, label: Column) -> DataFrame:
+    """As :func:`forward_lists`, with rank keys for ids, and the ``labels`` of the entries."""
+    pairs = graph.join_both_ends(adjacent_pairs(graph.edges, label.alias("label")), ranks, "left")
+    keyed = pairs.withColumns({end: F.coalesce(f"{end}_key", end) for end in ("src", "dst")})
+    # The pairs are scattered, so collecting them map-side would not shrink the shuffle.
+    moved = _pointed(keyed, "label").repartition(*VERTEX)
+    entries = F.collect_list(F.struct("nbr", "label"))
+    return _gathered(moved, entries, F.col("entries.label").alias("labels"))
+
+
+def _pointed(edges: DataFrame, *carried: str) -> DataFrame:
+    """Each edge from ``id`` to ``nbr``, the end of higher degree or else of higher id."""
+    src, dst, src_degree, dst_degree = map(F.col, ("src", "dst", "src_degree", "dst_degree"))
+    forward = (src_degree < dst_degree) | ((src_degree == dst_degree) & (src < dst))
+    return edges.fillna(0, ["src_degree", "dst_degree"]).select(
+        "graph_id",
+        F.when(forward, src).otherwise(dst).alias("id"),
+        F.when(forward, dst).otherwise(src).alias("nbr"),
+        F.least(src_degree, dst_degree).alias("degree"),
+        F.greatest(src_degree, dst_degree).alias("nbr_degree"),
+        *carried,
     )
-    columns = [F.col("entries.nbr").alias("nbrs"), F.array_size("entries").alias("length")]
-    if labels:
-        columns.append(F.col("entries.label").alias("labels"))
-    return lists.select(*VERTEX, "degree", *columns)
+
+
+def _gathered(pointed: DataFrame, entries: Column, *further: Column) -> DataFrame:
+    lists = pointed.groupBy(*VERTEX, "degree").agg(F.sort_array(entries).alias("entries"))
+    nbrs, length = F.col("entries.nbr").alias("nbrs"), F.array_size("entries").alias("length")
+    return lists.select(*VERTEX, "degree", nbrs, length, *further)

@@ -1,8 +1,8 @@
 """How large a table is, as it is stored and as a task would hold it.
 
-Spark plans joins by the bytes of the files that a table is read from. Sorted ids and repeated values
-can take a hundredth of their size in Parquet, so a table that looks small may not fit in memory.
-Before one is broadcast, the Parquet tables under it are therefore measured, each of them once.
+Spark plans joins by the bytes of the files that a table is read from. Sorted ids and repeated
+values can take a hundredth of their size in Parquet, so a table that looks small may not fit in
+memory. Before one is broadcast, the Parquet tables under it are therefore measured, each once.
 """
 
 from __future__ import annotations
