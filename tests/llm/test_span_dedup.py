@@ -63,20 +63,51 @@ def test_passages_in_the_middle_of_lines_are_found_and_their_hosts_spared(spark)
 
 
 @pytest.mark.parametrize("units", [Units(), Units(window=4, min_words=12)])
-def test_every_passage_of_the_promised_length_is_found_but_for_a_window_at_each_end(spark, units):
-    length, count = units.min_words + 2 * units.window, 2000
-    passages = [prose(length, 9000 + n) for n in range(count)]
+def test_every_passage_of_the_promised_length_goes_from_end_to_end(spark, units):
+    length, count = units.min_words + units.window, 2000
+    passages = [prose(length + n % 11, 9000 + n) for n in range(count)]
     passages[:2] = " ".join(["again"] * length), " ".join(["to", "fro"] * (length // 2))
     rows = [(n, f"{n}<< {n}< {passages[n % count]} >{n} >>{n}") for n in range(2 * count)]
-    for doc_id, text, spans in edits_of(drop_repeated_spans(documents(spark, rows), units)):
-        if doc_id >= count:
-            ((start, _),) = spans
-            before, after = text[:start].split()[2:], text[start:].split()[:-2]
-            assert len(before) <= units.window and len(after) <= units.window
-        elif doc_id >= 2:
+    for n, text, spans in edits_of(drop_repeated_spans(documents(spark, rows), units)):
+        if n >= count:
+            assert len(spans) == 1 and text.split() == [f"{n}<<", f"{n}<", f">{n}", f">>{n}"]
+        elif n >= 2:
             assert spans == ()
 
 
+def assert_within_bounds(rows, listed, units):
+    """Going through ``rows`` in order, only repeated words go, and all those of long repeats."""
+
+    def repeated(words, length):
+        for at in range(len(words) - length + 1):
+            if (run := hash(words[at : at + length])) in seen:
+                yield from range(at, at + length)
+            seen.add(run)
+
+    seen = set()
+    for doc_id, text in rows:
+        words, starts = tuple(text.lower().split()), [m.start() for m in re.finditer(r"\S+", text)]
+        spans = [range(*span) for span in listed[doc_id]]
+        removed = {at for at, start in enumerate(starts) if any(start in span for span in spans)}
+        must_go = set(repeated(words, units.min_words + units.window))
+        assert must_go <= removed <= set(repeated(words, units.min_words))
+    assert any(listed.values())
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("last_first", [False, True])
+def test_copies_of_copies_go_as_far_as_any_earlier_text_matches(spark, last_first):
+    draws, texts = random.Random(4), [prose(80, 6000 + n).split() for n in range(5)]
+    for n in range(300):
+        cuts = [(source, draws.randrange(len(source))) for source in draws.choices(texts, k=4)]
+        texts.append([f"{n}!", *(w for s, at in cuts for w in s[at : at + draws.randint(5, 30)])])
+    rows, units = [(n, " ".join(words)) for n, words in enumerate(texts)], Units("line", 4, 8)
+    priority = -F.col("doc_id") if last_first else None
+    edits = edits_of(drop_repeated_spans(documents(spark, rows), units, priority))
+    listed = {doc_id: spans for doc_id, _, spans in edits}
+    assert_within_bounds(sorted(rows, reverse=last_first), listed, units)
+
+
 @pytest.mark.parametrize("settings", [{"kind": "sentence"}, {"window": 0}])
 def test_senseless_units_are_refused(settings):
     with pytest.raises(ValueError):
@@ -108,7 +139,7 @@ def test_a_copy_that_is_wrapped_anew_is_found(spark):
     cleaned = drop_repeated_spans(documents(spark, enumerate(passages + wrapped)))
     for doc_id, text, spans in edits_of(cleaned):
         assert len(spans) == (doc_id >= 100)
-        assert doc_id < 100 or len(text.split()) <= 2 + 2 * Units().window
+        assert doc_id < 100 or len(text.split()) == 2
 
 
 def test_short_repeats_from_different_sources_do_not_add_up(spark):
@@ -117,21 +148,18 @@ def test_short_repeats_from_different_sources_do_not_add_up(spark):
     assert {spans for *_, spans in edits_of(cleaned)} == {()}
 
 
-def test_stored_documents_lose_only_repeated_words_and_all_but_the_ends_of_long_repeats(spark):
-    def repeats(words, length, seen):
-        for at in range(len(words) - length + 1):
-            if (run := hash(words[at : at + length])) in seen:
-                yield at
-            seen.add(run)
+def test_a_text_of_a_million_words_loses_just_its_repeats(spark):
+    words = [f"w{n}" for n in range(1_000_000)]
+    rows = [(1, " ".join(words[500_003:500_071])), (2, " ".join(words + words[7:91]))]
+    cleaned = drop_repeated_spans(documents(spark, rows)).where("doc_id = 2")
+    assert cleaned.first().text.split() == words[:500_003] + words[500_071:]
 
+
+def test_stored_documents_lose_only_repeated_words_and_the_whole_of_long_repeats(spark):
     found = queries.repeated_spans(spark, data_folder("sf0.01"))
-    listed, seen = dict(rows_of(found, "doc_id", "removed_spans")), set()
-    shortest, window = Units().min_words, Units().window
-    for doc_id, text in sorted(stored_rows("sf0.01", "documents", "doc_id", "text")):
-        words, starts = tuple(text.lower().split()), [m.start() for m in re.finditer(r"\S+", text)]
-        spans = [range(*map(int, span.split(":"))) for span in listed[doc_id].split(",") if span]
-        removed = {at for at, start in enumerate(starts) if any(start in span for span in spans)}
-        may_go = {at + n for at in repeats(words, shortest, seen) for n in range(shortest)}
-        certain = repeats(words, shortest + window, seen)
-        assert {at + n for at in certain for n in range(window, shortest)} <= removed <= may_go
-    assert any(listed.values())
+    listed = {
+        doc_id: [tuple(map(int, span.split(":"))) for span in spans.split(",") if span]
+        for doc_id, spans in rows_of(found, "doc_id", "removed_spans")
+    }
+    rows = sorted(stored_rows("sf0.01", "documents", "doc_id", "text"))
+    assert_within_bounds(rows, listed, Units())

@@ -9,6 +9,10 @@ source. Units are therefore divided further by winnowing (Schleimer, Wilkerson a
 every gap between two words draws a number from those words alone, and the lowest of each window of
 gaps becomes a cut. Such parts are too short to prove anything, so each is hashed together with the
 words that follow it. A digest that is seen again then stands for a long repeat from one source.
+
+A repeat seldom begins or ends at a cut. So around the outermost parts of each repeated stretch, in
+every document that holds them, a run is hashed from each word, and those digests are grouped in the
+same way. That follows a repeat to its true ends at a small share of the cost of hashing every run.
 """
 
 from __future__ import annotations
@@ -22,11 +26,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trigauge.llm.documents import id_rank, whole_text
 from trigauge.llm.tasks import text_function, text_slices
 from trigauge.llm.words import BASE, Words, mixed, span_hashes
 from trigauge.plans.scratch import materialize, scratch_scope
+from trigauge.plans.sizes import fits_broadcast
 from trigauge.plans.skew import lookup
 from trigauge.plans.tasks import Batches, map_batches
 
@@ -39,9 +45,8 @@ class Units:
     """What is compared, and how much must repeat before it is removed.
 
     With a window, a word goes only if it is one of ``min_words`` consecutive words that occur
-    earlier. A repeat of ``min_words + window`` words or more is certain to be found, whatever its
-    line breaks. At most ``window`` words stay at either end of it, and none where that is the end
-    of a unit in both places.
+    earlier. A repeat of ``min_words + window`` words or more is certain to go, from its first word
+    to its last and whatever its line breaks.
 
     Attributes:
         kind: lines end at a line feed, paragraphs at a blank line.
@@ -71,61 +76,93 @@ def drop_repeated_spans(
     that tie, such as repeats of a row, take nothing from each other. A span has a ``start`` and an
     exclusive ``end`` in code points, and runs from a word to a word; all else stays as it was.
 
-    Digests have 64 bits: among a trillion units, one in twenty million is taken for another.
+    Digests have 64 bits: among a trillion units, one in twenty million is taken for another. A text
+    is worked on whole, at up to a hundred bytes of memory for each of its characters.
     """
     rank = id_rank()
     if priority is not None:
         ranks = priority.isNull(), priority.cast("long"), rank
         rank = F.struct(*ranks).cast("struct<unranked: boolean, priority: long, id: long>")
-    texts = docs.select(rank.alias("rank"), whole_text())
-    schema = f"rank {texts.schema['rank'].dataType.simpleString()}, digest long"
     with scratch_scope(docs.sparkSession) as keep:
-        held = materialize(map_batches(texts, partial(_digests, units=units), schema))
-        ends = held.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-        shared = materialize(ends.where(F.col("first") < F.col("last")).drop("last"))
-        # Hot digests are salted by the long columns of their rows, which a composite rank is not.
-        held = held if priority is None else held.withColumn("id", F.col("rank.id"))
-        later = lookup(held, shared, ["digest"]).where(F.col("rank") > F.col("first"))
-        taken = keep(later.groupBy("rank").agg(F.collect_set("digest").alias("taken")))
+        taken = keep(_taken_digests(docs.select(rank.alias("rank"), whole_text()), units))
 
     cut = text_function(docs.sparkSession, partial(_edits, units=units), _EDIT)
-    rows = docs.select(rank.alias("rank"), F.struct("*").alias("row")).join(taken, "rank", "left")
+    rows = _beside(docs.select(rank.alias("rank"), F.struct("*").alias("row")), taken, "left")
     rows = rows.select("row", cut("row.text", F.coalesce("taken", F.array())).alias("edit"))
     edited = F.col("row").withField("text", F.col("edit.text"))
     edited = edited.withField("removed_spans", F.col("edit.spans"))
     return rows.select(edited.alias("row")).select("row.*")
 
 
-class _Division(NamedTuple):
+def _taken_digests(texts: DataFrame, units: Units) -> DataFrame:
+    """Per ``rank``, the digests that are ``taken`` because an earlier rank holds them."""
+    schema = f"rank {texts.schema['rank'].dataType.simpleString()}, digest long"
+    hashed = map_batches(texts, partial(_digests, units=units), f"{schema}, start int, last int")
+    held = materialize(hashed)
+    if units.window is None:
+        return _outranked(held).groupBy("rank").agg(F.collect_set("digest").alias("taken"))
+
+    parts = F.sort_array(F.collect_set(F.struct("start", "last", "digest"))).alias("parts")
+    found = materialize(_outranked(held).groupBy("rank").agg(parts))
+    outermost = map_batches(found.select("parts"), partial(_outermost, units=units), "digest long")
+    holding = lookup(held, materialize(outermost.distinct()), ["digest"], "left_semi")
+    asked = materialize(holding.groupBy("rank").agg(F.collect_set("start").alias("around")))
+    fringes = map_batches(_beside(texts, asked, "inner"), partial(_fringes, units=units), schema)
+    further = _outranked(materialize(fringes)).select("rank", "digest")
+    both = further.union(found.select("rank", F.explode("parts.digest")))
+    return both.groupBy("rank").agg(F.collect_set("digest").alias("taken"))
+
+
+def _outranked(held: DataFrame) -> DataFrame:
+    """The rows of a stored table whose ``digest`` also occurs at an earlier ``rank``."""
+    ends = held.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("latest"))
+    shared = materialize(ends.where(F.col("first") < F.col("latest")).drop("latest"))
+    if isinstance(held.schema["rank"].dataType, StructType):
+        # Hot digests are salted by the long columns of their rows, which a composite rank is not.
+        held = held.withColumn("id", F.col("rank.id"))
+    return lookup(held, shared, ["digest"]).where(F.col("rank") > F.col("first"))
+
+
+def _beside(docs: DataFrame, by_rank: DataFrame, how: str) -> DataFrame:
+    """The lists of copies pack very tightly, so their table is measured before it is broadcast."""
+    return docs.join(by_rank.hint("broadcast" if fits_broadcast(by_rank) else "merge"), "rank", how)
+
+
+class _Runs(NamedTuple):
     """What is hashed of some texts: the words from each of ``starts`` up to each of ``ends``."""
 
     words: Words
     starts: np.ndarray
     ends: np.ndarray
-    digests: np.ndarray
-    owners: np.ndarray
-    first_in_text: np.ndarray
 
+    def digests(self) -> np.ndarray:
+        return span_hashes(self.words.hashes, self.starts, self.ends).view(np.int64)
+
+    def owners(self) -> np.ndarray:
+        return self.words.owners[self.starts]
+
+
+def _words(texts: list[str]) -> Words:
+    return Words(texts, fold_case=True, keep_punctuation=True)
 
-def _divide(texts: list[str], units: Units) -> _Division:
-    words = Words(texts, fold_case=True, keep_punctuation=True)
+
+def _runs_from(words: Words, starts: np.ndarray, length: int) -> _Runs:
+    """A run of ``length`` words from each of ``starts`` at which its text has that many left."""
+    starts = starts[starts + length <= words.firsts[words.owners[starts] + 1]]
+    return _Runs(words, starts, starts + length)
+
+
+def _divide(words: Words, units: Units) -> _Runs:
     line_feeds = np.searchsorted(words.starts, np.flatnonzero(words.points == ord("\n")))
     opens = np.bincount(line_feeds, minlength=len(words) + 1) >= _LINE_FEEDS_BETWEEN[units.kind]
     opens[words.firsts] = True
     bounds = np.flatnonzero(opens)
-    starts, ends = bounds[:-1], bounds[1:]
-    if units.window is not None:
-        begins = opens | _cuts(words, units.window)
-        # The last words of each unit are hashed too, so that a repeat is followed to that end.
-        begins[bounds[bounds >= units.min_words] - units.min_words] = True
-        starts = np.flatnonzero(begins[:-1])
-        starts = starts[starts + units.min_words <= words.firsts[words.owners[starts] + 1]]
-        ends = starts + units.min_words
-    digests, owners = span_hashes(words.hashes, starts, ends), words.owners[starts]
-    order = np.argsort(digests, kind="stable")
-    first_in_text = np.ones(len(digests), bool)
-    first_in_text[order[1:]] = (np.diff(digests[order]) != 0) | (np.diff(owners[order]) != 0)
-    return _Division(words, starts, ends, digests.view(np.int64), owners, first_in_text)
+    if units.window is None:
+        return _Runs(words, bounds[:-1], bounds[1:])
+    begins = opens | _cuts(words, units.window)
+    # The last words of each unit are hashed too, so that a repeat is followed to that end.
+    begins[bounds[bounds >= units.min_words] - units.min_words] = True
+    return _runs_from(words, np.flatnonzero(begins[:-1]), units.min_words)
 
 
 def _cuts(words: Words, window: int) -> np.ndarray:
@@ -143,21 +180,53 @@ def _over_windows(combine: np.ufunc, values: np.ndarray, window: int) -> np.ndar
 
 
 def _digests(batches: Batches, units: Units) -> Iterator[list]:
-    """Each document's rank with each of its distinct digests."""
+    """Each part's rank, digest and first word, and the last word at which it could start."""
+    for batch, texts in text_slices(batches):
+        words, starts, ends = runs = _divide(_words(texts), units)
+        owners = runs.owners()
+        last = np.diff(words.firsts)[owners] - (ends - starts)
+        yield [batch["rank"].take(owners), runs.digests(), starts - words.firsts[owners], last]
+
+
+def _outermost(batches: Batches, units: Units) -> Iterator[list]:
+    """The digests of the repeated parts that have an uncovered word within a window of them."""
+
+    def of_document(parts: pa.StructArray) -> np.ndarray:
+        start, last, digest = (field.to_numpy() for field in parts.flatten())
+        covered_from = start[np.searchsorted(start, start - units.min_words)]
+        covered_to = start[np.searchsorted(start, start + units.min_words, "right") - 1]
+        is_open = covered_from > np.maximum(start - units.window, 0)
+        return digest[is_open | (covered_to < np.minimum(start + units.window, last))]
+
+    for batch in filter(len, batches):
+        yield [np.unique(np.concatenate([of_document(parts.values) for parts in batch["parts"]]))]
+
+
+def _fringes(batches: Batches, units: Units) -> Iterator[list]:
+    """The rank and digest of every run that starts within a window of the words in ``around``."""
+    shifts = np.arange(-units.window, units.window + 1)
     for batch, texts in text_slices(batches):
-        *_, digests, owners, first_in_text = _divide(texts, units)
-        yield [batch["rank"].take(owners[first_in_text]), digests[first_in_text]]
+        words, around = _words(texts), batch["around"]
+        origins = np.repeat(words.firsts[:-1], around.value_lengths().to_numpy())
+        starts = np.unique((origins + around.flatten().to_numpy())[:, None] + shifts)
+        runs = _runs_from(words, starts[(starts >= 0) & (starts < len(words))], units.min_words)
+        yield [batch["rank"].take(runs.owners()), runs.digests()]
 
 
 def _edits(texts: list[str], taken: pa.ListArray, units: Units) -> list[dict]:
-    """Cut from each text its own repeats, and the units whose digests are ``taken`` by others."""
-    words, heads, tails, digests, owners, first_in_text = _divide(texts, units)
+    """Cut from each text its own repeats, and the runs whose digests are ``taken`` by others."""
+    words = _words(texts)
+    if units.window is None:
+        runs = _divide(words, units)
+    else:
+        runs = _runs_from(words, np.arange(len(words)), units.min_words)
+    digests, owners = runs.digests(), runs.owners()
     firsts = np.searchsorted(owners, np.arange(len(texts) + 1))
     edits = []
     for number, text in enumerate(texts):
         own = slice(firsts[number], firsts[number + 1])
-        repeated = ~first_in_text[own] | np.isin(digests[own], taken[number].values.to_numpy())
-        stretches = _merged(heads[own][repeated], tails[own][repeated])
+        repeated = _seen_before(digests[own], taken[number].values.to_numpy())
+        stretches = _merged(runs.starts[own][repeated], runs.ends[own][repeated])
         first, after = stretches[stretches[:, 1] - stretches[:, 0] >= units.min_words].T
         starts = (words.starts[first] - words.origins[number]).tolist()
         ends = (words.ends[after - 1] - words.origins[number]).tolist()
@@ -166,6 +235,13 @@ def _edits(texts: list[str], taken: pa.ListArray, units: Units) -> list[dict]:
     return edits
 
 
+def _seen_before(digests: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Whether each of ``digests`` is among the ``earlier`` ones or those that precede it."""
+    seen = np.ones(len(earlier) + len(digests), bool)
+    seen[np.unique(np.concatenate([earlier, digests]), return_index=True)[1]] = False
+    return seen[len(earlier) :]
+
+
 def _merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A row for each stretch that ranges with rising ``starts`` and ``ends`` cover together."""
     is_apart = starts[1:] > ends[:-1]
