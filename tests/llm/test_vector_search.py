@@ -12,7 +12,7 @@ from tests.compare import assert_matches_sql, assert_rows, data_folder, plan_of,
 from trigauge.llm import queries
 from trigauge.llm.top_products import HIGHEST, LOWEST, LengthOrder, Vectors, leading_basis
 from trigauge.llm.vector_search import LengthIndex, Tiling, quantized, top_inner_products
-from trigauge.plans.scratch import local_table
+from trigauge.plans.scratch import local_table, materialize
 
 SMALL_TILES = Tiling(shard_bytes=8_000, block_bytes=4_000, energy=0.7)
 
@@ -92,6 +92,39 @@ def test_shards_of_short_vectors_are_not_visited(spark, monkeypatch):
     assert visited == [0]
 
 
+def waves_of(spark, monkeypatch, asked, offered, k, tiling):
+    """Per wave of a search with the right result: its shards, its queries and its matches."""
+    waves, search_tiles = [], LengthIndex._search_tiles
+
+    def noting_sizes(index, live, shards, count, k):
+        matches = materialize(search_tiles(index, live, shards, count, k))
+        waves.append((len(shards), count, matches.count()))
+        return matches
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LengthIndex, "_search_tiles", noting_sizes)
+        found = top_inner_products(table_of(spark, asked), table_of(spark, offered), k, tiling)
+    assert_rows(rows_of(found), expected_matches(asked, offered, k))
+    return waves
+
+
+def test_a_query_that_needs_every_shard_takes_no_other_along(spark, monkeypatch):
+    rows = list(enumerate(skewed(1500, 4, seed=5, spread=2).tolist()))
+    asked = [*rows[::25], (-1, [0, 0, 0, 0])]
+    waves = waves_of(spark, monkeypatch, asked, rows, 3, Tiling(8_000, 2_000, growth=3))
+    assert [wave[:2] for wave in waves] == [(1, 61), (2, 1), (3, 1)]
+
+
+def test_floors_rise_between_waves_so_that_later_shards_return_less(spark, monkeypatch):
+    # These are all equally long, so no shard is skipped and all shards are alike.
+    values = np.random.default_rng(7).permuted([[9, -7, 6, -4, 3, -2, 1, 0]] * 1600, axis=1)
+    rows = list(enumerate(values.tolist()))
+    waves = waves_of(spark, monkeypatch, rows[::40], rows, 5, Tiling(6_400, growth=4))
+    assert [shards for shards, *_ in waves] == [1, 3, 12]
+    first, _, last = (matches / shards for shards, _, matches in waves)
+    assert last < first / 2
+
+
 def test_odd_vectors(spark):
     usable = [
         (1, [3, -4]),

@@ -2,9 +2,10 @@
 
 *Vectors* are rows of an integer ``vec_id`` and an ``embedding``. They are stored in shards of
 bounded size, from longest to shortest, and queries are dealt into blocks of bounded size. A task
-searches one shard for one block. All queries search the first shard; the k-th score found there
-tells a query which of the other shards are too short to matter, and it visits only the rest.
-Neither side is collected or broadcast.
+searches one shard for one block. Shards are searched in *waves* of growing size. After each wave, a
+query's k-th score so far tells it which of the later shards are too short to matter. Queries that
+need no more leave, so the later shards are copied for fewer blocks and return fewer matches. No
+vector is collected or broadcast.
 """
 
 from __future__ import annotations
@@ -23,14 +24,13 @@ from trigauge.functions.general import evaluated_once, is_finite
 from trigauge.llm.tasks import sum_over_partitions
 from trigauge.llm.top_products import LOWEST, SLACK, LengthOrder, Vectors, leading_basis
 from trigauge.plans.scratch import materialize
-from trigauge.plans.skew import shuffle_partitions
-from trigauge.plans.tasks import Batches
+from trigauge.plans.skew import lookup, shuffle_partitions
+from trigauge.plans.tasks import Batches, map_batches
 
 _BYTES_PER_COMPONENT = 8
 _FEWEST_PER_TASK = 256
-_FOUND = (
-    "vec_id long, embedding array<long>, floor long, reach int, ids array<long>, scores array<long>"
-)
+_MATCHES = "query_id long, vec_id long, score long"
+_LIVE = "vec_id long, embedding array<long>, floor long, reach int"
 
 
 @dataclass(frozen=True)
@@ -40,15 +40,19 @@ class Tiling:
     Attributes:
         shard_bytes, block_bytes: about the most that a task holds of candidates and of queries.
         energy: the partial sums cover the singular vectors that hold this share of the data.
+        growth: each wave multiplies the number of shards that have been searched by this.
     """
 
     shard_bytes: int = 32 << 20
     block_bytes: int = 32 << 20
     energy: float = 0.9
+    growth: int = 8
 
     def __post_init__(self) -> None:
         if min(self.shard_bytes, self.block_bytes) < 1 or not 0 <= self.energy <= 1:
             raise ValueError("sizes must be positive, and energy must lie between 0 and 1")
+        if self.growth < 2:
+            raise ValueError(f"growth must be at least 2, not {self.growth}")
 
 
 def quantized(embedding: Column | str = "embedding", scale: float = 1024) -> Column:
@@ -91,43 +95,52 @@ class LengthIndex:
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        asked, tasks = materialize(_usable(queries)), shuffle_partitions(queries.sparkSession)
-        # A query also takes room for the id and score of each match.
-        size, shards = len(self._basis) + 2 * k, len(self._longest)
-        blocks = _parts(asked.count(), size, self._tiling.block_bytes, tasks // shards)
-        opening = asked.withColumns({"floor": F.lit(LOWEST), "shard": F.lit(0)})
-        first = materialize(self._search_tiles(opening, range(1), blocks, k))
+        live = materialize(_usable(queries))
+        count, reach, wave = live.count(), len(self._longest), range(1)
+        live = live.withColumns({"floor": F.lit(LOWEST), "reach": F.lit(reach)})
+        best = _ranked(self._search_tiles(live, wave, count, k), k)
+        while wave.stop < reach:
+            best = materialize(best)
+            live = materialize(self._with_reach(live, best, k).where(F.col("reach") > wave.stop))
+            count, reach = live.agg(F.count("*"), F.zeroifnull(F.max("reach"))).first()
+            if count:
+                wave = range(wave.stop, min(wave.stop * self._tiling.growth, reach))
+                best = _ranked(best.drop("rank").union(self._search_tiles(live, wave, count, k)), k)
+        return best
+
+    def _with_reach(self, queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+        """Each query with its ``floor``, the k-th of its ``best`` scores, and its ``reach``.
 
-        reach = first.agg(F.max("reach")).first()[0] or 0
-        further = F.explode(F.sequence(F.lit(1), F.col("reach") - 1)).alias("shard")
-        onward = first.where(F.col("reach") > 1).select("vec_id", "embedding", "floor", further)
-        found = first.union(self._search_tiles(onward, range(1, reach), blocks, k))
+        The reach is the number of shards, from the first on, whose vectors can score that floor.
+        """
+        width, rising = len(self._basis), np.maximum.accumulate(self._longest[::-1])
 
-        match = F.inline(F.arrays_zip("ids", "scores")).alias("vec_id", "score")
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(best_first)
-        ranked = found.select(F.col("vec_id").alias("query_id"), match).withColumn("rank", rank)
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        def measure(batches: Batches) -> Iterator[list]:
+            for batch in batches:
+                floors = batch["floor"].fill_null(LOWEST).to_numpy()
+                needed = floors / (_vectors(batch, width).lengths().clip(1) * (1 + SLACK))
+                reach = len(rising) - np.searchsorted(rising, needed)
+                yield [batch["vec_id"], batch["embedding"], floors, reach]
 
-    def _search_tiles(self, visits: DataFrame, shards: range, blocks: int, k: int) -> DataFrame:
-        """For each visit of a query to a ``shard``: its matches, ``floor`` and ``reach``.
+        floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+        floored = lookup(queries.select("vec_id", "embedding"), floors, ["vec_id"], "left")
+        return map_batches(floored, measure, _LIVE)
 
-        The reach is the number of shards, from the first on, whose vectors can score that floor.
-        """
-        basis, rising = self._basis, np.maximum.accumulate(self._longest[::-1])
+    def _search_tiles(self, live: DataFrame, shards: range, count: int, k: int) -> DataFrame:
+        """The best matches of ``count`` queries in each of the ``shards`` within their reach."""
+        basis, tasks = self._basis, shuffle_partitions(live.sparkSession)
 
         def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
             queries, candidates = (_vectors(side, len(basis)) for side in (asking, offered))
             order = LengthOrder(candidates, basis, k)
-            matches, floors = order.search(queries, asking["floor"].to_numpy())
-            needed = floors / (queries.lengths().clip(1) * (1 + SLACK))
-            reach = len(rising) - np.searchsorted(rising, needed)
-            offsets = np.searchsorted(matches.query, np.arange(len(floors) + 1)).astype(np.int32)
-            lists = (pa.ListArray.from_arrays(offsets, values) for values in matches[1:])
-            columns = [queries.ids, asking["embedding"], floors, reach.astype(np.int32), *lists]
-            return pa.table(columns, ["vec_id", "embedding", "floor", "reach", "ids", "scores"])
-
-        asking = visits.withColumn("block", F.pmod(F.hash("vec_id", "embedding"), blocks))
+            (rows, ids, scores), _ = order.search(queries, asking["floor"].to_numpy())
+            return pa.table([queries.ids[rows], ids, scores], ["query_id", "vec_id", "score"])
+
+        # A query also takes room for the id and score of each match.
+        blocks = _parts(count, len(basis) + 2 * k, self._tiling.block_bytes, tasks // len(shards))
+        visited = F.sequence(F.lit(shards.start), F.least("reach", F.lit(shards.stop)) - 1)
+        asking = live.withColumn("block", F.pmod(F.hash("vec_id", "embedding"), blocks))
+        asking = asking.withColumn("shard", F.explode(visited))
         offered = self._shards.where(F.col("shard").between(shards.start, shards.stop - 1))
         offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         # A tile is few bytes and much work, so it gets a task of its own and is not coalesced.
@@ -138,7 +151,7 @@ class LengthIndex:
             .groupBy("tile")
             for side, more in ((asking, ["floor"]), (offered, []))
         )
-        return left.cogroup(right).applyInArrow(search_tile, _FOUND)
+        return left.cogroup(right).applyInArrow(search_tile, _MATCHES)
 
 
 def top_inner_products(
@@ -148,6 +161,12 @@ def top_inner_products(
     return LengthIndex(vectors, tiling).search(queries, k)
 
 
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = matches.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     embedding = evaluated_once(F.col("embedding").cast("array<long>")).alias("embedding")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), embedding).dropna()
@@ -173,7 +192,7 @@ def _gram(batches: Batches, width: int, longest: float) -> np.ndarray | None:
     return total if isinstance(total, np.ndarray) else None
 
 
-def _vectors(rows: pa.Table, width: int) -> Vectors:
+def _vectors(rows: pa.Table | pa.RecordBatch, width: int) -> Vectors:
     return Vectors(rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width))
 
 
