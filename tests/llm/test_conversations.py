@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpus import stored_rows
 from trigauge.llm import edit_paths
-from trigauge.llm.conversations import PAGE_BYTES, repair_conversations, repair_report
+from trigauge.llm.conversations import (
+    PAGE_BYTES,
+    repair_conversations,
+    repair_report,
+    repaired_turns,
+)
 from trigauge.llm.edit_paths import Costs, Lattice
 from trigauge.plans.scratch import local_table
 
@@ -133,6 +138,19 @@ def test_cutting_conversations_into_pages_changes_nothing(spark, page_bytes, cos
     assert_rows(rows_of(report), expected_report(rows, costs))
 
 
+def test_repaired_turns_are_numbered_through_all_pages(spark):
+    rows = [*jumbled(60, seed=4), *jumbled(1, seed=3, longest=25), (-1, 0, "user", "")]
+    pages = repair_conversations(local_table(spark, rows, SCHEMA), page_bytes=1000)
+    found, sources = {}, {(conv_id, turn, text) for conv_id, turn, _, text in rows}
+    for conv_id, turn, role, text, source_turn in repaired_turns(pages).orderBy("turn").collect():
+        assert turn == len(found.setdefault(conv_id, []))
+        assert (conv_id, source_turn, text) in sources or (source_turn, text) == (None, "")
+        found[conv_id].append(f"{role}:{text}")
+    assert -1 not in found
+    for conv_id, *_, digest in expected_report(rows):
+        assert hashlib.sha256("\n".join(found.get(conv_id, [])).encode()).hexdigest() == digest
+
+
 def test_a_huge_conversation_is_repaired_in_bounded_pages(spark):
     # Half of the rows alternate soundly, and the other half repeat one of them.
     turn = F.when(F.col("id") < 60_000, F.col("id")).otherwise(10)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from trigauge.llm import edit_paths
 from trigauge.llm.edit_paths import OPENING, STATES, USER_OR_END, Costs, Lattice, best_route
 from trigauge.llm.tasks import list_array, sliced_function
-from trigauge.plans.ordered import running
+from trigauge.plans.ordered import earlier_rows, running
 from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import lookup
 from trigauge.plans.tasks import Batches, map_batches
@@ -76,6 +76,27 @@ def repair_conversations(
     return _repaired(_whole_pages(small), costs).unionByName(_repaired(pages, costs))
 
 
+def repaired_turns(pages: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as turns again, numbered from 0 without gaps.
+
+    ``source_turn`` is the number that a turn had before, and null for an inserted one. A
+    conversation that has lost all its turns has no row.
+    """
+    pages = materialize(pages.select("conv_id", "page", "whole", "messages"))
+    cut = pages.where("NOT whole").withColumn("key", F.struct("conv_id"))
+    # Only the sizes of a conversation's pages meet in one task.
+    before = F.sum(F.size("messages")).over(earlier_rows(["key"], ["page"]))
+    offsets = cut.select("key", "page", before.alias("before"))
+    placed = cut.join(offsets, ["key", "page"]).unionByName(pages.where("whole"), True)
+    return placed.select("*", F.posexplode("messages").alias("place", "message")).select(
+        "conv_id",
+        (F.zeroifnull("before") + F.col("place")).alias("turn"),
+        "message.role",
+        "message.text",
+        F.col("message.turn").alias("source_turn"),
+    )
+
+
 def repair_report(pages: DataFrame) -> DataFrame:
     """A row per conversation in the result of :func:`repair_conversations`.
 
