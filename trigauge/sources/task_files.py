@@ -64,14 +64,29 @@ class TaskLocation:
         """The bytes of this file as they are stored, to be read from start to end."""
         return io.BufferedReader(self._files.open_input_stream(self._path, None), _BUFFER_BYTES)
 
+    def first_bytes(self, count: int) -> bytes:
+        """The start of this file."""
+        with self._files.open_input_file(self._path) as file:
+            return file.read(count)
+
+    def last_bytes(self, count: int) -> bytes:
+        """The end of this file."""
+        with self._files.open_input_file(self._path) as file:
+            return file.read_at(count, max(file.size() - count, 0))
+
     def create_folder(self) -> None:
         """Create the folder and those above it, unless they are there."""
         self._files.create_dir(self._path)
 
     def create_marker(self) -> None:
         """Create an empty file, and fail if one is there already."""
+        self.create(b"")
+
+    def create(self, content: bytes) -> None:
+        """Create a small file, and fail if one is there already."""
         self._require_free()
-        self._files.open_output_stream(self._path, None).close()
+        with self._files.open_output_stream(self._path, None) as file:
+            file.write(content)
 
     def rename(self, target: TaskLocation) -> None:
         """Give the file or folder a new path, and fail if that path is taken."""
