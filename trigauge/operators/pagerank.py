@@ -8,23 +8,20 @@ scaled to sum to 1 once, at the end.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.graph import EDGE, VERTEX, Graph
-from trigauge.operators.links import Links
-from trigauge.plans.scratch import materialize, scratch_scope
+from trigauge.operators.diffusion import Rule, diffuse
+from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import lookup, sized
 
 DAMPING = 0.85
 TOLERANCE = 0.005
 
 _ITERATIONS_PER_CHECK = 6
-_MAX_ITERATIONS = 1000
 
 
 def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -33,7 +30,7 @@ def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = TOLERANC
     A graph is done when, for every single vertex, the changes still to come would add up to less
     than ``tolerance`` times its rank even if they shrank by no more than ``damping`` each time.
     """
-    edges = graph.distinct_edges().withColumnRenamed("copies", "page_rank_weight")
+    edges = graph.edges.select(*EDGE, F.col("copies").alias("page_rank"))
     return _scaled_to_one(_solve(graph, edges, ["page_rank"], damping, tolerance), ["page_rank"])
 
 
@@ -47,10 +44,10 @@ def pagerank_beside_subgraph(
     """
     kept = materialize(kept.select(*VERTEX))
     marked = kept.withColumn("kept", F.lit(True))
-    weighted = graph.join_both_ends(graph.distinct_edges(), marked, "left").select(
+    weighted = graph.join_both_ends(graph.edges_to_join(marked), marked, "left").select(
         *EDGE,
-        F.when(F.col("src_kept") & F.col("dst_kept"), F.col("copies")).alias("sample_rank_weight"),
-        F.col("copies").alias("full_rank_weight"),
+        F.when(F.col("src_kept") & F.col("dst_kept"), F.col("copies")).alias("sample_rank"),
+        F.col("copies").alias("full_rank"),
     )
     names = ["sample_rank", "full_rank"]
     ranks = _solve(graph, materialize(weighted), names, damping, tolerance)
@@ -60,50 +57,21 @@ def pagerank_beside_subgraph(
 def _solve(
     graph: Graph, edges: DataFrame, names: Sequence[str], damping: float, tolerance: float
 ) -> DataFrame:
-    """Unscaled ranks, in a column ``name`` for each ``<name>_weight`` of the distinct ``edges``.
+    """Unscaled ranks, in a column for each of the ``names`` of the weights of the ``edges``.
 
     Most graphs settle long before the slowest, and leave the iteration when they have.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    ranks = graph.vertices.select(*VERTEX, *(F.lit(1.0).alias(name) for name in names))
-    # A vertex's link to itself has no share, and its message of zero keeps the vertex in the table.
-    messages = {name: F.col(name) * F.coalesce(f"{name}_share", F.lit(0.0)) for name in names}
-    update = {name: 1 - damping + damping * F.col(name) for name in names}
-
-    settled = []
-    with scratch_scope(graph.spark) as keep, Links(graph, _shares(graph, edges, names)) as links:
-        for done in range(0, _MAX_ITERATIONS, _ITERATIONS_PER_CHECK):
-            earlier = ranks
-            ranks = links.propagate(earlier, _ITERATIONS_PER_CHECK, messages, F.sum, update)
-            if not done:
-                continue
-            going_on = materialize(_unsettled_graphs(earlier, ranks, names, damping, tolerance))
-            if going_on.isEmpty():
-                return keep(reduce(DataFrame.unionByName, settled, ranks))
-            settled.append(lookup(ranks, going_on, ["graph_id"], "left_anti"))
-            ranks = lookup(ranks, going_on, ["graph_id"], "left_semi")
-    raise RuntimeError(f"PageRank did not settle in {_MAX_ITERATIONS} iterations")
-
-
-def _shares(graph: Graph, edges: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The edges as links, each with its ``<name>_share`` of the weight that leaves its sender."""
-    by_sender = edges.groupBy("graph_id", F.col("src").alias("id"))
-    leaving = sized(by_sender.agg(*(F.sum(f"{n}_weight").alias(f"{n}_out") for n in names)))
-    shares = ((F.col(f"{n}_weight") / F.col(f"{n}_out")).alias(f"{n}_share") for n in names)
-    ends = F.col("src").alias("id"), F.col("dst").alias("receiver")
-    return graph.join_end(edges, "src", leaving).select("graph_id", *ends, *shares)
-
-
-def _unsettled_graphs(
-    earlier: DataFrame, ranks: DataFrame, names: Sequence[str], damping: float, tolerance: float
-) -> DataFrame:
-    """The graphs in which the change since the last check foretells too much more for a vertex."""
     shrinking = damping**_ITERATIONS_PER_CHECK
-    both = ranks.join(earlier.withColumnsRenamed({n: f"{n}_earlier" for n in names}), VERTEX)
-    changes = (F.abs(1 - F.col(f"{name}_earlier") / F.col(name)) for name in names)
-    too_large = (change * shrinking / (1 - shrinking) > tolerance for change in changes)
-    return both.where(reduce(operator.or_, too_large)).select("graph_id").distinct()
+    rule = Rule(
+        starts=dict.fromkeys(names, 1.0),
+        steps=_ITERATIONS_PER_CHECK,
+        base=1 - damping,
+        factor=damping,
+        settled_within=tolerance * (1 - shrinking) / shrinking,
+    )
+    return diffuse(graph, edges, rule)
 
 
 def _scaled_to_one(ranks: DataFrame, names: Sequence[str]) -> DataFrame:
