@@ -61,10 +61,15 @@ class VertexDegrees(RunningTotals):
 
     def initialize(self, corpus: Graph) -> None:
         """Store the degrees of ``corpus``, unless that has been done."""
-        self._load_once(lambda: self.totals.append(_degrees(corpus, "base_degree"), INITIAL_LOAD))
+
+        def load() -> None:
+            degrees = corpus.by_vertex(_ends(corpus), lambda ends: _degrees(ends, "base_degree"))
+            self.totals.append(degrees, INITIAL_LOAD)
+
+        self._load_once(load)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return _degrees(graph_from_edges(_reports(stream)), "added_degree")
+        return _degrees(_ends(graph_from_edges(_reports(stream))), "added_degree")
 
     def read(self) -> DataFrame:
         touched = self.totals.read().dropna(subset="added_degree").fillna(0)
@@ -101,8 +106,11 @@ def _reports(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["feed_no"])
 
 
-def _degrees(graph: Graph, name: str) -> DataFrame:
-    ends = graph.edges.select("graph_id", F.explode(F.array("src", "dst")).alias("id"), "copies")
+def _ends(graph: Graph) -> DataFrame:
+    return graph.edges.select("graph_id", F.explode(F.array("src", "dst")).alias("id"), "copies")
+
+
+def _degrees(ends: DataFrame, name: str) -> DataFrame:
     return ends.groupBy(*VERTEX).agg(F.sum("copies").alias(name))
 
 
