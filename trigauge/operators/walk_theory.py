@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigauge.graph import VERTEX, Graph
+from trigauge.graph import VERTEX, Graph, Part
 from trigauge.operators.links import Links
-from trigauge.operators.steps import expand_frontier
+from trigauge.operators.steps import expand_part
 from trigauge.operators.structure import degrees
 from trigauge.operators.walks import METROPOLIS_HASTINGS_STEPS, WALK_STEPS
 from trigauge.plans.scratch import materialize
@@ -70,9 +70,13 @@ def mh_expected_visits(
 def _moved_one_step(graph: Graph, visits: DataFrame, degree: DataFrame) -> DataFrame:
     """Rows that add up to the ``visits`` after a step: those before it, and two for each move."""
     senders = materialize(visits.join(degree.withColumnRenamed("degree", "own_degree"), VERTEX))
-    moves = graph.join_end(expand_frontier(graph, senders, "either"), "nbr", degree)
     flow = F.col("visits") * F.col("slots") / F.greatest("own_degree", "degree")
     arriving = F.struct(F.col("nbr").alias("id"), flow.alias("visits"))
     leaving = F.struct("id", (-flow).alias("visits"))
-    flows = moves.select("graph_id", F.inline(F.array(arriving, leaving)))
+
+    def flows_of(part: Part) -> DataFrame:
+        moves = part.join_end(expand_part(part, senders, "either"), "nbr", degree)
+        return moves.select("graph_id", F.inline(F.array(arriving, leaving)))
+
+    flows = graph.in_parts(flows_of, senders, degree)
     return senders.select(*flows.columns).unionByName(flows)
