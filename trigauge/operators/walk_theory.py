@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigauge.graph import VERTEX, Graph, Part
+from trigauge.graph import EDGE, VERTEX, Graph, Part
+from trigauge.operators.diffusion import Rule, diffuse
 from trigauge.operators.links import Links
 from trigauge.operators.steps import expand_part
 from trigauge.operators.structure import degrees
@@ -32,22 +33,9 @@ def walk_survival(graph: Graph, steps: int = WALK_STEPS) -> DataFrame:
     Returns that as ``survival``, with the walk's ``expected_steps``. Both for ``k`` steps are
     means of the out-neighbours' values for ``k - 1``, so values travel against the edges.
     """
-    edges = graph.distinct_edges().toDF("graph_id", "receiver", "id", "copies")
-    chances = graph.vertices.select(
-        *VERTEX, F.lit(1.0).alias("survival"), F.lit(0.0).alias("expected_steps")
-    )
-    copies = F.col("copies")
-    messages = {
-        "out_degree": F.coalesce(copies, F.lit(0)),
-        "survival": copies * F.col("survival"),
-        "expected_steps": copies * (1 + F.col("expected_steps")),
-    }
-    means = {
-        name: F.coalesce(F.try_divide(name, "out_degree"), F.lit(0.0))
-        for name in ("survival", "expected_steps")
-    }
-    with Links(graph, edges) as links:
-        return links.propagate(chances, steps, messages, F.sum, means)
+    starts = {"survival": 1.0, "expected_steps": 0.0}
+    edges = graph.edges.select(*EDGE, *(F.col("copies").alias(name) for name in starts))
+    return diffuse(graph, edges, Rule(starts, steps, tolls={"expected_steps": 1.0}, backwards=True))
 
 
 def mh_expected_visits(
