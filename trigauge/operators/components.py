@@ -3,19 +3,27 @@
 In each pass every vertex takes the name of the lowest-drawn vertex around it, and vertices of one
 name become one. That removes a steady share of the vertices whatever the graph's shape, so the
 passes grow with the logarithm of its size and not with its diameter.
+
+A graph that has a home (:mod:`trigauge.plans.homes`) is merged there, with no shuffle per pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trigauge.functions.draws import keyed_hash
-from trigauge.graph import VERTEX, Graph, graph_from_edges
+from trigauge.functions.numbering import numbered_ends
+from trigauge.graph import EDGE, VERTEX, Graph, Part, graph_from_edges
 from trigauge.grid import DEFAULT_SEED
 from trigauge.operators.structure import adjacent_pairs, slots
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import lookup
+from trigauge.plans.tasks import Batches, map_batches
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -32,18 +40,44 @@ def connected_components(graph: Graph) -> DataFrame:
 
 def component_labels(graph: Graph) -> DataFrame:
     """Per vertex, a ``label`` that it shares with exactly the vertices of its component."""
+
+    def labels_of(part: Part) -> DataFrame:
+        edges = part.rows(graph.edges.select(*EDGE).dropna())
+        if part.at_home:
+            return map_batches(edges, _merge_at_home, "graph_id long, id long, label long")
+        return _labels_by_contraction(graph_from_edges(edges))
+
     with scratch_scope(graph.spark) as keep:
-        *earlier, labels = _contract_to_points(graph)
-        # Going back from the smallest table to the largest reads each of them once.
-        for renaming in reversed(earlier):
-            later = labels.toDF("graph_id", "label", "later_label")
-            joined = lookup(renaming, later, ["graph_id", "label"], "left")
-            label = F.coalesce("later_label", "label").alias("label")
-            labels = materialize(joined.select(*VERTEX, label))
-        labelled = graph.vertices.join(labels, VERTEX, "left")
+        labelled = graph.vertices.join(graph.in_parts(labels_of), VERTEX, "left")
         return keep(labelled.select(*VERTEX, F.coalesce("label", "id").alias("label")))
 
 
+def _merge_at_home(batches: Batches) -> Iterator[list]:
+    """Hang each tree of vertices under the lowest one next to it, until no edge joins two."""
+    if not (batches := list(batches)):
+        return
+    graph_ids, ids, src, dst = numbered_ends(pa.Table.from_batches(batches))
+    roots = np.arange(len(ids))
+    while len(src):
+        np.minimum.at(roots, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        apart = roots[src] != roots[dst]
+        src, dst = roots[src[apart]], roots[dst[apart]]
+    yield [graph_ids, ids, ids[roots]]
+
+
+def _labels_by_contraction(graph: Graph) -> DataFrame:
+    *earlier, labels = _contract_to_points(graph)
+    # Going back from the smallest table to the largest reads each of them once.
+    for renaming in reversed(earlier):
+        later = labels.toDF("graph_id", "label", "later_label")
+        joined = lookup(renaming, later, ["graph_id", "label"], "left")
+        label = F.coalesce("later_label", "label").alias("label")
+        labels = materialize(joined.select(*VERTEX, label))
+    return labels
+
+
 def _contract_to_points(graph: Graph) -> list[DataFrame]:
     """The renaming of each pass, until every component has become a single vertex."""
     renamings: list[DataFrame] = []
@@ -53,6 +87,8 @@ def _contract_to_points(graph: Graph) -> list[DataFrame]:
         if pairs.isEmpty():
             return renamings
         graph = graph_from_edges(pairs)
+        if not graph.homes.layout.large:
+            return [*renamings, component_labels(graph)]
 
 
 def _lowest_around(graph: Graph, number: int) -> DataFrame:
@@ -63,5 +99,5 @@ def _lowest_around(graph: Graph, number: int) -> DataFrame:
 
 
 def _contract(graph: Graph, renaming: DataFrame) -> DataFrame:
-    edges = graph.join_both_ends(graph.edges_to_join(renaming), renaming)
+    edges = Part(graph).join_both_ends(graph.edges_to_join(renaming), renaming)
     return adjacent_pairs(edges.withColumns({"src": F.col("src_label"), "dst": F.col("dst_label")}))
