@@ -86,6 +86,30 @@ def test_the_space_holds_nearly_as_much_as_the_exact_singular_vectors(spark):
     assert np.linalg.norm(projected, axis=0) == pytest.approx(exact, rel=0.02)
 
 
+def test_the_space_of_a_large_corpus_has_a_direction_for_every_lone_document(spark):
+    lone = [" ".join(f"w{n}x{place}" for place in range(20)) for n in range(12)]
+    common = spark.range(100, 200_000).select("id", F.expr("concat('topic', id % 40)"))
+    texts = common.union(local_table(spark, list(enumerate(lone)), "id long, text string"))
+    items = local_table(spark, [], "text string")
+    space = decontamination.fitted_space(texts.toDF("doc", "text"), items, Search(rank=64))
+    passages = Passages(lone)
+    lengths = np.linalg.norm(space.weights[passages.terms].reshape(len(lone), -1), axis=1)
+    projected = np.linalg.norm(passages.times(space.weights, space.basis), axis=1)
+    assert projected == pytest.approx(lengths, rel=0.05)
+
+
+@pytest.mark.parametrize("lengths", [(0,), (0, 1, 33, 5000)])
+def test_the_transposed_product_is_that_of_the_count_matrix(lengths):
+    passages, rng = Passages([prose(words, 1) for words in lengths]), np.random.default_rng(0)
+    weights = np.append(rng.normal(size=1 << 18), 0).astype(np.float32)
+    matrix = rng.standard_normal((len(passages), 3), np.float32)
+    found, expected = np.ones((1 << 15, 3), np.float32), np.ones((1 << 15, 3))
+    rows, terms, counts = passages.term_counts
+    np.add.at(expected, terms % (1 << 15), (counts * weights[terms])[:, None] * matrix[rows])
+    passages.add_transposed(weights, matrix, found)
+    np.testing.assert_allclose(found, expected, atol=1e-3)
+
+
 @pytest.mark.parametrize("how", [Search(), Search(rank=48, block_bytes=1200)])
 def test_copies_and_answered_paraphrases_leak_and_nothing_else_does(spark, how):
     paraphrase = reworded(QUESTION, 0.3, 1)

@@ -24,7 +24,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trigauge.functions.draws import uniform
 from trigauge.llm.cosine_index import CosineIndex, CosineScan, Postings, heaviest_anchors
 from trigauge.llm.documents import KEY_TYPE, document_key, keyed_rows, whole_text
 from trigauge.llm.passages import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, term_weights
@@ -41,7 +40,8 @@ _SPREAD = 3
 _CANDIDATES_AT_ONCE = 1 << 10
 _SLOTS_PER_REGION = 1 << 10
 # Each task of a fit sends on a whole matrix, however few passages it has.
-_PASSAGES_PER_FITTING_TASK = 20_000
+_FEWEST_PASSAGES_PER_TASK = 20_000
+_MOST_PASSAGES_PER_TASK = 2_000_000
 _LEAKED_PASSAGE = (
     f"doc {KEY_TYPE}, item_id long, start long, end long, "
     "cosine double, in_order double, answer boolean"
@@ -61,9 +61,7 @@ class Search:
             needs this share of the passage's words, and an answer this share of its own.
         min_words: fewer words in order cannot be told from chance. A shorter item is searched for
             together with its answer, and :func:`unsearchable_items` lists those that remain.
-        rank: the dimensions of the latent space.
-        fit_passages: about how many of the corpus's passages the space is fitted on, beside the
-            benchmark's. Word weights come from all passages, and all are searched.
+        rank: the dimensions of the latent space, which is fitted on all passages and items.
         anchors: under how many pairs of its words the index files an item's passage. None is the
             exact search, which takes every cosine, at a cost of corpus times benchmark.
         block_bytes: about how much of the benchmark is sent to the tasks at once, as an index of
@@ -79,7 +77,6 @@ class Search:
     paraphrase_from: float = 0.5
     min_words: int = 5
     rank: int = 128
-    fit_passages: int = 40_000
     anchors: int | None = 32
     block_bytes: int = 8 << 20
     quote_words: int = 13
@@ -120,15 +117,18 @@ def unsearchable_items(benchmark: DataFrame, how: Search = Search()) -> DataFram
 def fitted_space(texts: DataFrame, items: DataFrame, how: Search = Search()) -> LatentSpace:
     """The one space of a corpus, given as ``doc, text``, and of the ``text`` of all ``items``."""
     weights, total = term_weights(texts.select("text"))
-    fitted = min(total, how.fit_passages)
-    drawn = uniform(0, "latent space", F.xxhash64("doc")) < fitted / max(total, 1)
-    sample = materialize(texts.where(drawn).select("text", F.lit(1.0).alias("weight")))
     passages = F.greatest(F.ceil(_word_count(F.col("text")) / STRIDE) - 1, F.lit(1))
     item_passages = items.agg(F.sum(passages)).first()[0] or 1
-    # The items weigh as much as the sample, or the space would be blind to their rarer words.
-    weight = F.lit(max(1.0, fitted / item_passages)).alias("weight")
-    tasks = max(1, round((fitted + item_passages) / _PASSAGES_PER_FITTING_TASK))
-    rows = sample.unionByName(items.select("text", weight)).repartition(tasks)
+    # The items weigh as much as the corpus, or the space would be blind to their rarer words.
+    weighted = items.select("text", F.lit(max(1.0, total / item_passages)).alias("weight"))
+    corpus = texts.select("text", F.lit(1.0).alias("weight"))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+
+    def tasks(count: float) -> int:
+        busy = min(cores, round(count / _FEWEST_PASSAGES_PER_TASK))
+        return max(1, busy, math.ceil(count / _MOST_PASSAGES_PER_TASK))
+
+    rows = corpus.coalesce(tasks(total)).unionByName(weighted.repartition(tasks(item_passages)))
     return LatentSpace.fit(rows, weights, how.rank)
 
 

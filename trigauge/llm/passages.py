@@ -29,6 +29,8 @@ _COLUMNS = 1 << 15
 _NO_TERM = 1 << _TERM_BITS
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
+# The rows gathered for so many words stay in the processor's cache.
+_WORDS_AT_ONCE = 512
 # A direction with less than this share of the strongest one's square is rounding noise.
 _NEGLIGIBLE = 1e-11
 # No direction is magnified more than one that has this share.
@@ -73,12 +75,41 @@ class Passages:
     def times(self, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """The TF-IDF rows times ``matrix``. Each half is summed once for its two passages."""
         sums = np.empty((len(self._halves), matrix.shape[1]), np.float32)
-        for start in range(0, len(sums), 64):
-            terms = self._halves[start : start + 64]
-            rows = matrix.take(terms & (_COLUMNS - 1), axis=0)
-            sums[start : start + 64] = (weights.take(terms)[:, None, :] @ rows)[:, 0]
+        columns, factors = self._halves & np.intp(_COLUMNS - 1), weights.take(self._halves)
+        at_once = _WORDS_AT_ONCE // STRIDE
+        for start in range(0, len(sums), at_once):
+            part = slice(start, start + at_once)
+            np.matmul(factors[part, None], matrix.take(columns[part], axis=0), out=sums[part, None])
         return sums[self._first_halves] + sums[self._first_halves + 1]
 
+    def add_transposed(self, weights: np.ndarray, matrix: np.ndarray, total: np.ndarray) -> None:
+        """Add to ``total`` the transposed TF-IDF rows times ``matrix``, which has a row for each.
+
+        Columns with about as many words are padded to one width, and multiplied together.
+        """
+        by_half = np.zeros((len(self._halves), matrix.shape[1]), np.float32)
+        by_half[self._first_halves] = matrix
+        by_half[self._first_halves + 1] += matrix
+        places = np.flatnonzero(self._halves != _NO_TERM)
+        columns = (self.terms & (_COLUMNS - 1)).astype(np.uint16)
+        order = np.argsort(columns, kind="stable")
+        halves, entries = places[order] // STRIDE, weights.take(self.terms)[order]
+        counts = np.bincount(columns)
+        used = np.flatnonzero(counts)
+        ends, counts = np.cumsum(counts[used]), counts[used]
+        widths = 1 << np.frexp(counts - 1)[1]
+        for width in np.unique(widths):
+            alike = np.flatnonzero(widths == width)
+            words = (ends - counts)[alike, None] + np.arange(width)
+            factors = entries.take(words, mode="clip") * (words < ends[alike, None])
+            rows, targets = halves.take(words, mode="clip"), used[alike]
+            at_once = max(1, _WORDS_AT_ONCE // width)
+            for start in range(0, len(alike), at_once):
+                part = slice(start, start + at_once)
+                sums = np.einsum("cw,cwk->ck", factors[part], by_half.take(rows[part], axis=0))
+                sums += total.take(targets[part], axis=0)
+                total[targets[part]] = sums
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -97,15 +128,19 @@ class LatentSpace:
         """The space of the passages of ``text``, each counted ``weight`` times at unit length."""
         shape = (_COLUMNS, rank + _OVERSAMPLING)
         image = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        for _ in range(_POWER_ITERATIONS + 1):
+        for _ in range(_POWER_ITERATIONS):
             subspace = _orthonormal(image)
             shared = texts.sparkSession.sparkContext.broadcast(cls(weights, subspace))
             image = sum_over_partitions(texts, partial(_gram_product, shared=shared), shape)
             shared.destroy()
-        squares, rotation = np.linalg.eigh(subspace.T @ image)
+        # Nyström's approximation gives the axes within the last image without a further pass.
+        basis = _orthonormal(image)
+        reach, core = ((axes.T @ image).astype(np.float64) for axes in (basis, subspace))
+        inverse = np.linalg.pinv(core, _NEGLIGIBLE**0.5, hermitian=True)
+        squares, rotation = np.linalg.eigh((reach @ inverse @ reach.T).astype(np.float32))
         least = max(_FAINTEST * squares[-1], np.finfo(np.float32).tiny)
         singular_values = np.sqrt(squares[::-1][:rank].clip(least))
-        return cls(weights, subspace @ rotation[:, ::-1][:, :rank], singular_values)
+        return cls(weights, basis @ rotation[:, ::-1][:, :rank], singular_values)
 
     def directions(self, passages: Passages) -> np.ndarray:
         """Each passage as a unit vector, so that products of two are cosines."""
@@ -150,13 +185,11 @@ def _gram_product(batches: Batches, shared: Broadcast) -> np.ndarray | None:
     product = None
     for batch, texts in text_slices(batches):
         space, passages = shared.value, Passages(texts)
-        product = np.zeros(space.basis.T.shape, np.float32) if product is None else product
+        product = np.zeros(space.basis.shape, np.float32) if product is None else product
         rows, terms, counts = passages.term_counts
         entries = (counts * space.weights[terms]).astype(np.float32)
         squares = np.bincount(rows, entries**2, len(passages))
         scales = batch["weight"].to_numpy()[passages.owners] / np.maximum(squares, 1e-12)
         images = passages.times(space.weights, space.basis) * scales[:, None].astype(np.float32)
-        columns = (terms & (_COLUMNS - 1)).astype(np.intp)
-        for total, image in zip(product, np.ascontiguousarray(images.T), strict=True):
-            np.add.at(total, columns, entries * image.take(rows))
-    return None if product is None else product.T
+        passages.add_transposed(space.weights, images, product)
+    return product
