@@ -11,10 +11,10 @@ from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import clique, graph_of, in_graph, scattered, wheel
 from trigauge.grid import Grid
-from trigauge.operators import home_triangles
+from trigauge.operators import home_triangles, reruns
 from trigauge.operators.sweeps import sweep_triangle_counts
 from trigauge.operators.triangles import triangle_count
-from trigauge.plans.scratch import cached, scratch_scope
+from trigauge.plans.scratch import cached, local_table, scratch_scope
 
 BOTH_SIZES = (
     in_graph(0, wheel(150) + scattered(150, 500, seed=1) + [(0, 1)] * 40)
@@ -55,3 +55,16 @@ def test_a_scope_releases_its_own_caches_and_no_others(spark):
             inner = cached(numbers)
         assert outer.storageLevel.useDisk and not inner.storageLevel.useDisk
     assert not outer.storageLevel.useDisk
+
+
+def test_reruns_count_each_seeds_sample_in_as_many_masks_as_it_takes(both_sizes, monkeypatch):
+    monkeypatch.setattr(reruns, "MASK_BITS", 2)
+    cells, seeds = [(0, "randomEdge", 0.7), (1, "random", 0.8), (2, "snowball", 0.9)], [5, 6, 2**40]
+    chosen = local_table(both_sizes.spark, cells, "graph_id long, method string, ratio double")
+    expected = []
+    for graph_id, *setting in cells:
+        own = [edge for edge in BOTH_SIZES if edge[0] == graph_id]
+        for number, seed in enumerate(seeds, 1):
+            _, sample = brute_force.sample(own, *setting, seed)
+            expected.append((graph_id, len(brute_force.triangles(sample)), number, seed))
+    assert_rows(rows_of(reruns.rerun_triangle_counts(both_sizes, chosen, seeds)), expected)

@@ -7,7 +7,6 @@ samples by the same setting show the error that can really be expected of it.
 from __future__ import annotations
 
 import hashlib
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +15,7 @@ from trigauge.analysis.calibration import attach_rho, estimate_triangles
 from trigauge.analysis.scoring import estimation_error
 from trigauge.graph import Graph
 from trigauge.grid import CELL, DEFAULT_SEED
-from trigauge.operators.sweeps import sample_each_its_own_way
-from trigauge.operators.triangles import triangle_count
-from trigauge.plans.concurrency import side_by_side
+from trigauge.operators.reruns import rerun_triangle_counts
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.sources.store import read_written_table, write_table
 
@@ -45,17 +42,10 @@ def confirm_best_settings(
     spark = corpus.spark
     best, calibration = (read_written_table(spark, f"{study}/{t}") for t in ("best", "calibration"))
     best = best.select(*CELL, "exact_count", F.col("error").alias("study_error"))
-
-    def rerun(number: int, graph: Graph, winners: DataFrame) -> DataFrame:
-        fresh = rerun_seed(seed, number)
-        counted = triangle_count(sample_each_its_own_way(graph, winners, fresh))
-        labels = {"rerun": F.lit(number), "seed": F.lit(fresh).cast("long")}
-        return materialize(counted.withColumnRenamed("triangles", "result").withColumns(labels))
-
+    seeds = [rerun_seed(seed, number) for number in range(1, reruns + 1)]
     with scratch_scope(spark):
         winners = materialize(attach_rho(best, calibration))
-        runs = (partial(rerun, number, corpus, winners) for number in range(1, reruns + 1))
-        counts = reduce(DataFrame.unionByName, side_by_side(spark, runs))
+        counts = rerun_triangle_counts(corpus, winners, seeds)
         scored = estimation_error(estimate_triangles(winners.join(counts, "graph_id")))
         trials = write_table(scored, f"{output}/fresh_trials")
     comparison = trials.groupBy(*CELL, "rho", "exact_count", "study_error").agg(
