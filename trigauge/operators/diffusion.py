@@ -7,9 +7,9 @@ blocks. A step then multiplies each tile by its block's values, and shuffles onl
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from trigauge.functions.numbering import numbered_ends
 from trigauge.graph import EDGE, VERTEX, Graph, Part
+from trigauge.plans.homes import HOME, home_of
 from trigauge.plans.loops import STEPS_PER_CHECKPOINT, ready_to_merge
 from trigauge.plans.scratch import local_table, materialize, scratch_scope
 from trigauge.plans.skew import SHARD, HotKeys, rows_per_shard
-from trigauge.plans.tasks import Batches, map_batches, ship_package
+from trigauge.plans.tasks import ship_package
 
 _BLOCK = ["graph_id", "block"]
 _STRIP = [*_BLOCK, SHARD]
@@ -68,25 +69,39 @@ def diffuse(graph: Graph, edges: DataFrame, rule: Rule) -> DataFrame:
 
     ``edges`` are rows of the graph's edges, with a weight under each value's name; null is none.
     """
+    ship_package(graph.spark)
+    weights = [F.zeroifnull(name).cast("long").alias(name) for name in rule.starts]
     # A loop without weight keeps a vertex in the result though nothing may reach it.
-    loops = graph.vertices.selectExpr("graph_id", "id AS src", "id AS dst")
-    weights = (F.zeroifnull(name).cast("long").alias(name) for name in rule.starts)
-    edges = edges.unionByName(loops, allowMissingColumns=True).select(*EDGE, *weights).dropna()
-    schema = ", ".join(["graph_id long, id long", *(f"{name} double" for name in rule.starts)])
+    weightless = (f"0L AS {name}" for name in rule.starts)
+    loops = graph.vertices.selectExpr("graph_id", "id AS src", "id AS dst", *weightless)
 
     def values_of(part: Part) -> DataFrame:
+        own, own_loops = (
+            rows.select(*home_of(rows), *EDGE, *weights).dropna()
+            for rows in (part.rows(edges), part.rows(loops))
+        )
         if part.at_home:
-            return map_batches(part.rows(edges), partial(_diffuse_at_home, rule=rule), schema)
-        return _diffuse_in_blocks(graph, part.rows(edges), rule)
+            return _diffuse_in_homes(own, own_loops, rule)
+        return _diffuse_in_blocks(graph, own.unionByName(own_loops), rule)
 
     with scratch_scope(graph.spark) as keep:
         return keep(graph.in_parts(values_of))
 
 
-def _diffuse_at_home(batches: Batches, rule: Rule) -> Iterator[list]:
-    if not (batches := list(batches)):
-        return
-    edges = pa.Table.from_batches(batches)
+def _diffuse_in_homes(edges: DataFrame, loops: DataFrame, rule: Rule) -> DataFrame:
+    """Both tables are at home already, and their union would be shuffled again."""
+
+    def run(some: pa.Table, more: pa.Table) -> pa.Table:
+        tables = [some, more.rename_columns(some.column_names)]
+        return _diffuse_at_home(pa.concat_tables(tables, promote_options="permissive"), rule)
+
+    # Spark confuses the columns that both sides of a cogroup take from one source.
+    loops = loops.toDF(*(f"loop_{name}" for name in loops.columns))
+    schema = ", ".join(["graph_id long, id long", *(f"{name} double" for name in rule.starts)])
+    return edges.groupBy(HOME).cogroup(loops.groupBy(f"loop_{HOME}")).applyInArrow(run, schema)
+
+
+def _diffuse_at_home(edges: pa.Table, rule: Rule) -> pa.Table:
     graph_ids, ids, src, dst = numbered_ends(edges)
     senders, receivers = (dst, src) if rule.backwards else (src, dst)
     weights = (edges[name].to_numpy() for name in rule.starts)
@@ -106,14 +121,12 @@ def _diffuse_at_home(batches: Batches, rule: Rule) -> Iterator[list]:
             live = going_on[senders]
             senders, receivers, shares = senders[live], receivers[live], shares[:, live]
         if rule.settled_within is None or not going_on.any():
-            yield [graph_ids, ids, *values]
-            return
+            return pa.table([graph_ids, ids, *values], [*VERTEX, *rule.starts])
     raise RuntimeError(_UNSETTLED)
 
 
 def _diffuse_in_blocks(graph: Graph, edges: DataFrame, rule: Rule) -> DataFrame:
     spark, names = graph.spark, list(rule.starts)
-    ship_package(spark)
     vertices = materialize(_placed_vertices(graph, edges, names))
     links = materialize(_links(graph, edges, vertices, rule))
     coarseness = _TASKS_PER_BLOCK * graph.homes.layout.task_edges / rows_per_shard(spark)
@@ -168,10 +181,9 @@ def _settle(blocks: DataFrame, tiles: DataFrame, busy: HotKeys, rule: Rule) -> D
     settled = []
     for done in range(0, _MAX_STEPS, max(rule.steps, 1)):
         earlier = blocks
-        for step in range(1, rule.steps + 1):
-            blocks = _step(blocks, tiles, busy, rule)
-            if step == rule.steps or step % STEPS_PER_CHECKPOINT == 0:
-                blocks = materialize(blocks)
+        for taken in range(0, rule.steps, STEPS_PER_CHECKPOINT):
+            count = min(STEPS_PER_CHECKPOINT, rule.steps - taken)
+            blocks = materialize(_steps(blocks, tiles, busy, rule, count))
         if rule.settled_within is None:
             return blocks
         if done:
@@ -193,34 +205,56 @@ def _changing_graphs(earlier: DataFrame, blocks: DataFrame, rule: Rule) -> list[
     return [graph_id for (graph_id,) in changing.select("graph_id").distinct().collect()]
 
 
-def _step(blocks: DataFrame, tiles: DataFrame, busy: HotKeys, rule: Rule) -> DataFrame:
-    """A message lists its receivers by the ``gaps`` between their places, which compress well."""
+def _steps(blocks: DataFrame, tiles: DataFrame, busy: HotKeys, rule: Rule, count: int) -> DataFrame:
+    """The ``blocks`` after ``count`` steps. In between, messages go straight to the next tiles."""
 
     def send(strip: pa.Table, block: pa.Table) -> pa.Table:
         if not len(strip) or not len(block):
             return pa.table({})
-        gaps = [np.diff(receivers, prepend=-1) for receivers in _arrays(strip, "receiver")]
-        firsts = [np.flatnonzero(tile) for tile in gaps]
-        sent = {"gaps": [tile[tile > 0].astype(np.int32) for tile in gaps]}
+        sent = {"graph_id": strip["graph_id"], "block": strip["target"]}
         for name in rule.starts:
             (values,) = _arrays(block, name)
-            parts = zip(_arrays(strip, "sender"), _arrays(strip, name), firsts, strict=True)
-            sent[name] = [
-                np.add.reduceat(rule.carried(name, values[senders], shares), first)
-                for senders, shares, first in parts
+            parts = zip(*(_arrays(strip, of) for of in ("receiver", "sender", name)), strict=True)
+            messages = [
+                _message(receivers, rule.carried(name, values[senders], shares))
+                for receivers, senders, shares in parts
             ]
-        return pa.table({"graph_id": strip["graph_id"], "block": strip["target"], **sent})
+            sent[f"{name}_gaps"], sent[name] = map(list, zip(*messages, strict=True))
+        return pa.table(sent)
 
     def receive(messages: pa.Table) -> pa.Table:
-        places = np.concatenate([np.cumsum(gaps) - 1 for gaps in _arrays(messages, "gaps")])
-        sums = {name: np.concatenate(_arrays(messages, name)) for name in rule.starts}
-        values = {name: [rule.updated(places, carried)] for name, carried in sums.items()}
-        return pa.table({**{name: messages[name][:1] for name in _BLOCK}, **values})
-
-    arrays = ", ".join(f"{name} array<double>" for name in rule.starts)
-    paired = tiles.groupBy(*_STRIP).cogroup(busy.replicate(blocks, _BLOCK).groupBy(*_STRIP))
-    messages = paired.applyInArrow(send, f"graph_id long, block long, gaps array<int>, {arrays}")
-    return messages.groupBy(*_BLOCK).applyInArrow(receive, f"graph_id long, block long, {arrays}")
+        block = {name: messages[name][:1] for name in _BLOCK}
+        for name in rule.starts:
+            sums = _arrays(messages, name)
+            places = list(map(_receivers, messages[f"{name}_gaps"].to_pylist(), sums))
+            block[name] = [rule.updated(np.concatenate(places), np.concatenate(sums))]
+        return pa.table(block)
+
+    def relay(strip: pa.Table, messages: pa.Table) -> pa.Table:
+        return send(strip, receive(messages)) if len(messages) else pa.table({})
+
+    values = ", ".join(["graph_id long, block long", *(f"{n} array<double>" for n in rule.starts)])
+    with_gaps, rows = ", ".join([values, *(f"{name}_gaps binary" for name in rule.starts)]), blocks
+    for step in range(count):
+        paired = tiles.groupBy(*_STRIP).cogroup(busy.replicate(rows, _BLOCK).groupBy(*_STRIP))
+        rows = paired.applyInArrow(relay if step else send, with_gaps)
+    return rows.groupBy(*_BLOCK).applyInArrow(receive, values)
+
+
+def _message(receivers: np.ndarray, carried: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The gaps between the sorted ``receivers`` that get anything, and the sum that each gets.
+
+    The last one is always listed, so that a block can tell its size from its messages.
+    """
+    firsts = np.flatnonzero(np.diff(receivers, prepend=-1))
+    sums = np.add.reduceat(carried, firsts)
+    listed = np.append(sums[:-1] != 0, True)
+    gaps = np.diff(receivers[firsts[listed]], prepend=0)
+    return gaps.astype(f"<u{np.min_scalar_type(gaps.max()).itemsize}").tobytes(), sums[listed]
+
+
+def _receivers(gaps: bytes, sums: np.ndarray) -> np.ndarray:
+    return np.frombuffer(gaps, f"<u{len(gaps) // len(sums)}").cumsum(dtype=np.int64)
 
 
 def _arrays(rows: pa.Table, name: str) -> list[np.ndarray]:

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trigauge.graph import EDGE, VERTEX, Graph
+from trigauge.graph import EDGE, VERTEX, Graph, Part
 from trigauge.operators.diffusion import Rule, diffuse
+from trigauge.plans.homes import home_of
 from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import lookup, sized
 
@@ -44,14 +45,20 @@ def pagerank_beside_subgraph(
     """
     kept = materialize(kept.select(*VERTEX))
     marked = kept.withColumn("kept", F.lit(True))
-    weighted = graph.join_both_ends(graph.edges_to_join(marked), marked, "left").select(
-        *EDGE,
-        F.when(F.col("src_kept") & F.col("dst_kept"), F.col("copies")).alias("sample_rank"),
-        F.col("copies").alias("full_rank"),
-    )
+
+    def weighted(part: Part) -> DataFrame:
+        edges = part.join_both_ends(part.edges_to_join(marked), marked, "left")
+        weights = edges.select(
+            *home_of(edges),
+            *EDGE,
+            F.when(F.col("src_kept") & F.col("dst_kept"), F.col("copies")).alias("sample_rank"),
+            F.col("copies").alias("full_rank"),
+        )
+        return weights if part.at_home else materialize(weights)
+
     names = ["sample_rank", "full_rank"]
-    ranks = _solve(graph, materialize(weighted), names, damping, tolerance)
-    return _scaled_to_one(ranks.join(kept, VERTEX, "left_semi"), names)
+    ranks = _solve(graph, graph.in_parts(weighted), names, damping, tolerance)
+    return _scaled_to_one(materialize(ranks.join(kept, VERTEX, "left_semi")), names)
 
 
 def _solve(
