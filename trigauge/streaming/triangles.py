@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trigauge.functions.times import utc_day_number
-from trigauge.graph import EDGE, VERTEX, Graph, graph_from_edges
-from trigauge.operators.structure import adjacent_pairs
+from trigauge.graph import EDGE, VERTEX, Graph, Part, graph_from_edges
+from trigauge.operators.structure import adjacent_pairs, canonical_orientation
+from trigauge.operators.subgraphs import edge_subgraph
 from trigauge.operators.triangles import triangle_count
+from trigauge.plans.homes import ROWS_PER_TASK, Homes, grouped, home_of
 from trigauge.plans.scratch import materialize, scratch_path, scratch_scope
 from trigauge.plans.skew import lookup, sized
 from trigauge.sources.filesystem import Location
-from trigauge.sources.skipping import SMALL_PAGES, VERTEX_HASH, rows_at, sorted_by_vertex
+from trigauge.sources.skipping import SMALL_PAGES, VERTEX_HASH, pages_at, sorted_by_vertex
 from trigauge.streaming.base import INITIAL_LOAD, ChangeLog, RunningTotals
 
 # Day numbers for the pairs of the initial corpus, and for a pair that has not been seen.
@@ -50,8 +54,10 @@ class TriangleGrowth(RunningTotals):
             if Location(self.spark, f"{self.path}/checkpoint").exists():
                 raise RuntimeError("the corpus must be loaded before any edges arrive")
             always = F.lit(_ALWAYS).alias("day")
-            self._store(adjacent_pairs(corpus.edges).select(*EDGE, always), INITIAL_LOAD)
-            counts = triangle_count(corpus).withColumnRenamed("triangles", "new_triangles")
+            pairs = canonical_orientation(edge_subgraph(corpus, "src <> dst")).hold_edges()
+            sides = _sorted_sides(pairs).select(*_SIDE, always, VERTEX_HASH)
+            self.sides.append(sides, INITIAL_LOAD, SMALL_PAGES)
+            counts = triangle_count(pairs).withColumnRenamed("triangles", "new_triangles")
             self.totals.append(counts.select("*", always), INITIAL_LOAD)
 
         with scratch_scope(self.spark):
@@ -67,15 +73,14 @@ class TriangleGrowth(RunningTotals):
             # The stream's own session has adaptive execution switched off, so the rows leave it.
             changed.write.parquet(folder := scratch_path(self.spark, "reported"))
             reported = self.spark.read.schema(changed.schema).parquet(folder)
-            touched = graph_from_edges(reported)
-            known = rows_at(self.sides.versions(before=batch).drop("batch"), touched.vertices)
-            moved = materialize(_moved_pairs(reported, known))
-            triangles = _triangles_on(touched.with_edges(moved), known)
+            touched, sides = _around(reported, self.sides.versions(before=batch).drop("batch"))
+            moved = materialize(_moved_pairs(sides))
+            triangles = touched.in_parts(lambda part: _moved_triangles(part, part.rows(sides)))
             changes = materialize(_daily_changes(moved, triangles))
             earlier = self.totals.read(before=batch).join(changes, _GRAPH_DAY, "left_semi")
             sums = (F.sum(name).alias(name) for name in ("new_edges", "new_triangles"))
             self.totals.append(earlier.unionByName(changes).groupBy(_GRAPH_DAY).agg(*sums), batch)
-            self._store(moved, batch)
+            self.sides.append(sorted_by_vertex(_sides(moved, "day"), "nbr"), batch, SMALL_PAGES)
 
     def read(self) -> DataFrame:
         # A graph has one row per calendar day, which bounds the window.
@@ -89,41 +94,78 @@ class TriangleGrowth(RunningTotals):
             "total_triangles",
         )
 
-    def _store(self, pairs: DataFrame, batch: int) -> None:
-        self.sides.append(sorted_by_vertex(_sides(pairs, "day"), "nbr"), batch, SMALL_PAGES)
-
 
 def _sides(pairs: DataFrame, *columns: str) -> DataFrame:
     """Each pair as both of its ends see it."""
     views = (F.struct(F.col(a).alias("id"), F.col(b).alias("nbr")) for a, b in _BOTH_WAYS)
-    return pairs.select("graph_id", F.inline(F.array(*views)), *columns)
+    return pairs.select(*home_of(pairs), "graph_id", F.inline(F.array(*views)), *columns)
+
+
+def _sorted_sides(pairs: Graph) -> DataFrame:
+    """The :func:`_sides` in order of vertex. Those at home travel as one list for each vertex."""
+
+    def lists(part: Part) -> DataFrame:
+        sides = _sides(part.rows(pairs.edges))
+        if part.at_home:
+            return grouped(sides, *VERTEX).agg(F.sort_array(F.collect_list("nbr")).alias("nbrs"))
+        return sides.select(*VERTEX, F.array("nbr").alias("nbrs"))
+
+    ordered = sorted_by_vertex(pairs.in_parts(lists), F.get("nbrs", 0))
+    return ordered.select(*VERTEX, F.explode("nbrs").alias("nbr"), VERTEX_HASH)
+
+
+def _around(reported: DataFrame, stored: DataFrame) -> tuple[Graph, DataFrame]:
+    """The ``reported`` graphs, and each side at their vertices with its ``old_day`` and ``day``."""
+    news = reported.withColumn("old_day", F.lit(None).cast("int")).fillna(_NEVER)
+    touched = graph_from_edges(news)
+    pages, vertices = pages_at(stored, touched.vertices)
+    known = pages.select(*_SIDE, "day", F.col("day").alias("old_day"))
+    new_sides = _sides(news, *_DAYS)
+    touched = replace(touched, homes=Homes(known.unionByName(new_sides), 2 * ROWS_PER_TASK))
+    earliest = [F.min(day).alias(day) for day in _DAYS]
+
+    def sides_of(part: Part) -> DataFrame:
+        if part.at_home and pages is stored:
+            # Both sides of every pair are there, so only one of them need travel.
+            pairs = grouped(part.rows(_pairs(known).unionByName(news)), *EDGE).agg(*earliest)
+            return part.join_end(_sides(pairs, *_DAYS), "id", vertices, "left_semi")
+        own = lookup(known.where(part.holds), vertices.where(part.holds), VERTEX, "left_semi")
+        return grouped(part.rows(own.unionByName(new_sides)), *_SIDE).agg(*earliest)
+
+    return touched, touched.in_parts(lambda part: part.stored(sides_of(part)))
+
+
+def _pairs(sides: DataFrame) -> DataFrame:
+    return sides.where(F.col("id") < F.col("nbr")).withColumnsRenamed({"id": "src", "nbr": "dst"})
 
 
-def _moved_pairs(reported: DataFrame, known: DataFrame) -> DataFrame:
+def _moved_pairs(sides: DataFrame) -> DataFrame:
     """The reported pairs whose ``day`` is earlier than their ``old_day``."""
-    versions = reported.join(known.toDF(*EDGE, "old_day"), EDGE, "left").fillna(_NEVER)
-    pairs = versions.groupBy(*EDGE, "day").agg(F.min("old_day").alias("old_day"))
-    return pairs.where(F.col("day") < F.col("old_day"))
+    return _pairs(sides).where(F.col("day") < F.col("old_day"))
 
 
-def _triangles_on(moved: Graph, known: DataFrame) -> DataFrame:
+def _moved_triangles(part: Part, sides: DataFrame) -> DataFrame:
     """The ``old_day`` and new ``day`` of each triangle that has a moved pair for a side.
 
     The third corner is sought among the neighbours of the pair's quieter end, so a new edge at a
     hub costs no more than its other end's degree.
     """
-    sides = known.withColumn("old_day", F.col("day")).unionByName(_sides(moved.edges, *_DAYS))
-    pairs = moved.join_both_ends(moved.edges, sized(sides.groupBy(*VERTEX).count()))
+    graph, counts = [*home_of(sides), "graph_id"], grouped(sides, *VERTEX).count()
+    pairs = part.join_both_ends(_moved_pairs(sides), counts if part.at_home else sized(counts))
     src_is_quieter = F.col("src_count") <= F.col("dst_count")
     quiet, busy = (F.when(src_is_quieter, F.col(a)).otherwise(F.col(b)) for a, b in _BOTH_WAYS)
     days = F.struct(*_DAYS)
-    bases = pairs.select("graph_id", quiet.alias("id"), busy.alias("busy"), days.alias("base"))
-    wedges = lookup(sides.select(*_SIDE, days.alias("leg")), materialize(bases), VERTEX)
-    closed = wedges.join(sides.withColumnRenamed("id", "busy"), ["graph_id", "busy", "nbr"])
-    # A triangle is met once for each moved side, and for each stored version of its sides.
+    bases = pairs.select(*graph, quiet.alias("id"), busy.alias("busy"), days.alias("base"))
+    legs = sides.select(*graph, "id", "nbr", days.alias("leg"))
+    if part.at_home:
+        wedges = part.join_end(legs, "id", bases)
+    else:
+        wedges = lookup(legs, materialize(bases), VERTEX)
+    closed = wedges.join(sides.withColumnRenamed("id", "busy"), [*graph, "busy", "nbr"])
+    # A triangle is met once for each moved side.
     corners = F.sort_array(F.array("id", "busy", "nbr"))
     dates = (F.min(F.greatest(f"base.{day}", f"leg.{day}", day)).alias(day) for day in _DAYS)
-    return closed.groupBy("graph_id", corners).agg(*dates).select("graph_id", *_DAYS)
+    return grouped(closed, "graph_id", corners).agg(*dates).select("graph_id", *_DAYS)
 
 
 def _daily_changes(pairs: DataFrame, triangles: DataFrame) -> DataFrame:
