@@ -12,7 +12,7 @@ from trigauge.grid import DEFAULT_RATIO, DEFAULT_SEED, METHODS, Grid
 from trigauge.operators.components import component_labels
 from trigauge.operators.structure import degrees
 from trigauge.operators.sweeps import SampleSet
-from trigauge.operators.triangles import TriangleIndex
+from trigauge.operators.triangles import triangles_by_mask
 from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import sized
 
@@ -25,7 +25,7 @@ def retention(graph: Graph, sample: Graph) -> DataFrame:
     kept = F.col("kept")
     vertices = _side_by_side(graph.vertices.select(*VERTEX), sample.vertices)
     edges = _side_by_side(graph.edges, sized(sample.edges))
-    triangles = TriangleIndex(graph.with_edges(edges), label=F.max(kept)).side_labels()
+    triangles = triangles_by_mask(graph.with_edges(edges.withColumn("mask", kept.cast("long"))))
     vertex_counts = vertices.groupBy("graph_id").agg(
         F.count_if(~kept).alias("num_vertices"), F.count_if(kept).alias("kept_vertices")
     )
@@ -34,8 +34,8 @@ def retention(graph: Graph, sample: Graph) -> DataFrame:
         F.sum(F.when(kept, F.col("copies"))).alias("kept_edges"),
     )
     triangle_counts = triangles.groupBy("graph_id").agg(
-        F.count("*").alias("triangles"),
-        F.count_if(F.col("ab") & F.col("ac") & F.col("bc")).alias("kept_triangles"),
+        F.sum("triangles").alias("triangles"),
+        F.sum(F.col("mask") * F.col("triangles")).alias("kept_triangles"),
     )
     counts = vertex_counts.join(edge_counts, "graph_id", "left")
     return graph.for_every_graph(counts.join(triangle_counts, "graph_id", "left")).select(
