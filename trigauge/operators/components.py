@@ -21,9 +21,9 @@ from trigauge.functions.numbering import numbered_ends
 from trigauge.graph import EDGE, VERTEX, Graph, Part, graph_from_edges
 from trigauge.grid import DEFAULT_SEED
 from trigauge.operators.structure import adjacent_pairs, slots
+from trigauge.plans.homes import HOME, map_homes
 from trigauge.plans.scratch import materialize, scratch_scope
 from trigauge.plans.skew import lookup
-from trigauge.plans.tasks import Batches, map_batches
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -42,21 +42,20 @@ def component_labels(graph: Graph) -> DataFrame:
     """Per vertex, a ``label`` that it shares with exactly the vertices of its component."""
 
     def labels_of(part: Part) -> DataFrame:
-        edges = part.rows(graph.edges.select(*EDGE).dropna())
+        edges = part.rows(graph.edges).dropna(subset=EDGE)
         if part.at_home:
-            return map_batches(edges, _merge_at_home, "graph_id long, id long, label long")
-        return _labels_by_contraction(graph_from_edges(edges))
+            schema = "graph_id long, id long, label long"
+            return map_homes(edges.select(HOME, *EDGE), _merge_at_home, schema)
+        return _labels_by_contraction(graph_from_edges(edges.select(*EDGE)))
 
     with scratch_scope(graph.spark) as keep:
         labelled = graph.vertices.join(graph.in_parts(labels_of), VERTEX, "left")
         return keep(labelled.select(*VERTEX, F.coalesce("label", "id").alias("label")))
 
 
-def _merge_at_home(batches: Batches) -> Iterator[list]:
+def _merge_at_home(edges: pa.Table) -> Iterator[list]:
     """Hang each tree of vertices under the lowest one next to it, until no edge joins two."""
-    if not (batches := list(batches)):
-        return
-    graph_ids, ids, src, dst = numbered_ends(pa.Table.from_batches(batches))
+    graph_ids, ids, src, dst = numbered_ends(edges)
     roots = np.arange(len(ids))
     while len(src):
         np.minimum.at(roots, np.maximum(src, dst), np.minimum(src, dst))

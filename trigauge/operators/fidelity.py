@@ -13,6 +13,7 @@ from trigauge.operators.components import component_labels
 from trigauge.operators.structure import degrees
 from trigauge.operators.sweeps import SampleSet
 from trigauge.operators.triangles import triangles_by_mask
+from trigauge.plans.homes import home_of
 from trigauge.plans.scratch import materialize
 from trigauge.plans.skew import sized
 
@@ -93,7 +94,9 @@ def degree_distance(graph: Graph, sample: Graph) -> DataFrame:
 
 def fragmentation(sample: Graph) -> DataFrame:
     """Per graph: ``kept_vertices, components, largest_component, singletons`` of its sample."""
-    labels = component_labels(sample.with_edges(sized(sample.edges)))
+    # Edges that were sampled at home are read once, and there. The others are read many times.
+    edges = sample.homes.each(sample.edges, lambda rows: rows if home_of(rows) else sized(rows))
+    labels = component_labels(sample.with_edges(edges))
     sizes = labels.groupBy("graph_id", "label").count()
     return sample.for_every_graph(
         sizes.groupBy("graph_id").agg(
