@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -12,6 +13,7 @@ from tests.compare import assert_rows, rows_of
 from tests.samples import clique, graph_of, in_graph, scattered, wheel
 from trigauge.grid import Grid
 from trigauge.operators import home_triangles, reruns
+from trigauge.operators.estimators import estimate_to_target_error
 from trigauge.operators.sweeps import sweep_triangle_counts
 from trigauge.operators.triangles import triangle_count
 from trigauge.plans.scratch import cached, local_table, scratch_scope
@@ -68,3 +70,30 @@ def test_reruns_count_each_seeds_sample_in_as_many_masks_as_it_takes(both_sizes,
             _, sample = brute_force.sample(own, *setting, seed)
             expected.append((graph_id, len(brute_force.triangles(sample)), number, seed))
     assert_rows(rows_of(reruns.rerun_triangle_counts(both_sizes, chosen, seeds)), expected)
+
+
+def test_heavy_pairs_are_sought_only_at_busy_vertices(monkeypatch):
+    searched, search = [], home_triangles._triangles
+
+    def noting_size(src, dst):
+        searched.append(len(src))
+        return search(src, dst)
+
+    monkeypatch.setattr(home_triangles, "_triangles", noting_size)
+    book = [(100, 101)] + [(hub, page) for hub in (100, 101) for page in range(102, 132)]
+    rows = [{"graph_id": 0, "src": a, "dst": b, "limit": 20} for a, b in clique(20) + book]
+    (heavy,) = home_triangles._heavy_pairs(pa.Table.from_pylist(rows))
+    assert list(zip(*heavy, strict=True)) == [(0, 100, 101, 30)]
+    assert searched == [len(book)]
+
+
+def test_an_estimate_to_a_target_counts_only_a_sample_of_a_dense_graph(spark, monkeypatch):
+    searched, count = [], home_triangles.count_by_mask
+
+    def noting_size(pairs):
+        searched.append(pairs.count())
+        return count(pairs)
+
+    monkeypatch.setattr(home_triangles, "count_by_mask", noting_size)
+    estimate_to_target_error(graph_of(spark, in_graph(0, clique(200))))
+    assert 0 < sum(searched) < 0.5 * len(clique(200))
