@@ -110,6 +110,34 @@ def test_the_transposed_product_is_that_of_the_count_matrix(lengths):
     np.testing.assert_allclose(found, expected, atol=1e-3)
 
 
+def test_a_fit_reads_every_text_exactly_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    texts = local_table(spark, [(n, prose(50, n)) for n in range(30)], "doc long, text string")
+    items = benchmark_of(spark, ITEMS)
+    decontamination.fitted_space(texts.mapInArrow(counted, texts.schema), items, Search(rank=4))
+    assert read.value == 30
+
+
+def test_a_search_projects_only_the_passages_that_it_compares_and_each_once():
+    item, other = (" ".join(f"{letter}{n}" for n in range(32)) for letter in "wx")
+    index, passages = index_of([item], [ANSWER], Search()), Passages([*[other] * 50, item])
+    project, projected = LatentSpace.directions, []
+
+    def recorded(*arguments):
+        projected.extend(vectors := project(*arguments))
+        return vectors
+
+    with patch.object(LatentSpace, "directions", recorded):
+        assert {leak[:2] for leak in index.leaks(passages)} == {(50, 0)}
+    assert len(projected) == 1
+
+
 @pytest.mark.parametrize("how", [Search(), Search(rank=48, block_bytes=1200)])
 def test_copies_and_answered_paraphrases_leak_and_nothing_else_does(spark, how):
     paraphrase = reworded(QUESTION, 0.3, 1)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trigauge.llm.passages import PASSAGE_WORDS, Passages
+from trigauge.llm.passages import PASSAGE_WORDS, Directions, Passages
 from trigauge.llm.words import BASE
 
 # How far the second word of an anchor may follow the first. The distance is no part of its key, so
@@ -70,7 +70,7 @@ class CosineScan:
     def __init__(self, directions: np.ndarray, bars: np.ndarray):
         self._directions, self._bars = directions, bars
 
-    def similar(self, passages: Passages, directions: np.ndarray) -> Iterator[Similar]:
+    def similar(self, passages: Passages, directions: Directions | np.ndarray) -> Iterator[Similar]:
         """The pairs that reach their bar, a bounded number at a time."""
         step = max(1, _COSINES_AT_ONCE // max(1, len(self._bars)))
         for start in range(0, len(passages), step):
@@ -85,7 +85,7 @@ class CosineIndex:
     def __init__(self, directions: np.ndarray, bars: np.ndarray, anchors: Postings):
         self._directions, self._bars, self._anchors = directions, bars, anchors
 
-    def similar(self, passages: Passages, directions: np.ndarray) -> Iterator[Similar]:
+    def similar(self, passages: Passages, directions: Directions | np.ndarray) -> Iterator[Similar]:
         """The pairs that reach their bar, a bounded number at a time."""
         for found, wanted in self.compared(passages):
             cosines = np.einsum("ij,ij->i", directions[found], self._directions[wanted])

@@ -6,8 +6,8 @@ compared with the item's by their longest common subsequence, and a loose match
 document also gives the item's answer away. Verbatim quotes need no candidate: every run of a
 document's words is looked up among the items' runs.
 
-The space is fitted once and a passage is projected once, however many items there are. Their
-vectors are searched through :mod:`trigauge.llm.cosine_index`.
+The space is fitted once however many items there are, and a passage is projected once, when its
+cosine is first needed. The items' vectors are searched through :mod:`trigauge.llm.cosine_index`.
 """
 
 from __future__ import annotations
@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 
 from trigauge.llm.cosine_index import CosineIndex, CosineScan, Postings, heaviest_anchors
 from trigauge.llm.documents import KEY_TYPE, document_key, keyed_rows, whole_text
-from trigauge.llm.passages import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, term_weights
+from trigauge.llm.passages import (
+    PASSAGE_WORDS,
+    STRIDE,
+    Directions,
+    LatentSpace,
+    Passages,
+    as_terms,
+    term_weights,
+)
 from trigauge.llm.tasks import decoded, text_slices
 from trigauge.llm.words import Words, span_hashes
 from trigauge.plans.scratch import materialize, scratch_scope
@@ -116,20 +124,22 @@ def unsearchable_items(benchmark: DataFrame, how: Search = Search()) -> DataFram
 
 def fitted_space(texts: DataFrame, items: DataFrame, how: Search = Search()) -> LatentSpace:
     """The one space of a corpus, given as ``doc, text``, and of the ``text`` of all ``items``."""
-    weights, total = term_weights(texts.select("text"))
     passages = F.greatest(F.ceil(_word_count(F.col("text")) / STRIDE) - 1, F.lit(1))
     item_passages = items.agg(F.sum(passages)).first()[0] or 1
-    # The items weigh as much as the corpus, or the space would be blind to their rarer words.
-    weighted = items.select("text", F.lit(max(1.0, total / item_passages)).alias("weight"))
-    corpus = texts.select("text", F.lit(1.0).alias("weight"))
     cores = texts.sparkSession.sparkContext.defaultParallelism
 
     def tasks(count: float) -> int:
         busy = min(cores, round(count / _FEWEST_PASSAGES_PER_TASK))
         return max(1, busy, math.ceil(count / _MOST_PASSAGES_PER_TASK))
 
-    rows = corpus.coalesce(tasks(total)).unionByName(weighted.repartition(tasks(item_passages)))
-    return LatentSpace.fit(rows, weights, how.rank)
+    with scratch_scope(texts.sparkSession):
+        terms = materialize(as_terms(texts))
+        weights, total = term_weights(terms)
+        corpus = terms.withColumn("weight", F.lit(1.0))
+        # The items weigh as much as the corpus, or the space would be blind to their rarer words.
+        weighted = as_terms(items).withColumn("weight", F.lit(max(1.0, total / item_passages)))
+        rows = corpus.coalesce(tasks(total)).unionByName(weighted.repartition(tasks(item_passages)))
+        return LatentSpace.fit(rows, weights, how.rank)
 
 
 class Match(NamedTuple):
@@ -198,7 +208,7 @@ class ItemIndex:
 
     def matches(self, passages: Passages) -> Iterator[Match]:
         """The quotes, copies and paraphrases of the items among the ``passages``."""
-        directions = self._space.directions(passages)
+        directions = Directions(self._space, passages)
         yield from self.quotes(passages, directions)
         if len(self._openings):
             yield from self.whole_items(passages, directions)
@@ -207,7 +217,7 @@ class ItemIndex:
                 part = slice(start, start + _CANDIDATES_AT_ONCE)
                 yield from self.confirm(passages, found[part], wanted[part], cosines[part])
 
-    def quotes(self, passages: Passages, directions: np.ndarray) -> Iterator[Match]:
+    def quotes(self, passages: Passages, directions: Directions) -> Iterator[Match]:
         """Every verbatim quote, with the cosine of the two passages in which it begins."""
         beginnings = {}
         for place, holders in _look_up(passages.words, self._quote_words, self._runs):
@@ -221,7 +231,7 @@ class ItemIndex:
             in_order = min((end - first) / min(self._lengths[item], PASSAGE_WORDS), 1.0)
             yield Match(passages.owners[found], item, first, end - 1, cosine, in_order, True)
 
-    def whole_items(self, passages: Passages, directions: np.ndarray) -> Iterator[Match]:
+    def whole_items(self, passages: Passages, directions: Directions) -> Iterator[Match]:
         """Every verbatim copy of an item that is shorter than a quote."""
         words = passages.words
         for first, holders in _look_up(words, self._how.min_words, self._openings):
@@ -294,8 +304,9 @@ class ItemIndex:
         return self._words[closing], self._weights[closing]
 
     def _has_answer(self, item: int, words: np.ndarray) -> bool:
-        answer, weights = self._answer(item)
-        return bool(weights @ np.isin(answer, words) >= self._how.paraphrase_from * weights.sum())
+        (answer, weights), present = self._answer(item), set(words.tolist())
+        shared = np.array([word in present for word in answer.tolist()], bool)
+        return bool(weights @ shared >= self._how.paraphrase_from * weights.sum())
 
     def _states_answer(self, words: Words, text: int, item: int) -> bool:
         """Whether enough of the answer's words stand close together anywhere in a text."""
@@ -319,10 +330,12 @@ def common_subsequence(equal: np.ndarray) -> tuple[int, int, int]:
 
     ``equal[i, j]`` says whether word ``i`` of one sequence is word ``j`` of the other.
     """
-    forward = _subsequence_lengths(equal)
+    if not len(rows := np.flatnonzero(equal.any(axis=1))):
+        return 0, 0, 0
+    forward = _subsequence_lengths(equal[rows])
     last = forward.index(forward[-1])
-    backward = _subsequence_lengths(equal[last::-1, ::-1])
-    return forward[-1], last - backward.index(forward[-1]), last
+    backward = _subsequence_lengths(equal[rows[last::-1], ::-1])
+    return forward[-1], int(rows[last - backward.index(forward[-1])]), int(rows[last])
 
 
 def _subsequence_lengths(equal: np.ndarray) -> list[int]:

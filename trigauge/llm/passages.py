@@ -7,17 +7,20 @@ Tropp, 2011), in which tasks multiply by their own rows and the matrix is never
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from trigauge.llm.tasks import sum_over_partitions, text_slices
+from trigauge.llm.sparse import Rows, add_rows, aligned_zeros, sparse_product, transposed
+from trigauge.llm.tasks import batch_slices, sum_over_partitions, text_slices
 from trigauge.llm.words import Words
-from trigauge.plans.tasks import Batches
+from trigauge.plans.tasks import Batches, map_batches
 
 # A passage begins every so many words and is twice as long, so neighbours overlap by half.
 STRIDE = 16
@@ -29,37 +32,40 @@ _COLUMNS = 1 << 15
 _NO_TERM = 1 << _TERM_BITS
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
-# The rows gathered for so many words stay in the processor's cache.
-_WORDS_AT_ONCE = 512
+# A fit multiplies a block of words by one band of axes after another. More of a band than of the
+# whole basis stays in the processor's cache, and a block reads most of its rows several times.
+_WORDS_PER_BLOCK = 1 << 18
+_AXES_PER_BAND = 48
+_PACKED_TERM = np.dtype([("low", "<u2"), ("high", "u1")])
 # A direction with less than this share of the strongest one's square is rounding noise.
 _NEGLIGIBLE = 1e-11
 # No direction is magnified more than one that has this share.
 _FAINTEST = 1e-4
 
 
-class Passages:
-    """The passages of a list of texts. Every word is in one or two; a short text is one passage.
+class TermPassages:
+    """The passages of some texts. Every word is in one or two; a short text is one passage.
 
     Attributes:
-        words: the texts' runs of letters and digits, in lower case.
         terms: the term of each word.
+        halves: the terms in padded rows of half a passage.
+        first_halves: the row of ``halves`` with which each passage begins.
         owners: the text that each passage is in.
-        starts, ends: each passage's range of ``words``.
+        starts, ends: each passage's range of ``terms``.
     """
 
-    def __init__(self, texts: Sequence[str]):
-        self.words = words = Words(texts, fold_case=True, keep_punctuation=False)
-        self.terms = (words.hashes >> (64 - _TERM_BITS)).astype(np.int32)
-        lengths = np.diff(words.firsts)
+    def __init__(self, terms: np.ndarray, firsts: np.ndarray):
+        """``firsts`` has the place of each text's first term, and then the number of terms."""
+        self.terms, lengths = terms, np.diff(firsts)
         halves = np.where(lengths > 0, np.maximum(-(-lengths // STRIDE), 2), 0)
-        padding = (np.cumsum(halves) - halves) * STRIDE - words.firsts[:-1]
-        self._halves = np.full((halves.sum(), STRIDE), _NO_TERM, np.int32)
-        self._halves.ravel()[np.arange(len(words)) + np.repeat(padding, lengths)] = self.terms
-        owners = np.repeat(np.arange(len(texts)), halves)
-        self._first_halves = np.flatnonzero(owners[:-1] == owners[1:])
-        self.owners = owners[self._first_halves]
-        self.starts = self._first_halves * STRIDE - padding[self.owners]
-        self.ends = np.minimum(self.starts + PASSAGE_WORDS, words.firsts[self.owners + 1])
+        padding = (np.cumsum(halves) - halves) * STRIDE - firsts[:-1]
+        self.halves = np.full((halves.sum(), STRIDE), _NO_TERM, np.int32)
+        self.halves.ravel()[np.arange(len(terms)) + np.repeat(padding, lengths)] = terms
+        owners = np.repeat(np.arange(len(lengths)), halves)
+        self.first_halves = np.flatnonzero(owners[:-1] == owners[1:])
+        self.owners = owners[self.first_halves]
+        self.starts = self.first_halves * STRIDE - padding[self.owners]
+        self.ends = np.minimum(self.starts + PASSAGE_WORDS, firsts[self.owners + 1])
 
     def __len__(self) -> int:
         return len(self.owners)
@@ -67,48 +73,68 @@ class Passages:
     @cached_property
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passage, term and count of each non-zero entry of the count matrix."""
-        halves = self._halves[self._first_halves], self._halves[self._first_halves + 1]
-        terms = np.sort(np.hstack(halves), axis=1)
-        places = np.flatnonzero(np.diff(terms, axis=1, prepend=np.int32(-1)))
+        halves = self.halves.take(self.first_halves[:, None] + np.arange(2), axis=0)
+        terms = np.sort(halves.reshape(-1, PASSAGE_WORDS), axis=1)
+        is_new = np.ones(terms.shape, bool)
+        is_new[:, 1:] = terms[:, 1:] != terms[:, :-1]
+        places = np.flatnonzero(is_new)
         return places // PASSAGE_WORDS, terms.take(places), np.diff(places, append=terms.size)
 
-    def times(self, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """The TF-IDF rows times ``matrix``. Each half is summed once for its two passages."""
-        sums = np.empty((len(self._halves), matrix.shape[1]), np.float32)
-        columns, factors = self._halves & np.intp(_COLUMNS - 1), weights.take(self._halves)
-        at_once = _WORDS_AT_ONCE // STRIDE
-        for start in range(0, len(sums), at_once):
-            part = slice(start, start + at_once)
-            np.matmul(factors[part, None], matrix.take(columns[part], axis=0), out=sums[part, None])
-        return sums[self._first_halves] + sums[self._first_halves + 1]
+    def times(
+        self, weights: np.ndarray, matrix: np.ndarray, numbers: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """The TF-IDF rows ``numbers`` times ``matrix``. A half that two share is summed once."""
+        firsts, needed = self.first_halves[numbers], np.zeros(len(self.halves), bool)
+        needed[firsts] = needed[firsts + 1] = True
+        used = np.flatnonzero(needed)
+        sums = np.empty((len(used), matrix.shape[1]), np.float32)
+        sparse_product([_weighted(self.halves[used], weights)], matrix, sums)
+        firsts = used.searchsorted(firsts)
+        return sums[firsts] + sums[firsts + 1]
 
     def add_transposed(self, weights: np.ndarray, matrix: np.ndarray, total: np.ndarray) -> None:
-        """Add to ``total`` the transposed TF-IDF rows times ``matrix``, which has a row for each.
+        """Add to ``total`` the transposed TF-IDF rows times ``matrix``, with a row for each."""
+        by_half = np.zeros((len(self.halves), matrix.shape[1]), np.float32)
+        by_half[self.first_halves] = matrix
+        by_half[self.first_halves + 1] += matrix
+        TfIdf(self, weights, matrix.shape[1]).add_transposed(by_half, total)
 
-        Columns with about as many words are padded to one width, and multiplied together.
-        """
-        by_half = np.zeros((len(self._halves), matrix.shape[1]), np.float32)
-        by_half[self._first_halves] = matrix
-        by_half[self._first_halves + 1] += matrix
-        places = np.flatnonzero(self._halves != _NO_TERM)
-        columns = (self.terms & (_COLUMNS - 1)).astype(np.uint16)
-        order = np.argsort(columns, kind="stable")
-        halves, entries = places[order] // STRIDE, weights.take(self.terms)[order]
-        counts = np.bincount(columns)
-        used = np.flatnonzero(counts)
-        ends, counts = np.cumsum(counts[used]), counts[used]
-        widths = 1 << np.frexp(counts - 1)[1]
-        for width in np.unique(widths):
-            alike = np.flatnonzero(widths == width)
-            words = (ends - counts)[alike, None] + np.arange(width)
-            factors = entries.take(words, mode="clip") * (words < ends[alike, None])
-            rows, targets = halves.take(words, mode="clip"), used[alike]
-            at_once = max(1, _WORDS_AT_ONCE // width)
-            for start in range(0, len(alike), at_once):
-                part = slice(start, start + at_once)
-                sums = np.einsum("cw,cwk->ck", factors[part], by_half.take(rows[part], axis=0))
-                sums += total.take(targets[part], axis=0)
-                total[targets[part]] = sums
+
+class Passages(TermPassages):
+    """The passages of texts, with their ``words``: runs of letters and digits, in lower case."""
+
+    def __init__(self, texts: Sequence[str]):
+        self.words, terms = _words_and_terms(texts)
+        super().__init__(terms, self.words.firsts)
+
+
+class TfIdf:
+    """The TF-IDF rows of some passages' halves, laid out for many matrices of one ``width``."""
+
+    def __init__(self, passages: TermPassages, weights: np.ndarray, width: int):
+        self._halves, self._firsts = _weighted(passages.halves, weights), passages.first_halves
+        self._columns, self._places = transposed(self._halves, _COLUMNS)
+        self._by_column = aligned_zeros(self._places.max() + 1, width)
+        self._by_half = aligned_zeros(len(passages.halves), width)
+
+    def add_transposed(self, by_half: np.ndarray, total: np.ndarray) -> None:
+        """Add to ``total`` the transposed rows times ``by_half``."""
+        sparse_product(self._columns, by_half, self._by_column)
+        add_rows(self._by_column, self._places, total)
+
+    def add_gram(self, scales: np.ndarray, bands: np.ndarray, totals: np.ndarray) -> None:
+        """Add ``A.T @ diag(scales) @ A @ band`` to each band's total, for the passages ``A``."""
+        by_half = self._by_half
+        # A passage has the row between its two halves. The rows between texts are zeros.
+        factors = np.zeros((len(by_half) + 1, 1), np.float32)
+        factors[self._firsts + 1, 0] = scales
+        factors = np.repeat(factors, by_half.shape[1], axis=1)
+        between = np.zeros_like(factors)
+        for band, total in zip(bands, totals, strict=True):
+            sparse_product([self._halves], band, by_half)
+            np.add(by_half[:-1], by_half[1:], out=between[1:-1])
+            between *= factors
+            self.add_transposed(np.add(between[:-1], between[1:], out=by_half), total)
 
 
 @dataclass(frozen=True)
@@ -125,13 +151,16 @@ class LatentSpace:
 
     @classmethod
     def fit(cls, texts: DataFrame, weights: np.ndarray, rank: int, seed: int = 0) -> LatentSpace:
-        """The space of the passages of ``text``, each counted ``weight`` times at unit length."""
-        shape = (_COLUMNS, rank + _OVERSAMPLING)
+        """The space of the passages of ``text``, each counted ``weight`` times at unit length.
+
+        The table is read once per iteration, so a large one is best given stored :func:`as_terms`.
+        """
+        rows, shape = as_terms(texts, "weight"), (_COLUMNS, rank + _OVERSAMPLING)
         image = np.random.default_rng(seed).standard_normal(shape, np.float32)
         for _ in range(_POWER_ITERATIONS):
             subspace = _orthonormal(image)
             shared = texts.sparkSession.sparkContext.broadcast(cls(weights, subspace))
-            image = sum_over_partitions(texts, partial(_gram_product, shared=shared), shape)
+            image = sum_over_partitions(rows, partial(_gram_product, shared=shared), shape)
             shared.destroy()
         # Nyström's approximation gives the axes within the last image without a further pass.
         basis = _orthonormal(image)
@@ -142,16 +171,49 @@ class LatentSpace:
         singular_values = np.sqrt(squares[::-1][:rank].clip(least))
         return cls(weights, basis @ rotation[:, ::-1][:, :rank], singular_values)
 
-    def directions(self, passages: Passages) -> np.ndarray:
-        """Each passage as a unit vector, so that products of two are cosines."""
-        vectors = passages.times(self.weights, self.basis) / self.singular_values
+    def directions(
+        self, passages: Passages, numbers: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """The passages ``numbers`` as unit vectors, so that products of two are cosines."""
+        vectors = passages.times(self.weights, self.basis, numbers) / self.singular_values
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         return vectors / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
 
 
+class Directions:
+    """The :meth:`LatentSpace.directions` of some passages, each projected when first read."""
+
+    def __init__(self, space: LatentSpace, passages: Passages):
+        self._space, self._passages, self._numbers = space, passages, np.arange(len(passages))
+        self._vectors = np.empty((len(passages), space.basis.shape[1]), np.float32)
+        self._known = np.zeros(len(passages), bool)
+
+    def __getitem__(self, numbers: np.ndarray | slice | int) -> np.ndarray:
+        asked = np.atleast_1d(self._numbers[numbers])
+        if len(new := np.unique(asked[~self._known[asked]])):
+            self._vectors[new], self._known[new] = self._space.directions(self._passages, new), True
+        return self._vectors[numbers]
+
+
+def as_terms(texts: DataFrame, *kept: str) -> DataFrame:
+    """The ``terms`` of each ``text``, in three bytes a word, and the ``kept`` columns.
+
+    A table that has no ``text`` is taken to be in this form already.
+    """
+    if "text" not in texts.columns:
+        return texts.select("terms", *kept)
+    schema = ", ".join(["terms binary", *map(" ".join, texts.select(*kept).dtypes)])
+
+    def pack(batches: Batches) -> Iterator[list]:
+        for batch, wording in text_slices(batches):
+            yield [_packed_terms(wording), *(batch[name] for name in kept)]
+
+    return map_batches(texts.select("text", *kept), pack, schema)
+
+
 def term_weights(texts: DataFrame) -> tuple[np.ndarray, float]:
     """Each term's IDF over all passages of ``text``, with a random sign, and their number."""
-    counts = sum_over_partitions(texts, _passage_frequencies, (_NO_TERM + 1,))
+    counts = sum_over_partitions(as_terms(texts), _passage_frequencies, (_NO_TERM + 1,))
     total = float(counts[_NO_TERM])
     signs = np.random.default_rng(0).choice([-1, 1], _NO_TERM)
     weights = signs * np.log((total + 2) / (counts[:_NO_TERM] + 1))
@@ -169,12 +231,46 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return columns @ (axes / lengths).astype(np.float32)
 
 
+def _words_and_terms(texts: Sequence[str]) -> tuple[Words, np.ndarray]:
+    words = Words(texts, fold_case=True, keep_punctuation=False)
+    return words, (words.hashes >> (64 - _TERM_BITS)).astype(np.int32)
+
+
+def _packed_terms(texts: Sequence[str]) -> list[bytes]:
+    words, terms = _words_and_terms(texts)
+    packed = np.empty(len(terms), _PACKED_TERM)
+    packed["low"], packed["high"] = terms & 0xFFFF, terms >> 16
+    whole, bounds = packed.tobytes(), (words.firsts * packed.itemsize).tolist()
+    return [whole[start:end] for start, end in pairwise(bounds)]
+
+
+def _passage_blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, TermPassages]]:
+    """Cut ``batches`` into blocks, each given with the passages of its packed ``terms``."""
+    for batch in batch_slices(batches, "terms", _WORDS_PER_BLOCK * _PACKED_TERM.itemsize):
+        texts = batch["terms"].to_pylist()
+        packed = np.frombuffer(b"".join(texts), _PACKED_TERM)
+        firsts = np.cumsum([0, *map(len, texts)]) // packed.itemsize
+        yield batch, TermPassages(packed["high"].astype(np.int32) << 16 | packed["low"], firsts)
+
+
+def _weighted(terms: np.ndarray, weights: np.ndarray) -> Rows:
+    return terms & np.intp(_COLUMNS - 1), weights.take(terms)
+
+
+def _bands(basis: np.ndarray) -> np.ndarray:
+    """The axes in bands of one width, the last one filled up with zeros."""
+    starts = range(0, basis.shape[1], _AXES_PER_BAND)
+    bands = aligned_zeros(len(starts), len(basis), _AXES_PER_BAND)
+    for band, axes in zip(bands, np.hsplit(basis, starts[1:]), strict=True):
+        band[:, : axes.shape[1]] = axes
+    return bands
+
+
 def _passage_frequencies(batches: Batches) -> np.ndarray:
     """In how many passages each term is, and then the number of passages."""
     counts, total = np.zeros(_NO_TERM + 1, np.int64), 0
-    for _, texts in text_slices(batches):
-        passages = Passages(texts)
-        np.add.at(counts, passages.term_counts[1], 1)
+    for _, passages in _passage_blocks(batches):
+        counts += np.bincount(passages.term_counts[1], minlength=len(counts))
         total += len(passages)
     counts[_NO_TERM] = total
     return counts
@@ -182,14 +278,15 @@ def _passage_frequencies(batches: Batches) -> np.ndarray:
 
 def _gram_product(batches: Batches, shared: Broadcast) -> np.ndarray | None:
     """``A.T @ A @ basis`` for the rows ``A`` of one partition."""
-    product = None
-    for batch, texts in text_slices(batches):
-        space, passages = shared.value, Passages(texts)
-        product = np.zeros(space.basis.shape, np.float32) if product is None else product
+    bands = products = None
+    for batch, passages in _passage_blocks(batches):
+        space = shared.value
+        if bands is None:
+            bands = _bands(space.basis)
+            products = aligned_zeros(*bands.shape)
         rows, terms, counts = passages.term_counts
-        entries = (counts * space.weights[terms]).astype(np.float32)
+        entries = counts.astype(np.float32) * space.weights.take(terms)
         squares = np.bincount(rows, entries**2, len(passages))
         scales = batch["weight"].to_numpy()[passages.owners] / np.maximum(squares, 1e-12)
-        images = passages.times(space.weights, space.basis) * scales[:, None].astype(np.float32)
-        passages.add_transposed(space.weights, images, product)
-    return product
+        TfIdf(passages, space.weights, _AXES_PER_BAND).add_gram(scales, bands, products)
+    return None if bands is None else np.hstack(products)[:, : space.basis.shape[1]]

@@ -62,6 +62,11 @@ def text_slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
             yield batch[part], decoded(batch["text"][part])
 
 
+def batch_slices(batches: Batches, column: str, slice_bytes: int) -> Batches:
+    """Cut ``batches`` into slices that hold about ``slice_bytes`` of a binary ``column``."""
+    return (batch[part] for batch in batches for part in _bounded_parts(batch[column], slice_bytes))
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """Texts as strings. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
